@@ -1,0 +1,358 @@
+"""The jobs as the command line offers them: with paths in place of DataFrames.
+
+An input table may be ordinary Parquet or a table that another job wrote.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from rosterfold.operators import deliveries, quality
+from rosterfold.operators.history import newest_people
+from rosterfold.operators.pushing import PushPolicy, Quota
+from rosterfold.operators.staging import normalize_source_1, normalize_source_2
+from rosterfold.plans import build as building
+from rosterfold.plans import curation, learning, loading, records
+from rosterfold.plans.outcome import Outcome
+from rosterfold.plans.profile_report import ProfileReport
+from rosterfold.plans.publishing import SnapshotArchive
+from rosterfold.plans.syncing import Sync
+from rosterfold.queries.catalog import all_queries
+from rosterfold.schemas import SOURCE_1, SOURCE_2
+from rosterfold.sources.document_stores import FolderStore, HttpStore
+from rosterfold.sources.files import read_files, read_lines, with_delivery
+from rosterfold.sources.table import Table, read_stored, store
+from rosterfold.streaming import source_2 as source_2_streams
+from rosterfold.streaming import updates as update_streams
+from rosterfold.streaming.runner import read_arrivals
+
+COMMANDS: dict[str, Callable[..., Outcome | DataFrame | StreamingQuery]] = {}
+
+
+def command(function: Callable) -> Callable:
+    COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+@command
+def profile(spark: SparkSession, source_1_jsonl: str, source_2_folder: str, output: str) -> Outcome:
+    """Profile every field of both vendors' files, and save the reports as JSON."""
+    lines = read_lines(spark, source_1_jsonl)
+    found = deliveries.with_row_numbers(deliveries.good_records(read_files(spark, source_2_folder)))
+    feeds = {SOURCE_1: (lines, "position.serial"), SOURCE_2: (found, "row_no")}
+    report = ProfileReport(feeds, output)
+    return Outcome(report.save_summary(), failures=report.save_fields().failures)
+
+
+@command
+def drift(spark: SparkSession, deliveries_folder: str, output: str) -> DataFrame:
+    """Compare the files and fields of each dated subfolder with those of the one before."""
+    files = with_delivery(read_files(spark, deliveries_folder))
+    store(deliveries.file_manifest_drift(files), f"{output}/file_drift")
+    return store(deliveries.schema_drift(files), f"{output}/schema_drift").where("drift <> 'none'")
+
+
+@command
+def load_jsonl(
+    spark: SparkSession, path: str, output: str, *, budget: int = loading.BAD_LINE_BUDGET
+) -> Outcome:
+    """Replace source 1's raw table with a JSONL file, unless too many lines are bad."""
+    return loading.load_source_1_jsonl(spark, path, output, budget)
+
+
+@command
+def load_delivery(
+    spark: SparkSession, folder: str, output: str, *, run_time: datetime, skip_bad_files: bool
+) -> Outcome:
+    """Replace source 2's raw table with a folder of JSON files, all or nothing."""
+    return loading.load_source_2_replace(spark, folder, output, run_time, skip_bad_files)
+
+
+@command
+def ingest(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    *,
+    run_time: datetime,
+    files_per_batch: int | None = None,
+) -> Outcome:
+    """Append the JSON files that arrived since the last run to source 2's raw table."""
+    return source_2_streams.ingest_files(
+        spark, folder, output, checkpoint, run_time, files_per_batch
+    )
+
+
+@command
+def audit(spark: SparkSession, output: str) -> DataFrame:
+    """Account for every file of a load from dated subfolders, with totals per delivery."""
+    log = with_delivery(read_stored(spark, f"{output}/{loading.FILE_LOG}"))
+    return store(deliveries.ingest_audit(log), f"{output}/source_2_audit")
+
+
+@command
+def convert(spark: SparkSession, folder: str, output: str) -> Outcome:
+    """Rewrite a folder of JSON array files with one record per line."""
+    return loading.convert_to_ndjson(spark, folder, output)
+
+
+@command
+def quarantine(spark: SparkSession, source_1: str, source_2: str, output: str) -> DataFrame:
+    """Split both raw tables into valid rows and a quarantine."""
+    raw = read_stored(spark, source_1), read_stored(spark, source_2)
+    return curation.quarantine_records(*raw, output)
+
+
+@command
+def build(
+    spark: SparkSession,
+    source_1: str,
+    source_2: str,
+    output: str,
+    *,
+    run_time: datetime,
+    fail_fast: bool,
+) -> Outcome:
+    """Validate, stage, merge, derive and publish both raw tables, and verify the result."""
+    return building.build_people_canonical(spark, source_1, source_2, output, run_time, fail_fast)
+
+
+@command
+def rebuild(
+    spark: SparkSession, source_1_jsonl: str, deliveries_folder: str, output: str, *, run_time: datetime
+) -> Outcome:
+    """Load source 1's file and source 2's newest delivery, then build everything."""
+    return loading.rebuild_from_files(spark, source_1_jsonl, deliveries_folder, output, run_time)
+
+
+@command
+def refresh(spark: SparkSession, folder: str, output: str, *, run_time: datetime) -> DataFrame:
+    """Apply a delivery of source 2 to an existing build."""
+    refreshed = building.refresh_canonical(read_files(spark, folder), output, run_time)
+    return refreshed.groupBy("action").count()
+
+
+@command
+def stage_contacts(spark: SparkSession, source_3: str, output: str) -> DataFrame:
+    """Stage the third vendor's contact list."""
+    return curation.store_source_3(read_stored(spark, source_3), output)
+
+
+@command
+def merge(spark: SparkSession, output: str, staged: list[str], *, run_time: datetime) -> DataFrame:
+    """Merge the staging tables of sources 1, 2, ... at one row per person, and export them."""
+    sources = {f"source_{n}": read_stored(spark, path) for n, path in enumerate(staged, 1)}
+    canonical = curation.store_merged(sources, output, run_time)
+    store(building.publish_view(canonical), f"{output}/{building.EXPORT}")
+    return quality.provenance_distribution(canonical)
+
+
+@command
+def consolidate(
+    spark: SparkSession, source_1: str, source_2: str, output: str, *, run_time: datetime
+) -> DataFrame:
+    """Build one record per real person across all their slugs."""
+    first = normalize_source_1(read_stored(spark, source_1))
+    second = normalize_source_2(read_stored(spark, source_2), run_time)
+    return curation.store_identities(first.unionByName(second), output)
+
+
+@command
+def derive(spark: SparkSession, canonical: str, *, run_time: datetime) -> DataFrame:
+    """Recompute a canonical table's job categories and years of experience."""
+    return building.derive_again(Table(spark, canonical), run_time)
+
+
+@command
+def gate(spark: SparkSession, canonical: str, output: str) -> Outcome:
+    """Check a canonical table, and release it only if every rule passes."""
+    return building.promote_if_sound(read_stored(spark, canonical), output)
+
+
+@command
+def errors(spark: SparkSession, canonical: str, *, code: str | None = None) -> DataFrame:
+    """Show canonical records with a normalization error."""
+    return quality.filter_by_error(read_stored(spark, canonical), code)
+
+
+@command
+def publish(
+    spark: SparkSession, snapshots: str, announced: str, archive: str, *, run_time: datetime
+) -> DataFrame:
+    """Store new snapshots, and promote, hold or fail each announced one."""
+    tables = read_stored(spark, snapshots), read_stored(spark, announced)
+    return SnapshotArchive(spark, archive).publish(*tables, run_time)
+
+
+@command
+def roll_back(spark: SparkSession, archive: str, *, run_time: datetime) -> DataFrame:
+    """Withdraw the served snapshot, and serve the one before it."""
+    return SnapshotArchive(spark, archive).roll_back(run_time)
+
+
+@command
+def track_changes(spark: SparkSession, snapshots: str, announced: str, output: str) -> DataFrame:
+    """Bring the changelog and the version table up to the newest snapshot."""
+    rows = read_stored(spark, snapshots)
+    records.carry_forward_versions(rows, read_stored(spark, announced), f"{output}/versions")
+    changelog = records.append_changelog(rows, f"{output}/changelog")
+    return changelog.groupBy("snapshot_id", "change_type").count().sort("snapshot_id", "change_type")
+
+
+def _unique_documents(spark: SparkSession, path: str) -> DataFrame:
+    documents = read_stored(spark, path)
+    if not quality.repeated_keys(documents, "doc_id").isEmpty():
+        raise SystemExit(f"{path} repeats some doc_id; use the export of `merge`, which does not")
+    return documents
+
+
+@command
+def sync(
+    spark: SparkSession,
+    documents: str,
+    folder_or_url: str,
+    bookkeeping: str,
+    *,
+    run_time: datetime,
+    workers: int | None = None,
+    start_rate: float = Quota.start,
+    rate_limit: float = Quota.limit,
+) -> Outcome:
+    """Push changed documents to a store, and show those that failed. Rates are writes a second."""
+    is_remote = folder_or_url.startswith(("http://", "https://"))
+    target = HttpStore(folder_or_url) if is_remote else FolderStore(folder_or_url)
+    policy = PushPolicy(workers, Quota(start_rate, rate_limit))
+    wanted = _unique_documents(spark, documents)
+    outcome = Sync(spark, bookkeeping).push(wanted, target, run_time, policy)
+    return Outcome(outcome.rows.dropna(subset="error"), outcome.figures, outcome.failures)
+
+
+@command
+def export_batches(
+    spark: SparkSession, documents: str, bookkeeping: str, *, run_time: datetime
+) -> DataFrame:
+    """Write new and changed documents as sharded JSON batches, for a store that loads files."""
+    batches = Sync(spark, bookkeeping).export(_unique_documents(spark, documents), run_time)
+    return batches.groupBy("action").count()
+
+
+@command
+def learn_portfolio(spark: SparkSession, source_1: str, labels: str, output: str) -> Outcome:
+    """Train, test and save the job category model."""
+    tables = read_stored(spark, source_1), read_stored(spark, labels)
+    return learning.learn_portfolio(*tables, output)
+
+
+@command
+def score_portfolio(spark: SparkSession, source_1: str, output: str) -> DataFrame:
+    """Predict job categories with the saved model."""
+    predictions = learning.score_portfolio(read_stored(spark, source_1), output)
+    return store(predictions, f"{output}/predicted_portfolios")
+
+
+@command
+def learn_links(spark: SparkSession, source_3: str, source_1: str, output: str) -> Outcome:
+    """Train, test and save the link model, and propose people for keyless contacts."""
+    tables = read_stored(spark, source_3), read_stored(spark, source_1)
+    return learning.learn_contact_links(*tables, output)
+
+
+@command
+def stream_stage(
+    spark: SparkSession,
+    source_2: str,
+    output: str,
+    checkpoint: str,
+    *,
+    run_time: datetime,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Stage source 2's raw rows as they land in a Parquet folder."""
+    raw = read_arrivals(spark, source_2)
+    return source_2_streams.stage_records(raw, output, checkpoint, run_time, every)
+
+
+@command
+def stream_merge(
+    spark: SparkSession,
+    source_1: str,
+    source_2: str,
+    output: str,
+    checkpoint: str,
+    *,
+    run_time: datetime,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep the canonical table current as source 2's raw rows land in a Parquet folder."""
+    raw = read_stored(spark, source_1), read_arrivals(spark, source_2)
+    return source_2_streams.merge_records(*raw, output, checkpoint, run_time, every)
+
+
+@command
+def stream_upsert(
+    spark: SparkSession,
+    snapshots: str,
+    updates: str,
+    output: str,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Apply partial updates to the newest snapshot as they arrive."""
+    people, arriving = newest_people(read_stored(spark, snapshots)), read_arrivals(spark, updates)
+    return update_streams.upsert_profiles(people, arriving, output, checkpoint, every)
+
+
+@command
+def stream_pending(
+    spark: SparkSession,
+    served: str,
+    updates: str,
+    output: str,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep a list of the served documents that partial updates really change."""
+    documents, arriving = read_stored(spark, served), read_arrivals(spark, updates)
+    return update_streams.track_pending_writes(documents, arriving, output, checkpoint, every)
+
+
+@command
+def stream_log(
+    spark: SparkSession, updates: str, output: str, checkpoint: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Log each partial update exactly once."""
+    return update_streams.log_once(read_arrivals(spark, updates), output, checkpoint, every)
+
+
+@command
+def stream_monitor(
+    spark: SparkSession, updates: str, output: str, checkpoint: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep daily metrics of each vendor's partial updates."""
+    return update_streams.monitor_feed(read_arrivals(spark, updates), output, checkpoint, every)
+
+
+@command
+def compact(spark: SparkSession, table: str, *, keep_versions: int = 2) -> Outcome:
+    """Fold a table's upserts into it, and list the folders that may now be removed."""
+    unused = Table(spark, table).compact().unused_folders(keep_versions)
+    return Outcome(figures={"unused_folders": unused})
+
+
+@command
+def query(spark: SparkSession, name: str, folder: str, *, output: str | None = None) -> Outcome:
+    """Run a ready-made query on a folder of tables. An unknown name lists them all."""
+    queries = all_queries()
+    if name not in queries:
+        known = {other: inspect.getdoc(run).split("\n")[0] for other, run in queries.items()}
+        return Outcome(figures=known, failures=[f"there is no query called {name}"])
+    result = queries[name](spark, folder)
+    return Outcome(store(result, output) if output else result)

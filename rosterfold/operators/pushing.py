@@ -21,6 +21,8 @@ from rosterfold.sources.document_stores import BatchRejected, DocumentStore, Sto
 
 # What became of one document. It was written if ``error`` is null.
 RECEIPT = schemas.record(doc_id=schemas.TEXT, attempts=schemas.INTEGER, error=schemas.TEXT)
+# How an error begins: with no answer that the write took effect, or with an answer that it did not.
+UNAVAILABLE, REJECTED = "unavailable", "rejected"
 
 
 @dataclass(frozen=True)
@@ -64,12 +66,12 @@ class Sender:
                 error = None
                 break
             except StoreUnavailable as problem:
-                error = f"unavailable: {problem}"
+                error = f"{UNAVAILABLE}: {problem}"
             except BatchRejected as problem:
                 if half := len(documents) // 2:
                     first = self.deliver(f"{token}-a", documents[:half])
                     return first + self.deliver(f"{token}-b", documents[half:])
-                error = f"rejected: {problem}"
+                error = f"{REJECTED}: {problem}"
                 break
         return [{"doc_id": d["doc_id"], "attempts": attempt, "error": error} for d in documents]
 

@@ -27,9 +27,9 @@ def layer_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def repeated_keys(rows: DataFrame) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: str = KEY) -> DataFrame:
     """The keys on more than one row, with their ``count``."""
-    return rows.groupBy(KEY).count().where(F.col("count") > 1)
+    return rows.groupBy(key).count().where(F.col("count") > 1)
 
 
 def provenance_distribution(canonical: DataFrame) -> DataFrame:

@@ -47,17 +47,19 @@ def probe_hot_keys(raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], ke
 
 
 def _slices(key: str, hot: HotKeys) -> Column:
+    if not hot:
+        return F.lit(1)
     counts = F.create_map(*(F.lit(item) for pair in hot.items() for item in pair))
     return F.when(F.col(key).isin(*hot), counts[F.col(key)]).otherwise(1)
 
 
 def _own_slice(key: str, hot: HotKeys, row_id: Sequence[str]) -> Column:
     """One slice per row. A hash, unlike a random number, picks the same one when a task reruns."""
-    return F.pmod(F.hash(*row_id), _slices(key, hot)) if hot else F.lit(0)
+    return F.pmod(F.hash(*row_id), _slices(key, hot))
 
 
 def _every_slice(key: str, hot: HotKeys) -> Column:
-    return F.explode(F.sequence(F.lit(0), _slices(key, hot) - 1)) if hot else F.lit(0)
+    return F.explode(F.sequence(F.lit(0), _slices(key, hot) - 1))
 
 
 def lookup_join(

@@ -1,7 +1,8 @@
 """Working out what the serving store needs, and cutting that into batches.
 
-The sync *state* has one row per served document: ``doc_id``, ``content_hash`` and ``last_synced_at``.
-Comparing hashes keeps the served content out of the shuffle.
+The sync *state* has a row per served document: its ``doc_id``, its ``last_synced_at``, and its
+``content_hash``, which is null if what the store holds is not known. Comparing hashes keeps the
+served content out of the shuffle.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def compare_with_state(documents: DataFrame, state: DataFrame) -> DataFrame:
     ``documents`` has one row per ``doc_id``.
     """
     wanted = _with_hash(documents.drop("last_synced_at"))
-    served = state.withColumnRenamed("content_hash", "served_hash")
+    served_hash = F.coalesce("content_hash", F.lit("unknown")).alias("served_hash")
+    served = state.select("doc_id", served_hash, "last_synced_at")
     action = (
         F.when(F.isnull("served_hash"), INSERT)
         .when(F.isnull("content_hash"), DELETE)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterfold import schemas
 from rosterfold.functions.dates import instant
 from rosterfold.operators import sync
-from rosterfold.operators.pushing import RECEIPT, PushPolicy, push_batches
+from rosterfold.operators.pushing import RECEIPT, UNAVAILABLE, PushPolicy, push_batches
 from rosterfold.plans.outcome import Outcome
 from rosterfold.sources.document_stores import DocumentStore
 from rosterfold.sources.table import DELETED, Table
@@ -57,7 +57,7 @@ class Sync:
                 options = {"maxRecordsPerFile": sync.BATCH_SIZE, "ignoreNullFields": False}
                 batches.replace(batches.draft(sync.assign_batches(delta), **options))
             written = batches.read()
-            self._record(sync_no, written, run_time)
+            self.state.upsert(_as_state(written, run_time), "doc_id", token=str(sync_no))
             return written
 
         return self._finish_then_run(run)
@@ -72,8 +72,8 @@ class Sync:
     ) -> Outcome:
         """Insert, update and delete in the store until it holds exactly ``documents``.
 
-        The outcome has a row per change. One that failed does not hold up the others, and since it
-        stays out of the state, the next sync tries it again.
+        The outcome has a row per change. One that failed does not hold up the others, and since its
+        hash is not recorded, the next sync tries it again.
         """
         started_at = time.time()
 
@@ -100,7 +100,13 @@ class Sync:
                 receipts.append(push_batches(due, store, policy, started_at))
 
             results = changes.join(receipts.read(), "doc_id")
-            self._record(sync_no, results.where(F.isnull("error")), run_time)
+            written = _as_state(results.where(F.isnull("error")), run_time)
+            # A write whose answer was lost may have taken effect, so the old hash no longer holds.
+            in_doubt = results.where(F.col("error").startswith(UNAVAILABLE))
+            known = written.unionByName(
+                in_doubt.select("doc_id", "last_synced_at"), allowMissingColumns=True
+            )
+            self.state.upsert(known, "doc_id", token=str(sync_no))
             return results.select("doc_id", "action", "shard", "batch_no", "attempts", "error")
 
         results = self._finish_then_run(run)
@@ -118,8 +124,8 @@ class Sync:
     def _table(self, sync_no: int, name: str, **layout: str) -> Table:
         return Table(self._spark, f"{self._root}/syncs/{sync_no:06d}/{name}", **layout)
 
-    def _record(self, sync_no: int, written: DataFrame, run_time: datetime) -> None:
-        is_deleted = (F.col("action") == sync.DELETE).alias(DELETED)
-        synced_at = instant(run_time).alias("last_synced_at")
-        rows = written.select("doc_id", "content_hash", synced_at, is_deleted)
-        self.state.upsert(rows, "doc_id", token=str(sync_no))
+
+def _as_state(written: DataFrame, run_time: datetime) -> DataFrame:
+    is_deleted = (F.col("action") == sync.DELETE).alias(DELETED)
+    synced_at = instant(run_time).alias("last_synced_at")
+    return written.select("doc_id", "content_hash", synced_at, is_deleted)

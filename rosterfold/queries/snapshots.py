@@ -49,7 +49,7 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     )
     dated = data.snapshots().join(dates, "snapshot_id", "left")
     stored = records.write_partitioned(dated, new_folder(spark, "by-date"))
-    return stored.select("merge_date", KEY, "_metadata.file_name").groupBy("merge_date").agg(
+    return stored.withColumn("file_name", F.input_file_name()).groupBy("merge_date").agg(
         *named(
             row_count=F.count("*"),
             people=F.count_distinct(KEY),

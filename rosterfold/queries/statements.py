@@ -1,7 +1,8 @@
 """The queries' results stated in DuckDB's SQL, as an independent check on them.
 
-``sql/<query>.sql`` holds each statement. A line such as ``-- uses: staged_1, jobs`` names files in
-``sql/shared`` that it selects from, and these become its common table expressions.
+``sql/<query>.sql`` holds each statement. A line such as ``-- uses: people, jobs`` names files in
+``sql/shared`` that it selects from, and these become its common table expressions. With
+``one as other``, a file stands in for a table.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ FOLDER = Path(__file__).parent / "sql"
 
 def _gather(text: str, parts: dict[str, str]) -> dict[str, str]:
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
-    for name in uses[1].split(", ") if uses else ():
+    for use in uses[1].split(", ") if uses else ():
+        file, name = use.split()[0], use.split()[-1]
         if name not in parts:
-            part = (FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+            part = (FOLDER / "shared" / f"{file}.sql").read_text(encoding="utf-8")
             _gather(part, parts)[name] = part
     return parts
 

@@ -32,7 +32,9 @@ SETTINGS = {
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
+    """The running session as it is, or a new one. Leave ``master`` out under ``spark-submit``."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("rosterfold")
     if master:
         builder = builder.master(master)

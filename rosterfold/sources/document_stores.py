@@ -10,13 +10,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterfold import schemas
 from rosterfold.functions.json_values import compact_json
+from rosterfold.sources.filesystem import arrow_location
 
 
 class StoreUnavailable(Exception):
@@ -33,7 +33,8 @@ class DocumentStore(Protocol):
     def write(self, token: str, changes: Sequence[str]) -> None:
         """Apply JSON documents, each with a ``doc_id``, an ``action`` and a ``sync_no``.
 
-        All of them or none take effect, and a token that was applied before has no effect.
+        All of them or none take effect, and a token that was applied before has no effect. An
+        update of a missing document creates it, and a delete of one does nothing.
         """
 
 
@@ -44,8 +45,7 @@ class FolderStore:
     folder: str
 
     def write(self, token: str, changes: Sequence[str]) -> None:
-        # Hadoop and Arrow have different names for the same scheme.
-        system, folder = pyarrow.fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
+        system, folder = arrow_location(self.folder)
         path, unfinished = f"{folder}/{token}.json", f"{folder}/.{uuid.uuid4().hex}"
         try:
             if system.get_file_info(path).is_file:

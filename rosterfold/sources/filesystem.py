@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from urllib.parse import urlsplit
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -53,3 +56,12 @@ class Location:
     def remove_on_exit(self) -> None:
         """Have a scratch folder that this application made removed when it ends."""
         self._system.deleteOnExit(self._path)
+
+
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A path's file system and its place there, for Python on an executor, which has no session."""
+    scheme = urlsplit(path).scheme
+    if scheme in ("", "file"):
+        return pyarrow.fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
+    # Hadoop and Arrow have different names for the same scheme.
+    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -231,8 +231,9 @@ class Table:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a path that holds either a ``Table`` or ordinary Parquet."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    # Read as ordinary Parquet, a table that has only a refused draft would show that draft.
+    is_table = Location(spark, path).count("{commits,data/write=*}")
+    return Table(spark, path).read() if is_table else spark.read.parquet(path)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
