@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterfold.operators import deliveries, quality
 from rosterfold.operators.history import newest_people
 from rosterfold.operators.pushing import PushPolicy, Quota
-from rosterfold.operators.staging import normalize_source_1, normalize_source_2
+from rosterfold.operators.staging import WITH_NUMBER, normalize_source_1, normalize_source_2
 from rosterfold.plans import build as building
 from rosterfold.plans import curation, learning, loading, records
 from rosterfold.plans.outcome import Outcome
@@ -158,8 +158,8 @@ def consolidate(
     spark: SparkSession, source_1: str, source_2: str, output: str, *, run_time: datetime
 ) -> DataFrame:
     """Build one record per real person across all their slugs."""
-    first = normalize_source_1(read_stored(spark, source_1))
-    second = normalize_source_2(read_stored(spark, source_2), run_time)
+    first = normalize_source_1(read_stored(spark, source_1), WITH_NUMBER)
+    second = normalize_source_2(read_stored(spark, source_2), run_time, WITH_NUMBER)
     return curation.store_identities(first.unionByName(second), output)
 
 
@@ -196,6 +196,12 @@ def roll_back(spark: SparkSession, archive: str, *, run_time: datetime) -> DataF
     return SnapshotArchive(spark, archive).roll_back(run_time)
 
 
+@command
+def expire(spark: SparkSession, archive: str) -> Outcome:
+    """Drop promoted snapshots older than the last four, and list their folders for removal."""
+    return Outcome(figures={"unused_folders": SnapshotArchive(spark, archive).expire()})
+
+
 @command
 def track_changes(spark: SparkSession, snapshots: str, announced: str, output: str) -> DataFrame:
     """Bring the changelog and the version table up to the newest snapshot."""
@@ -263,6 +269,11 @@ def learn_links(spark: SparkSession, source_3: str, source_1: str, output: str)
     return learning.learn_contact_links(*tables, output)
 
 
+def _arriving_rows(spark: SparkSession, folder: str, json_files: bool) -> DataFrame:
+    read = source_2_streams.read_delivered_records if json_files else read_arrivals
+    return read(spark, folder)
+
+
 @command
 def stream_stage(
     spark: SparkSession,
@@ -271,10 +282,11 @@ def stream_stage(
     checkpoint: str,
     *,
     run_time: datetime,
+    json_files: bool,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Stage source 2's raw rows as they land in a Parquet folder."""
-    raw = read_arrivals(spark, source_2)
+    """Stage source 2 as it lands in a folder, as raw Parquet rows or as JSON files."""
+    raw = _arriving_rows(spark, source_2, json_files)
     return source_2_streams.stage_records(raw, output, checkpoint, run_time, every)
 
 
@@ -287,10 +299,11 @@ def stream_merge(
     checkpoint: str,
     *,
     run_time: datetime,
+    json_files: bool,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the canonical table current as source 2's raw rows land in a Parquet folder."""
-    raw = read_stored(spark, source_1), read_arrivals(spark, source_2)
+    """Keep the canonical table current as source 2 lands, as raw Parquet rows or JSON files."""
+    raw = read_stored(spark, source_1), _arriving_rows(spark, source_2, json_files)
     return source_2_streams.merge_records(*raw, output, checkpoint, run_time, every)
 
 

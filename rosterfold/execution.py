@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -44,16 +45,31 @@ def spread(df: DataFrame, row_id: str) -> DataFrame:
     return df.repartition(cores, row_id)
 
 
+def _write_scratch(df: DataFrame) -> tuple[DataFrame, Location]:
+    spark = df.sparkSession
+    folder = new_folder(spark, "scratch")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), Location(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor.
 
     This cuts the lineage and tells Spark the true size. The files go when the application ends.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    df.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
-    return spark.read.schema(df.schema).parquet(folder)
+    stored, scratch = _write_scratch(df)
+    scratch.remove_on_exit()
+    return stored
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for streams, which may never end."""
+    stored, scratch = _write_scratch(df)
+    try:
+        yield stored
+    finally:
+        scratch.remove()
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

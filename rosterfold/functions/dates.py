@@ -15,13 +15,7 @@ _MONTHS = (
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
 _YEAR = r"(?!0000)[0-9]{4}"
 _MONTH_AND_YEAR = rf"(?i:{'|'.join(_SHORT_MONTHS + _MONTHS)}) {_YEAR}"
-
-_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
-_MINUTE = r"T[0-9]{2}:[0-9]{2}"
-# A date, or a time to the second with its offset.
-STRICT_ISO_8601 = rf"\A{_DAY}({_MINUTE}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}}))?\z"
-# The same with optional seconds, fraction and offset.
-ISO_8601 = rf"\A{_DAY}({_MINUTE}(:[0-9]{{2}}(\.[0-9]+)?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?)?\z"
+_ISO_8601 = rf"\A{_YEAR}-\d\d-\d\d(T\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d))?\z"
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -69,12 +63,10 @@ def parse_year(text: Column) -> Column:
     return F.when(text.rlike(r"\A *[1-9][0-9]{3}(-(0[1-9]|1[0-2]))? *\z"), text.try_cast("date"))
 
 
-def parse_instant(text: Column, form: str = STRICT_ISO_8601) -> Column:
-    """ISO 8601 text of the given form as an instant; UTC unless it names an offset."""
-    with_time = F.regexp_replace(text, rf"\A{_DAY}\z", "$0T00:00")
-    with_seconds = F.regexp_replace(with_time, rf"{_MINUTE}(?!:)", "$0:00")
-    with_zone = F.regexp_replace(with_seconds, r"T[0-9:.]+\z", "$0Z")
-    return F.when(text.rlike(form), with_zone.try_cast("timestamp"))
+def parse_instant(text: Column) -> Column:
+    """An ISO 8601 date, as midnight UTC, or a time to the second with its offset."""
+    complete = F.when(text.contains("T"), text).otherwise(F.concat(text, F.lit("T00:00:00Z")))
+    return F.when(text.rlike(_ISO_8601), complete.try_cast("timestamp"))
 
 
 def days_to_years(days: Column) -> Column:

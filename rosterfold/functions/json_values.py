@@ -12,11 +12,13 @@ from rosterfold.functions.nested import let, struct_of
 NULL, BOOL, INT, FLOAT, STR, LIST, DICT = "NoneType", "bool", "int", "float", "str", "list", "dict"
 _SPARK_TYPES = {STR: "STRING", NULL: "VOID", INT: "BIGINT", BOOL: "BOOLEAN"}
 
-# ``from_json`` accepts single quotes and NaN unless told otherwise.
+# Unless told otherwise, ``from_json`` accepts single quotes, NaN, and times that are not ISO 8601.
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
+    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
+    "enableDateTimeParsingFallback": "false",
     "timeZone": "UTC",
 }
 
@@ -56,13 +58,12 @@ def _parse_between(guard: Column, text: Column, item_type: str) -> Column:
 def parse_as(text: Column, shape: StructType) -> Column:
     """The text as a struct if it is exactly one JSON object that fits ``shape``, else null.
 
-    This is faster than ``parse_strictly``. The text is sealed in much the same way, and the struct
-    has a spare field for that.
+    This is faster than ``parse_strictly``, and seals the text in much the same way.
     """
     fields = ",".join(f"`{field.name}`:{field.dataType.simpleString()}" for field in shape)
     seals = F.array(F.xxhash64(text), F.lit(None), F.xxhash64(text))
     parsed = _parse_between(_guard(text), text, f"struct<{fields},_seal:bigint>")
-    return let(parsed, lambda items: F.when(items["_seal"] == seals, items[1]))
+    return let(parsed, lambda items: F.when(items["_seal"] == seals, items[1].dropFields("_seal")))
 
 
 def split_values(text: Column) -> Column:

@@ -20,8 +20,7 @@ _CONSOLIDATED_FIELDS = {
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Reduce links from a ``child`` to a smaller ``parent`` to one per child: to its component's
-    smallest node.
+    """Given links from a ``child`` to a smaller ``parent``, link each child to its smallest relative.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A chain halves with each pass, and the links never grow in number.
@@ -62,29 +61,32 @@ def _with_slug(normalized: DataFrame) -> DataFrame:
     return normalized.where(F.col(KEY) != "")
 
 
-def map_slugs(sightings: DataFrame) -> DataFrame:
-    """Every slug of a stored table of slugs and member numbers, with its ``cluster_id``.
+def _roots(sightings: DataFrame) -> DataFrame:
+    """The ``cluster_id`` of every slug that is not the smallest of its cluster.
 
-    A slug is linked only to the smallest slug of each of its numbers, not to all the others.
+    A slug is linked only to the smallest slug of each number that it shares, not to all the others.
     """
     numbered = sightings.select(KEY, NUMBER).dropna()
-    hubs = numbered.groupBy(NUMBER).agg(F.min(KEY).alias("parent"))
-    links = lookup_join(numbered.distinct(), hubs, NUMBER, [KEY]).select(
-        F.col(KEY).alias("child"), "parent"
+    numbers = numbered.groupBy(NUMBER).agg(*named(parent=F.min(KEY), greatest=F.max(KEY)))
+    shared = materialize(numbers.where(F.col("parent") != F.col("greatest")).drop("greatest"))
+    links = lookup_join(numbered, shared, NUMBER, [KEY]).select(F.col(KEY).alias("child"), "parent")
+    return connected_components(links.where("child <> parent")).toDF(KEY, "cluster_id")
+
+
+def map_slugs(sightings: DataFrame) -> DataFrame:
+    """Every slug of a stored table of slugs and numbers, with its cluster's id and size."""
+    roots = _roots(sightings)
+    sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    linked = lookup_join(roots, sizes, "cluster_id", [KEY]).unionByName(
+        sizes.withColumn(KEY, F.col("cluster_id"))
     )
-    roots = connected_components(links.where(F.col("child") != F.col("parent")))
-    own = sightings.select(KEY, F.col(KEY).alias("cluster_id"))
-    candidates = own.unionByName(roots.toDF(KEY, "cluster_id"))
-    return candidates.groupBy(KEY).agg(F.min("cluster_id").alias("cluster_id"))
+    slugs = sightings.select(KEY).distinct().join(linked, KEY, "left")
+    return slugs.withColumn("cluster_id", F.coalesce("cluster_id", KEY)).fillna(1, "cluster_size")
 
 
 def identity_clusters(normalized: DataFrame) -> DataFrame:
     """Every non-empty slug, with the smallest slug and the size of the cluster it belongs to."""
-    sightings = materialize(_with_slug(normalized).select(KEY, NUMBER).distinct())
-    mapping = materialize(map_slugs(sightings))
-    sizes = mapping.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    sized = lookup_join(mapping, sizes, "cluster_id", [KEY])
-    return sized.select(KEY, "cluster_id", "cluster_size")
+    return map_slugs(materialize(_with_slug(normalized).select(KEY, NUMBER).distinct()))
 
 
 def summarize_slugs(normalized: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def _has_doubtful_leaf(value: Column, shape: DataType) -> Column:
     if isinstance(shape, ArrayType):
         return F.exists(value, lambda item: _has_doubtful_leaf(item, shape.elementType))
     if isinstance(shape, StructType):
-        return reduce(operator.or_, (_has_doubtful_leaf(value[f.name], f.dataType) for f in shape))
+        doubts = (_has_doubtful_leaf(value[field.name], field.dataType) for field in shape)
+        return reduce(operator.or_, doubts, F.lit(False))
     return value.rlike(_DOUBTFUL_TEXT)
 
 

@@ -39,8 +39,9 @@ def candidate_pairs(contacts: DataFrame, people: DataFrame) -> DataFrame:
     anchored_people = people.withColumn("anchor", F.explode(anchors))
 
     initials = anchored_contacts.where(_is_initial(F.col("first")))
-    by_initial = initials.withColumn("first", F.substring("first", 1, 1)).join(
-        anchored_people.withColumn("first", F.substring("first", 1, 1)), ["anchor", "first", "last"]
+    initial = F.substring("first", 1, 1)
+    by_initial = initials.withColumn("first", initial).join(
+        anchored_people.withColumn("first", initial).hint("merge"), ["anchor", "first", "last"]
     )
     bearers = people.groupBy("first", "last").agg(F.min(KEY).alias(KEY), F.max(KEY).alias("other"))
     by_name = contacts.join(bearers.where(F.col(KEY) == F.col("other")), ["first", "last"])

@@ -1,8 +1,9 @@
 """Matching contacts to people by name and employer, tolerating typos.
 
-Names are never compared pair by pair within an employer. Cut a name into one more piece than the
-edits allowed, and at least one piece survives those edits, near its old place. So an equi-join on
-the pieces finds every match, and little else (Li et al., "Pass-Join", 2011).
+Only names that share an employer and one exact name are compared, and where many do, not pair by
+pair. Cut a name into one more piece than the edits allowed, and at least one piece survives those
+edits, near its old place. So an equi-join on the pieces finds every match, and little else (Li et
+al., "Pass-Join", 2011).
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize
+from rosterfold.execution import broadcast_if_small, materialize
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.text import match_form, profile_slug
 from rosterfold.operators.skew import lookup_join
@@ -18,52 +19,70 @@ from rosterfold.schemas import KEY
 
 MOST_EDITS = 2
 
+# Comparing a name with up to this many others costs no more than looking its pieces up.
+_FEW_NAMES = 20
+
 
 def _either_name_exact(names: DataFrame, row_id: str) -> DataFrame:
-    """Two rows per name: with the first name ``exact`` and the last ``loose``, and the reverse."""
+    """Two rows per name. Each has one of the names ``loose``, and the rest in a ``block``."""
     readings = as_rows(
-        struct_of(fixed=F.lit(exact), exact=F.col(exact), loose=F.col(loose))
+        struct_of(
+            block=F.concat_ws(":", exact, "anchor", F.lit(exact), F.length(exact).cast("string")),
+            loose=F.col(loose),
+        )
         for exact, loose in (("first", "last"), ("last", "first"))
     )
-    return names.dropna(subset=["anchor", "first", "last"]).select(row_id, "anchor", readings)
+    return names.dropna(subset=["anchor", "first", "last"]).select(row_id, readings)
 
 
-def _each(low: Column | int, high: Column | int) -> Column:
-    return F.explode(F.when(F.lit(low) <= F.lit(high), F.sequence(F.lit(low), F.lit(high))))
+def _each(low: Column, high: Column) -> Column:
+    return F.explode(F.when(low <= high, F.sequence(low, high)))
 
 
-def join_similar_names(contacts: DataFrame, people: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
+def join_similar_names(
+    contacts: DataFrame, people: DataFrame, edits: int = MOST_EDITS
+) -> DataFrame:
     """The contacts and people with the same anchor, one name equal and the other within ``edits``.
 
     Both sides have ``anchor``, ``first`` and ``last``, beside ``contact_id`` or the person's key.
     A pair may come more than once, each time with a ``distance``.
     """
-    length, piece = F.col("length"), F.col("piece")
-    start, end = (F.floor(n * length / (edits + 1)).cast("int") for n in (piece, piece + 1))
-
-    indexed = (
-        _either_name_exact(people, KEY)
-        .withColumn("length", F.length("loose"))
-        .withColumn("piece", _each(0, edits))
-        .withColumn("text", F.substring("loose", start + 1, end - start))
+    sought, known = _either_name_exact(contacts, "contact_id"), _either_name_exact(people, KEY)
+    crowded = materialize(known.groupBy("block").count().where(F.col("count") > _FEW_NAMES))
+
+    # In a block that is not crowded, every name is one empty piece.
+    is_crowded = F.col("count").isNotNull()
+    cutting = {
+        "whole": F.when(is_crowded, F.col("loose")).otherwise(""),
+        "cuts": F.when(is_crowded, edits).otherwise(0),
+    }
+    sought, known = (
+        side.join(broadcast_if_small(crowded), "block", "left").withColumns(cutting)
+        for side in (sought, known)
+    )
+
+    cuts, piece, length = F.col("cuts"), F.col("piece"), F.col("length")
+    start, end = (F.floor(n * length / (cuts + 1)).cast("int") for n in (piece, piece + 1))
+    pieces = (
+        known.withColumn("length", F.length("whole"))
+        .withColumn("piece", _each(F.lit(0), cuts))
+        .withColumn("text", F.substring("whole", start + 1, end - start))
         .withColumnRenamed("loose", "known")
     )
     # The first piece to survive has at most ``piece`` edits before it, and the rest after it.
-    growth, later_edits = F.length("loose") - length, edits - piece
+    growth, later_edits = F.length("whole") - length, cuts - piece
     earliest = F.greatest(start - piece, start + growth - later_edits, F.lit(0))
     latest = F.least(start + piece, start + growth + later_edits)
     probes = (
-        _either_name_exact(contacts, "contact_id")
-        .withColumn("length", _each(F.length("loose") - edits, F.length("loose") + edits))
-        .withColumn("piece", _each(0, edits))
+        sought.withColumn("length", _each(F.length("whole") - cuts, F.length("whole") + cuts))
+        .withColumn("piece", _each(F.lit(0), cuts))
         .withColumn("offset", _each(earliest, latest))
-        .withColumn("text", F.substring("loose", F.col("offset") + 1, end - start))
-    )
-    candidates = probes.join(indexed, ["anchor", "fixed", "exact", "length", "piece", "text"])
-    distance = F.levenshtein("loose", "known")
-    return candidates.select("contact_id", KEY, distance.alias("distance")).where(
-        F.col("distance") <= edits
+        .withColumn("text", F.substring("whole", F.col("offset") + 1, end - start))
     )
+    # Spark's size estimates ignore how the generators multiply rows, so it must not broadcast.
+    candidates = probes.join(pieces.hint("merge"), ["block", "length", "piece", "text"])
+    distance = F.levenshtein("loose", "known").alias("distance")
+    return candidates.select("contact_id", KEY, distance).where(F.col("distance") <= edits)
 
 
 def contact_names(raw_source_3: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Staging: bring each vendor's records to the shared person schema, without a shuffle.
 
-``normalize_*`` keeps every raw row, with its errors and member number, for jobs that report on
-rejects or match on the number. ``stage_*`` keeps the rows that have a key. A further vendor needs
-one more mapping onto ``as_person``.
+``normalize_*`` keeps every raw row, for jobs that report on rejects or match on the member number,
+and gives the columns asked for. ``stage_*`` gives the whole records of the rows that have a key. A
+further vendor needs one more mapping onto ``as_person``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rosterfold import schemas
 from rosterfold.functions import errors
@@ -29,6 +29,9 @@ from rosterfold.functions.text import (
 from rosterfold.operators.json_fields import extract_json_fields
 from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2, SOURCE_3
 
+STAGED = tuple(schemas.STAGED_PERSON.names)
+WITH_NUMBER = (*STAGED, NUMBER, "raw_number")
+
 # Source 2's end date for a job that has not ended.
 OPEN_ENDED = "Present"
 
@@ -50,24 +53,40 @@ _MAPPED_FIELDS = schemas.record(
     normalization_errors=schemas.ERRORS,
 )
 
+# The keys of source 2's records, besides the slug, that each normalized column is made from.
+_SOURCE_2_KEYS = {
+    "identity": ("name", "first_name", "last_name", "position", "about"),
+    "identity_sources": ("name", "position", "about"),
+    "location": ("location", "city", "country_code"),
+    "social_metrics": ("connections", "followers"),
+    "experience": ("experience",),
+    "education": ("education",),
+    "certifications": ("certifications",),
+    "source_id": ("id",),
+    "normalization_errors": ("name",),
+    NUMBER: (NUMBER,),
+    "raw_number": (NUMBER,),
+}
+
+
+def _absent(field: StructField) -> Column:
+    nothing = F.array() if isinstance(field.dataType, ArrayType) else F.lit(None)
+    return nothing.cast(field.dataType.simpleString())
+
 
 def as_person(
-    raw: DataFrame, source: str, keep: Sequence[str] = (), **mapping: Column | str
+    raw: DataFrame, source: str, columns: Sequence[str] = STAGED, **mapping: Column | str
 ) -> DataFrame:
-    """Arrange a vendor's flat mapping as the nested person record, followed by ``keep``.
+    """Arrange a vendor's flat mapping as the ``columns`` of the nested person record.
 
-    Whatever the mapping leaves out is null, or an empty list.
+    Whatever the mapping leaves out is null, or an empty list. Besides staged columns, ``columns``
+    may name the member number, its ``raw_number`` text, and columns of ``raw`` to carry along.
     """
     if unknown := mapping.keys() - set(_MAPPED_FIELDS.names):
         raise ValueError(f"not fields of a person: {sorted(unknown)}")
-    flat = {
-        field.name: (F.array() if isinstance(field.dataType, ArrayType) else F.lit(None)).cast(
-            field.dataType.simpleString()
-        )
-        for field in _MAPPED_FIELDS
-        if field.name not in mapping
-    }
-    flat |= {name: F.col(value) if isinstance(value, str) else value for name, value in mapping.items()}
+    flat = {field.name: _absent(field) for field in _MAPPED_FIELDS if field.name not in mapping}
+    for name, value in mapping.items():
+        flat[name] = F.col(value) if isinstance(value, str) else value
     nested = {
         "identity": F.struct(*schemas.IDENTITY.names),
         "identity_sources": F.array(
@@ -79,15 +98,14 @@ def as_person(
         ),
         NUMBER: to_int64(F.col("raw_number")),
     }
-    columns = (*schemas.STAGED_PERSON.names, NUMBER, "raw_number", *keep)
-    return raw.select(*named(**flat, source_system=F.lit(source)), *keep).select(
+    return raw.withColumns({**flat, "source_system": F.lit(source)}).select(
         *(nested[name].alias(name) if name in nested else name for name in columns)
     )
 
 
-def drop_null_keys(normalized: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def drop_null_keys(normalized: DataFrame) -> DataFrame:
     """The staged rows: those with a key, which may be ``''`` and need not be unique."""
-    return normalized.where(F.col(KEY).isNotNull()).select(*schemas.STAGED_PERSON.names, *keep)
+    return normalized.where(F.col(KEY).isNotNull())
 
 
 def _source_1_jobs(company: Column) -> Column:
@@ -121,7 +139,7 @@ def _source_1_school(school: Column) -> Column:
     )
 
 
-def normalize_source_1(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def normalize_source_1(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataFrame:
     """Map source 1, which arrives typed and clean. Each company's positions become jobs."""
     signals = {name: F.col(key.lower()) for name, key in schemas.SIGNAL_KEYS.items()}
     problems = [
@@ -131,7 +149,7 @@ def normalize_source_1(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return as_person(
         raw,
         SOURCE_1,
-        keep,
+        columns,
         row_id="line_no",
         linkedin_id="linkedinid",
         raw_number=F.col("linkedinnumid").cast("string"),
@@ -200,20 +218,26 @@ def _source_2_certificate(certificate: Column) -> Column:
     )
 
 
-def normalize_source_2(raw: DataFrame, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
+def normalize_source_2(
+    raw: DataFrame, run_time: datetime, columns: Sequence[str] = STAGED
+) -> DataFrame:
     """Map source 2's JSON lines. They carry no time of their own and take that of the run.
 
-    ``keep`` may also name ``is_record``, which tells unreadable lines from keyless records.
+    Only the keys that ``columns`` need are extracted, since Catalyst cannot prune this parse.
+    ``columns`` may also name ``is_record``, which tells unreadable lines from keyless records.
     """
+    needed = {KEY, *(key for column in columns for key in _SOURCE_2_KEYS.get(column, ()))}
+    shape = StructType([field for field in schemas.SOURCE_2_FEED if field.name in needed])
+    unread = {f.name: _absent(f) for f in schemas.SOURCE_2_FEED if f.name not in needed}
     name = F.col("name")
     problems = [
         errors.null_error(F.col(KEY), KEY),
         errors.error_if(has_extra_whitespace(name), "full_name", errors.EXTRA_WHITESPACE, name),
     ]
     return as_person(
-        extract_json_fields(raw, schemas.SOURCE_2_FEED),
+        extract_json_fields(raw, shape).withColumns(unread),
         SOURCE_2,
-        keep,
+        columns,
         row_id="row_no",
         linkedin_id=KEY,
         raw_number=NUMBER,
@@ -236,7 +260,7 @@ def normalize_source_2(raw: DataFrame, run_time: datetime, keep: Sequence[str] =
     )
 
 
-def normalize_source_3(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def normalize_source_3(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataFrame:
     """Map source 3's flat, all-text contacts. The key is cut out of the profile URL."""
     key = profile_slug("profile_url")
     first, last = (F.nullif(F.trim(name), F.lit("")) for name in ("given_name", "family_name"))
@@ -250,7 +274,7 @@ def normalize_source_3(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return as_person(
         raw,
         SOURCE_3,
-        keep,
+        columns,
         row_id="contact_id",
         linkedin_id=key,
         raw_number="member_number",

@@ -1,6 +1,6 @@
 """Reading JSON lines into a declared schema, refusing the lines that do not fit it.
 
-Spark's own reader would turn a number into text, or text into a time, and hide the vendor's error.
+Spark's own reader would turn a number into text or into a time, and so hide the vendor's error.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rosterfold import schemas
 from rosterfold.functions import json_values as J
-from rosterfold.functions.dates import ISO_8601, parse_instant
 from rosterfold.functions.nested import let
 from rosterfold.operators.json_fields import compute_once, parse_documents
 
@@ -27,52 +26,31 @@ def type_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's ``status`` and, if it is loaded, its ``record`` with lower-cased field names.
 
     Unknown keys are ignored and absent ones are null. A line is bad unless it is one JSON object
-    in which every known key holds null or the kind of value that its type needs.
+    in which every known key holds null or what its type needs: for a time, ISO 8601 text.
     """
-    document = F.col("document")
+    text = F.col("json_line")
+    typed = J.parse_as(text, schema).cast(schemas.lower_cased(schema))
+    record = F.when(_has_right_kinds(F.col("document"), schema), typed)
     status = (
-        F.when(J.is_object(document) & _fits(document, schema), LOADED)
-        .when(F.col("json_line").rlike(r"(?U)\A\s*+\z"), BLANK)
+        F.when(F.col("record").isNotNull(), LOADED)
+        .when(text.rlike(r"(?U)\A\s*+\z"), BLANK)
         .otherwise(BAD)
     )
-    judged = compute_once(parse_documents(lines), "status", status)
-    record = F.when(F.col("status") == LOADED, _convert(document, schema))
-    return judged.withColumn("record", record).drop("document")
+    parsed = compute_once(parse_documents(lines), "record", record)
+    return parsed.withColumn("status", status).drop("document")
 
 
-def _fields(value: Column, shape: StructType) -> Column:
-    return value.try_cast(f"struct<{','.join(f'`{name}`:variant' for name in shape.names)}>")
-
-
-def _fits(value: Column, shape: DataType) -> Column:
+def _has_right_kinds(value: Column, shape: DataType) -> Column:
     if isinstance(shape, ArrayType):
-        fits = F.forall(J.elements(value), lambda item: _fits(item, shape.elementType))
+        fits = F.forall(J.elements(value), lambda item: _has_right_kinds(item, shape.elementType))
     elif isinstance(shape, StructType):
-        fits = let(
-            _fields(value, shape),
-            lambda fields: reduce(
-                operator.and_,
-                (_fits(fields[field.name], field.dataType) for field in shape),
-                fields.isNotNull(),
-            ),
-        )
+
+        def all_fit(fields: Column) -> Column:
+            each = (_has_right_kinds(fields[field.name], field.dataType) for field in shape)
+            return reduce(operator.and_, each, fields.isNotNull())
+
+        as_fields = ",".join(f"`{name}`:variant" for name in shape.names)
+        fits = let(value.try_cast(f"struct<{as_fields}>"), all_fit)
     else:
         fits = J.is_scalar_of(value, _KINDS[shape])
-        if shape == schemas.INSTANT:
-            fits &= _convert(value, shape).isNotNull()
     return J.is_missing(value) | fits
-
-
-def _convert(value: Column, shape: DataType) -> Column:
-    if isinstance(shape, ArrayType):
-        return F.transform(J.elements(value), lambda item: _convert(item, shape.elementType))
-    if isinstance(shape, StructType):
-
-        def record(fields: Column) -> Column:
-            typed = (_convert(fields[f.name], f.dataType).alias(f.name.lower()) for f in shape)
-            return F.when(fields.isNotNull(), F.struct(*typed))
-
-        return let(_fields(value, shape), record)
-    if shape == schemas.INSTANT:
-        return let(value.cast("string"), lambda text: parse_instant(text, ISO_8601))
-    return value.try_cast(shape.simpleString())

@@ -12,7 +12,7 @@ from rosterfold import schemas
 from rosterfold.functions import errors
 from rosterfold.functions import json_values as J
 from rosterfold.functions.dates import parse_instant, parse_month
-from rosterfold.functions.nested import as_rows, named, non_null, struct_of
+from rosterfold.functions.nested import as_rows, let, non_null, struct_of
 from rosterfold.functions.text import to_int64
 from rosterfold.operators.json_fields import extract_json_fields, parse_documents
 from rosterfold.operators.staging import OPEN_ENDED
@@ -42,15 +42,16 @@ def validate_sources(raw_source_1: DataFrame, raw_source_2: DataFrame) -> DataFr
         "last_updated": F.isnull("lastupdated"),
         "experience": F.isnull("experiencelist"),
     }
-    document = F.col("document")
+    shape = schemas.record(linkedin_id=TEXT, name=TEXT, experience=schemas.records())
+    # Only the few lines without a job are read again, to see what stands in the list's place.
+    experience = J.member(J.parse_strictly(F.col("json_line")), "experience")
     scraped = {
-        KEY: J.scalar_text(J.member(document, KEY)).isNull(),
-        "name": J.scalar_text(J.member(document, "name")).isNull(),
-        "experience": J.is_missing(J.member(document, "experience")),
+        KEY: F.isnull(KEY),
+        "name": F.isnull("name"),
+        "experience": F.when(F.size("experience") == 0, let(experience, J.is_missing)),
     }
-    return count_missing(raw_source_1, SOURCE_1, typed).unionByName(
-        count_missing(parse_documents(raw_source_2), SOURCE_2, scraped), allowMissingColumns=True
-    )
+    second = count_missing(extract_json_fields(raw_source_2, shape), SOURCE_2, scraped)
+    return count_missing(raw_source_1, SOURCE_1, typed).unionByName(second, allowMissingColumns=True)
 
 
 def count_cast_failures(raw_source_2: DataFrame) -> DataFrame:
@@ -195,20 +196,23 @@ def _count_violations(
 def check_feed(lines: DataFrame, table_name: str, expected: FeedExpectations) -> DataFrame:
     """Count, per field and rule, the records of a JSON feed that break it."""
     document = F.col("document")
-    as_spelled = F.try_parse_json(J.quote_numbers(F.col("json_line")))
+    records = parse_documents(lines).where(J.is_object(document))
+    keys = dict.fromkeys((*expected.required, *expected.kinds))
+    records = records.withColumn("values", struct_of(**{k: J.member(document, k) for k in keys}))
+    values, as_spelled = F.col("values"), F.try_parse_json(J.quote_numbers(F.col("json_line")))
 
-    def has_wrong_kind(field: str, kind: str) -> Column:
-        found = J.kind_of(J.member(document, field))
+    def has_wrong_kind(key: str, kind: str) -> Column:
+        found = J.kind_of(values[key])
         wrong = ~found.isin(kind, J.NULL)
         if kind != J.INT:
             return wrong
         # Only its spelling tells an integer beyond 64 bits from a float.
-        is_whole = J.member(as_spelled, field, "string").rlike(r"\A-?[0-9]+\z")
-        return wrong & ~((found == J.FLOAT) & is_whole)
+        is_whole = J.member(as_spelled, key, "string").rlike(r"\A-?[0-9]+\z")
+        return F.when(found == J.FLOAT, ~is_whole).otherwise(wrong)
 
-    rules = [(f, "required", J.is_missing(J.member(document, f))) for f in expected.required]
-    rules += [(f, "type", has_wrong_kind(f, kind)) for f, kind in expected.kinds.items()]
-    return _count_violations(parse_documents(lines).where(J.is_object(document)), table_name, rules)
+    rules = [(key, "required", J.is_missing(values[key])) for key in expected.required]
+    rules += [(key, "type", has_wrong_kind(key, kind)) for key, kind in expected.kinds.items()]
+    return _count_violations(records, table_name, rules)
 
 
 def check_table(rows: DataFrame, table_name: str, expected: TableExpectations) -> DataFrame:

@@ -98,10 +98,11 @@ class SnapshotArchive:
         return self._catalog.read()
 
     def store(self, snapshots: DataFrame) -> None:
-        """Add the snapshots that are not stored yet. A stored one is never written again."""
+        """Add the new snapshots. One that is stored or has expired is never written again."""
         if self._rows.exists():
-            stored = Periods(self.snapshots(), "snapshot_id").values
-            snapshots = snapshots.where(~F.col("snapshot_id").isin(stored))
+            known = Periods(self.snapshots(), "snapshot_id").values
+            known += [name for name, entry in self._entries().items() if entry.promoted_at]
+            snapshots = snapshots.where(~F.col("snapshot_id").isin(known))
         self._rows.append(snapshots)
 
     def publish(self, snapshots: DataFrame, announced: DataFrame, run_time: datetime) -> DataFrame:
@@ -134,6 +135,13 @@ class SnapshotArchive:
         usable[-1].rolled_back_at = in_utc(run_time)
         return self._save(entries, run_time)
 
+    def expire(self) -> list[str]:
+        """Let go of the promoted snapshots beyond retention. Their folders may then be removed."""
+        entries = self._entries().values()
+        return self._rows.drop_partitions(
+            [entry.snapshot_id for entry in entries if entry.promoted_at and not entry.retained]
+        )
+
     def serve(self, as_of: datetime) -> DataFrame:
         """Point the serving view at the snapshot that was live at ``as_of``, and give its rows."""
         return serve(self.snapshots(), self.catalog(), as_of)

@@ -25,7 +25,7 @@ def classify_headlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's job category by their most recent and by their longest job."""
-    return careers.classify_by_title(Dataset(spark, folder).staged(), RUN_TIME)
+    return careers.classify_by_title(Dataset(spark, folder).staged("experience"), RUN_TIME)
 
 
 def learn_portfolio(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def learn_portfolio(spark: SparkSession, folder: str) -> DataFrame:
 
 def years_non_overlapping(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's time in work, counting overlapping and twice-listed jobs once."""
-    return careers.years_non_overlapping(Dataset(spark, folder).staged(), RUN_TIME)
+    return careers.years_non_overlapping(Dataset(spark, folder).staged("experience"), RUN_TIME)
 
 
 def job_period_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def dedupe_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_education(spark: SparkSession, folder: str) -> DataFrame:
     """One entry per real school, with the degree that any of its copies names."""
-    return careers.dedupe_schools(careers.list_schools(Dataset(spark, folder).staged()))
+    return careers.dedupe_schools(careers.list_schools(Dataset(spark, folder).staged("education")))
 
 
 def company_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +63,14 @@ def company_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Source 2's jobs with source 1's facts about the company of that name."""
     data = Dataset(spark, folder)
-    jobs, companies = careers.list_jobs(data.staged_2()), enrichment.company_dimension(data.raw_1())
+    jobs = careers.list_jobs(data.staged_2("experience"))
+    companies = enrichment.company_dimension(data.raw_1())
     return enrichment.enrich_companies(jobs, companies).withColumnRenamed("row_id", "row_no")
 
 
 def resolve_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Source 2's flat place texts with the country, region and locality that source 1 knows."""
     data = Dataset(spark, folder)
-    places = enrichment.gazetteer(data.normalized_1())
-    resolved = enrichment.resolve_locations(data.staged_2(), places)
+    places = enrichment.gazetteer(data.normalized_1("location"))
+    resolved = enrichment.resolve_locations(data.staged_2("location"), places)
     return resolved.withColumnRenamed("row_id", "row_no")

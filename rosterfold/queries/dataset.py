@@ -9,14 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterfold.execution import spread
 from rosterfold.operators import careers, staging
 from rosterfold.plans.build import canonical_from_raw
+from rosterfold.schemas import KEY
 from rosterfold.streaming.runner import read_arrivals
 
 # The queries run as of this moment, so that their results do not depend on the clock.
 RUN_TIME = datetime(2026, 2, 5, 12, tzinfo=timezone.utc)
 
 
+def _columns(only: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(("source_system", "row_id", KEY, *only))) if only else staging.STAGED
+
+
 class Dataset:
-    """The tables in ``folder``, each stored as ``<name>.parquet``."""
+    """The tables in ``folder``, each stored as ``<name>.parquet``.
+
+    Normalized and staged records come whole, or with their source, row id, key and ``only`` some
+    further columns.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, str(folder).rstrip("/")
@@ -42,28 +51,28 @@ class Dataset:
     def snapshots(self) -> DataFrame:
         return self.table("people_snapshots")
 
-    def normalized_1(self) -> DataFrame:
-        return staging.normalize_source_1(self.raw_1())
+    def normalized_1(self, *only: str) -> DataFrame:
+        return staging.normalize_source_1(self.raw_1(), _columns(only))
 
-    def normalized_2(self) -> DataFrame:
-        return staging.normalize_source_2(self.raw_2(), RUN_TIME)
+    def normalized_2(self, *only: str) -> DataFrame:
+        return staging.normalize_source_2(self.raw_2(), RUN_TIME, _columns(only))
 
-    def normalized(self) -> DataFrame:
+    def normalized(self, *only: str) -> DataFrame:
         """All rows of both sources in the shared schema."""
-        return self.normalized_1().unionByName(self.normalized_2())
+        return self.normalized_1(*only).unionByName(self.normalized_2(*only))
 
-    def staged_1(self) -> DataFrame:
-        return staging.stage_source_1(self.raw_1())
+    def staged_1(self, *only: str) -> DataFrame:
+        return staging.drop_null_keys(self.normalized_1(*only))
 
-    def staged_2(self) -> DataFrame:
-        return staging.stage_source_2(self.raw_2(), RUN_TIME)
+    def staged_2(self, *only: str) -> DataFrame:
+        return staging.drop_null_keys(self.normalized_2(*only))
 
-    def staged(self) -> DataFrame:
+    def staged(self, *only: str) -> DataFrame:
         """The keyed rows of both sources."""
-        return staging.drop_null_keys(self.normalized())
+        return staging.drop_null_keys(self.normalized(*only))
 
     def jobs(self) -> DataFrame:
-        return careers.list_jobs(self.staged())
+        return careers.list_jobs(self.staged("experience"))
 
     def canonical(self) -> DataFrame:
         return canonical_from_raw(self.raw_1(), self.raw_2(), RUN_TIME)

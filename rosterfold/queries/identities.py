@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterfold.operators import identities, matching
 from rosterfold.plans import curation, learning
 from rosterfold.queries.dataset import Dataset
+from rosterfold.schemas import NUMBER
 from rosterfold.session import new_folder
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every slug with the cluster of slugs that shared member numbers tie it to."""
-    return identities.identity_clusters(Dataset(spark, folder).normalized())
+    return identities.identity_clusters(Dataset(spark, folder).normalized(NUMBER))
 
 
 def consolidate_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Store one record per real person across all their slugs."""
-    normalized = Dataset(spark, folder).normalized()
+    normalized = Dataset(spark, folder).normalized(NUMBER, "identity", "location", "last_updated")
     return curation.store_identities(normalized, new_folder(spark, "identities"))
 
 

@@ -12,7 +12,7 @@ from rosterfold.operators import merging, staging, updates
 from rosterfold.operators.deliveries import newest_delivery
 from rosterfold.plans import build, curation
 from rosterfold.queries.dataset import RUN_TIME, Dataset
-from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2, SOURCE_3
+from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2, SOURCE_3
 from rosterfold.session import new_folder
 from rosterfold.sources.table import store
 
@@ -109,8 +109,8 @@ def merge_three_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_on_numeric_id(spark: SparkSession, folder: str) -> DataFrame:
     """Merge both sources on the member number, so that people who changed their slug match."""
-    data = Dataset(spark, folder)
-    sources = {SOURCE_1: data.normalized_1(), SOURCE_2: data.normalized_2()}
+    data, needed = Dataset(spark, folder), (NUMBER, "raw_number", "identity")
+    sources = {SOURCE_1: data.normalized_1(*needed), SOURCE_2: data.normalized_2(*needed)}
     return curation.store_merged_on_number(sources, new_folder(spark, "merge"))
 
 

@@ -9,6 +9,7 @@ from rosterfold.functions.errors import EXTRA_WHITESPACE
 from rosterfold.operators import comparison, quality, validation
 from rosterfold.plans import build, curation
 from rosterfold.queries.dataset import Dataset
+from rosterfold.schemas import KEY
 from rosterfold.session import new_folder
 
 
@@ -53,13 +54,13 @@ def key_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per field, where the two sources agree, conflict or complete each other."""
-    data = Dataset(spark, folder)
-    return comparison.source_conflicts(data.staged_1(), data.staged_2())
+    data, compared = Dataset(spark, folder), ("identity", "location", "social_metrics")
+    return comparison.source_conflicts(data.staged_1(*compared), data.staged_2(*compared))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that give more than one canonical record."""
-    return quality.duplicate_keys(Dataset(spark, folder).staged())
+    return quality.duplicate_keys(Dataset(spark, folder).staged(KEY))
 
 
 def provenance_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,7 @@ def error_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Normalization errors by field and kind, before and after the merge."""
-    return quality.error_distribution(Dataset(spark, folder).normalized())
+    return quality.error_distribution(Dataset(spark, folder).normalized("normalization_errors"))
 
 
 def filter_by_error(

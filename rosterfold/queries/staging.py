@@ -46,7 +46,7 @@ def stage_source_3(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every normalization error of both raw sources, those of keyless rows included."""
-    normalized = Dataset(spark, folder).normalized()
+    normalized = Dataset(spark, folder).normalized("normalization_errors")
     return json_fields.explode_numbered(
         normalized, "normalization_errors", "error_no", "source_system", "row_id", KEY
     )
@@ -54,18 +54,19 @@ def tag_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_location(spark: SparkSession, folder: str) -> DataFrame:
     """Both sources' places in one shape: source 1's hierarchy beside source 2's flat text."""
-    return Dataset(spark, folder).staged().select("source_system", "row_id", KEY, "location.*")
+    staged = Dataset(spark, folder).staged("location")
+    return staged.select("source_system", "row_id", KEY, "location.*")
 
 
 def flatten_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Source 1's companies and their positions as one list of jobs."""
-    jobs = careers.list_jobs(Dataset(spark, folder).staged_1())
+    jobs = careers.list_jobs(Dataset(spark, folder).staged_1("experience"))
     return jobs.withColumnRenamed("row_id", "line_no")
 
 
 def conform_experience(spark: SparkSession, folder: str) -> DataFrame:
     """Source 2's jobs, with their month-and-year dates typed."""
-    jobs = careers.list_jobs(Dataset(spark, folder).staged_2())
+    jobs = careers.list_jobs(Dataset(spark, folder).staged_2("experience"))
     return jobs.withColumnRenamed("row_id", "row_no")
 
 
@@ -76,7 +77,7 @@ def expand_grouped_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_education(spark: SparkSession, folder: str) -> DataFrame:
     """Both sources' schools in one shape."""
-    schools = careers.list_schools(Dataset(spark, folder).staged())
+    schools = careers.list_schools(Dataset(spark, folder).staged("education"))
     return schools.select("source_system", *schools.drop("source_system").columns)
 
 

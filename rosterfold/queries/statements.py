@@ -13,18 +13,21 @@ from pathlib import Path
 FOLDER = Path(__file__).parent / "sql"
 
 
-def _gather(text: str, parts: dict[str, str]) -> dict[str, str]:
+def _gather(path: Path, shared: dict[str, Path], parts: dict[str, str]) -> str:
+    """A file's text. What it uses is added to ``parts``, each after what that uses in turn."""
+    text = path.read_text(encoding="utf-8")
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     for use in uses[1].split(", ") if uses else ():
         file, name = use.split()[0], use.split()[-1]
         if name not in parts:
-            part = (FOLDER / "shared" / f"{file}.sql").read_text(encoding="utf-8")
-            _gather(part, parts)[name] = part
-    return parts
+            parts[name] = _gather(shared[file], shared, parts)
+    return text
 
 
 def complete(path: Path) -> str:
     """The statement in a file, preceded by everything that it uses."""
-    text = path.read_text(encoding="utf-8")
-    parts = ",\n".join(f"{name} AS (\n{part})" for name, part in _gather(text, {}).items())
-    return f"WITH {parts}\nSELECT * FROM (\n{text})" if parts else text
+    shared = {f.stem: f for folder in (FOLDER, path.parent) for f in folder.glob("shared/*.sql")}
+    parts: dict[str, str] = {}
+    text = _gather(path, shared, parts)
+    prelude = ",\n".join(f"{name} AS (\n{part})" for name, part in parts.items())
+    return f"WITH {prelude}\nSELECT * FROM (\n{text})" if parts else text

@@ -36,6 +36,13 @@ def records(**fields: DataType) -> ArrayType:
     return ArrayType(record(**fields))
 
 
+def lower_cased(shape: DataType) -> DataType:
+    """The same type with all field names, at any depth, in lower case."""
+    if isinstance(shape, StructType):
+        return record(**{field.name.lower(): lower_cased(field.dataType) for field in shape})
+    return ArrayType(lower_cased(shape.elementType)) if isinstance(shape, ArrayType) else shape
+
+
 # Source 1's signals: the shared name of each, and its key in the feed.
 SIGNAL_KEYS = {
     "likely_to_explore": "computed_likelyToExplore",

@@ -5,6 +5,9 @@ As everywhere in Spark, names that start with ``_`` or ``.`` are not data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +75,18 @@ def with_delivery(files: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a stream looks its new files up in a few tasks rather than in one each."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The non-empty files under a folder as a stream, with the columns of ``read_files``."""
     options = {**STREAM_OPTIONS, "recursiveFileLookup": True}

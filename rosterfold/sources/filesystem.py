@@ -53,8 +53,12 @@ class Location:
         if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(f"another writer has created {self._path.toString()}")
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this application made."""
+        self._system.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
-        """Have a scratch folder that this application made removed when it ends."""
+        """The same, once the application ends."""
         self._system.deleteOnExit(self._path)
 
 

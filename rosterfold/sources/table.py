@@ -17,13 +17,16 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from rosterfold.execution import input_bytes
 from rosterfold.sources.filesystem import Location
 
 # An upserted row with this flag set removes its key from the table.
@@ -31,6 +34,9 @@ DELETED = "_deleted"
 _VERSION = "_version"
 _UPSERT_FIELDS = [StructField(_VERSION, LongType()), StructField(DELETED, BooleanType())]
 
+_COMPACT_FROM_UPSERTS = 16
+_COMPACT_FROM_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -40,7 +46,7 @@ class Draft:
     schema: StructType
     split_by: str | None = None
 
-    def part(self, value: str, columns: list[str]) -> Draft:
+    def part(self, value: str, columns: Sequence[str]) -> Draft:
         """Some columns of the rows whose ``split_by`` column holds ``value``. Nothing is copied."""
         schema = StructType([self.schema[name] for name in columns])
         return Draft(f"{self.folder}/{self.split_by}={value}", schema)
@@ -108,13 +114,10 @@ class Table:
         stored = StructType(schema.fields + _UPSERT_FIELDS)
         rows = layout._scan(commit.folders, stored).where(~F.col(DELETED).eqNullSafe(True))
         if commit.upserts:
-            latest = (
-                layout._scan(commit.upserts, stored)
-                .groupBy(F.col(commit.key).alias("_key"))
-                .agg(F.max(_VERSION).alias("_latest"))
-            )
-            is_older = F.coalesce(_VERSION, F.lit(0)) < F.col("_latest")
-            rows = rows.join(latest, (F.col(commit.key) == F.col("_key")) & is_older, "left_anti")
+            changes = layout._scan(commit.upserts, stored).select(commit.key, _VERSION).distinct()
+            is_older = F.coalesce(_VERSION, F.lit(0)) < F.col("_changed_in")
+            superseded = (F.col(commit.key) == F.col("_key")) & is_older
+            rows = rows.join(changes.toDF("_key", "_changed_in"), superseded, "left_anti")
         return rows.select(*schema.names)
 
     def draft(self, rows: DataFrame, split_by: str | None = None, **options) -> Draft:
@@ -163,10 +166,19 @@ class Table:
         self._publish(dataclasses.replace(added, folders=kept + added.folders))
         return self
 
+    def drop_partitions(self, values: Collection[str]) -> list[str]:
+        """Take the partitions with these values out of the table, and give their folders."""
+        commit = self._commit()
+        dropped = [f for f in commit.folders if unquote(basename(f).partition("=")[2]) in values]
+        kept = [folder for folder in commit.folders if folder not in dropped]
+        self._publish(dataclasses.replace(commit, folders=kept))
+        return [f"{self.path}/{folder}" for folder in dropped]
+
     def upsert(self, rows: DataFrame, key: str, token: str | None = None) -> Table:
         """Let these rows take the place of all stored rows with the same non-null key.
 
-        Only the new rows are written. Reads hide the old ones until ``compact`` drops them.
+        Only the new rows are written, and reads hide the old ones. The table is compacted once
+        many upserts make up a good share of it, so that costs a constant factor overall.
         """
         if self._is_applied(token):
             return self
@@ -179,6 +191,10 @@ class Table:
         self._publish(
             dataclasses.replace(before, folders=folders, upserts=upserts, key=key, token=token)
         )
+        if len(upserts) >= _COMPACT_FROM_UPSERTS:
+            changed, total = (input_bytes(self._scan(f, rows.schema)) for f in (upserts, folders))
+            if changed >= _COMPACT_FROM_SHARE * total:
+                self.compact()
         return self
 
     def compact(self) -> Table:

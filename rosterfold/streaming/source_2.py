@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.execution import materialize, rows_with_keys, spread
+from rosterfold.execution import materialized, rows_with_keys, spread
 from rosterfold.functions.nested import named
 from rosterfold.operators import merging
-from rosterfold.operators.deliveries import EMPTY_FILE, FAILED, file_totals
+from rosterfold.operators.deliveries import (
+    EMPTY_FILE,
+    FAILED,
+    file_totals,
+    good_records,
+    with_row_numbers,
+)
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.skew import first_per_group
-from rosterfold.operators.staging import drop_null_keys, normalize_source_2, stage_source_1
+from rosterfold.operators.staging import STAGED, drop_null_keys, normalize_source_2, stage_source_1
 from rosterfold.plans.build import CANONICAL, STAGED_2
 from rosterfold.plans.loading import FILE_LOG, RAW_2, draft_records
 from rosterfold.plans.outcome import Outcome
 from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2, STAGED_PERSON
-from rosterfold.sources.files import list_files, stream_files
+from rosterfold.sources.files import few_listing_tasks, list_files, stream_files
 from rosterfold.sources.table import Table
 from rosterfold.streaming.runner import batch_token, start
 
@@ -51,7 +57,8 @@ def ingest_files(
             write = table.replace if batch_id == 0 else table.append
             write(rows, batch_token(files, batch_id))
 
-    start(stream_files(spark, folder, files_per_batch), checkpoint, handle).awaitTermination()
+    with few_listing_tasks(spark):
+        start(stream_files(spark, folder, files_per_batch), checkpoint, handle).awaitTermination()
 
     # The stream passes over empty files. They are those listed before it ran that it did not log.
     empty = listed.join(log.read(), "file_path", "left_anti").select(
@@ -67,6 +74,12 @@ def ingest_files(
     )
 
 
+def read_delivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows straight from the good files that land in a folder, dated by their files."""
+    records = with_row_numbers(good_records(stream_files(spark, folder)))
+    return records.withColumnRenamed("modified_at", "loaded_at")
+
+
 def stage_records(
     raw: DataFrame, output: str, checkpoint: str, run_time: datetime, every: str | None = None
 ) -> StreamingQuery:
@@ -80,12 +93,13 @@ def stage_records(
     }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = normalize_source_2(spread(batch, "row_no"), run_time, ["is_record", "json_line"])
+        columns = (*STAGED, "is_record", "json_line")
+        rows = normalize_source_2(spread(batch, "row_no"), run_time, columns)
         draft = staged.draft(rows.withColumns(verdict), split_by="outcome")
         rejected = staged.preview(draft).where(F.col("outcome") != "staged")
         token = batch_token(batch, batch_id)
         quarantine.append(rejected.select("row_id", "outcome", "json_line"), token)
-        staged.append(draft.part("staged", STAGED_PERSON.names), token)
+        staged.append(draft.part("staged", STAGED), token)
 
     return start(raw, checkpoint, handle, every)
 
@@ -117,19 +131,20 @@ def merge_records(
         )
         canonical.replace(records_of(alone))
 
-    def handle(batch: DataFrame, _: int) -> None:
-        normalized = normalize_source_2(spread(batch, "row_no"), run_time, ["loaded_at"])
-        latest_first = [F.desc("loaded_at"), F.desc("row_id")]
-        arrived = materialize(
-            first_per_group(drop_null_keys(normalized, ["loaded_at"]), [KEY], latest_first)
-        )
+    def changed_records(arrived: DataFrame) -> DataFrame:
         held = rows_with_keys(canonical.read(), arrived, KEY).select(
             KEY, F.struct("loaded_at", "row_no").alias("held")
         )
         is_newer = F.isnull("held") | (F.struct("loaded_at", "row_id") > F.col("held"))
         winners = arrived.join(held, KEY, "left").where(is_newer)
         partners = merging.as_side(rows_with_keys(standing.read(), arrived, KEY), SOURCE_1)
-        aligned = winners.select(KEY, "loaded_at", F.struct(*STAGED_PERSON.names).alias(SOURCE_2))
-        canonical.upsert(records_of(aligned.join(partners, KEY, "left")), KEY)
+        aligned = winners.select(KEY, "loaded_at", F.struct(*STAGED).alias(SOURCE_2))
+        return records_of(aligned.join(partners, KEY, "left"))
+
+    def handle(batch: DataFrame, _: int) -> None:
+        rows = normalize_source_2(spread(batch, "row_no"), run_time, (*STAGED, "loaded_at"))
+        latest_first = [F.desc("loaded_at"), F.desc("row_id")]
+        with materialized(first_per_group(drop_null_keys(rows), [KEY], latest_first)) as arrived:
+            canonical.upsert(changed_records(arrived), KEY)
 
     return start(raw, checkpoint, handle, every)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.execution import materialize, rows_with_keys, run_together
+from rosterfold.execution import materialized, rows_with_keys
 from rosterfold.functions.dates import utc_date
 from rosterfold.operators.updates import (
     as_claims,
@@ -34,9 +34,8 @@ def _claims_of(updates: DataFrame, is_new: bool) -> DataFrame:
     return best_claims(as_claims(updates)).withColumn("is_new", F.lit(is_new))
 
 
-def _fold_into(profiles: DataFrame, batch: DataFrame) -> DataFrame:
-    """The profiles of the batch's people once its updates are applied."""
-    arrived = materialize(_claims_of(batch, is_new=True))
+def _fold_into(profiles: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The profiles of the people with newly arrived claims, once those are applied."""
     stored = profiles_to_claims(rows_with_keys(profiles, arrived, KEY))
     is_new = F.bool_and("is_new").alias("is_new")
     return claims_to_profiles(best_claims(stored.unionByName(arrived), is_new))
@@ -56,12 +55,9 @@ def upsert_profiles(
         profiles.replace(claims_to_profiles(_claims_of(starting, is_new=False)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        token = batch_token(batch, batch_id)
-        run_together(
-            spark,
-            lambda: keyless.append(batch.where(F.isnull(KEY)), token),
-            lambda: profiles.upsert(_fold_into(profiles.read(), batch), KEY),
-        )
+        keyless.append(batch.where(F.isnull(KEY)), batch_token(batch, batch_id))
+        with materialized(_claims_of(batch, is_new=True)) as arrived:
+            profiles.upsert(_fold_into(profiles.read(), arrived), KEY)
 
     return start(updates, checkpoint, handle, every)
 
@@ -76,12 +72,14 @@ def track_pending_writes(
     pending.create_if_missing(pending_writes(resolved.read(), served).schema)
 
     def handle(batch: DataFrame, _: int) -> None:
-        touched = materialize(_fold_into(resolved.read(), batch))
-        documents = rows_with_keys(served, touched.withColumnRenamed(KEY, "doc_id"), "doc_id")
-        writes = pending_writes(touched, documents).withColumn(DELETED, F.size("new_values") == 0)
-        run_together(
-            spark, lambda: resolved.upsert(touched, KEY), lambda: pending.upsert(writes, "doc_id")
-        )
+        with (
+            materialized(_claims_of(batch, is_new=True)) as arrived,
+            materialized(_fold_into(resolved.read(), arrived)) as touched,
+        ):
+            documents = rows_with_keys(served, touched.withColumnRenamed(KEY, "doc_id"), "doc_id")
+            writes = pending_writes(touched, documents)
+            resolved.upsert(touched, KEY)
+            pending.upsert(writes.withColumn(DELETED, F.size("new_values") == 0), "doc_id")
 
     return start(updates, checkpoint, handle, every)
 

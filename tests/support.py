@@ -12,16 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from rosterfold.queries import statements
-from rosterfold.schemas import DATE, FLAG, INSTANT, INTEGER, SOURCE_1_FEED, TEXT, record
-
-
-def _lower_cased(shape):
-    if isinstance(shape, StructType):
-        return record(**{field.name.lower(): _lower_cased(field.dataType) for field in shape})
-    return ArrayType(_lower_cased(shape.elementType)) if isinstance(shape, ArrayType) else shape
+from rosterfold.schemas import (
+    DATE,
+    FLAG,
+    INSTANT,
+    INTEGER,
+    SOURCE_1_FEED,
+    TEXT,
+    lower_cased,
+    record,
+)
 
 
 def _texts(names: str) -> dict:
@@ -32,7 +35,7 @@ _COUNTS = {"connections": INTEGER, "followers": INTEGER}
 _CONTENT = _texts("full_name headline about location_display country_code company_name") | _COUNTS
 
 TABLES = {
-    "raw_source_1": StructType(record(line_no=INTEGER).fields + _lower_cased(SOURCE_1_FEED).fields),
+    "raw_source_1": StructType(record(line_no=INTEGER).fields + lower_cased(SOURCE_1_FEED).fields),
     "raw_source_2": record(row_no=INTEGER, file_name=TEXT, loaded_at=INSTANT, json_line=TEXT),
     "raw_source_3": record(
         contact_id=INTEGER,

@@ -108,8 +108,8 @@ def test_records_without_a_usable_number_are_set_aside(spark, tmp_path):
     first = table(spark, "raw_source_1", {"linkedinid": "old", "linkedinnumid": 7}, {"id": "x"})
     second = raw_2(spark, {"linkedin_id": "new", "linkedin_num_id": " 07"}, {"linkedin_num_id": "n/a"})
     normalized = {
-        "source_1": staging.normalize_source_1(first),
-        "source_2": staging.normalize_source_2(second, RUN_TIME),
+        "source_1": staging.normalize_source_1(first, staging.WITH_NUMBER),
+        "source_2": staging.normalize_source_2(second, RUN_TIME, staging.WITH_NUMBER),
     }
     merged = curation.store_merged_on_number(normalized, tmp_path)
     assert tuples(merged, "linkedin_num_id", "source_1_slug", "source_2_slug") == [(7, "old", "new")]

@@ -32,6 +32,7 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         "convert @/in/2026-01-01 @/ndjson": 0,
         "ingest @/in @/all @/checkpoint --files-per-batch 2": 1,
         "audit @/all": 0,
+        "stream-stage @/in @/streamed @/other-checkpoint --json-files": 0,
         "load-jsonl @/feed.jsonl @/out --budget 0": 0,
         "load-delivery @/in/2026-01-01 @/out": 1,
         "build @/out/raw_source_1 @/out/raw_source_2 @/out --fail-fast": 1,
@@ -48,6 +49,7 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
     }
     assert {line: run(line) for line in lines} == lines
     assert "failed: unique_keys: 1 violations" in capsys.readouterr().err
+    assert Table(spark, tmp_path / "streamed/stg_source_2").read().count() == 4
     store = spark.read.json(f"{tmp_path}/store")
     assert tuples(store, "doc_id", "full_name") == [("a", "Ada"), ("b", "Bo Oak")]
     with pytest.raises(SystemExit, match="repeats some doc_id"):
@@ -60,7 +62,7 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         ("quarantine #raw_source_1 #raw_source_2 @/", "quarantine"),
         ("stage-contacts #raw_source_3 @/", "stg_source_3"),
         ("consolidate #raw_source_1 #raw_source_2 @/", "person_of_slug"),
-        ("publish #people_snapshots #snapshot_catalog @/; roll-back @/", "catalog"),
+        ("publish #people_snapshots #snapshot_catalog @/; roll-back @/; expire @/", "catalog"),
         ("track-changes #people_snapshots #snapshot_catalog @/", "versions"),
         ("learn-links #raw_source_3 #raw_source_1 @/", "link_model"),
         (

@@ -70,12 +70,6 @@ def test_known_answers(spark, function):
     assert dict(zip(inputs, evaluate(spark, function, inputs))) == CASES[function]
 
 
-def test_a_time_without_an_offset_is_utc(spark):
-    texts = ["2025-03-09T02:30", "2025-03-09T02:30:00.000", "2025-03-09T04:30+0200"]
-    found = evaluate(spark, lambda given: dates.parse_instant(given, dates.ISO_8601), texts)
-    assert found == [utc(2025, 3, 9, 2, 30)] * 3
-
-
 def test_instants_are_written_and_dated_in_utc(spark):
     times = [utc(2020, 1, 31, 1, 0, 0, 999_999), utc(1969, 12, 31, 23, 59, 59, 500_000), None]
     written = ["2020-01-31 01:00:00+00", "1969-12-31 23:59:59+00", None]

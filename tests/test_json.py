@@ -106,3 +106,10 @@ def test_typed_lines_refuse_values_of_another_kind(spark):
     typed = type_lines(raw_2(spark, *statuses), schemas.SOURCE_1_FEED)
     assert dict(tuples(typed, "json_line", "status")) == statuses
     assert tuples(typed.select("record.lastupdated").dropna()) == [(utc(2026, 1, 19),)]
+
+
+def test_typed_times_take_any_iso_form_and_are_utc_without_an_offset(spark):
+    clocks = ["02:30", "02:30Z", "02:30:00.0", "04:30+0200", "04:30:00+02", "01:30:00.000000-01:00"]
+    lines = raw_2(spark, *({"lastUpdated": f"2025-03-09T{clock}"} for clock in clocks))
+    found = tuples(type_lines(lines, schemas.SOURCE_1_FEED), "record.lastupdated")
+    assert found == [(utc(2025, 3, 9, 2, 30),)] * len(clocks)

@@ -9,7 +9,7 @@ from rosterfold.operators import careers, merging, quality, staging
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.export import serving_documents
 from rosterfold.plans.build import canonical_from_raw
-from rosterfold.queries.dataset import RUN_TIME
+from rosterfold.queries.dataset import RUN_TIME, Dataset
 from tests.support import assert_same_rows, raw_2, rows, table, tuples, utc
 
 ADA_1 = {
@@ -93,6 +93,14 @@ def test_all_sources_are_staged_in_one_schema(spark):
         assert staged.schema.simpleString() == schemas.STAGED_PERSON.simpleString()
 
 
+def test_each_column_of_source_2_is_the_same_when_read_alone(spark, awkward_folder):
+    raw = Dataset(spark, awkward_folder).table("raw_source_2")
+    whole = rows(staging.normalize_source_2(raw, RUN_TIME, staging.WITH_NUMBER))
+    for column in staging.WITH_NUMBER:
+        alone = staging.normalize_source_2(raw, RUN_TIME, [column])
+        assert_same_rows(alone, [{column: row[column]} for row in whole])
+
+
 def test_null_keys_are_dropped_and_repeated_keys_multiply(spark):
     first = [{"linkedinid": key} for key in (None, "", "a", "a")]
     merged = canonical(spark, first, [{"linkedin_id": "a"}] * 3 + [{}])

@@ -53,6 +53,10 @@ def test_snapshots_are_gated_against_the_last_promoted_one(spark, tmp_path):
     ]
     assert served(spark) == [("h", 63)]
 
+    assert [folder.rpartition("/")[2] for folder in archive.expire()] == ["snapshot_id=a"]
+    archive.store(rows)
+    assert "".join(name for (name,) in tuples(archive.snapshots().select("snapshot_id").distinct())) == "bcdegh"
+
 
 def test_publishing_resumes_never_overwrites_and_honours_a_late_approval(spark, tmp_path, stop_after):
     archive = SnapshotArchive(spark, tmp_path)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rosterfold.execution import local_frame, materialize
+from rosterfold.execution import local_frame, materialize, materialized
 from rosterfold.session import shared_folder
 from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import DELETED, Table
@@ -60,6 +60,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_can_delete(spark, tmp_path,
     assert all(Path(folder).exists() for folder in before)
 
 
+def test_many_upserts_are_compacted_unasked(spark, tmp_path, pairs):
+    table = Table(spark, tmp_path)
+    for n in range(18):
+        table.upsert(pairs((str(n % 2), n)), "key", token=str(n))
+    assert tuples(table.read()) == [("0", 16), ("1", 17)]
+    assert (len(table.folders()), table.token()) == (2, "17")
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, tmp_path, pairs):
     table = Table(spark, tmp_path, partition_by="key")
     before = table.replace_partitions(pairs(("a/b", 1), ("007", 1), (None, 1))).read().inputFiles()
@@ -88,6 +96,10 @@ def test_a_file_is_never_created_over_another(spark, tmp_path):
 def test_working_data_goes_to_the_shared_folder(spark, pairs):
     [file] = materialize(pairs(("a", 1))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+    with materialized(pairs(("a", 1))) as stored:
+        file = Location(spark, stored.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
