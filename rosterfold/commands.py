@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.operators import deliveries, quality
+from rosterfold.operators import deliveries, gates, merging, quality
 from rosterfold.operators.history import newest_people
 from rosterfold.operators.pushing import PushPolicy, Quota
 from rosterfold.operators.staging import WITH_NUMBER, normalize_source_1, normalize_source_2
@@ -21,11 +21,13 @@ from rosterfold.plans import curation, learning, loading, records
 from rosterfold.plans.outcome import Outcome
 from rosterfold.plans.profile_report import ProfileReport
 from rosterfold.plans.publishing import SnapshotArchive
+from rosterfold.plans.refresh import preview_delivery, refresh_canonical
 from rosterfold.plans.syncing import Sync
 from rosterfold.queries.catalog import all_queries
 from rosterfold.schemas import SOURCE_1, SOURCE_2
 from rosterfold.sources.document_stores import FolderStore, HttpStore
 from rosterfold.sources.files import read_files, read_lines, with_delivery
+from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import Table, read_stored, store
 from rosterfold.streaming import source_2 as source_2_streams
 from rosterfold.streaming import updates as update_streams
@@ -44,7 +46,7 @@ def profile(spark: SparkSession, source_1_jsonl: str, source_2_folder: str, outp
     """Profile every field of both vendors' files, and save the reports as JSON."""
     lines = read_lines(spark, source_1_jsonl)
     found = deliveries.with_row_numbers(deliveries.good_records(read_files(spark, source_2_folder)))
-    feeds = {SOURCE_1: (lines, "position.serial"), SOURCE_2: (found, "row_no")}
+    feeds = {SOURCE_1: (lines, "line_no"), SOURCE_2: (found, "row_no")}
     report = ProfileReport(feeds, output)
     return Outcome(report.save_summary(), failures=report.save_fields().failures)
 
@@ -131,10 +133,19 @@ def rebuild(
     return loading.rebuild_from_files(spark, source_1_jsonl, deliveries_folder, output, run_time)
 
 
+@command
+def preview(spark: SparkSession, folder: str, output: str, *, run_time: datetime) -> DataFrame:
+    """List the documents that a delivery of source 2 would change, without applying it."""
+    layers = (building.STAGED_1, building.STAGED_2)
+    staged = (read_stored(spark, f"{output}/{name}") for name in layers)
+    changes = preview_delivery(read_files(spark, folder), *staged, run_time)
+    return store(changes, f"{output}/delivery_preview").groupBy("action").count()
+
+
 @command
 def refresh(spark: SparkSession, folder: str, output: str, *, run_time: datetime) -> DataFrame:
     """Apply a delivery of source 2 to an existing build."""
-    refreshed = building.refresh_canonical(read_files(spark, folder), output, run_time)
+    refreshed = refresh_canonical(read_files(spark, folder), output, run_time)
     return refreshed.groupBy("action").count()
 
 
@@ -145,10 +156,16 @@ def stage_contacts(spark: SparkSession, source_3: str, output: str) -> DataFrame
 
 
 @command
-def merge(spark: SparkSession, output: str, staged: list[str], *, run_time: datetime) -> DataFrame:
-    """Merge the staging tables of sources 1, 2, ... at one row per person, and export them."""
+def merge(
+    spark: SparkSession, output: str, staged: list[str], *, run_time: datetime, by_recency: bool
+) -> DataFrame:
+    """Merge the staging tables of sources 1, 2, ... at one row per person, and export them.
+
+    The first source that has a field supplies it or, by recency, the one with the newest record.
+    """
     sources = {f"source_{n}": read_stored(spark, path) for n, path in enumerate(staged, 1)}
-    canonical = curation.store_merged(sources, output, run_time)
+    policy = merging.MOST_RECENT if by_recency else merging.MOST_TRUSTED
+    canonical = curation.store_merged(sources, output, run_time, policy)
     store(building.publish_view(canonical), f"{output}/{building.EXPORT}")
     return quality.provenance_distribution(canonical)
 
@@ -170,9 +187,15 @@ def derive(spark: SparkSession, canonical: str, *, run_time: datetime) -> DataFr
 
 
 @command
-def gate(spark: SparkSession, canonical: str, output: str) -> Outcome:
-    """Check a canonical table, and release it only if every rule passes."""
-    return building.promote_if_sound(read_stored(spark, canonical), output)
+def gate(spark: SparkSession, table: str, output: str, *, rules: str | None = None) -> Outcome:
+    """Check a canonical table, and release it only if every rule passes.
+
+    A TOML file of rules takes the place of the built-in ones.
+    """
+    chosen = gates.CANONICAL_RULES
+    if rules:
+        chosen = gates.read_rules(Location(spark, rules).read_text())
+    return building.promote_if_sound(read_stored(spark, table), output, chosen)
 
 
 @command
@@ -191,9 +214,27 @@ def publish(
 
 
 @command
-def roll_back(spark: SparkSession, archive: str, *, run_time: datetime) -> DataFrame:
+def approve(
+    spark: SparkSession, archive: str, snapshot_id: str, note: str, *, run_time: datetime
+) -> DataFrame:
+    """Promote a pending snapshot, and record why its size changed."""
+    return SnapshotArchive(spark, archive).approve(snapshot_id, note, run_time)
+
+
+@command
+def reject(
+    spark: SparkSession, archive: str, snapshot_id: str, note: str, *, run_time: datetime
+) -> DataFrame:
+    """Bar a pending snapshot from ever being served, and record why."""
+    return SnapshotArchive(spark, archive).reject(snapshot_id, note, run_time)
+
+
+@command
+def roll_back(
+    spark: SparkSession, archive: str, *, run_time: datetime, note: str | None = None
+) -> DataFrame:
     """Withdraw the served snapshot, and serve the one before it."""
-    return SnapshotArchive(spark, archive).roll_back(run_time)
+    return SnapshotArchive(spark, archive).roll_back(run_time, note)
 
 
 @command

@@ -72,14 +72,30 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         scratch.remove()
 
 
+def is_broadcastable(stored: DataFrame) -> bool:
+    """Whether a stored table's files are small enough to send it to every executor.
+
+    That also bounds any selection or aggregate of the table, though not a join or an explode.
+    """
+    return input_bytes(stored) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Broadcast rows or columns of a stored table, but only if its files are small enough."""
-    return F.broadcast(stored) if input_bytes(stored) <= BROADCAST_LIMIT_BYTES else stored
+    """Mark a stored table for broadcasting if it is small. A larger one is shuffled as usual."""
+    return F.broadcast(stored) if is_broadcastable(stored) else stored
 
 
 def rows_with_keys(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys occur in a stored table. If that is small, the rows are not shuffled."""
-    return rows.join(broadcast_if_small(stored.select(*keys).distinct()), list(keys), "left_semi")
+    """The rows whose keys occur in a stored table, which should hold each key about once.
+
+    If that is small, the rows are not shuffled. Otherwise adaptive execution splits their hot keys.
+    """
+    return rows.join(broadcast_if_small(stored.select(*keys)), list(keys), "left_semi")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,104 +1,28 @@
-"""Strict parsing of JSON text, and access to parsed values (Spark's ``variant`` type)."""
+"""Looking into parsed JSON values (Spark's ``variant`` type), and writing values as JSON."""
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from rosterfold.functions.nested import let, struct_of
 
 # The kinds of JSON value, as reports name them. An int is a plain literal within 64 bits.
 NULL, BOOL, INT, FLOAT, STR, LIST, DICT = "NoneType", "bool", "int", "float", "str", "list", "dict"
-_SPARK_TYPES = {STR: "STRING", NULL: "VOID", INT: "BIGINT", BOOL: "BOOLEAN"}
-
-# Unless told otherwise, ``from_json`` accepts single quotes, NaN, and times that are not ISO 8601.
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "problem",
-    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
-    "enableDateTimeParsingFallback": "false",
-    "timeZone": "UTC",
-}
+# The kind of each scalar type that Spark reports. The other types are those of floats.
+_SCALAR_KINDS = {"STRING": STR, "VOID": NULL, "BIGINT": INT, "BOOLEAN": BOOL}
 
 # Patterns for text that is known to be valid JSON.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?[0-9][0-9.eE+-]*+"
-_TOKEN = rf"{_STRING}|{_NUMBER}|."
-_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
-
-
-def parse_strictly(text: Column) -> Column:
-    """The text's value if it is exactly one JSON value, else null.
-
-    Spark stops reading after the first value and overlooks whatever follows. So the text is
-    parsed as the first of two list elements, and the second, its checksum, must come out intact.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == seal), pair[0])
-
-    return let(elements(sealed), unseal)
-
-
-def _guard(text: Column) -> Column:
-    return F.concat(F.lit('{"_seal":'), F.xxhash64(text), F.lit("}"))
-
-
-def _parse_between(guard: Column, text: Column, item_type: str) -> Column:
-    """``[guard, text, guard]`` as a list of ``item_type``; null if anything does not fit it."""
-    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", guard, text, guard), F.lit("]}"))
-    parsed = F.from_json(sealed, f"items array<{item_type}>, problem string", _STRICT_OPTIONS)
-    return let(parsed, lambda envelope: F.when(envelope["problem"].isNull(), envelope["items"]))
-
-
-def parse_as(text: Column, shape: StructType) -> Column:
-    """The text as a struct if it is exactly one JSON object that fits ``shape``, else null.
-
-    This is faster than ``parse_strictly``, and seals the text in much the same way.
-    """
-    fields = ",".join(f"`{field.name}`:{field.dataType.simpleString()}" for field in shape)
-    seals = F.array(F.xxhash64(text), F.lit(None), F.xxhash64(text))
-    parsed = _parse_between(_guard(text), text, f"struct<{fields},_seal:bigint>")
-    return let(parsed, lambda items: F.when(items["_seal"] == seals, items[1].dropFields("_seal")))
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*+"
 
 
-def split_values(text: Column) -> Column:
-    """A JSON array's elements, or any other value alone; null unless the text is valid JSON.
+def member(value: Column, key: str, as_type: str = "variant") -> Column:
+    """An object's value under ``key``; null if there is none or it does not fit the type.
 
-    Gives a struct of their ``texts``, on one line each, and whether they are ``all_objects``.
-    Unlike a variant, this has no size limit and keeps the order of keys.
+    A cast is used because a path lookup is many times slower when it finds nothing.
     """
-    is_array = text.rlike(r"\A\s*+\[")
-    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-
-    def between(guard: Column) -> Column:
-        guards = F.concat(F.lit("["), guard, F.lit("]"))
-        objects = _parse_between(guards, listed, "array<struct<>>")
-
-        def unseal(lists: Column) -> Column:
-            is_sealed = F.array(F.get(lists, 0), F.get(lists, 2)) == F.array_repeat(F.array(guard), 2)
-            texts = F.get(lists, 1)
-            all_objects = objects.isNotNull() & F.forall(texts, lambda item: item.isNotNull())
-            is_whole = is_sealed & (is_array | (F.size(texts) == 1))
-            return F.when(is_whole, struct_of(texts=texts, all_objects=all_objects))
-
-        return let(_parse_between(guards, listed, "array<string>"), unseal)
-
-    return let(_guard(text), between)
-
-
-def quote_numbers(text: Column) -> Column:
-    """Valid JSON text with each number turned into a string, which preserves its spelling."""
-    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
-
-
-def member(value: Column, key: str, as_type: str = "variant") -> Column:
-    """An object's value under ``key``; null if there is none or it does not fit the type."""
-    return F.try_variant_get(value, f'$["{key}"]', as_type)
+    return value.try_cast(f"struct<`{key}`:{as_type}>")[key]
 
 
 def members(value: Column) -> Column:
@@ -111,6 +35,16 @@ def elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def member_count(value: Column) -> Column:
+    """An object's number of keys, without copying its values; null for any other value."""
+    return F.array_size(F.map_keys(value.try_cast("map<string,struct<>>")))
+
+
+def element_count(value: Column) -> Column:
+    """An array's length, without copying its elements; null for any other value."""
+    return F.array_size(value.try_cast("array<struct<>>"))
+
+
 def is_object(value: Column) -> Column:
     """Whether the value is an object. This does not look inside it."""
     return value.try_cast("struct<>").isNotNull()
@@ -126,17 +60,17 @@ def scalar_text(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).endswith(">"), value.cast("string"))
 
 
-def is_scalar_of(value: Column, kind: str) -> Column:
-    """Whether the value is of the kind ``STR``, ``INT`` or ``BOOL``."""
-    return F.schema_of_variant(value) == _SPARK_TYPES[kind]
+def is_other_than_text(value: Column) -> Column:
+    """Whether the value is neither a string nor JSON null; null if it is absent."""
+    return ~F.schema_of_variant(value).isin("STRING", "VOID")
 
 
 def kind_of(value: Column) -> Column:
     """The kind of any value; null if it is absent."""
-    kinds = F.create_map(*(F.lit(name) for kind in _SPARK_TYPES for name in (_SPARK_TYPES[kind], kind)))
+    kinds = F.create_map(*map(F.lit, chain(*_SCALAR_KINDS.items())))
     return (
         F.when(is_object(value), DICT)
-        .when(elements(value).isNotNull(), LIST)
+        .when(element_count(value).isNotNull(), LIST)
         .when(value.isNotNull(), F.coalesce(kinds[F.schema_of_variant(value)], F.lit(FLOAT)))
     )
 
@@ -161,5 +95,5 @@ def plain_number(text: Column) -> Column:
 
 def plain_json(value: Column) -> Column:
     """A parsed value as compact JSON with sorted keys and plain numbers."""
-    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(f"{STRING_TOKEN}|{NUMBER_TOKEN}|."), 0)
     return F.array_join(F.transform(tokens, plain_number), "")

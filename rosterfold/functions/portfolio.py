@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def classify_keywords(
     """
     lowered = F.lower(text)
     labels = (
-        F.when(lowered.rlike("|".join(map(re.escape, keywords))), label)
+        F.when(reduce(operator.or_, map(lowered.contains, keywords)), label)
         for label, keywords in rules.items()
         if keywords
     )

@@ -11,9 +11,9 @@ from rosterfold.execution import materialize
 from rosterfold.functions.hashing import hash_id
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.portfolio import classify_keywords
+from rosterfold.operators.gates import NULL_KEY_LIMIT, NULL_NAME_LIMIT
 from rosterfold.operators.history import pair_people
 from rosterfold.operators.periods import Periods
-from rosterfold.operators.quality import NULL_KEY_LIMIT, NULL_NAME_LIMIT
 from rosterfold.operators.skew import first_per_group, top_per_group
 from rosterfold.schemas import KEY
 

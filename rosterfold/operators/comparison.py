@@ -1,4 +1,4 @@
-"""How two sources relate: which key joins them, and where their values disagree."""
+"""How sources relate: which key joins them, where they disagree, and what each one adds."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from rosterfold import schemas
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.ranking import greatest_first
+from rosterfold.functions.resolving import resolve_by_priority
 from rosterfold.functions.text import fold
 from rosterfold.operators.json_fields import extract_json_fields
-from rosterfold.operators.merging import BOTH_SOURCES, align_best
+from rosterfold.operators.merging import BOTH_SOURCES, align_best, newest_record
 from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2
 
 # The staged fields that both sources fill, by the struct that holds them.
@@ -21,6 +22,7 @@ _SHARED_FIELDS = {
     **dict.fromkeys(("display_string", "locality"), "location"),
     **dict.fromkeys(("connections", "followers"), "social_metrics"),
 }
+_PLACE_FIELDS = ("display_string", "country", "locality", "country_code")
 
 
 def key_overlap(
@@ -72,7 +74,7 @@ def compare_join_keys(raw_source_1: DataFrame, raw_source_2: DataFrame) -> DataF
 
 
 def source_conflicts(source_1: DataFrame, source_2: DataFrame) -> DataFrame:
-    """Per field, the people on whom the sources' last loaded records agree, differ or are silent."""
+    """Per field, the people whose last loaded records agree, differ or are silent."""
     columns = [f"{group}.{field}" for field, group in _SHARED_FIELDS.items()]
     sides = {
         name: staged.select(KEY, "row_id", *columns)
@@ -92,3 +94,33 @@ def source_conflicts(source_1: DataFrame, source_2: DataFrame) -> DataFrame:
         )
 
     return shared.select(as_rows(map(tally, _SHARED_FIELDS)))
+
+
+def source_contribution(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """What each staged source adds to the names, texts and places of a merge by trust.
+
+    Per field, a source has ``offered`` a value for some people. For some it ``supplied`` the merged
+    one, and for some a more trusted source ``overruled`` it. Without the source, the people for
+    whom it is the ``only_source`` would have no value.
+    """
+    names, fields = list(sources), [*schemas.IDENTITY.names, *_PLACE_FIELDS]
+    columns = (KEY, "row_id", "last_updated", "identity.*", "location.*")
+    flat = {name: staged.select(*columns) for name, staged in sources.items()}
+
+    def tally(field: str, source: str) -> Column:
+        def lacking_in(others: list[str]) -> Column:
+            return resolve_by_priority(others, field).isNull() if others else F.lit(True)
+
+        own, place = F.col(f"{source}.{field}"), names.index(source)
+        more_trusted, less_trusted = names[:place], names[place + 1 :]
+        return struct_of(
+            field=F.lit(field),
+            source_system=F.lit(source),
+            offered=F.count(own),
+            supplied=F.count_if(own.isNotNull() & lacking_in(more_trusted)),
+            overruled=F.count_if(own != resolve_by_priority(names, field)),
+            only_source=F.count_if(own.isNotNull() & lacking_in(more_trusted + less_trusted)),
+        )
+
+    aligned = align_best(flat, KEY, newest_record())
+    return aligned.select(as_rows(tally(field, source) for field in fields for source in names))

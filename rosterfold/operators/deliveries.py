@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize
 from rosterfold.functions import json_values as J
+from rosterfold.functions.json_parsing import split_values
 from rosterfold.functions.nested import let, named, or_empty, struct_of
 from rosterfold.operators.json_fields import compute_once, parse_documents
 from rosterfold.operators.json_paths import profile_paths
@@ -33,7 +34,7 @@ def _checked_contents(text: Column) -> Column:
         )
         return struct_of(error=error, lines=split["texts"])
 
-    return let(J.split_values(text), check)
+    return let(split_values(text), check)
 
 
 def split_files(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,15 @@ def years_of_experience(jobs: Column | str, run_time: datetime) -> Column:
     return days_to_years(F.aggregate(jobs, F.lit(None).cast("bigint"), add))
 
 
-def derive_fields(canonical: DataFrame, run_time: datetime) -> DataFrame:
-    """Fill ``derived_fields`` on every canonical record and leave the rest as it is."""
-    derived = struct_of(
+@lru_cache
+def _derived_fields(run_time: datetime) -> Column:
+    return struct_of(
         primary_portfolio=classify_keywords("identity.headline"),
         years_of_experience=years_of_experience("experience", run_time),
         computation_method=F.lit(COMPUTATION_METHOD),
     )
-    return canonical.withColumn("derived_fields", derived)
+
+
+def derive_fields(canonical: DataFrame, run_time: datetime) -> DataFrame:
+    """Fill ``derived_fields`` on every canonical record and leave the rest as it is."""
+    return canonical.withColumn("derived_fields", _derived_fields(run_time))

@@ -1,7 +1,7 @@
 """Fill source 2's gaps with what source 1 knows about companies and places.
 
-Both lookups grow with the data, so neither is forced into a broadcast, and the big employers and
-cities are sliced by ``lookup_join``.
+Both lookups grow with the data. They are stored and measured first, and once they are too large to
+broadcast, the big employers and cities are sliced by ``lookup_join``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize
+from rosterfold.execution import is_broadcastable, materialize
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.ranking import best_non_null, greatest_first, newest_first
 from rosterfold.functions.text import match_form
@@ -20,6 +20,13 @@ COMPANY_FACTS = ("headcount", "industry", "financing_status")
 PLACE_LEVELS = ("country", "region", "locality")
 
 
+def _look_up(facts: DataFrame, lookup: DataFrame, key: str, row_id: list[str]) -> DataFrame:
+    stored = materialize(lookup)
+    # The search for hot keys reads the facts too, and they should not be parsed a second time.
+    parsed = facts if is_broadcastable(stored) else materialize(facts)
+    return lookup_join(parsed, stored, key, row_id)
+
+
 def company_dimension(raw_source_1: DataFrame) -> DataFrame:
     """One row per company, with the newest known value of each fact and its number of people."""
     mentions = raw_source_1.select("*", F.posexplode("experiencelist").alias("place", "entry"))
@@ -51,8 +58,8 @@ def enrich_companies(jobs: DataFrame, companies: DataFrame) -> DataFrame:
         [F.desc("people"), "company_id"],
     ).select("name", "company_id", *COMPANY_FACTS)
     shown = ["row_id", "job_no", KEY, "company_name"]
-    named_jobs = materialize(jobs.select(*shown, match_form("company_name").alias("name")))
-    enriched = lookup_join(named_jobs, by_name, "name", ["row_id", "job_no"])
+    named_jobs = jobs.select(*shown, match_form("company_name").alias("name"))
+    enriched = _look_up(named_jobs, by_name, "name", ["row_id", "job_no"])
     return enriched.select(*shown, "company_id", *COMPANY_FACTS)
 
 
@@ -86,5 +93,5 @@ def gazetteer(source_1: DataFrame) -> DataFrame:
 def resolve_locations(staged: DataFrame, places: DataFrame) -> DataFrame:
     """Look each record's flat ``city`` up in a gazetteer."""
     city = F.col("location.locality")
-    cities = materialize(staged.select("row_id", *named(city=city, text=match_form(city))))
-    return lookup_join(cities, places, "text", ["row_id"]).drop("text")
+    cities = staged.select("row_id", *named(city=city, text=match_form(city)))
+    return _look_up(cities, places, "text", ["row_id"]).drop("text")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterfold.execution import materialize
 from rosterfold.functions.hashing import content_hash, hash_id
 from rosterfold.functions.json_values import compact_json
-from rosterfold.functions.nested import named
+from rosterfold.functions.nested import named, non_null
 from rosterfold.operators.skew import lookup_join
 from rosterfold.schemas import CONTENT_FIELDS, KEY
 
@@ -80,6 +80,30 @@ def serving_documents(canonical: DataFrame) -> DataFrame:
     return add_sync_hash(export_flat(canonical))
 
 
+def compare_documents(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each document of ``after`` with its ``action`` and ``changed_fields``. Ids must be unique.
+
+    ``missed_by_sync_hash`` marks an update that a consumer who compares that hash would not see.
+    """
+    ignored = ("doc_id", KEY, "last_modified_at", "sync_hash")
+    fields = [name for name in after.columns if name not in ignored]
+    earlier = before.select("doc_id", F.struct(*fields, "sync_hash").alias("before"))
+    old, changed = F.col("before"), F.col("changed_fields")
+    differing = non_null(
+        F.when(old.isNotNull() & ~old[name].eqNullSafe(F.col(name)), name) for name in fields
+    )
+    is_update = F.size(changed) > 0
+    compared = after.join(earlier, "doc_id", "left").withColumn("changed_fields", differing)
+    return compared.select(
+        "doc_id",
+        *named(
+            action=F.when(old.isNull(), "insert").when(is_update, "update").otherwise("unchanged"),
+            changed_fields=changed,
+            missed_by_sync_hash=is_update & (old["sync_hash"] == F.col("sync_hash")),
+        ),
+    )
+
+
 def group_equal_content(rows: DataFrame, fields: Sequence[str] = CONTENT_FIELDS) -> DataFrame:
     """Give each ``row_id`` its content hash, and the first id and number of rows that share it.
 

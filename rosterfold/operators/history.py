@@ -56,6 +56,21 @@ def snapshot_changelog(snapshots: DataFrame, fields: Sequence[str] = CONTENT_FIE
     )
 
 
+def replay_changelog(
+    people: DataFrame, changelog: DataFrame, fields: Sequence[str] = CONTENT_FIELDS
+) -> DataFrame:
+    """The people of one snapshot, after the logged changes of the snapshots that followed it.
+
+    An entry holds a person's whole new content, so only their last one matters. This restores any
+    snapshot that has expired, from an earlier one and the log.
+    """
+    start = people.select(KEY, "snapshot_id", F.lit("inserted").alias("change_type"), *fields)
+    entries = start.unionByName(changelog.select(*start.columns))
+    last = first_per_group(entries, [KEY], [F.desc("snapshot_id")])
+    present = last.where(F.col("change_type") != "deleted")
+    return present.select(KEY, *fields, F.col("snapshot_id").alias("unchanged_since"))
+
+
 def snapshot_except(snapshots: DataFrame, fields: Sequence[str] = CONTENT_FIELDS) -> DataFrame:
     """The distinct rows that each snapshot added or removed, keyless ones included."""
     pairs = Periods(snapshots, "snapshot_id").pair(snapshots, [KEY, *fields], F.lit(True))

@@ -1,16 +1,22 @@
-"""Schema-on-read for JSON text whose types cannot be trusted."""
+"""Schema-on-read for the text in a ``json_line`` column, whose types cannot be trusted."""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from rosterfold.functions import json_values as J
-from rosterfold.functions.nested import or_empty
+from rosterfold.functions.json_parsing import (
+    parse_sealed,
+    parse_strictly,
+    quote_numbers,
+    unseal_record,
+)
+from rosterfold.functions.nested import let, or_empty
+from rosterfold.functions.shapes import any_leaf, map_leaves, with_leaves
 
 # Text that ``from_json`` may have made of an object, an array or a number that it respelled.
 _DOUBTFUL_TEXT = r'\A(?:[{\["]|-?[0-9]+\.[0-9])'
@@ -22,7 +28,7 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that it pushes past it. It cannot
     push one past a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def explode_numbered(rows: DataFrame, items: Column | str, number: str, *keep: str) -> DataFrame:
@@ -36,65 +42,48 @@ def explode_numbered(rows: DataFrame, items: Column | str, number: str, *keep: s
     )
 
 
-def parse_documents(rows: DataFrame, column: str = "json_line") -> DataFrame:
-    """Add ``document``: the parsed text, or null unless it is exactly one JSON value."""
+def parse_documents(rows: DataFrame) -> DataFrame:
+    """Add ``document``: the line as a variant, or null unless it is exactly one JSON value."""
     _allow_repeated_keys(rows)
-    return compute_once(rows, "document", J.parse_strictly(F.col(column)))
+    return compute_once(rows, "document", parse_strictly(F.col("json_line")))
 
 
-def extract_json_fields(rows: DataFrame, shape: StructType, column: str = "json_line") -> DataFrame:
+def parse_records(rows: DataFrame, shape: StructType) -> DataFrame:
+    """Add ``record``: the line as a struct, or null unless it is one object that fits ``shape``."""
+    text = F.col("json_line")
+    sealed = rows.withColumn("record", parse_sealed(text, shape))
+    return sealed.withColumn("record", unseal_record(F.col("record"), text))
+
+
+def extract_json_fields(rows: DataFrame, shape: StructType) -> DataFrame:
     """Add a column per field of ``shape``, with text at the leaves, and the flag ``is_record``.
 
     A record is a line that is exactly one JSON object. A leaf is null unless it holds a scalar,
     and a number keeps its spelling. A top-level list is empty unless it holds an array.
-
-    Nearly every line takes one streaming parse. The few for which that is not conclusive, such as
-    those with text in place of a list, are read again value by value.
     """
     _allow_repeated_keys(rows)
-    text, quick, careful = F.col(column), F.col("_quick"), F.col("_careful")
-    rows = compute_once(rows, "_quick", J.parse_as(text, shape))
+    record = F.col("record")
+    exact = parse_records(rows, shape).withColumn("record", _exact_record(shape))
+    fields = {"is_record": record.isNotNull()}
+    for field in shape:
+        is_list = isinstance(field.dataType, ArrayType)
+        fields[field.name] = or_empty(record[field.name]) if is_list else record[field.name]
+    return compute_once(exact, "record", record).withColumns(fields).drop("record")
 
-    doubtful = quick.isNull() | _has_doubtful_leaf(quick, shape)
-    reparsed = F.when(J.is_object(J.parse_strictly(text)), F.try_parse_json(J.quote_numbers(text)))
-    leaves = F.when(doubtful, reparsed).try_cast(_with_variant_leaves(shape))
-    rows = compute_once(rows, "_careful", leaves)
 
-    fields = {"is_record": quick.isNotNull() | careful.isNotNull()}
-    for field in shape:
-        value = F.when(careful.isNull(), quick[field.name]).otherwise(
-            _as_text(careful[field.name], field.dataType)
-        )
-        fields[field.name] = or_empty(value) if isinstance(field.dataType, ArrayType) else value
-    return rows.withColumns(fields).drop("_quick", "_careful")
+@cache
+def _exact_record(shape: StructType) -> Column:
+    """The parsed ``record`` where that is beyond doubt, as it is for nearly every line.
+
+    The others, such as those with text in place of a list, are read again value by value.
+    """
+    text, record = F.col("json_line"), F.col("record")
+    in_doubt = record.isNull() | any_leaf(record, shape, lambda leaf: leaf.rlike(_DOUBTFUL_TEXT))
+    values = F.try_parse_json(quote_numbers(text)).try_cast(with_leaves(shape, VariantType()))
+    reread = let(values, lambda found: map_leaves(found, shape, J.scalar_text))
+    return F.when(in_doubt, F.when(J.is_object(parse_strictly(text)), reread)).otherwise(record)
 
 
 def _allow_repeated_keys(rows: DataFrame) -> None:
     """Let the last value of a repeated key count. Spark offers that only as a session setting."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def _has_doubtful_leaf(value: Column, shape: DataType) -> Column:
-    if isinstance(shape, ArrayType):
-        return F.exists(value, lambda item: _has_doubtful_leaf(item, shape.elementType))
-    if isinstance(shape, StructType):
-        doubts = (_has_doubtful_leaf(value[field.name], field.dataType) for field in shape)
-        return reduce(operator.or_, doubts, F.lit(False))
-    return value.rlike(_DOUBTFUL_TEXT)
-
-
-def _with_variant_leaves(shape: DataType) -> str:
-    if isinstance(shape, ArrayType):
-        return f"array<{_with_variant_leaves(shape.elementType)}>"
-    if isinstance(shape, StructType):
-        fields = (f"`{field.name}`:{_with_variant_leaves(field.dataType)}" for field in shape)
-        return f"struct<{','.join(fields)}>"
-    return "variant"
-
-
-def _as_text(value: Column, shape: DataType) -> Column:
-    if isinstance(shape, ArrayType):
-        return F.transform(value, lambda item: _as_text(item, shape.elementType))
-    if isinstance(shape, StructType):
-        return F.struct(*(_as_text(value[f.name], f.dataType).alias(f.name) for f in shape))
-    return J.scalar_text(value)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, materialize
+from rosterfold.execution import broadcast_if_small, materialize, rows_with_keys
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.text import match_form, profile_slug
 from rosterfold.operators.skew import lookup_join
@@ -39,15 +39,50 @@ def _each(low: Column, high: Column) -> Column:
     return F.explode(F.when(low <= high, F.sequence(low, high)))
 
 
+def _piece_bounds() -> tuple[Column, Column]:
+    """The start and size of a ``piece`` of a name of some ``length`` with so many ``cuts``."""
+    piece, length, pieces = F.col("piece"), F.col("length"), F.col("cuts") + 1
+    start, end = (F.floor(n * length / pieces).cast("int") for n in (piece, piece + 1))
+    return start, end - start
+
+
+def _pieces(known: DataFrame) -> DataFrame:
+    """A row for each piece of each known name."""
+    start, size = _piece_bounds()
+    return (
+        known.withColumn("length", F.length("whole"))
+        .withColumn("piece", _each(F.lit(0), F.col("cuts")))
+        .withColumn("text", F.substring("whole", start + 1, size))
+    )
+
+
+def _probes(sought: DataFrame) -> DataFrame:
+    """A row for each stretch of a sought name that could be a piece of a similar one."""
+    cuts, piece, own_length = F.col("cuts"), F.col("piece"), F.length("whole")
+    start, size = _piece_bounds()
+    # The first piece to survive has at most ``piece`` edits before it, and the rest after it.
+    growth, later_edits = own_length - F.col("length"), cuts - piece
+    earliest = F.greatest(start - piece, start + growth - later_edits, F.lit(0))
+    latest = F.least(start + piece, start + growth + later_edits)
+    return (
+        sought.withColumn("length", _each(own_length - cuts, own_length + cuts))
+        .withColumn("piece", _each(F.lit(0), cuts))
+        .withColumn("offset", _each(earliest, latest))
+        .withColumn("text", F.substring("whole", F.col("offset") + 1, size))
+    )
+
+
 def join_similar_names(
     contacts: DataFrame, people: DataFrame, edits: int = MOST_EDITS
 ) -> DataFrame:
     """The contacts and people with the same anchor, one name equal and the other within ``edits``.
 
     Both sides have ``anchor``, ``first`` and ``last``, beside ``contact_id`` or the person's key.
-    A pair may come more than once, each time with a ``distance``.
+    A pair may come a few times, each with a ``distance``, but not once per copy of a person.
     """
-    sought, known = _either_name_exact(contacts, "contact_id"), _either_name_exact(people, KEY)
+    sought = _either_name_exact(contacts, "contact_id")
+    wanted = materialize(sought.select("block").distinct())
+    known = materialize(rows_with_keys(_either_name_exact(people, KEY), wanted, "block").distinct())
     crowded = materialize(known.groupBy("block").count().where(F.col("count") > _FEW_NAMES))
 
     # In a block that is not crowded, every name is one empty piece.
@@ -60,27 +95,9 @@ def join_similar_names(
         side.join(broadcast_if_small(crowded), "block", "left").withColumns(cutting)
         for side in (sought, known)
     )
-
-    cuts, piece, length = F.col("cuts"), F.col("piece"), F.col("length")
-    start, end = (F.floor(n * length / (cuts + 1)).cast("int") for n in (piece, piece + 1))
-    pieces = (
-        known.withColumn("length", F.length("whole"))
-        .withColumn("piece", _each(F.lit(0), cuts))
-        .withColumn("text", F.substring("whole", start + 1, end - start))
-        .withColumnRenamed("loose", "known")
-    )
-    # The first piece to survive has at most ``piece`` edits before it, and the rest after it.
-    growth, later_edits = F.length("whole") - length, cuts - piece
-    earliest = F.greatest(start - piece, start + growth - later_edits, F.lit(0))
-    latest = F.least(start + piece, start + growth + later_edits)
-    probes = (
-        sought.withColumn("length", _each(F.length("whole") - cuts, F.length("whole") + cuts))
-        .withColumn("piece", _each(F.lit(0), cuts))
-        .withColumn("offset", _each(earliest, latest))
-        .withColumn("text", F.substring("whole", F.col("offset") + 1, end - start))
-    )
     # Spark's size estimates ignore how the generators multiply rows, so it must not broadcast.
-    candidates = probes.join(pieces.hint("merge"), ["block", "length", "piece", "text"])
+    pieces = _pieces(known).withColumnRenamed("loose", "known").hint("merge")
+    candidates = _probes(sought).join(pieces, ["block", "length", "piece", "text"])
     distance = F.levenshtein("loose", "known").alias("distance")
     return candidates.select("contact_id", KEY, distance).where(F.col("distance") <= edits)
 

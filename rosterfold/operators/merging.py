@@ -7,9 +7,10 @@ always listed in order of trust.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,38 @@ from pyspark.sql import functions as F
 from rosterfold import schemas
 from rosterfold.functions.dates import instant
 from rosterfold.functions.hashing import hash_id
-from rosterfold.functions.nested import named, non_null, or_empty, struct_of
+from rosterfold.functions.nested import named, or_empty, struct_of
 from rosterfold.functions.ranking import greatest_first, newest_first
+from rosterfold.functions.resolving import (
+    Rule,
+    concat_lists,
+    latest_time,
+    resolve_by_priority,
+    resolve_by_recency,
+    resolve_newest_known,
+    source_systems,
+    union_lists,
+)
 from rosterfold.operators.skew import HotKeys, find_hot_keys, full_join
-from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2
+from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2, STAGED_PERSON
 
 BOTH_SOURCES = (SOURCE_1, SOURCE_2)
+# The staged columns that every merge needs. A narrow report may leave out any of the others.
+ESSENTIAL = ("row_id", KEY, "source_id", "source_system", "last_updated")
 
-# Given the sources and the name of a count in ``social_metrics``, picks its value.
-CountRule = Callable[[Sequence[str], str], Column]
+
+@dataclass(frozen=True)
+class MergePolicy:
+    """The rule for a person's names, texts and place, and the rule for their counts."""
+
+    description: Rule
+    counts: Rule
+
+
+# That of the main build, for exactly two sources.
+PAIRWISE = MergePolicy(resolve_by_priority, resolve_by_recency)
+MOST_TRUSTED = MergePolicy(resolve_by_priority, resolve_newest_known)
+MOST_RECENT = MergePolicy(resolve_newest_known, resolve_newest_known)
 
 
 def as_side(staged: DataFrame, source: str) -> DataFrame:
@@ -39,7 +63,7 @@ def align_sources(
     """Pair the two sources on the exact key, keeping people that only one of them has.
 
     A key that is repeated gives a row for every combination of its records. Unless ``hot`` is
-    given, hot keys are found by counting the key columns, which is cheap on stored tables.
+    given, hot keys are found from the key columns, which is cheap on stored tables.
     """
     hot = hot or (find_hot_keys(source_1, KEY), find_hot_keys(source_2, KEY))
     row_ids = (f"{SOURCE_1}.row_id", f"{SOURCE_2}.row_id")
@@ -68,60 +92,6 @@ def align_best(sources: Mapping[str, DataFrame], key: str, rank: Column) -> Data
     return everything.groupBy(key).agg(*best, F.count("*").alias("records"))
 
 
-def _each(sources: Sequence[str], path: str) -> list[Column]:
-    return [F.col(f"{source}.{path}") for source in sources]
-
-
-def _or_epoch(timestamp: Column) -> Column:
-    return F.coalesce(timestamp, F.timestamp_seconds(F.lit(0)))
-
-
-def resolve_by_priority(sources: Sequence[str], path: str) -> Column:
-    """The value of the most trusted source that has one. ``''`` is a value."""
-    return F.coalesce(*_each(sources, path))
-
-
-def resolve_by_recency(sources: Sequence[str], count: str) -> Column:
-    """Of two sources, the first one's count if it is at least as recent, even a null one.
-
-    Otherwise the second one's, for which the first may stand in.
-    """
-    trusted, other = _each(sources, f"social_metrics.{count}")
-    trusted_time, other_time = _each(sources, "social_metrics.metrics_as_of")
-    return F.when(trusted_time >= _or_epoch(other_time), trusted).otherwise(
-        F.coalesce(other, trusted)
-    )
-
-
-def resolve_newest_known(sources: Sequence[str], count: str) -> Column:
-    """The most recent count that is not null; a tie goes to the more trusted source."""
-    offers = (
-        F.when(
-            metrics[count].isNotNull(),
-            struct_of(
-                age=newest_first(metrics["metrics_as_of"]), trust=F.lit(place), n=metrics[count]
-            ),
-        )
-        for place, metrics in enumerate(_each(sources, "social_metrics"))
-    )
-    return F.array_min(F.array(*offers))["n"]
-
-
-def concat_lists(sources: Sequence[str], column: str) -> Column:
-    """The sources' lists one after the other, repeats included."""
-    return F.concat(*map(or_empty, _each(sources, column)))
-
-
-def union_lists(sources: Sequence[str], column: str) -> Column:
-    """The distinct elements of the sources' lists, sorted so that their hash is repeatable."""
-    return F.sort_array(F.array_distinct(concat_lists(sources, column)))
-
-
-def source_systems(sources: Sequence[str]) -> Column:
-    """The sources that have a record in the aligned row."""
-    return non_null(_each(sources, "source_system"))
-
-
 def provenance(sources: Sequence[str], run_time: datetime) -> Column:
     """Where a canonical record came from, and when it was merged."""
     return struct_of(
@@ -134,45 +104,55 @@ def provenance(sources: Sequence[str], run_time: datetime) -> Column:
     )
 
 
-def canonical_columns(
-    sources: Sequence[str], run_time: datetime, count_rule: CountRule = resolve_by_recency
-) -> list[Column]:
-    """The canonical record of an aligned row. ``derive_fields`` fills in its derived fields."""
-
-    def most_trusted(group: str, fields: Sequence[str]) -> dict[str, Column]:
-        return {field: resolve_by_priority(sources, f"{group}.{field}") for field in fields}
+@lru_cache
+def _canonical_record(
+    sources: tuple[str, ...], run_time: datetime, policy: MergePolicy
+) -> dict[str, Column]:
+    def resolved(rule: Rule, group: str, fields: Sequence[str]) -> dict[str, Column]:
+        return {field: rule(sources, f"{group}.{field}") for field in fields}
 
-    location = most_trusted("location", schemas.LOCATION.names)
-    location["location_ids"] = or_empty(location["location_ids"])
-    counted_at = map(_or_epoch, _each(sources, "social_metrics.metrics_as_of"))
+    location = resolved(policy.description, "location", schemas.LOCATION.names)
+    location["location_ids"] = or_empty(resolve_by_priority(sources, "location.location_ids"))
+    counts = resolved(policy.counts, "social_metrics", ("connections", "followers"))
     no_text = F.lit(None).cast("string")
-    return named(
-        canonical_id=hash_id(KEY),
-        linkedin_id=F.col(KEY),
-        identity=struct_of(**most_trusted("identity", schemas.IDENTITY.names)),
-        identity_sources=concat_lists(sources, "identity_sources"),
-        location=struct_of(**location),
-        social_metrics=struct_of(
-            connections=count_rule(sources, "connections"),
-            followers=count_rule(sources, "followers"),
-            metrics_as_of=F.array_max(F.array(*counted_at)),
-        ),
-        experience=union_lists(sources, "experience"),
-        education=union_lists(sources, "education"),
-        certifications=concat_lists(sources, "certifications"),
-        skills=F.array_compact(union_lists(sources, "skills")),
-        computed_signals=resolve_by_priority(sources, "computed_signals"),
-        derived_fields=struct_of(
+    return {
+        "canonical_id": hash_id(KEY),
+        KEY: F.col(KEY),
+        "identity": struct_of(**resolved(policy.description, "identity", schemas.IDENTITY.names)),
+        "identity_sources": concat_lists(sources, "identity_sources"),
+        "location": struct_of(**location),
+        "social_metrics": struct_of(**counts, metrics_as_of=latest_time(sources)),
+        "experience": union_lists(sources, "experience"),
+        "education": union_lists(sources, "education"),
+        "certifications": concat_lists(sources, "certifications"),
+        "skills": F.array_compact(union_lists(sources, "skills")),
+        "computed_signals": resolve_by_priority(sources, "computed_signals"),
+        "derived_fields": struct_of(
             primary_portfolio=no_text,
             years_of_experience=F.lit(None).cast("double"),
             computation_method=no_text,
         ),
-        provenance=provenance(sources, run_time),
-        sync_metadata=struct_of(
+        "provenance": provenance(sources, run_time),
+        "sync_metadata": struct_of(
             doc_id=F.col(KEY), last_synced_at=F.lit(None).cast("timestamp"), sync_hash=no_text
         ),
-        normalization_errors=concat_lists(sources, "normalization_errors"),
-    )
+        "normalization_errors": concat_lists(sources, "normalization_errors"),
+    }
+
+
+def canonical_columns(
+    sources: Sequence[str],
+    run_time: datetime,
+    policy: MergePolicy = PAIRWISE,
+    staged: Collection[str] = tuple(STAGED_PERSON.names),
+) -> list[Column]:
+    """The canonical record of an aligned row. ``derive_fields`` fills in its derived fields.
+
+    A part of the record is left out if it is not among the ``staged`` columns.
+    """
+    left_out = set(STAGED_PERSON.names) - set(staged)
+    record = _canonical_record(tuple(sources), run_time, policy)
+    return [column.alias(name) for name, column in record.items() if name not in left_out]
 
 
 def merge_canonical(
@@ -182,7 +162,8 @@ def merge_canonical(
     hot: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
     """The canonical records of two staged sources. Repeated keys multiply."""
-    return align_sources(source_1, source_2, hot).select(canonical_columns(BOTH_SOURCES, run_time))
+    columns = canonical_columns(BOTH_SOURCES, run_time, staged=source_1.columns)
+    return align_sources(source_1, source_2, hot).select(columns)
 
 
 def kept_rows() -> list[Column]:
@@ -199,10 +180,12 @@ def merge_one_per_person(source_1: DataFrame, source_2: DataFrame, run_time: dat
     )
 
 
-def merge_many(sources: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
+def merge_many(
+    sources: Mapping[str, DataFrame], run_time: datetime, policy: MergePolicy = MOST_TRUSTED
+) -> DataFrame:
     """One canonical record per key from any number of staged sources, given by name."""
     aligned = align_best(sources, KEY, newest_record())
-    return aligned.select(canonical_columns(list(sources), run_time, resolve_newest_known))
+    return aligned.select(canonical_columns(list(sources), run_time, policy))
 
 
 def merge_on_number(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on the merged data: counts, broken grain, recorded errors and the release gate."""
+"""Checks on the merged data: counts, broken grain and recorded errors."""
 
 from __future__ import annotations
 
@@ -9,14 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfold.functions.nested import as_rows, named, struct_of
-from rosterfold.functions.portfolio import PORTFOLIOS
 from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2
 
-# Shares of null keys and of null names from which on data is not fit to serve.
-NULL_KEY_LIMIT = 0.001
-NULL_NAME_LIMIT = 0.01
-LONGEST_CAREER_YEARS = 70
-
 
 def layer_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each named table."""
@@ -65,13 +59,36 @@ def _at_least_one(count: Column | str) -> Column:
     return F.greatest(count, F.lit(1))
 
 
-def duplicate_keys(staged: DataFrame) -> DataFrame:
-    """The keys that a merge of both staged sources would multiply, found without merging."""
-    counts = staged.groupBy(KEY).agg(
+def _rows_per_key(records: DataFrame) -> DataFrame:
+    """Each key's rows in both sources, and the ``canonical_rows`` that a merge makes of them."""
+    counts = records.groupBy(KEY).agg(
         *(F.count_if(F.col("source_system") == s).alias(f"{s}_rows") for s in (SOURCE_1, SOURCE_2))
     )
     merged = _at_least_one("source_1_rows") * _at_least_one("source_2_rows")
-    return counts.withColumn("canonical_rows", merged).where(F.col("canonical_rows") > 1)
+    return counts.withColumn("canonical_rows", merged)
+
+
+def duplicate_keys(staged: DataFrame) -> DataFrame:
+    """The keys that a merge of both staged sources would multiply, found without merging."""
+    return _rows_per_key(staged).where(F.col("canonical_rows") > 1)
+
+
+def expected_layer_counts(normalized: DataFrame) -> DataFrame:
+    """The ``layer_counts`` that a build of both sources would give, found without building.
+
+    This shows beforehand whether repeated keys are about to blow the canonical table up.
+    """
+    has_key = F.col(KEY).isNotNull()
+    rows = {
+        **{f"raw_{s}": F.col(f"{s}_rows") for s in (SOURCE_1, SOURCE_2)},
+        **{f"stg_{s}": F.when(has_key, F.col(f"{s}_rows")) for s in (SOURCE_1, SOURCE_2)},
+        "people_canonical": F.when(has_key, F.col("canonical_rows")),
+    }
+    totals = (
+        struct_of(table_name=F.lit(name), row_count=F.coalesce(F.sum(count), F.lit(0)))
+        for name, count in rows.items()
+    )
+    return _rows_per_key(normalized).select(as_rows(totals))
 
 
 def filter_by_error(canonical: DataFrame, code: str | None = None) -> DataFrame:
@@ -98,31 +115,7 @@ def error_distribution(normalized: DataFrame) -> DataFrame:
     )
     merged = F.when(F.col(KEY).isNull(), 0).otherwise(rows * _at_least_one(partners))
     tagged = groups.withColumn("merged", merged).select(KEY, rows, "merged", F.inline_outer("tags"))
-    return (
-        tagged.where(F.col("error").isNotNull())
-        .groupBy("field", "error")
-        .agg(*named(tagged_rows=F.sum(rows), occurrences=F.sum("merged"), people=F.count_distinct(KEY)))
+    totals = named(
+        tagged_rows=F.sum(rows), occurrences=F.sum("merged"), people=F.count_distinct(KEY)
     )
-
-
-def canonical_quality_gate(canonical: DataFrame) -> DataFrame:
-    """One verdict per release rule. Only null names are tolerated, up to their limit."""
-    checked = F.count("*")
-    years = F.col("derived_fields.years_of_experience")
-    portfolio = F.col("derived_fields.primary_portfolio")
-    smallest_count = F.least("social_metrics.connections", "social_metrics.followers")
-
-    def verdict(rule_id: str, violations: Column, limit: float = 0.0) -> Column:
-        passed = (violations == 0) | (F.try_divide(violations, checked) < limit)
-        return struct_of(
-            rule_id=F.lit(rule_id), checked=checked, violations=violations, passed=passed
-        )
-
-    verdicts = [
-        verdict("name_null_rate", F.count_if(F.isnull("identity.full_name")), NULL_NAME_LIMIT),
-        verdict("unique_keys", checked - F.count_distinct(KEY)),
-        verdict("known_portfolio", checked - F.count_if(portfolio.isin(*PORTFOLIOS))),
-        verdict("sane_years", F.count_if(~years.between(0, LONGEST_CAREER_YEARS))),
-        verdict("sane_counts", F.count_if(smallest_count < 0)),
-    ]
-    return canonical.select(as_rows(verdicts))
+    return tagged.where(F.col("error").isNotNull()).groupBy("field", "error").agg(*totals)

@@ -13,7 +13,13 @@ from collections.abc import Callable, Hashable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.execution import fits_one_task, input_bytes, materialize
+from rosterfold.execution import (
+    fits_one_task,
+    input_bytes,
+    is_broadcastable,
+    materialize,
+    shuffle_partitions,
+)
 
 # Each hot key, with the number of slices to cut it into.
 HotKeys = dict[Hashable, int]
@@ -22,28 +28,29 @@ HotKeys = dict[Hashable, int]
 _MOST_HOT_KEYS = 1000
 _SLICES_PER_PARTITION = 4
 _SMALLEST_SLICE_ROWS = 50
-_PROBE_SHARE = 0.05
-_PROBE_BYTES = 1024**3
+# How much input is sampled in search of hot keys, and the share where its size is unknown.
+_SAMPLE_BYTES_PER_PARTITION = 256 * 1024
+_SMALLEST_SAMPLE_SHARE = 1e-4
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The keys that would fill more than a quarter of an average shuffle partition."""
-    if fits_one_task(rows):
-        return {}
-    counts = rows.where(F.col(key).isNotNull()).rollup(key).count()
-    largest = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    total = largest.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(total / (_SLICES_PER_PARTITION * partitions), _SMALLEST_SLICE_ROWS)
-    return {value: math.ceil(n / slice_rows) for value, n in largest.items() if n > slice_rows}
+    return probe_hot_keys(rows, lambda sample: sample, key)
 
 
 def probe_hot_keys(raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str) -> HotKeys:
-    """The hot keys of ``prepare(raw)``, judged from a sample, where getting at a key is costly."""
+    """The hot keys of ``prepare(raw)``. Only a sample of ``raw`` is prepared and counted."""
     if fits_one_task(raw):
         return {}
-    share = min(_PROBE_SHARE, max(_PROBE_BYTES / input_bytes(raw), 1e-4))
-    return find_hot_keys(prepare(raw.sample(share, seed=0)), key)
+    partitions = shuffle_partitions(raw.sparkSession)
+    share = partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(raw), 1)
+    sample = raw if share >= 1 else raw.sample(max(share, _SMALLEST_SAMPLE_SHARE), seed=0)
+
+    counts = prepare(sample).where(F.col(key).isNotNull()).rollup(key).count()
+    largest = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    total = largest.pop(None, 0)
+    slice_rows = max(total / (_SLICES_PER_PARTITION * partitions), _SMALLEST_SLICE_ROWS)
+    return {value: math.ceil(n / slice_rows) for value, n in largest.items() if n > slice_rows}
 
 
 def _slices(key: str, hot: HotKeys) -> Column:
@@ -62,19 +69,15 @@ def _every_slice(key: str, hot: HotKeys) -> Column:
     return F.explode(F.sequence(F.lit(0), _slices(key, hot) - 1))
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    row_id: Sequence[str],
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Left-join ``facts`` to a table with one row per key.
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """Left-join ``facts`` to a stored table, or an aggregate of one, that has one row per key.
 
-    Facts with a hot or null key are dealt out by their ``row_id`` columns, and only the lookup
-    rows of hot keys are copied.
+    A small lookup is broadcast. Otherwise facts with a hot or null key are dealt out by their
+    ``row_id`` columns, and only the lookup rows of hot keys are copied.
     """
-    hot = find_hot_keys(facts, key) if hot is None else hot
+    if is_broadcastable(lookup):
+        return facts.join(F.broadcast(lookup), key, "left")
+    hot = find_hot_keys(facts, key)
     salt = F.when(F.col(key).isNull(), F.hash(*row_id)).otherwise(_own_slice(key, hot, row_id))
     copies = lookup.withColumn("_salt", _every_slice(key, hot))
     return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")

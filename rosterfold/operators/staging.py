@@ -1,14 +1,18 @@
 """Staging: bring each vendor's records to the shared person schema, without a shuffle.
 
 ``normalize_*`` keeps every raw row, for jobs that report on rejects or match on the member number,
-and gives the columns asked for. ``stage_*`` gives the whole records of the rows that have a key. A
+and ``stage_*`` only those that have a key. Both give whole records, or the columns asked for. A
 further vendor needs one more mapping onto ``as_person``.
+
+The mappings are cached: building one takes thousands of calls into the JVM, and a stream would
+otherwise pay for them in every micro-batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from rosterfold import schemas
 from rosterfold.functions import errors
 from rosterfold.functions.dates import instant, parse_instant, parse_month, utc_date, utc_text
 from rosterfold.functions.hashing import hash_id
-from rosterfold.functions.nested import named, non_null, or_empty, struct_of
+from rosterfold.functions.nested import as_rows, non_null, or_empty, struct_of
 from rosterfold.functions.text import (
     clean_name,
     has_extra_whitespace,
@@ -53,6 +57,13 @@ _MAPPED_FIELDS = schemas.record(
     normalization_errors=schemas.ERRORS,
 )
 
+# Source 2's names: the key that each comes from, and how it is cleaned.
+_SOURCE_2_NAMES = {
+    "full_name": ("name", clean_name),
+    "first_name": ("first_name", strip_whitespace),
+    "last_name": ("last_name", strip_whitespace),
+}
+
 # The keys of source 2's records, besides the slug, that each normalized column is made from.
 _SOURCE_2_KEYS = {
     "identity": ("name", "first_name", "last_name", "position", "about"),
@@ -69,6 +80,7 @@ _SOURCE_2_KEYS = {
 }
 
 
+@cache
 def _absent(field: StructField) -> Column:
     nothing = F.array() if isinstance(field.dataType, ArrayType) else F.lit(None)
     return nothing.cast(field.dataType.simpleString())
@@ -139,40 +151,42 @@ def _source_1_school(school: Column) -> Column:
     )
 
 
-def normalize_source_1(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataFrame:
-    """Map source 1, which arrives typed and clean. Each company's positions become jobs."""
+@cache
+def _source_1_mapping() -> dict[str, Column | str]:
     signals = {name: F.col(key.lower()) for name, key in schemas.SIGNAL_KEYS.items()}
     problems = [
         errors.null_error(F.col("linkedinid"), KEY),
         errors.null_error(F.col("lastupdated"), "last_updated"),
     ]
-    return as_person(
-        raw,
-        SOURCE_1,
-        columns,
-        row_id="line_no",
-        linkedin_id="linkedinid",
-        raw_number=F.col("linkedinnumid").cast("string"),
-        full_name="fullname",
-        first_name="firstname",
-        last_name="lastname",
-        headline="headline",
-        about="about",
-        display_string="location",
-        country="locationdetails.country.name",
-        region="locationdetails.region.name",
-        locality="locationdetails.locality.name",
-        location_ids=or_empty("locationidlist"),
-        connections="linkedinconnections",
-        followers="linkedinfollowers",
-        experience=F.flatten(F.transform(or_empty("experiencelist"), _source_1_jobs)),
-        education=F.transform(or_empty("educationlist"), _source_1_school),
-        skills=or_empty("skills"),
-        computed_signals=struct_of(**signals),
-        source_id="id",
-        last_updated="lastupdated",
-        normalization_errors=non_null(problems),
-    )
+    return {
+        "row_id": "line_no",
+        "linkedin_id": "linkedinid",
+        "raw_number": F.col("linkedinnumid").cast("string"),
+        "full_name": "fullname",
+        "first_name": "firstname",
+        "last_name": "lastname",
+        "headline": "headline",
+        "about": "about",
+        "display_string": "location",
+        "country": "locationdetails.country.name",
+        "region": "locationdetails.region.name",
+        "locality": "locationdetails.locality.name",
+        "location_ids": or_empty("locationidlist"),
+        "connections": "linkedinconnections",
+        "followers": "linkedinfollowers",
+        "experience": F.flatten(F.transform(or_empty("experiencelist"), _source_1_jobs)),
+        "education": F.transform(or_empty("educationlist"), _source_1_school),
+        "skills": or_empty("skills"),
+        "computed_signals": struct_of(**signals),
+        "source_id": "id",
+        "last_updated": "lastupdated",
+        "normalization_errors": non_null(problems),
+    }
+
+
+def normalize_source_1(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataFrame:
+    """Map source 1, which arrives typed and clean. Each company's positions become jobs."""
+    return as_person(raw, SOURCE_1, columns, **_source_1_mapping())
 
 
 def source_2_job(employer: Column, role: Column) -> Column:
@@ -218,10 +232,37 @@ def _source_2_certificate(certificate: Column) -> Column:
     )
 
 
+@cache
+def _source_2_mapping() -> dict[str, Column | str]:
+    name = F.col("name")
+    problems = [
+        errors.null_error(F.col(KEY), KEY),
+        errors.error_if(has_extra_whitespace(name), "full_name", errors.EXTRA_WHITESPACE, name),
+    ]
+    return {
+        "row_id": "row_no",
+        "linkedin_id": KEY,
+        "raw_number": NUMBER,
+        **{field: clean(key) for field, (key, clean) in _SOURCE_2_NAMES.items()},
+        "headline": "position",
+        "about": "about",
+        "display_string": "location",
+        "locality": "city",
+        "country_code": "country_code",
+        "connections": to_int64(F.col("connections")),
+        "followers": to_int64(F.col("followers")),
+        "experience": F.transform("experience", lambda job: source_2_job(job, job)),
+        "education": F.transform("education", _source_2_school),
+        "certifications": F.transform("certifications", _source_2_certificate),
+        "source_id": "id",
+        "normalization_errors": non_null(problems),
+    }
+
+
 def normalize_source_2(
-    raw: DataFrame, run_time: datetime, columns: Sequence[str] = STAGED
+    raw: DataFrame, as_of: datetime | Column, columns: Sequence[str] = STAGED
 ) -> DataFrame:
-    """Map source 2's JSON lines. They carry no time of their own and take that of the run.
+    """Map source 2's JSON lines. They carry no time, and count as of the run or of a raw column.
 
     Only the keys that ``columns`` need are extracted, since Catalyst cannot prune this parse.
     ``columns`` may also name ``is_record``, which tells unreadable lines from keyless records.
@@ -229,35 +270,20 @@ def normalize_source_2(
     needed = {KEY, *(key for column in columns for key in _SOURCE_2_KEYS.get(column, ()))}
     shape = StructType([field for field in schemas.SOURCE_2_FEED if field.name in needed])
     unread = {f.name: _absent(f) for f in schemas.SOURCE_2_FEED if f.name not in needed}
-    name = F.col("name")
-    problems = [
-        errors.null_error(F.col(KEY), KEY),
-        errors.error_if(has_extra_whitespace(name), "full_name", errors.EXTRA_WHITESPACE, name),
-    ]
-    return as_person(
-        extract_json_fields(raw, shape).withColumns(unread),
-        SOURCE_2,
-        columns,
-        row_id="row_no",
-        linkedin_id=KEY,
-        raw_number=NUMBER,
-        full_name=clean_name(name),
-        first_name=strip_whitespace("first_name"),
-        last_name=strip_whitespace("last_name"),
-        headline="position",
-        about="about",
-        display_string="location",
-        locality="city",
-        country_code="country_code",
-        connections=to_int64(F.col("connections")),
-        followers=to_int64(F.col("followers")),
-        experience=F.transform("experience", lambda job: source_2_job(job, job)),
-        education=F.transform("education", _source_2_school),
-        certifications=F.transform("certifications", _source_2_certificate),
-        source_id="id",
-        last_updated=instant(run_time),
-        normalization_errors=non_null(problems),
+    fields = extract_json_fields(raw, shape).withColumns(unread)
+    time = instant(as_of) if isinstance(as_of, datetime) else as_of
+    return as_person(fields, SOURCE_2, columns, last_updated=time, **_source_2_mapping())
+
+
+def cleaned_names(raw_source_2: DataFrame) -> DataFrame:
+    """One row per name that cleaning changes, with its ``raw_value`` and ``cleaned_value``."""
+    shape = schemas.record(**{key: schemas.TEXT for key, _ in _SOURCE_2_NAMES.values()})
+    names = as_rows(
+        struct_of(field=F.lit(field), raw_value=F.col(key), cleaned_value=clean(key))
+        for field, (key, clean) in _SOURCE_2_NAMES.items()
     )
+    compared = extract_json_fields(raw_source_2, shape).select("row_no", names)
+    return compared.where(F.col("raw_value") != F.col("cleaned_value"))
 
 
 def normalize_source_3(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataFrame:
@@ -292,16 +318,18 @@ def normalize_source_3(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataF
     )
 
 
-def stage_source_1(raw: DataFrame) -> DataFrame:
+def stage_source_1(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataFrame:
     """Source 1's keyed records in the shared schema."""
-    return drop_null_keys(normalize_source_1(raw))
+    return drop_null_keys(normalize_source_1(raw, columns))
 
 
-def stage_source_2(raw: DataFrame, run_time: datetime) -> DataFrame:
+def stage_source_2(
+    raw: DataFrame, as_of: datetime | Column, columns: Sequence[str] = STAGED
+) -> DataFrame:
     """Source 2's readable, keyed records in the shared schema."""
-    return drop_null_keys(normalize_source_2(raw, run_time))
+    return drop_null_keys(normalize_source_2(raw, as_of, columns))
 
 
-def stage_source_3(raw: DataFrame) -> DataFrame:
+def stage_source_3(raw: DataFrame, columns: Sequence[str] = STAGED) -> DataFrame:
     """Source 3's keyed contacts in the shared schema."""
-    return drop_null_keys(normalize_source_3(raw))
+    return drop_null_keys(normalize_source_3(raw, columns))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize
+from rosterfold.execution import materialize, shuffle_partitions
 from rosterfold.functions.hashing import content_hash
 from rosterfold.operators.history import newest_people
 from rosterfold.schemas import CONTENT_FIELDS, KEY
@@ -84,11 +84,11 @@ def assign_batches(changes: DataFrame, shards: int = SHARDS, size: int = BATCH_S
     )
 
     batch = ["shard", "batch_no"]
-    digest = F.bit_xor(F.xxhash64("doc_id", "action", "content_hash")).over(Window.partitionBy(*batch))
-    partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    change = F.xxhash64("doc_id", "action", "content_hash")
+    digest = F.bit_xor(change).over(Window.partitionBy(*batch))
     return (
         numbered.drop("part", "offset")
-        .repartitionByRange(partitions, *batch)
+        .repartitionByRange(shuffle_partitions(changes.sparkSession), *batch)
         .withColumn("token", F.format_string("%03d-%06d-%016x", *batch, digest))
         .sortWithinPartitions(*batch, "doc_id")
     )

@@ -1,26 +1,19 @@
-"""Reading JSON lines into a declared schema, refusing the lines that do not fit it.
-
-Spark's own reader would turn a number into text or into a time, and so hide the vendor's error.
-"""
+"""Reading JSON lines into a declared schema, refusing the lines that do not fit it."""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType, VariantType
 
 from rosterfold import schemas
 from rosterfold.functions import json_values as J
 from rosterfold.functions.nested import let
-from rosterfold.operators.json_fields import compute_once, parse_documents
+from rosterfold.functions.shapes import any_leaf, only_leaves, with_leaves
+from rosterfold.operators.json_fields import compute_once, parse_records
 
 LOADED, BAD, BLANK = "loaded", "bad", "blank"
 
-_KINDS = {schemas.TEXT: J.STR, schemas.INSTANT: J.STR, schemas.INTEGER: J.INT, schemas.FLAG: J.BOOL}
-
 
 def type_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's ``status`` and, if it is loaded, its ``record`` with lower-cased field names.
@@ -28,29 +21,21 @@ def type_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Unknown keys are ignored and absent ones are null. A line is bad unless it is one JSON object
     in which every known key holds null or what its type needs: for a time, ISO 8601 text.
     """
-    text = F.col("json_line")
-    typed = J.parse_as(text, schema).cast(schemas.lower_cased(schema))
-    record = F.when(_has_right_kinds(F.col("document"), schema), typed)
+    text, record = F.col("json_line"), F.col("record")
+    typed = record.cast(schemas.lower_cased(schema))
+    sound = F.when(_has_stand_in_for_text(text, schema), None).otherwise(typed)
     status = (
-        F.when(F.col("record").isNotNull(), LOADED)
-        .when(text.rlike(r"(?U)\A\s*+\z"), BLANK)
-        .otherwise(BAD)
+        F.when(record.isNotNull(), LOADED).when(text.rlike(r"(?U)\A\s*+\z"), BLANK).otherwise(BAD)
     )
-    parsed = compute_once(parse_documents(lines), "record", record)
-    return parsed.withColumn("status", status).drop("document")
+    checked = parse_records(lines, schema).withColumn("record", sound)
+    return compute_once(checked, "record", record).withColumn("status", status)
 
 
-def _has_right_kinds(value: Column, shape: DataType) -> Column:
-    if isinstance(shape, ArrayType):
-        fits = F.forall(J.elements(value), lambda item: _has_right_kinds(item, shape.elementType))
-    elif isinstance(shape, StructType):
+def _has_stand_in_for_text(text: Column, schema: StructType) -> Column:
+    """Whether a field that needs a JSON string holds something else.
 
-        def all_fit(fields: Column) -> Column:
-            each = (_has_right_kinds(fields[field.name], field.dataType) for field in shape)
-            return reduce(operator.and_, each, fields.isNotNull())
-
-        as_fields = ",".join(f"`{name}`:variant" for name in shape.names)
-        fits = let(value.try_cast(f"struct<{as_fields}>"), all_fit)
-    else:
-        fits = J.is_scalar_of(value, _KINDS[shape])
-    return J.is_missing(value) | fits
+    Spark refuses every other mismatch itself, but would turn a number into text or into a time.
+    """
+    textual = only_leaves(schema, (schemas.TEXT, schemas.INSTANT))
+    values = F.from_json(text, with_leaves(textual, VariantType()))
+    return let(values, lambda found: any_leaf(found, textual, J.is_other_than_text))

@@ -13,7 +13,7 @@ from rosterfold.execution import broadcast_if_small, materialize
 from rosterfold.functions.dates import utc_date
 from rosterfold.functions.nested import named, non_null, struct_of
 from rosterfold.functions.ranking import greatest_first, newest_first
-from rosterfold.operators.quality import NULL_KEY_LIMIT
+from rosterfold.operators.gates import NULL_KEY_LIMIT
 from rosterfold.operators.skew import HotKeys, find_hot_keys, slice_in_order
 from rosterfold.schemas import KEY, UPDATE_FIELDS
 

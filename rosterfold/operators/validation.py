@@ -12,6 +12,7 @@ from rosterfold import schemas
 from rosterfold.functions import errors
 from rosterfold.functions import json_values as J
 from rosterfold.functions.dates import parse_instant, parse_month
+from rosterfold.functions.json_parsing import parse_strictly, quote_numbers
 from rosterfold.functions.nested import as_rows, let, non_null, struct_of
 from rosterfold.functions.text import to_int64
 from rosterfold.operators.json_fields import extract_json_fields, parse_documents
@@ -44,7 +45,7 @@ def validate_sources(raw_source_1: DataFrame, raw_source_2: DataFrame) -> DataFr
     }
     shape = schemas.record(linkedin_id=TEXT, name=TEXT, experience=schemas.records())
     # Only the few lines without a job are read again, to see what stands in the list's place.
-    experience = J.member(J.parse_strictly(F.col("json_line")), "experience")
+    experience = J.member(parse_strictly(F.col("json_line")), "experience")
     scraped = {
         KEY: F.isnull(KEY),
         "name": F.isnull("name"),
@@ -199,7 +200,7 @@ def check_feed(lines: DataFrame, table_name: str, expected: FeedExpectations) ->
     records = parse_documents(lines).where(J.is_object(document))
     keys = dict.fromkeys((*expected.required, *expected.kinds))
     records = records.withColumn("values", struct_of(**{k: J.member(document, k) for k in keys}))
-    values, as_spelled = F.col("values"), F.try_parse_json(J.quote_numbers(F.col("json_line")))
+    values, as_spelled = F.col("values"), F.try_parse_json(quote_numbers(F.col("json_line")))
 
     def has_wrong_kind(key: str, kind: str) -> Column:
         found = J.kind_of(values[key])

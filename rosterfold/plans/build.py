@@ -1,35 +1,31 @@
-"""The main build, from both raw sources to the serving documents, and its incremental refresh."""
+"""The main build, from both raw sources to the serving documents, and the gate that releases it."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize, rows_with_keys, run_together, spread
-from rosterfold.operators.deliveries import good_records, with_row_numbers
+from rosterfold.execution import run_together, spread
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.export import serving_documents
+from rosterfold.operators.gates import CANONICAL_RULES, GateRule, quality_gate
 from rosterfold.operators.merging import merge_canonical
-from rosterfold.operators.quality import canonical_quality_gate, verify_build
-from rosterfold.operators.skew import HotKeys, lookup_join, probe_hot_keys
+from rosterfold.operators.quality import verify_build
+from rosterfold.operators.skew import HotKeys, probe_hot_keys
 from rosterfold.operators.staging import stage_source_1, stage_source_2
 from rosterfold.operators.validation import validate_sources
-from rosterfold.plans.outcome import Outcome
+from rosterfold.plans.outcome import Outcome, Steps
 from rosterfold.schemas import KEY
 from rosterfold.sources.table import Table, read_stored, store
 
+RAW_1, RAW_2 = "raw_source_1", "raw_source_2"
 STAGED_1, STAGED_2 = "stg_source_1", "stg_source_2"
 CANONICAL, EXPORT = "people_canonical", "serving_export"
 VERDICTS, RELEASED = "gate_verdicts", "people_released"
 
-_log = logging.getLogger(__name__)
-
 
 def build_people_canonical(
     spark: SparkSession,
@@ -45,44 +41,41 @@ def build_people_canonical(
     stop. A failed step is reported and the steps that need it are skipped; under ``fail_fast``,
     all later steps are.
     """
-    outcome = Outcome()
-
-    def step(name: str, action: Callable[..., Any], *inputs: Any) -> Any:
-        if (fail_fast and outcome.failures) or any(needed is None for needed in inputs):
-            _log.warning("skipped: %s", name)
-            return None
-        try:
-            return action(*inputs)
-        except Exception as error:
-            _log.exception("failed: %s", name)
-            outcome.failures.append(f"{name}: {error}")
-            return None
-
-    def read_source_2() -> DataFrame:
-        raw = read_stored(spark, source_2)
-        if raw.isEmpty():
-            raise ValueError(f"{source_2} has no rows")
-        return spread(raw, "row_no")
-
-    def validate(*raw: DataFrame) -> None:
-        outcome.figures["validation"] = [row.asDict() for row in validate_sources(*raw).collect()]
-
-    def write(name: str, rows: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame | None:
+    steps = Steps(fail_fast)
+
+    def write(name: str, rows: Callable[..., DataFrame], *inputs: object) -> DataFrame | None:
         path = f"{output}/{name}"
-        return step(f"write {name}", lambda *given: store(rows(*given), path), *inputs)
-
-    raw_1 = step("read source 1", lambda: read_stored(spark, source_1))
-    raw_2 = step("read source 2", read_source_2)
-    step("validate the sources", validate, raw_1, raw_2)
-    staged_1 = write(STAGED_1, stage_source_1, raw_1)
-    staged_2 = write(STAGED_2, partial(stage_source_2, run_time=run_time), raw_2)
-    canonical = write(CANONICAL, partial(merge_and_derive, run_time=run_time), staged_1, staged_2)
+        return steps.run(f"write {name}", lambda *given: store(rows(*given), path), *inputs)
+
+    raw_1 = steps.run("read source 1", read_stored, spark, source_1)
+    raw_2 = steps.run("read source 2", _read_source_2, spark, source_2)
+    validation = steps.run("validate the sources", _validate, raw_1, raw_2)
+    staged_1, staged_2 = run_together(
+        spark,
+        partial(write, STAGED_1, stage_source_1, raw_1),
+        partial(write, STAGED_2, stage_source_2, raw_2, run_time),
+    )
+    canonical = write(CANONICAL, merge_and_derive, staged_1, staged_2, run_time)
     export = write(EXPORT, publish_view, canonical)
+    verification = steps.run("verify", _verify, raw_1, raw_2, staged_1, staged_2, canonical, export)
+    figures = {"validation": validation, "seconds": steps.seconds}
+    return Outcome(verification, figures, steps.failures)
 
-    names = ("raw_source_1", "raw_source_2", STAGED_1, STAGED_2, CANONICAL, EXPORT)
-    tables = dict(zip(names, (raw_1, raw_2, staged_1, staged_2, canonical, export)))
-    outcome.rows = step("verify", lambda _: verify_build(tables, canonical), export)
-    return outcome
+
+def _read_source_2(spark: SparkSession, path: str) -> DataFrame:
+    raw = read_stored(spark, path)
+    if raw.isEmpty():
+        raise ValueError(f"{path} has no rows")
+    return spread(raw, "row_no")
+
+
+def _validate(raw_1: DataFrame, raw_2: DataFrame) -> list[dict]:
+    return [source.asDict() for source in validate_sources(raw_1, raw_2).collect()]
+
+
+def _verify(*layers: DataFrame) -> DataFrame:
+    tables = dict(zip((RAW_1, RAW_2, STAGED_1, STAGED_2, CANONICAL, EXPORT), layers, strict=True))
+    return verify_build(tables, tables[CANONICAL])
 
 
 def merge_and_derive(
@@ -99,8 +92,12 @@ def probe_sources(
     raw_1: DataFrame, raw_2: DataFrame, run_time: datetime
 ) -> tuple[HotKeys, HotKeys]:
     """Both raw sources' hot keys, from samples, for a merge that has no staging tables to count."""
-    stage_2 = partial(stage_source_2, run_time=run_time)
-    return probe_hot_keys(raw_1, stage_source_1, KEY), probe_hot_keys(raw_2, stage_2, KEY)
+    hot_1, hot_2 = run_together(
+        raw_1.sparkSession,
+        partial(probe_hot_keys, raw_1, lambda rows: stage_source_1(rows, [KEY]), KEY),
+        partial(probe_hot_keys, raw_2, lambda rows: stage_source_2(rows, run_time, [KEY]), KEY),
+    )
+    return hot_1, hot_2
 
 
 def canonical_from_raw(raw_1: DataFrame, raw_2: DataFrame, run_time: datetime) -> DataFrame:
@@ -120,36 +117,13 @@ def derive_again(canonical: Table, run_time: datetime) -> DataFrame:
     return canonical.replace(derive_fields(canonical.read(), run_time)).read()
 
 
-def promote_if_sound(canonical: DataFrame, output: str) -> Outcome:
+def promote_if_sound(
+    canonical: DataFrame, output: str, rules: Sequence[GateRule] = CANONICAL_RULES
+) -> Outcome:
     """Save the gate's verdicts, and replace the released table only if all rules pass."""
-    outcome = Outcome(store(canonical_quality_gate(canonical), f"{output}/{VERDICTS}"))
+    outcome = Outcome(store(quality_gate(canonical, rules), f"{output}/{VERDICTS}"))
     for verdict in outcome.rows.collect():
         outcome.fail_if(not verdict.passed, f"{verdict.rule_id}: {verdict.violations} violations")
     if not outcome.failures:
         store(canonical, f"{output}/{RELEASED}")
     return outcome
-
-
-def refresh_canonical(files: DataFrame, output: str, run_time: datetime) -> DataFrame:
-    """Apply a delivery of source 2 to a build in ``output``, merging only the people it names.
-
-    Their new records take the place of all their earlier ones. Each table changes in one step and
-    neither change depends on the other, so running this again completes a stopped refresh.
-    Returns the canonical table, with each row's ``action``: inserted, refreshed or kept.
-    """
-    spark = files.sparkSession
-    staged_1, staged_2, canonical = (
-        Table(spark, f"{output}/{name}") for name in (STAGED_1, STAGED_2, CANONICAL)
-    )
-    before = canonical.read()
-    arrived = materialize(stage_source_2(with_row_numbers(good_records(files)), run_time))
-    merged = merge_and_derive(rows_with_keys(staged_1.read(), arrived, KEY), arrived, run_time)
-    run_together(
-        spark, lambda: staged_2.upsert(arrived, KEY), lambda: canonical.upsert(merged, KEY)
-    )
-
-    known = rows_with_keys(before, arrived, KEY).select(KEY, F.lit(True).alias("was_known"))
-    touched = arrived.select(KEY, F.lit(False).alias("was_known")).unionByName(known)
-    action = F.when(F.bool_or("was_known"), "refreshed").otherwise("inserted").alias("action")
-    actions = touched.groupBy(KEY).agg(action)
-    return lookup_join(canonical.read(), actions, KEY, ["social_metrics"]).fillna("kept", "action")

@@ -76,9 +76,14 @@ def store_one_per_person(
     return Outcome(table.replace(draft).read())
 
 
-def store_merged(sources: Mapping[str, DataFrame], output: str, run_time: datetime) -> DataFrame:
+def store_merged(
+    sources: Mapping[str, DataFrame],
+    output: str,
+    run_time: datetime,
+    policy: merging.MergePolicy = merging.MOST_TRUSTED,
+) -> DataFrame:
     """Replace the canonical table with the merge of any number of staged sources."""
-    merged = derive_fields(merging.merge_many(sources, run_time), run_time)
+    merged = derive_fields(merging.merge_many(sources, run_time, policy), run_time)
     return store(merged, f"{output}/{CANONICAL}")
 
 

@@ -12,14 +12,13 @@ from rosterfold.execution import run_together
 from rosterfold.functions.dates import instant
 from rosterfold.operators import typed_json
 from rosterfold.operators.deliveries import file_log, file_totals, split_files, with_row_numbers
-from rosterfold.plans.build import EXPORT, build_people_canonical
+from rosterfold.plans.build import EXPORT, RAW_1, RAW_2, build_people_canonical
 from rosterfold.plans.outcome import Outcome
-from rosterfold.sources.files import number_lines, read_files, read_lines
+from rosterfold.sources.files import read_files, read_lines
 from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import Draft, Table, store
 
-RAW_1, BAD_LINES = "raw_source_1", "source_1_bad_lines"
-RAW_2, FILE_LOG = "raw_source_2", "source_2_file_log"
+BAD_LINES, FILE_LOG = "source_1_bad_lines", "source_2_file_log"
 NDJSON, SKIPPED_FILES = "lines", "skipped_files"
 
 BAD_LINE_BUDGET = 1000
@@ -32,19 +31,22 @@ def load_source_1_jsonl(
 
     The bad lines are always stored with their text. The outcome has a row per non-blank line.
     """
-    status = F.col("status")
-    typed = typed_json.type_lines(read_lines(spark, path), schemas.SOURCE_1_FEED)
-    typed = typed.withColumn("json_line", F.when(status == typed_json.BAD, F.col("json_line")))
-    lines = number_lines(typed, path).where(status != typed_json.BLANK)
+    is_bad = F.col("status") == typed_json.BAD
+    lines = typed_json.type_lines(read_lines(spark, path), schemas.SOURCE_1_FEED)
+    lines = lines.where(F.col("status") != typed_json.BLANK).select(
+        "line_no", "record.*", "file_path", "status", F.when(is_bad, lines.json_line).alias("text")
+    )
+    raw = Table(spark, f"{output}/{RAW_1}")
+    draft = raw.draft(lines, split_by="status")
+    written = raw.preview(draft)
 
-    bad = lines.where(status == typed_json.BAD).select("file_path", "line_no", "json_line")
+    bad = written.where(is_bad).select("file_path", "line_no", F.col("text").alias("json_line"))
     bad_lines = store(bad, f"{output}/{BAD_LINES}").count()
-    if bad_lines <= budget:
-        loaded = lines.where(status == typed_json.LOADED).select("line_no", "record.*", "file_path")
-        store(loaded, f"{output}/{RAW_1}")
-    return Outcome(
-        lines.select("file_path", "line_no", "status", "record.*"), {"bad_lines": bad_lines}
-    ).fail_if(bad_lines > budget, f"{bad_lines} bad lines are more than the {budget} allowed")
+    outcome = Outcome(written.drop("text"), {"bad_lines": bad_lines})
+    outcome.fail_if(bad_lines > budget, f"{bad_lines} bad lines are more than the {budget} allowed")
+    if not outcome.failures:
+        raw.replace(draft.part(typed_json.LOADED, lines.drop("status", "text").columns))
+    return outcome
 
 
 def draft_records(files: DataFrame, raw: Table, loaded_at: datetime) -> tuple[Draft, DataFrame]:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Outcome:
@@ -20,11 +25,37 @@ class Outcome:
     failures: list[str] = field(default_factory=list)
 
     def fail_if(self, condition: object, reason: str) -> Outcome:
+        """Add a reason for failure if the condition holds."""
         if condition:
             self.failures.append(reason)
         return self
 
     def rows_or_raise(self) -> DataFrame:
+        """The rows, for a caller that cannot go on after a failure."""
         if self.failures:
             raise RuntimeError("; ".join(self.failures))
         return self.rows
+
+
+class Steps:
+    """The record of a job whose steps may fail one by one: their failures and their times."""
+
+    def __init__(self, fail_fast: bool):
+        self._fail_fast = fail_fast
+        self.failures: list[str] = []
+        self.seconds: dict[str, float] = {}
+
+    def run(self, name: str, action: Callable[..., Any], *inputs: Any) -> Any:
+        """``action(*inputs)``, or ``None`` if it fails or if an input is an earlier ``None``."""
+        if (self._fail_fast and self.failures) or any(needed is None for needed in inputs):
+            _log.warning("skipped: %s", name)
+            return None
+        started = time.monotonic()
+        try:
+            return action(*inputs)
+        except Exception as error:
+            _log.exception("failed: %s", name)
+            self.failures.append(f"{name}: {error}")
+            return None
+        finally:
+            self.seconds[name] = round(time.monotonic() - started, 1)

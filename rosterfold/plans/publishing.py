@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 from rosterfold.execution import local_frame
 from rosterfold.functions.dates import in_utc, instant
 from rosterfold.operators.churn import is_normal_change, snapshot_statistics
+from rosterfold.operators.gates import NULL_KEY_LIMIT, NULL_NAME_LIMIT
 from rosterfold.operators.periods import Periods
-from rosterfold.operators.quality import NULL_KEY_LIMIT, NULL_NAME_LIMIT
 from rosterfold.sources.table import Table
 
-PROMOTED, PENDING, FAILED = "promoted", "pending", "failed"
+PROMOTED, PENDING, FAILED, REJECTED = "promoted", "pending", "failed", "rejected"
 SERVING_VIEW = "people_serving"
 RETAINED_SNAPSHOTS = 4
 
 _CATALOG_SCHEMA = """
     snapshot_id string, snapshot_date date, row_count bigint, baseline_id string,
     validation_status string, high_delta boolean, serving_id string, retained boolean,
-    promoted_at timestamp, rolled_back_at timestamp
+    promoted_at timestamp, rolled_back_at timestamp, note string
 """
 
 
@@ -39,6 +39,8 @@ class _Entry:
     retained: bool = False
     promoted_at: datetime | None = None
     rolled_back_at: datetime | None = None
+    # Why someone approved, rejected or withdrew the snapshot.
+    note: str | None = None
 
 
 def served_snapshot_id(catalog: DataFrame, as_of: datetime) -> str | None:
@@ -77,6 +79,13 @@ def _decide(snapshot: Row, baseline: _Entry | None, run_time: datetime) -> _Entr
     return entry
 
 
+def _pending(entries: dict[str, _Entry], snapshot_id: str) -> _Entry:
+    entry = entries.get(snapshot_id)
+    if entry is None or entry.validation_status != PENDING:
+        raise ValueError(f"{snapshot_id} is not waiting for a decision")
+    return entry
+
+
 class SnapshotArchive:
     """Snapshots stored side by side under ``root``, with a catalog of what was decided about each.
 
@@ -110,12 +119,14 @@ class SnapshotArchive:
 
         An unsound snapshot fails. A sound one is promoted if its size is close to that of the one
         being served or was ``approved``, and is pending otherwise. Each run decides the snapshots
-        after the last promoted one anew, so a late approval or delivery takes effect.
+        after the last promoted one anew, unless they were rejected, so a late delivery counts.
         """
         self.store(snapshots)
         entries = self._entries()
         promoted = [entry for entry in entries.values() if entry.promoted_at]
         is_open = F.col("snapshot_id") > promoted[-1].snapshot_id if promoted else F.lit(True)
+        rejected = [name for name, entry in entries.items() if entry.validation_status == REJECTED]
+        is_open &= ~F.col("snapshot_id").isin(rejected)
         baseline = next((entry for entry in reversed(promoted) if not entry.rolled_back_at), None)
 
         statistics = snapshot_statistics(self.snapshots().where(is_open))
@@ -126,13 +137,31 @@ class SnapshotArchive:
             baseline = entry if entry.promoted_at else baseline
         return self._save(entries, run_time)
 
-    def roll_back(self, run_time: datetime) -> DataFrame:
+    def approve(self, snapshot_id: str, note: str, run_time: datetime) -> DataFrame:
+        """Promote a pending snapshot whose change in size has been explained, and note why."""
+        entries = self._entries()
+        entry = _pending(entries, snapshot_id)
+        if any(later.promoted_at for name, later in entries.items() if name > snapshot_id):
+            raise ValueError(f"a snapshot after {snapshot_id} has been promoted already")
+        entry.validation_status, entry.high_delta, entry.note = PROMOTED, True, note
+        entry.serving_id, entry.promoted_at = snapshot_id, in_utc(run_time)
+        return self._save(entries, run_time)
+
+    def reject(self, snapshot_id: str, note: str, run_time: datetime) -> DataFrame:
+        """Bar a pending snapshot for good, as a bad export, and note why."""
+        entries = self._entries()
+        entry = _pending(entries, snapshot_id)
+        entry.validation_status, entry.note = REJECTED, note
+        return self._save(entries, run_time)
+
+    def roll_back(self, run_time: datetime, note: str | None = None) -> DataFrame:
         """Withdraw the served snapshot, and serve the retained one before it."""
         entries = self._entries()
         usable = [e for e in entries.values() if e.retained and not e.rolled_back_at]
         if len(usable) < 2:
             raise ValueError("there is no retained snapshot to go back to")
-        usable[-1].rolled_back_at = in_utc(run_time)
+        served = usable[-1]
+        served.rolled_back_at, served.note = in_utc(run_time), note or served.note
         return self._save(entries, run_time)
 
     def expire(self) -> list[str]:

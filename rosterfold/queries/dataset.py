@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.execution import spread
-from rosterfold.operators import careers, staging
-from rosterfold.plans.build import canonical_from_raw
-from rosterfold.schemas import KEY
+from rosterfold.operators import careers, merging, staging
+from rosterfold.operators.deriving import derive_fields
+from rosterfold.plans.build import probe_sources
+from rosterfold.schemas import SOURCE_1, SOURCE_2, SOURCE_3
 from rosterfold.streaming.runner import read_arrivals
 
 # The queries run as of this moment, so that their results do not depend on the clock.
@@ -17,26 +18,31 @@ RUN_TIME = datetime(2026, 2, 5, 12, tzinfo=timezone.utc)
 
 
 def _columns(only: tuple[str, ...]) -> tuple[str, ...]:
-    return tuple(dict.fromkeys(("source_system", "row_id", KEY, *only))) if only else staging.STAGED
+    return tuple(dict.fromkeys((*merging.ESSENTIAL, *only))) if only else staging.STAGED
 
 
 class Dataset:
     """The tables in ``folder``, each stored as ``<name>.parquet``.
 
-    Normalized and staged records come whole, or with their source, row id, key and ``only`` some
-    further columns.
+    Person records come whole, or with their key, their origin and ``only`` some further columns.
+    The second is cheaper, because less of source 2's JSON is then read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(self.path(name))
+        """A table, whose files are listed only once."""
+        if name not in self._opened:
+            self._opened[name] = self._spark.read.parquet(self.path(name))
+        return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
+        """A table's files as a stream."""
         return read_arrivals(self._spark, self.path(name))
 
     def raw_1(self) -> DataFrame:
@@ -45,6 +51,9 @@ class Dataset:
     def raw_2(self) -> DataFrame:
         return spread(self.table("raw_source_2"), "row_no")
 
+    def raw_3(self) -> DataFrame:
+        return self.table("raw_source_3")
+
     def files(self) -> DataFrame:
         return spread(self.table("source_2_files"), "file_path")
 
@@ -58,7 +67,7 @@ class Dataset:
         return staging.normalize_source_2(self.raw_2(), RUN_TIME, _columns(only))
 
     def normalized(self, *only: str) -> DataFrame:
-        """All rows of both sources in the shared schema."""
+        """All rows of sources 1 and 2 in the shared schema."""
         return self.normalized_1(*only).unionByName(self.normalized_2(*only))
 
     def staged_1(self, *only: str) -> DataFrame:
@@ -68,11 +77,23 @@ class Dataset:
         return staging.drop_null_keys(self.normalized_2(*only))
 
     def staged(self, *only: str) -> DataFrame:
-        """The keyed rows of both sources."""
+        """The keyed rows of sources 1 and 2."""
         return staging.drop_null_keys(self.normalized(*only))
 
+    def three_sources(self, *only: str) -> dict[str, DataFrame]:
+        """The keyed rows of each of the three sources, in order of trust."""
+        staged_3 = staging.stage_source_3(self.raw_3(), _columns(only))
+        return {SOURCE_1: self.staged_1(*only), SOURCE_2: self.staged_2(*only), SOURCE_3: staged_3}
+
     def jobs(self) -> DataFrame:
+        """One row per job of sources 1 and 2."""
         return careers.list_jobs(self.staged("experience"))
 
+    def merged(self, *only: str) -> DataFrame:
+        """The canonical records before their derived fields are filled."""
+        hot = probe_sources(self.raw_1(), self.raw_2(), RUN_TIME)
+        return merging.merge_canonical(self.staged_1(*only), self.staged_2(*only), RUN_TIME, hot)
+
     def canonical(self) -> DataFrame:
-        return canonical_from_raw(self.raw_1(), self.raw_2(), RUN_TIME)
+        """The finished canonical records."""
+        return derive_fields(self.merged(), RUN_TIME)

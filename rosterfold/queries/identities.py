@@ -25,10 +25,10 @@ def consolidate_identities(spark: SparkSession, folder: str) -> DataFrame:
 def match_keyless_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Source 1's people who match a keyless contact in employer and, up to a typo, in name."""
     data = Dataset(spark, folder)
-    return matching.match_keyless_contacts(data.table("raw_source_3"), data.raw_1())
+    return matching.match_keyless_contacts(data.raw_3(), data.raw_1())
 
 
 def learn_contact_links(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from keyed contacts how contacts match people, and link every contact."""
     data, output = Dataset(spark, folder), new_folder(spark, "links")
-    return learning.learn_contact_links(data.table("raw_source_3"), data.raw_1(), output).rows
+    return learning.learn_contact_links(data.raw_3(), data.raw_1(), output).rows

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rosterfold.execution import run_together
 from rosterfold.operators import merging, staging, updates
 from rosterfold.operators.deliveries import newest_delivery
-from rosterfold.plans import build, curation
+from rosterfold.plans import build, curation, refresh
 from rosterfold.queries.dataset import RUN_TIME, Dataset
-from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2, SOURCE_3
+from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2
 from rosterfold.session import new_folder
 from rosterfold.sources.table import store
 
@@ -38,9 +38,7 @@ def build_people_canonical(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_canonical(spark: SparkSession, folder: str) -> DataFrame:
     """The nested canonical records of both sources, before their derived fields are filled."""
-    data = Dataset(spark, folder)
-    hot = build.probe_sources(data.raw_1(), data.raw_2(), RUN_TIME)
-    return merging.merge_canonical(data.staged_1(), data.staged_2(), RUN_TIME, hot)
+    return Dataset(spark, folder).merged()
 
 
 def _stored_canonical(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,11 +64,18 @@ def refresh_canonical(spark: SparkSession, folder: str) -> DataFrame:
         partial(store, data.staged_2(), f"{output}/{build.STAGED_2}"),
     )
     store(build.merge_and_derive(*staged, RUN_TIME), f"{output}/{build.CANONICAL}")
-    return build.refresh_canonical(newest_delivery(data.files()), output, RUN_TIME).select(
+    return refresh.refresh_canonical(newest_delivery(data.files()), output, RUN_TIME).select(
         KEY, *NAME_AND_HEADLINE, *COUNTS_AND_SOURCES, count_of("experience", "jobs"), "action"
     )
 
 
+def preview_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that source 2's newest delivery would add or change, without applying it."""
+    data = Dataset(spark, folder)
+    delivery = newest_delivery(data.files())
+    return refresh.preview_delivery(delivery, data.staged_1(), data.staged_2(), RUN_TIME)
+
+
 def merge_one_per_person(spark: SparkSession, folder: str) -> DataFrame:
     """Merge both sources at one row per person, and show which raw rows were kept."""
     data, output = Dataset(spark, folder), new_folder(spark, "merge")
@@ -87,15 +92,8 @@ def merge_one_per_person(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_three_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all three sources into one record per person."""
-    data = Dataset(spark, folder)
-    sources = {
-        SOURCE_1: data.staged_1(),
-        SOURCE_2: data.staged_2(),
-        SOURCE_3: staging.stage_source_3(data.table("raw_source_3")),
-    }
-    return curation.store_merged(sources, new_folder(spark, "merge"), RUN_TIME).select(
+def _flat_summary(canonical: DataFrame) -> DataFrame:
+    return canonical.select(
         KEY,
         "canonical_id",
         *NAME_AND_HEADLINE,
@@ -107,6 +105,20 @@ def merge_three_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merge_three_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all three sources into one record per person."""
+    sources = Dataset(spark, folder).three_sources()
+    return _flat_summary(curation.store_merged(sources, new_folder(spark, "merge"), RUN_TIME))
+
+
+def merge_by_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all three sources with the newest known value winning each field, whoever sent it."""
+    data = Dataset(spark, folder)
+    as_loaded = staging.stage_source_2(data.raw_2(), F.col("loaded_at"))
+    sources = data.three_sources() | {SOURCE_2: as_loaded}
+    return _flat_summary(merging.merge_many(sources, RUN_TIME, merging.MOST_RECENT))
+
+
 def merge_on_numeric_id(spark: SparkSession, folder: str) -> DataFrame:
     """Merge both sources on the member number, so that people who changed their slug match."""
     data, needed = Dataset(spark, folder), (NUMBER, "raw_number", "identity")

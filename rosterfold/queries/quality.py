@@ -36,7 +36,7 @@ def count_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_with_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Source 3's numbers and times typed, with an error for each value that could not be."""
     casts = validation.SOURCE_3_CASTS
-    typed = validation.coerce_with_errors(Dataset(spark, folder).table("raw_source_3"), casts)
+    typed = validation.coerce_with_errors(Dataset(spark, folder).raw_3(), casts)
     return typed.select("contact_id", *(cast.name for cast in casts), "normalization_errors")
 
 
@@ -58,6 +58,17 @@ def source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.source_conflicts(data.staged_1(*compared), data.staged_2(*compared))
 
 
+def source_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per field, how often each of the three sources supplies the merged value or is overruled."""
+    sources = Dataset(spark, folder).three_sources("identity", "location")
+    return comparison.source_contribution(sources)
+
+
+def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a build would give each table, found from the keys alone."""
+    return quality.expected_layer_counts(Dataset(spark, folder).normalized(KEY))
+
+
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that give more than one canonical record."""
     return quality.duplicate_keys(Dataset(spark, folder).staged(KEY))
@@ -65,13 +76,14 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def provenance_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical records per combination of sources, the largest first."""
-    counts = quality.provenance_distribution(Dataset(spark, folder).canonical())
+    counts = quality.provenance_distribution(Dataset(spark, folder).merged(KEY))
     return counts.orderBy(F.desc("records"), "sources")
 
 
 def error_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical records per number of normalization errors, ascending."""
-    return quality.error_count_histogram(Dataset(spark, folder).canonical()).orderBy("error_count")
+    merged = Dataset(spark, folder).merged("normalization_errors")
+    return quality.error_count_histogram(merged).orderBy("error_count")
 
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +95,8 @@ def filter_by_error(
     spark: SparkSession, folder: str, code: str | None = EXTRA_WHITESPACE
 ) -> DataFrame:
     """The canonical records that carry an error of this code, or with ``None``, any error."""
-    return quality.filter_by_error(Dataset(spark, folder).canonical(), code)
+    merged = Dataset(spark, folder).merged("identity", "normalization_errors")
+    return quality.filter_by_error(merged, code)
 
 
 def canonical_quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def publish_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     archive = publishing.SnapshotArchive(spark, new_folder(spark, "archive"))
     catalog = archive.publish(data.snapshots(), data.table("snapshot_catalog"), RUN_TIME)
-    return catalog.drop("promoted_at", "rolled_back_at")
+    return catalog.drop("promoted_at", "rolled_back_at", "note")
 
 
 def read_promoted(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +101,14 @@ def snapshot_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return records.append_changelog(snapshots, path).drop(*CONTENT_FIELDS)
 
 
+def replay_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore the newest snapshot's people from the oldest one and the changelog."""
+    snapshots = Dataset(spark, folder).snapshots()
+    oldest = snapshots.agg(F.min("snapshot_id")).first()[0]
+    people = history.snapshot_people(snapshots.where(F.col("snapshot_id") == oldest))
+    return history.replay_changelog(people, history.snapshot_changelog(snapshots))
+
+
 def snapshot_except(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each snapshot added or removed, without relying on a key."""
     return history.snapshot_except(Dataset(spark, folder).snapshots())

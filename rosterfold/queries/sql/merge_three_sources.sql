@@ -1,21 +1,7 @@
--- uses: people, contacts
-WITH counting AS (
-    SELECT * FROM (
-        SELECT * FROM people
-        UNION ALL BY NAME
-        SELECT 'source_3' AS source_system, contact_id AS row_id, linkedin_id, full_name,
-            job_line AS headline, summary AS about, town AS locality, country_code, connections,
-            last_updated
-        FROM contacts
-    )
-    WHERE linkedin_id IS NOT NULL
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY linkedin_id, source_system ORDER BY last_updated DESC NULLS LAST, row_id DESC
-    )
-)
+-- uses: newest_of_three
 SELECT linkedin_id, md5(linkedin_id) AS canonical_id,
     arg_min(COLUMNS(['full_name', 'headline', 'about', 'locality', 'country_code']), source_system),
     any_value(connections ORDER BY last_updated DESC NULLS LAST, source_system) AS connections,
     list(source_system ORDER BY source_system) AS source_systems
-FROM counting
+FROM newest_of_three
 GROUP BY linkedin_id

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterfold import schemas
-from rosterfold.operators import careers, json_fields
+from rosterfold.operators import careers, json_fields, staging
 from rosterfold.plans import curation
 from rosterfold.queries.dataset import Dataset
 from rosterfold.schemas import KEY
@@ -31,7 +31,7 @@ def stage_source_2(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_source_3(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the third vendor's contacts, and show the fields that it fills."""
-    raw = Dataset(spark, folder).table("raw_source_3")
+    raw = Dataset(spark, folder).raw_3()
     return curation.store_source_3(raw, new_folder(spark, "source-3")).select(
         F.col("row_id").alias("contact_id"),
         KEY,
@@ -44,6 +44,11 @@ def stage_source_3(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clean_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The names in source 2 whose white space staging repairs, before and after."""
+    return staging.cleaned_names(Dataset(spark, folder).raw_2())
+
+
 def tag_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every normalization error of both raw sources, those of keyless rows included."""
     normalized = Dataset(spark, folder).normalized("normalization_errors")

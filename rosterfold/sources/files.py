@@ -96,33 +96,27 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``json_line`` of a file or folder, with a ``position`` for ``number_lines``.
+    """Each ``json_line`` of a file or folder, with its ``file_path`` and its ``line_no`` there.
 
-    Large files are read in parallel splits, and a split does not know its first line's number.
+    Large files are read in parallel splits, and a split does not know its first line's number. So
+    the lines are stored with a serial number, which is then shifted by the earlier splits' sizes.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    position = named(
-        file=F.col("_metadata.file_path"),
-        split=F.col("_metadata.file_block_start"),
-        serial=F.monotonically_increasing_id(),
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        *named(
+            file=F.col("_metadata.file_path"),
+            split=F.col("_metadata.file_block_start"),
+            serial=F.monotonically_increasing_id(),
+            json_line=F.col("value"),
+        )
     )
-    return lines.select(F.struct(*position).alias("position"), F.col("value").alias("json_line"))
-
-
-def number_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Store all the rows of ``read_lines``, and give each its ``file_path`` and ``line_no``."""
-    stored = materialize(lines).select("*", "position.*").drop("position")
+    stored = materialize(lines)
     splits = stored.groupBy("file", "split").agg(*named(lines=F.count("*"), first=F.min("serial")))
     before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
     shifts = splits.select(
         "file",
         "split",
-        *named(
-            file_path=_relative_path(lines.sparkSession, path, "file"),
-            shift=before + 1 - F.col("first"),
-        ),
-    )
-    numbered = stored.join(broadcast_if_small(materialize(shifts)), ["file", "split"])
-    return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).drop(
-        "file", "split", "serial", "shift"
+        *named(file_path=_relative_path(spark, path, "file"), shift=before + 1 - F.col("first")),
     )
+    shifted = stored.join(broadcast_if_small(materialize(shifts)), ["file", "split"])
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return shifted.select("file_path", line_no, "json_line")

@@ -20,9 +20,9 @@ from rosterfold.operators.deliveries import (
 )
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.skew import first_per_group
-from rosterfold.operators.staging import STAGED, drop_null_keys, normalize_source_2, stage_source_1
-from rosterfold.plans.build import CANONICAL, STAGED_2
-from rosterfold.plans.loading import FILE_LOG, RAW_2, draft_records
+from rosterfold.operators.staging import STAGED, normalize_source_2, stage_source_1, stage_source_2
+from rosterfold.plans.build import CANONICAL, RAW_2, STAGED_2
+from rosterfold.plans.loading import FILE_LOG, draft_records
 from rosterfold.plans.outcome import Outcome
 from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2, STAGED_PERSON
 from rosterfold.sources.files import few_listing_tasks, list_files, stream_files
@@ -132,19 +132,21 @@ def merge_records(
         canonical.replace(records_of(alone))
 
     def changed_records(arrived: DataFrame) -> DataFrame:
-        held = rows_with_keys(canonical.read(), arrived, KEY).select(
-            KEY, F.struct("loaded_at", "row_no").alias("held")
-        )
-        is_newer = F.isnull("held") | (F.struct("loaded_at", "row_id") > F.col("held"))
-        winners = arrived.join(held, KEY, "left").where(is_newer)
+        load = F.struct("loaded_at", "row_no")
+        held = rows_with_keys(canonical.read(), arrived, KEY).select(KEY, load.alias("held"))
+        newer = arrived.join(held, KEY, "left").where(F.isnull("held") | (load > F.col("held")))
         partners = merging.as_side(rows_with_keys(standing.read(), arrived, KEY), SOURCE_1)
-        aligned = winners.select(KEY, "loaded_at", F.struct(*STAGED).alias(SOURCE_2))
-        return records_of(aligned.join(partners, KEY, "left"))
+        paired = newer.join(partners, KEY, "left")
+        staged = normalize_source_2(paired, run_time, (*STAGED, "loaded_at", SOURCE_1))
+        record = F.struct(*STAGED).alias(SOURCE_2)
+        return records_of(staged.select(KEY, "loaded_at", SOURCE_1, record))
 
     def handle(batch: DataFrame, _: int) -> None:
-        rows = normalize_source_2(spread(batch, "row_no"), run_time, (*STAGED, "loaded_at"))
-        latest_first = [F.desc("loaded_at"), F.desc("row_id")]
-        with materialized(first_per_group(drop_null_keys(rows), [KEY], latest_first)) as arrived:
+        # Only the key is read at first, so that the rows that lose are never staged.
+        columns = (KEY, "row_no", "loaded_at", "json_line")
+        keyed = stage_source_2(spread(batch, "row_no"), run_time, columns)
+        latest = first_per_group(keyed, [KEY], [F.desc("loaded_at"), F.desc("row_no")])
+        with materialized(latest) as arrived:
             canonical.upsert(changed_records(arrived), KEY)
 
     return start(raw, checkpoint, handle, every)

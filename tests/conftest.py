@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many tiny jobs, which are over before the JVM's slower compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and with daylight saving, to show that no result depends on the zone.

@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from rosterfold.operators import staging, validation
-from rosterfold.plans import build, curation
+from rosterfold.operators import gates, staging, validation
+from rosterfold.operators.export import serving_documents
+from rosterfold.plans import build, curation, refresh
 from rosterfold.queries.dataset import RUN_TIME, Dataset
 from rosterfold.sources.table import Table
 from tests.support import assert_same_rows, json_rows, raw_2, rows, table, tuples, utc, write_rows
@@ -63,13 +64,14 @@ def test_a_refresh_writes_only_its_people_and_can_be_repeated(spark, tmp_path, s
     delivered = [{"linkedin_id": "b", "name": "New"}, {"linkedin_id": "d", "name": "Di"}]
     files = table(spark, "source_2_files", {"file_path": "f", "file_text": json.dumps(delivered)})
     with stop_after(1):
-        build.refresh_canonical(files, tmp_path, RUN_TIME)
+        refresh.refresh_canonical(files, tmp_path, RUN_TIME)
     for _ in range(2):
-        build.refresh_canonical(files, tmp_path, RUN_TIME)
+        refresh.refresh_canonical(files, tmp_path, RUN_TIME)
 
     updated = table(spark, "raw_source_1", *FIRST), raw_2(spark, SECOND[2], *delivered)
     canonical = Table(spark, tmp_path / build.CANONICAL)
     assert_same_rows(canonical.read(), build.canonical_from_raw(*updated, RUN_TIME))
+    assert_same_rows(stored(spark, tmp_path, build.EXPORT), serving_documents(canonical.read()))
     assert tuples(stored(spark, tmp_path, build.STAGED_2), "linkedin_id") == [("b",), ("c",), ("d",)]
     assert tuples(spark.read.parquet(canonical.folders()[-1]), "linkedin_id") == [("b",), ("d",)]
 
@@ -93,6 +95,28 @@ def test_the_gate_releases_only_a_sound_table(spark, tmp_path):
     assert stored(spark, tmp_path, build.VERDICTS).where("NOT passed").count() == 1
 
 
+def test_rules_from_a_file_gate_any_table(spark):
+    rules = gates.read_rules(
+        """
+        [mostly_positive]
+        violations = "count_if(id < 1)"
+        tolerated_share = 0.2
+
+        [nearly_all_small]
+        violations = "count_if(id > 7)"
+        tolerated_share = 0.2
+
+        [nothing_huge]
+        violations = "sum(CASE WHEN id > 99 THEN 1 END)"
+        """
+    )
+    assert tuples(gates.quality_gate(spark.range(10), rules)) == [
+        ("mostly_positive", 10, 1, True),
+        ("nearly_all_small", 10, 2, False),
+        ("nothing_huge", 10, 0, True),
+    ]
+
+
 def test_valid_and_quarantined_rows_are_exactly_the_input(spark, tmp_path, awkward_folder):
     data = Dataset(spark, awkward_folder)
     quarantine = rows(curation.quarantine_records(data.raw_1(), data.raw_2(), tmp_path))

@@ -24,6 +24,7 @@ def run(spark, tmp_path, awkward_folder):
 def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
     twice = json.dumps([{"linkedin_id": "b", "name": "Bo  Oak"}] * 2)
     write_files(tmp_path, {"feed.jsonl": '{"linkedinID": "a", "fullName": "Ada"}'})
+    write_files(tmp_path, {"rules.toml": '[keyed]\nviolations = "count_if(linkedin_id IS NULL)"'})
     write_files(tmp_path / "in/2026-01-01", {"1.json": twice, "2.json": "cut off"})
     write_files(tmp_path / "in/2026-01-08", {"1.json": twice})
     lines = {
@@ -37,11 +38,14 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         "load-delivery @/in/2026-01-01 @/out": 1,
         "build @/out/raw_source_1 @/out/raw_source_2 @/out --fail-fast": 1,
         "rebuild @/feed.jsonl @/in @/out --run-time 2026-02-05T12:00": 0,
+        "preview @/in/2026-01-01 @/out": 0,
         "refresh @/in/2026-01-01 @/out": 0,
         "compact @/out/people_canonical": 0,
         "derive @/out/people_canonical": 0,
         "errors @/out/people_canonical --code EXTRA_WHITESPACE": 0,
         "gate @/out/people_canonical @/out": 1,
+        "gate @/out/people_canonical @/lenient --rules @/rules.toml": 0,
+        "merge @/recent @/out/stg_source_1 @/out/stg_source_2 --by-recency": 0,
         "merge @/unique @/out/stg_source_1 @/out/stg_source_2": 0,
         "gate @/unique/people_canonical @/unique": 0,
         "export-batches @/unique/serving_export @/batches": 0,

@@ -155,6 +155,15 @@ def test_a_fourth_source_needs_only_a_mapping(spark):
         staging.as_person(feed, "source_4", nickname="about")
 
 
+def test_by_recency_a_newer_value_wins_but_a_newer_null_erases_nothing(spark):
+    sources = {
+        "source_1": staging.stage_source_1(table(spark, "raw_source_1", ADA_1 | {"about": "Kept"})),
+        "source_2": staging.stage_source_2(raw_2(spark, ADA_2 | {"about": None}), RUN_TIME),
+    }
+    merged = merging.merge_many(sources, RUN_TIME, merging.MOST_RECENT)
+    assert tuples(merged, "identity.headline", "identity.about") == [("Founder", "Kept")]
+
+
 def test_errors_can_be_selected_by_code_or_all_at_once(spark):
     merged = canonical(spark, [ADA_1, {"linkedinid": "b"}], [ADA_2, {"linkedin_id": "sound"}])
     assert tuples(quality.filter_by_error(merged), "linkedin_id") == [("ada-1",), ("b",)]

@@ -71,6 +71,25 @@ def test_publishing_resumes_never_overwrites_and_honours_a_late_approval(spark,
     assert served(spark) == [("b", 5)]
 
 
+def test_pending_snapshots_are_decided_by_hand_with_a_reason(spark, tmp_path):
+    archive, rows = SnapshotArchive(spark, tmp_path), snapshots(spark, a=10, b=4, c=5, d=2)
+    archive.publish(rows, announced(spark, "abcd"), utc(2026, 1, 1))
+    archive.reject("d", "truncated export", utc(2026, 1, 2))
+    archive.publish(rows, announced(spark, "abcd", approved="d"), utc(2026, 1, 3))
+    assert served(spark) == [("a", 10)]
+
+    catalog = archive.approve("c", "erasure requests", utc(2026, 1, 4))
+    assert served(spark) == [("c", 5)]
+    assert tuples(catalog, "snapshot_id", "validation_status", "high_delta", "note")[1:] == [
+        ("b", "pending", False, None),
+        ("c", "promoted", True, "erasure requests"),
+        ("d", "rejected", False, "truncated export"),
+    ]
+    for snapshot_id, reason in (("b", "promoted already"), ("d", "not waiting")):
+        with pytest.raises(ValueError, match=reason):
+            archive.approve(snapshot_id, "too late", utc(2026, 1, 5))
+
+
 def test_a_rollback_moves_no_data_and_the_past_stays_readable(spark, tmp_path):
     archive = SnapshotArchive(spark, tmp_path)
     archive.publish(snapshots(spark, a=10, b=11), announced(spark, "ab"), utc(2026, 1, 1))
