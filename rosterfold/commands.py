@@ -6,6 +6,7 @@ An input table may be ordinary Parquet or a table that another job wrote.
 from __future__ import annotations
 
 import inspect
+import time
 from collections.abc import Callable
 from datetime import datetime
 
@@ -22,7 +23,7 @@ from rosterfold.plans.outcome import Outcome
 from rosterfold.plans.profile_report import ProfileReport
 from rosterfold.plans.publishing import SnapshotArchive
 from rosterfold.plans.refresh import preview_delivery, refresh_canonical
-from rosterfold.plans.syncing import Sync
+from rosterfold.plans.syncing import Sync, performance_report
 from rosterfold.queries.catalog import all_queries
 from rosterfold.schemas import SOURCE_1, SOURCE_2
 from rosterfold.sources.document_stores import FolderStore, HttpStore
@@ -127,7 +128,12 @@ def build(
 
 @command
 def rebuild(
-    spark: SparkSession, source_1_jsonl: str, deliveries_folder: str, output: str, *, run_time: datetime
+    spark: SparkSession,
+    source_1_jsonl: str,
+    deliveries_folder: str,
+    output: str,
+    *,
+    run_time: datetime,
 ) -> Outcome:
     """Load source 1's file and source 2's newest delivery, then build everything."""
     return loading.rebuild_from_files(spark, source_1_jsonl, deliveries_folder, output, run_time)
@@ -249,7 +255,8 @@ def track_changes(spark: SparkSession, snapshots: str, announced: str, output: s
     rows = read_stored(spark, snapshots)
     records.carry_forward_versions(rows, read_stored(spark, announced), f"{output}/versions")
     changelog = records.append_changelog(rows, f"{output}/changelog")
-    return changelog.groupBy("snapshot_id", "change_type").count().sort("snapshot_id", "change_type")
+    group = ["snapshot_id", "change_type"]
+    return changelog.groupBy(*group).count().sort(*group)
 
 
 def _unique_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -276,8 +283,10 @@ def sync(
     target = HttpStore(folder_or_url) if is_remote else FolderStore(folder_or_url)
     policy = PushPolicy(workers, Quota(start_rate, rate_limit))
     wanted = _unique_documents(spark, documents)
+    started = time.monotonic()
     outcome = Sync(spark, bookkeeping).push(wanted, target, run_time, policy)
-    return Outcome(outcome.rows.dropna(subset="error"), outcome.figures, outcome.failures)
+    figures = outcome.figures | performance_report(outcome.rows, time.monotonic() - started)
+    return Outcome(outcome.rows.dropna(subset="error"), figures, outcome.failures)
 
 
 @command

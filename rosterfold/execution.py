@@ -15,18 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rosterfold.session import new_folder
-from rosterfold.sources.filesystem import Location
+from rosterfold.sources.filesystem import Location, input_bytes
 
-# By default Spark cuts no input into splits smaller than this.
+# By default Spark cuts its input into splits of between these sizes.
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
+LARGEST_SPLIT_BYTES = 128 * 1024**2
 # The most Parquet that is ever broadcast. It takes several times as much in memory.
 BROADCAST_LIMIT_BYTES = 32 * 1024**2
 
-
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that ``df`` scans, without running it. Unknown sizes are huge."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def fits_one_task(df: DataFrame) -> bool:
@@ -34,17 +31,28 @@ def fits_one_task(df: DataFrame) -> bool:
     return input_bytes(df) <= SMALLEST_SPLIT_BYTES
 
 
-def spread(df: DataFrame, row_id: str) -> DataFrame:
+def spread(df: DataFrame, row_id: str, large_rows: bool = False) -> DataFrame:
     """Deal a small input out to all cores ahead of expensive per-row work, such as parsing.
 
-    An input that already has a split for at least every second core is not shuffled.
+    An input that already has a split for at least every second core is not shuffled. Large rows
+    make large row groups, which cannot be cut into small splits.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * input_bytes(df) >= cores * SMALLEST_SPLIT_BYTES:
+    split_bytes = LARGEST_SPLIT_BYTES if large_rows else SMALLEST_SPLIT_BYTES
+    if 2 * input_bytes(df) >= cores * split_bytes:
         return df
     return df.repartition(cores, row_id)
 
 
+def pack_small_files(df: DataFrame) -> DataFrame:
+    """Let each task read a split's worth of files, without a shuffle.
+
+    Spark gives a task at most 32 files however small they are, and every task writes a file.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(min(cores + input_bytes(df) // LARGEST_SPLIT_BYTES, _MOST_PARTITIONS))
+
+
 def _write_scratch(df: DataFrame) -> tuple[DataFrame, Location]:
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
@@ -86,9 +94,9 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys occur in a stored table, which should hold each key about once.
+    """The rows whose keys occur in a stored table. If that is small, the rows are not shuffled.
 
-    If that is small, the rows are not shuffled. Otherwise adaptive execution splits their hot keys.
+    This is for keys that hardly repeat. ``skew.lookup_join`` copes with hot ones.
     """
     return rows.join(broadcast_if_small(stored.select(*keys)), list(keys), "left_semi")
 

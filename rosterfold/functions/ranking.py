@@ -13,7 +13,7 @@ LAST = 2**63 - 1
 
 
 def greatest_first(number: Column | str) -> Column:
-    """Order integers from the greatest down, with null last. Unlike negation, this cannot overflow."""
+    """Order integers from the greatest down, with null last. Negation could overflow."""
     return F.coalesce(F.bitwise_not(number), F.lit(LAST))
 
 

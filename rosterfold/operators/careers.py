@@ -5,7 +5,7 @@ Functions that take ``staged`` accept one staged source or the union of several.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,8 +79,8 @@ def recover_education_dates(raw_source_2: DataFrame) -> DataFrame:
 
 def list_certificates(raw_source_2: DataFrame) -> DataFrame:
     """Source 2's certificates, with the month of issue read from their free text."""
-    listed = _source_2_list(raw_source_2, "certifications", schemas.SOURCE_2_CERTIFICATES, "cert_no")
-    return listed.select(
+    shape = schemas.SOURCE_2_CERTIFICATES
+    return _source_2_list(raw_source_2, "certifications", shape, "cert_no").select(
         "row_no",
         "cert_no",
         KEY,
@@ -159,28 +159,28 @@ def job_period_anomalies(jobs: DataFrame, run_time: datetime) -> DataFrame:
 def classify_by_title(staged: DataFrame, run_time: datetime) -> DataFrame:
     """Each person's most recent and longest job title, with their job categories."""
 
-    def first_title(measure) -> Column:
+    def best_job(measure: Callable[[Column], Column]) -> Column:
         def ranked(job: Column) -> Column:
             is_complete = job["title"].isNotNull() & job["start_date"].isNotNull()
             return F.when(is_complete, struct_of(rank=-measure(job), title=job["title"]))
 
         return F.array_min(F.transform("experience", ranked))
 
-    picks = {
-        "recent": first_title(lambda job: F.unix_date(job["start_date"])),
-        "longest": first_title(lambda job: days_in_job(job["start_date"], job["end_date"], run_time)),
-    }
-    people = (
-        staged.select(KEY, *named(**picks))
-        .groupBy(KEY)
-        .agg(*(F.min(pick)["title"].alias(f"{pick}_title") for pick in picks))
-    )
-    return people.select(
+    records = staged.select(
         KEY,
-        "recent_title",
-        classify_keywords("recent_title").alias("recent_portfolio"),
-        "longest_title",
-        classify_keywords("longest_title").alias("longest_portfolio"),
+        *named(
+            recent=best_job(lambda job: F.unix_date(job["start_date"])),
+            longest=best_job(lambda job: days_in_job(job["start_date"], job["end_date"], run_time)),
+        ),
+    )
+    recent, longest = F.min("recent")["title"], F.min("longest")["title"]
+    return records.groupBy(KEY).agg(
+        *named(
+            recent_title=recent,
+            recent_portfolio=classify_keywords(recent),
+            longest_title=longest,
+            longest_portfolio=classify_keywords(longest),
+        )
     )
 
 

@@ -20,7 +20,7 @@ _CONSOLIDATED_FIELDS = {
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given links from a ``child`` to a smaller ``parent``, link each child to its smallest relative.
+    """Turn links from a ``child`` to a smaller ``parent`` into links to its smallest relative.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A chain halves with each pass, and the links never grow in number.

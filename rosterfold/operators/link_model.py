@@ -1,54 +1,71 @@
 """Linking contacts to people with a model learned from the contacts that do have a key.
 
 Only names, employers, titles and towns are evidence. Candidates come from equi-joins on compound
-keys, so no employer, town or common name is ever paired off as a whole.
+keys, so no employer, town or common name is ever paired off as a whole. ``people`` and
+``contacts`` are stored tables with one row for each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.functions.hashing import is_held_out
-from rosterfold.functions.nested import named, or_empty, struct_of
-from rosterfold.operators.matching import join_similar_names
-from rosterfold.operators.skew import lookup_join
+from rosterfold.functions.nested import named, struct_of
+from rosterfold.operators.matching import join_similar_names, person_names
+from rosterfold.operators.skew import first_per_group, lookup_join
 from rosterfold.schemas import KEY
 
 LINK_THRESHOLD = 0.5
 
 
+def describe_people(raw_source_1: DataFrame) -> DataFrame:
+    """Each person's names, town, employers and titles, from their last record."""
+    return first_per_group(person_names(raw_source_1), [KEY], [F.desc("line_no")]).drop("line_no")
+
+
 def add_truth(contacts: DataFrame, people: DataFrame) -> DataFrame:
     """Replace each contact's slug by its ``split`` and, if a person has that key, a ``true_id``."""
-    known = people.select(*named(slug=F.col(KEY), true_id=F.col(KEY))).distinct()
+    known = people.select(*named(slug=F.col(KEY), true_id=F.col(KEY)))
     split = F.when(F.isnull("slug"), "keyless").when(is_held_out("slug"), "test").otherwise("train")
     labelled = lookup_join(contacts, known, "slug", ["contact_id"])
     return labelled.withColumn("split", split).drop("slug")
 
 
+def _sole_bearers(people: DataFrame, *columns: str) -> DataFrame:
+    """The people whose values in these columns nobody else has."""
+    groups = people.groupBy(*columns).agg(F.min(KEY).alias(KEY), F.count("*").alias("bearers"))
+    return groups.where(F.col("bearers") == 1).drop("bearers")
+
+
+def _anchored(people: DataFrame) -> DataFrame:
+    """Each name with an ``anchor``: every employer, and the town if it singles the person out."""
+    at_work = people.select(F.explode("employers").alias("anchor"), "first", "last", KEY)
+    at_home = _sole_bearers(people.withColumnRenamed("town", "anchor"), "anchor", "first", "last")
+    return at_work.unionByName(at_home)
+
+
 def candidate_pairs(contacts: DataFrame, people: DataFrame) -> DataFrame:
     """The pairs worth scoring.
 
-    They share an employer or town, and have nearly the same name or the same last name and
-    initial. Or they share a full name that no other person has.
+    They share an anchor, and have nearly the same name or the same last name and initial. Or they
+    share a full name that no other person has.
     """
-    anchored_contacts = contacts.withColumn("anchor", F.explode(F.array("employer", "town")))
-    anchors = F.array_append(or_empty("employers"), F.col("town"))
-    anchored_people = people.withColumn("anchor", F.explode(anchors))
+    sought = contacts.withColumn("anchor", F.explode(F.array("employer", "town")))
+    similar = join_similar_names(sought, _anchored(people))
 
-    initials = anchored_contacts.where(_is_initial(F.col("first")))
     initial = F.substring("first", 1, 1)
-    by_initial = initials.withColumn("first", initial).join(
-        anchored_people.withColumn("first", initial).hint("merge"), ["anchor", "first", "last"]
-    )
-    bearers = people.groupBy("first", "last").agg(F.min(KEY).alias(KEY), F.max(KEY).alias("other"))
-    by_name = contacts.join(bearers.where(F.col(KEY) == F.col("other")), ["first", "last"])
+    initials = sought.where(_is_initial(F.col("first"))).withColumn("first", initial)
+    abbreviated = _anchored(people.withColumn("first", initial)).hint("merge")
+    by_initial = initials.join(abbreviated, ["anchor", "first", "last"])
+    by_name = contacts.join(_sole_bearers(people, "first", "last"), ["first", "last"])
 
-    pair = ["contact_id", KEY]
-    similar = join_similar_names(anchored_contacts, anchored_people).select(*pair)
-    return similar.union(by_initial.select(*pair)).union(by_name.select(*pair)).distinct()
+    pairs = (found.select("contact_id", KEY) for found in (similar, by_initial, by_name))
+    return reduce(DataFrame.union, pairs).distinct()
 
 
 def _is_initial(name: Column) -> Column:
@@ -79,10 +96,10 @@ def _evidence(contact: Column, person: Column) -> list[Column]:
 
 
 def compare(pairs: DataFrame, contacts: DataFrame, people: DataFrame) -> DataFrame:
-    """Each pair's ``label``, and its ``features`` against each distinct record of the person."""
-    joined = pairs.join(
-        contacts.select("contact_id", F.struct("*").alias("contact")), "contact_id"
-    ).join(people.select(KEY, F.struct("*").alias("person")), KEY)
+    """Each pair's ``features``, and its ``label``: whether it is the true one."""
+    whole_contacts = contacts.select("contact_id", F.struct("*").alias("contact"))
+    whole_people = people.select(KEY, F.struct("*").alias("person"))
+    joined = pairs.join(whole_contacts, "contact_id").join(whole_people, KEY)
     return joined.select(
         "contact_id",
         KEY,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, materialize, rows_with_keys
+from rosterfold.execution import materialize
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.text import match_form, profile_slug
 from rosterfold.operators.skew import lookup_join
@@ -80,9 +80,9 @@ def join_similar_names(
     Both sides have ``anchor``, ``first`` and ``last``, beside ``contact_id`` or the person's key.
     A pair may come a few times, each with a ``distance``, but not once per copy of a person.
     """
-    sought = _either_name_exact(contacts, "contact_id")
+    sought, known = _either_name_exact(contacts, "contact_id"), _either_name_exact(people, KEY)
     wanted = materialize(sought.select("block").distinct())
-    known = materialize(rows_with_keys(_either_name_exact(people, KEY), wanted, "block").distinct())
+    known = materialize(lookup_join(known, wanted, "block", how="semi").distinct())
     crowded = materialize(known.groupBy("block").count().where(F.col("count") > _FEW_NAMES))
 
     # In a block that is not crowded, every name is one empty piece.
@@ -91,10 +91,9 @@ def join_similar_names(
         "whole": F.when(is_crowded, F.col("loose")).otherwise(""),
         "cuts": F.when(is_crowded, edits).otherwise(0),
     }
-    sought, known = (
-        side.join(broadcast_if_small(crowded), "block", "left").withColumns(cutting)
-        for side in (sought, known)
-    )
+    sought = lookup_join(sought, crowded, "block", ["contact_id"]).withColumns(cutting)
+    known = lookup_join(known, crowded, "block", [KEY]).withColumns(cutting)
+
     # Spark's size estimates ignore how the generators multiply rows, so it must not broadcast.
     pieces = _pieces(known).withColumnRenamed("loose", "known").hint("merge")
     candidates = _probes(sought).join(pieces, ["block", "length", "piece", "text"])
@@ -125,6 +124,7 @@ def person_names(raw_source_1: DataFrame) -> DataFrame:
 
     positions = F.flatten(F.array_compact("experiencelist.positionlist"))
     return raw_source_1.where(F.col("linkedinid") != "").select(
+        "line_no",
         *named(
             linkedin_id=F.col("linkedinid"),
             first=match_form("firstname"),

@@ -13,13 +13,8 @@ from collections.abc import Callable, Hashable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.execution import (
-    fits_one_task,
-    input_bytes,
-    is_broadcastable,
-    materialize,
-    shuffle_partitions,
-)
+from rosterfold.execution import fits_one_task, is_broadcastable, materialize, shuffle_partitions
+from rosterfold.sources.filesystem import input_bytes
 
 # Each hot key, with the number of slices to cut it into.
 HotKeys = dict[Hashable, int]
@@ -60,27 +55,37 @@ def _slices(key: str, hot: HotKeys) -> Column:
     return F.when(F.col(key).isin(*hot), counts[F.col(key)]).otherwise(1)
 
 
+def _dealt(row_id: Sequence[str]) -> Column:
+    """A number to deal rows out by. Unlike a random one, it is the same when a task runs again.
+
+    Rows without an id, which may be exact copies, stay together with the rest of their partition.
+    """
+    return F.hash(*row_id) if row_id else F.spark_partition_id()
+
+
 def _own_slice(key: str, hot: HotKeys, row_id: Sequence[str]) -> Column:
-    """One slice per row. A hash, unlike a random number, picks the same one when a task reruns."""
-    return F.pmod(F.hash(*row_id), _slices(key, hot))
+    return F.pmod(_dealt(row_id), _slices(key, hot))
 
 
 def _every_slice(key: str, hot: HotKeys) -> Column:
     return F.explode(F.sequence(F.lit(0), _slices(key, hot) - 1))
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
-    """Left-join ``facts`` to a stored table, or an aggregate of one, that has one row per key.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
+    """Join ``facts`` to a stored table, or an aggregate of one, that has one row per key.
 
     A small lookup is broadcast. Otherwise facts with a hot or null key are dealt out by their
-    ``row_id`` columns, and only the lookup rows of hot keys are copied.
+    ``row_id`` columns, and only the lookup rows of hot keys are copied. ``how`` is ``left``,
+    ``inner`` or ``semi``.
     """
     if is_broadcastable(lookup):
-        return facts.join(F.broadcast(lookup), key, "left")
+        return facts.join(F.broadcast(lookup), key, how)
     hot = find_hot_keys(facts, key)
-    salt = F.when(F.col(key).isNull(), F.hash(*row_id)).otherwise(_own_slice(key, hot, row_id))
+    salt = F.when(F.col(key).isNull(), _dealt(row_id)).otherwise(_own_slice(key, hot, row_id))
     copies = lookup.withColumn("_salt", _every_slice(key, hot))
-    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
+    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def full_join(

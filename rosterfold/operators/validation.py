@@ -51,8 +51,9 @@ def validate_sources(raw_source_1: DataFrame, raw_source_2: DataFrame) -> DataFr
         "name": F.isnull("name"),
         "experience": F.when(F.size("experience") == 0, let(experience, J.is_missing)),
     }
+    first = count_missing(raw_source_1, SOURCE_1, typed)
     second = count_missing(extract_json_fields(raw_source_2, shape), SOURCE_2, scraped)
-    return count_missing(raw_source_1, SOURCE_1, typed).unionByName(second, allowMissingColumns=True)
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def count_cast_failures(raw_source_2: DataFrame) -> DataFrame:

@@ -108,8 +108,9 @@ def canonical_from_raw(raw_1: DataFrame, raw_2: DataFrame, run_time: datetime) -
 
 def publish_view(canonical: DataFrame, name: str = EXPORT) -> DataFrame:
     """Create or replace the view of serving documents over a canonical table."""
-    serving_documents(canonical).createOrReplaceTempView(name)
-    return canonical.sparkSession.table(name)
+    documents = serving_documents(canonical)
+    documents.createOrReplaceTempView(name)
+    return documents
 
 
 def derive_again(canonical: Table, run_time: datetime) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize, run_together
 from rosterfold.operators import link_model, portfolio_model
-from rosterfold.operators.matching import contact_names, person_names
+from rosterfold.operators.matching import contact_names
 from rosterfold.plans.outcome import Outcome
 from rosterfold.sources.table import Table, store
 
@@ -51,7 +51,7 @@ def score_portfolio(raw_source_1: DataFrame, output: str) -> DataFrame:
 
 def learn_contact_links(raw_source_3: DataFrame, raw_source_1: DataFrame, output: str) -> Outcome:
     """Train and save the link model, and store the links it proposes for keyless contacts."""
-    people = materialize(person_names(raw_source_1).distinct())
+    people = materialize(link_model.describe_people(raw_source_1))
     contacts = materialize(link_model.add_truth(contact_names(raw_source_3), people))
     pairs = link_model.candidate_pairs(contacts, people)
     compared = materialize(link_model.compare(pairs, contacts, people))

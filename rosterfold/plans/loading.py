@@ -90,8 +90,10 @@ def convert_to_ndjson(spark: SparkSession, folder: str, output: str) -> Outcome:
     """
     skipped, note = F.col("error").isNotNull(), ("file_path", "error")
     rows = split_files(read_files(spark, folder).select("file_path", "file_text")).select(
-        F.when(skipped, "skipped").otherwise("record").alias("holds"),
-        F.when(skipped, F.to_json(F.struct(*note))).otherwise(F.col("json_line")).alias("json_line"),
+        *named(
+            holds=F.when(skipped, "skipped").otherwise("record"),
+            json_line=F.when(skipped, F.to_json(F.struct(*note))).otherwise(F.col("json_line")),
+        )
     )
     lines = Table(spark, f"{output}/{NDJSON}", file_format="text")
     draft = lines.draft(rows.dropna(), split_by="holds")

@@ -56,7 +56,7 @@ def serve(
     """Point the serving view at the snapshot that was live at ``as_of``. No data moves."""
     served = snapshots.where(F.col("snapshot_id") == served_snapshot_id(catalog, as_of))
     served.createOrReplaceTempView(view)
-    return snapshots.sparkSession.table(view)
+    return served
 
 
 def _decide(snapshot: Row, baseline: _Entry | None, run_time: datetime) -> _Entry:

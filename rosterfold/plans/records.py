@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.operators.history import advance_versions, snapshot_changelog
+from rosterfold.operators.skew import lookup_join
 from rosterfold.schemas import KEY
 from rosterfold.sources.table import Table
 
@@ -34,7 +35,8 @@ def carry_forward_versions(snapshots: DataFrame, catalog: DataFrame, path: str)
     content. The table's token is the last snapshot applied.
     """
     versions = Table(snapshots.sparkSession, path)
-    pending = snapshots.join(catalog.select("snapshot_id", "snapshot_date"), "snapshot_id")
+    dates = catalog.select("snapshot_id", "snapshot_date")
+    pending = lookup_join(snapshots, dates, "snapshot_id", ["row_id"], how="inner")
     if (applied := versions.token()) is not None:
         pending = pending.where(F.col("snapshot_id") > applied)
     newest = _newest_id(pending)

@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, materialize, rows_with_keys, run_together
+from rosterfold.execution import materialize, run_together
 from rosterfold.operators.deliveries import good_records, with_row_numbers
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.export import compare_documents, serving_documents
 from rosterfold.operators.merging import merge_one_per_person
-from rosterfold.operators.skew import first_per_group
+from rosterfold.operators.skew import first_per_group, lookup_join
 from rosterfold.operators.staging import STAGED, stage_source_2
 from rosterfold.plans.build import CANONICAL, EXPORT, STAGED_1, STAGED_2, merge_and_derive
 from rosterfold.schemas import KEY
@@ -38,20 +38,23 @@ def refresh_canonical(files: DataFrame, output: str, run_time: datetime) -> Data
     before = canonical.read()
     arrived = materialize(stage_source_2(with_row_numbers(good_records(files)), run_time))
     touched = materialize(arrived.select(KEY).distinct())
-    merged = merge_and_derive(rows_with_keys(staged_1.read(), touched, KEY), arrived, run_time)
+    merged = merge_and_derive(_records_of(touched, staged_1.read()), arrived, run_time)
 
-    changes = [(staged_2, arrived)]
+    changes = {staged_2: arrived, canonical: merged}
     if export.exists():
-        merged = materialize(merged)
-        changes.append((export, serving_documents(merged)))
-    changes.append((canonical, merged))
-    upserts = (partial(table.upsert, rows, KEY) for table, rows in changes)
+        changes[canonical] = materialize(merged)
+        changes[export] = serving_documents(changes[canonical])
+    upserts = (partial(table.upsert, rows, KEY) for table, rows in changes.items())
     actions, *_ = run_together(spark, partial(_actions, before, touched), *upserts)
-    return canonical.read().join(broadcast_if_small(actions), KEY, "left").fillna("kept", "action")
+    return lookup_join(canonical.read(), actions, KEY).fillna("kept", "action")
+
+
+def _records_of(people: DataFrame, records: DataFrame) -> DataFrame:
+    return lookup_join(records, people.select(KEY), KEY, how="semi")
 
 
 def _actions(before: DataFrame, touched: DataFrame) -> DataFrame:
-    known = rows_with_keys(before, touched, KEY).select(KEY, F.lit("refreshed").alias("action"))
+    known = _records_of(touched, before).select(KEY, F.lit("refreshed").alias("action"))
     return materialize(touched.join(known.distinct(), KEY, "left").fillna("inserted", "action"))
 
 
@@ -66,10 +69,10 @@ def preview_delivery(
     delivered = stage_source_2(with_row_numbers(good_records(files)), run_time, (*STAGED, *place))
     last = first_per_group(delivered, [KEY], [F.desc(column) for column in place])
     arrived = materialize(last.drop(*place))
-    partners = materialize(rows_with_keys(staged_1, arrived, KEY))
+    partners = materialize(_records_of(arrived, staged_1))
 
     def documents(source_2: DataFrame) -> DataFrame:
         merged = merge_one_per_person(partners, source_2, run_time)
         return serving_documents(derive_fields(merged, run_time))
 
-    return compare_documents(documents(rows_with_keys(staged_2, arrived, KEY)), documents(arrived))
+    return compare_documents(documents(_records_of(arrived, staged_2)), documents(arrived))

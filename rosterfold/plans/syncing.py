@@ -125,6 +125,20 @@ class Sync:
         return Table(self._spark, f"{self._root}/syncs/{sync_no:06d}/{name}", **layout)
 
 
+def performance_report(results: DataFrame, seconds: float) -> dict[str, float]:
+    """How a push that gave these results went: its batches, retries and speed."""
+    batch = F.struct("shard", "batch_no")
+    retried = F.when(F.col("attempts") > 1, batch)
+    totals = results.agg(F.count("*"), F.count_distinct(batch), F.count_distinct(retried))
+    changes, batches, retried_batches = totals.first()
+    return {
+        "batches": batches,
+        "retried_batches": retried_batches,
+        "seconds": round(seconds, 1),
+        "changes_per_second": round(changes / seconds, 1),
+    }
+
+
 def _as_state(written: DataFrame, run_time: datetime) -> DataFrame:
     is_deleted = (F.col("action") == sync.DELETE).alias(DELETED)
     synced_at = instant(run_time).alias("last_synced_at")

@@ -55,7 +55,7 @@ class Dataset:
         return self.table("raw_source_3")
 
     def files(self) -> DataFrame:
-        return spread(self.table("source_2_files"), "file_path")
+        return spread(self.table("source_2_files"), "file_path", large_rows=True)
 
     def snapshots(self) -> DataFrame:
         return self.table("people_snapshots")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rosterfold.functions.dates import instant
 from rosterfold.functions.nested import named
 from rosterfold.operators import churn, export, history, updates
+from rosterfold.operators.skew import lookup_join
 from rosterfold.plans import publishing, records
 from rosterfold.queries.dataset import RUN_TIME, Dataset
 from rosterfold.schemas import CONTENT_FIELDS, KEY
@@ -47,7 +48,7 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     dates = data.table("snapshot_catalog").select(
         "snapshot_id", F.col("snapshot_date").alias("merge_date")
     )
-    dated = data.snapshots().join(dates, "snapshot_id", "left")
+    dated = lookup_join(data.snapshots(), dates, "snapshot_id", ["row_id"])
     stored = records.write_partitioned(dated, new_folder(spark, "by-date"))
     return stored.withColumn("file_name", F.input_file_name()).groupBy("merge_date").agg(
         *named(

@@ -11,9 +11,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, local_frame, materialize
+from rosterfold.execution import broadcast_if_small, local_frame, materialize, pack_small_files
 from rosterfold.functions.nested import named
-from rosterfold.sources.filesystem import Location
+from rosterfold.sources.filesystem import Location, input_files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,7 +44,7 @@ def _as_files(scanned: DataFrame, folder: str) -> DataFrame:
 
 def _listing(scanned: DataFrame, folder: str) -> DataFrame:
     spark = scanned.sparkSession
-    uris = local_frame(spark, ([uri] for uri in scanned.inputFiles()), "uri string")
+    uris = local_frame(spark, ([uri] for uri in input_files(scanned)), "uri string")
     return uris.select(_relative_path(spark, folder, "uri").alias("file_path"))
 
 
@@ -59,7 +59,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark's scan passes over empty files, so they are added from its listing, without a time.
     """
     scanned = _scan(spark, folder)
-    files = _as_files(scanned, folder)
+    files = pack_small_files(_as_files(scanned, folder))
     empty = _listing(scanned, folder).join(files, "file_path", "left_anti")
     empty = empty.withColumns({"size_bytes": F.lit(0), "file_text": F.lit("")})
     return files.unionByName(empty, allowMissingColumns=True)

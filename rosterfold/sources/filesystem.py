@@ -1,4 +1,7 @@
-"""The few file operations that Spark has no API for, on any file system that Spark can use."""
+"""The few file operations that PySpark has no API for, on any file system that Spark can use.
+
+This is the only module that calls into the JVM directly.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ import uuid
 from urllib.parse import urlsplit
 
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -31,9 +34,9 @@ class Location:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern; 0 if there is no folder."""
-        return len(self._system.globStatus(self._new_path(self._path, pattern)) or ())
+    def holds(self, pattern: str) -> bool:
+        """Whether this is a folder with an entry that matches a glob pattern."""
+        return bool(self._system.globStatus(self._new_path(self._path, pattern)))
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -62,6 +65,18 @@ class Location:
         self._system.deleteOnExit(self._path)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` scans, as Spark has listed them. Unknown sizes are huge."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()``, fetched in one call to the JVM instead of one for each file."""
+    uris = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).mkString("\n")
+    return uris.split("\n") if uris else []
+
+
 def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """A path's file system and its place there, for Python on an executor, which has no session."""
     scheme = urlsplit(path).scheme

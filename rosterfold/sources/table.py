@@ -9,7 +9,7 @@ table::
 
 A job that stops leaves the table as it was, and a reader keeps the version it started with.
 Nothing is ever deleted; ``unused_folders`` lists what a retention policy may remove. A table has
-one writer at a time.
+one writer at a time, and a change that another has overtaken fails rather than undoing it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from posixpath import basename
@@ -26,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rosterfold.execution import input_bytes
-from rosterfold.sources.filesystem import Location
+from rosterfold.sources.filesystem import Location, input_bytes
 
 # An upserted row with this flag set removes its key from the table.
 DELETED = "_deleted"
@@ -62,6 +62,8 @@ class _Commit:
     key: str | None = None
     # Those of the folders whose rows take the place of earlier ones with the same key.
     upserts: list[str] = dataclasses.field(default_factory=list)
+    # Its place among the table's commits, once it has one.
+    version: int | None = None
 
 
 class Table:
@@ -82,10 +84,23 @@ class Table:
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self.file_format = file_format
+        self._last_seen = 0
 
     def version(self) -> int:
-        """How many changes the table has had; 0 if it does not exist."""
-        return self._at("commits").count("*.json")
+        """How many changes the table has had; 0 if it does not exist.
+
+        A stream commits with every batch, so the commits are searched rather than listed.
+        """
+
+        def is_unwritten(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        ahead = 1
+        while not is_unwritten(self._last_seen + ahead):
+            self._last_seen, ahead = self._last_seen + ahead, 2 * ahead
+        unsure = range(self._last_seen + 1, self._last_seen + ahead)
+        self._last_seen += bisect_left(unsure, True, key=is_unwritten)
+        return self._last_seen
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -154,16 +169,18 @@ class Table:
         if before.upserts:
             raise ValueError(f"{self.path} has upserts; compact it before appending")
         added = self._commit_of(rows, token)
-        self._publish(dataclasses.replace(added, folders=before.folders + added.folders))
+        folders = before.folders + added.folders
+        self._publish(added, version=before.version, folders=folders, key=before.key)
         return self
 
     def replace_partitions(self, rows: DataFrame) -> Table:
         """Replace the partitions that these rows fall in. The others keep their files."""
-        added = self._commit_of(rows, token=None)
+        if not self.exists():
+            return self.replace(rows)
+        before, added = self._commit(), self._commit_of(rows, token=None)
         rewritten = {basename(folder) for folder in added.folders}
-        before = self._commit().folders if self.exists() else []
-        kept = [folder for folder in before if basename(folder) not in rewritten]
-        self._publish(dataclasses.replace(added, folders=kept + added.folders))
+        kept = [folder for folder in before.folders if basename(folder) not in rewritten]
+        self._publish(added, version=before.version, folders=kept + added.folders)
         return self
 
     def drop_partitions(self, values: Collection[str]) -> list[str]:
@@ -171,7 +188,7 @@ class Table:
         commit = self._commit()
         dropped = [f for f in commit.folders if unquote(basename(f).partition("=")[2]) in values]
         kept = [folder for folder in commit.folders if folder not in dropped]
-        self._publish(dataclasses.replace(commit, folders=kept))
+        self._publish(commit, folders=kept)
         return [f"{self.path}/{folder}" for folder in dropped]
 
     def upsert(self, rows: DataFrame, key: str, token: str | None = None) -> Table:
@@ -183,14 +200,12 @@ class Table:
         if self._is_applied(token):
             return self
         before = self.create_if_missing(rows.drop(DELETED).schema)._commit()
-        stamped = rows.withColumn(_VERSION, F.lit(self.version() + 1).cast("bigint"))
+        stamped = rows.withColumn(_VERSION, F.lit(before.version + 1).cast("bigint"))
         added = self._folders_of(self.draft(stamped))
         folders = before.folders + added
         # The first rows of a table have nothing to hide.
         upserts = before.upserts + added if before.folders else []
-        self._publish(
-            dataclasses.replace(before, folders=folders, upserts=upserts, key=key, token=token)
-        )
+        self._publish(before, folders=folders, upserts=upserts, key=key, token=token)
         if len(upserts) >= _COMPACT_FROM_UPSERTS:
             changed, total = (input_bytes(self._scan(f, rows.schema)) for f in (upserts, folders))
             if changed >= _COMPACT_FROM_SHARE * total:
@@ -201,12 +216,16 @@ class Table:
         """Rewrite the current rows as one folder, so that reads no longer resolve upserts."""
         commit = self._commit()
         layout = Table(self.spark, self.path, commit.partition_by, commit.file_format)
-        self._publish(layout._commit_of(self.read(), commit.token))
+        rewritten = layout._commit_of(self.read(commit.version), commit.token)
+        self._publish(rewritten, version=commit.version)
         return self
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _commit_file(self, version: int) -> Location:
+        return self._at(f"commits/{version:010d}.json")
+
     def _is_applied(self, token: str | None) -> bool:
         return token is not None and token == self.token()
 
@@ -214,7 +233,7 @@ class Table:
         version = self.version() if version is None else version
         if version == 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return _Commit(**json.loads(self._at(f"commits/{version:010d}.json").read_text()))
+        return _Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _commit_of(self, rows: DataFrame | Draft, token: str | None) -> _Commit:
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
@@ -223,9 +242,11 @@ class Table:
     def _new_commit(self, schema: StructType, folders: list[str], token: str | None) -> _Commit:
         return _Commit(schema.jsonValue(), self.file_format, self.partition_by, folders, token)
 
-    def _publish(self, commit: _Commit) -> None:
-        text = json.dumps(dataclasses.asdict(commit))
-        self._at(f"commits/{self.version() + 1:010d}.json").create(text.encode())
+    def _publish(self, commit: _Commit, **changes) -> None:
+        """Write the commit after the ``version`` that it builds on, or else after the latest."""
+        fields = dataclasses.asdict(commit) | changes
+        fields["version"] = (fields["version"] or self.version()) + 1
+        self._commit_file(fields["version"]).create(json.dumps(fields).encode())
 
     def _folders_of(self, draft: Draft) -> list[str]:
         location = self._at(draft.folder)
@@ -248,7 +269,7 @@ class Table:
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a path that holds either a ``Table`` or ordinary Parquet."""
     # Read as ordinary Parquet, a table that has only a refused draft would show that draft.
-    is_table = Location(spark, path).count("{commits,data/write=*}")
+    is_table = Location(spark, path).holds("{commits,data/write=*}")
     return Table(spark, path).read() if is_table else spark.read.parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.execution import materialized, rows_with_keys, spread
+from rosterfold.execution import materialized, pack_small_files, rows_with_keys, spread
 from rosterfold.functions.nested import named
 from rosterfold.operators import merging
 from rosterfold.operators.deliveries import (
@@ -52,7 +52,7 @@ def ingest_files(
         return Outcome(failures=[f"{folder} holds no files"])
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        records, entries = draft_records(files, raw, loaded_at)
+        records, entries = draft_records(pack_small_files(files), raw, loaded_at)
         for table, rows in ((raw, records), (log, entries)):
             write = table.replace if batch_id == 0 else table.append
             write(rows, batch_token(files, batch_id))

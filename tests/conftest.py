@@ -9,10 +9,10 @@ from pathlib import Path
 
 import pytest
 
-from rosterfold import execution
 from rosterfold.session import get_session
 from rosterfold.sources.filesystem import Location
 from tests.awkward_tables import write_awkward_tables
+from tests.support import treating_inputs_as_large
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = get_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -62,11 +63,9 @@ def set_conf(spark):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, set_conf):
-    """Take the paths meant for large inputs: hot keys are sought, and no table is small."""
-    monkeypatch.setattr(execution, "SMALLEST_SPLIT_BYTES", -1)
-    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", -1)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    with treating_inputs_as_large(spark):
+        yield
 
 
 @pytest.fixture

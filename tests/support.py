@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rosterfold import execution
 from rosterfold.queries import statements
 from rosterfold.schemas import (
     DATE,
@@ -165,3 +170,32 @@ def stated(folder: str, name: str) -> list[dict]:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def treating_inputs_as_large(spark) -> Iterator[None]:
+    """Take the paths meant for large inputs: hot keys are sought, and no table is small."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    with patch.multiple(execution, SMALLEST_SPLIT_BYTES=-1, BROADCAST_LIMIT_BYTES=-1):
+        spark.conf.set(setting, "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset(setting)
+
+
+@contextmanager
+def running_ahead(
+    request, spark, queries: Mapping[str, Callable], folder: str
+) -> Iterator[dict[str, Future]]:
+    """The future rows of the queries that a test class is about to ask for by ``name``.
+
+    Small queries mostly wait for planning, so they run several at a time.
+    """
+    selected = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {n: pool.submit(lambda query: rows(query(spark, folder)), queries[n]) for n in names}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ import pytest
 
 from rosterfold.queries import statements
 from rosterfold.queries.catalog import all_queries
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, running_ahead, stated, treating_inputs_as_large
 
 QUERIES = all_queries()
 
@@ -18,17 +18,33 @@ PARTLY_STATED = {
 STATED = [name for name in QUERIES if (statements.FOLDER / f"{name}.sql").exists()]
 
 
-def check(spark, name, folder):
-    statement, unstated = PARTLY_STATED.get(name, (name, []))
-    assert_same_rows(QUERIES[name](spark, folder).drop(*unstated), stated(folder, statement))
-
-
-@pytest.mark.parametrize("name", [*STATED, *PARTLY_STATED])
-def test_on_sample_tables(spark, sample_folder, name):
-    check(spark, name, sample_folder)
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", [*STATED, *PARTLY_STATED])
-def test_on_awkward_tables_with_a_hot_key(spark, awkward_folder, name):
-    check(spark, name, awkward_folder)
+class MatchesSql:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, folder):
+        with running_ahead(request, spark, QUERIES, folder) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", [*STATED, *PARTLY_STATED])
+    def test_query(self, results, folder, name):
+        statement, unstated = PARTLY_STATED.get(name, (name, []))
+        found = [
+            {column: value for column, value in row.items() if column not in unstated}
+            for row in results.pop(name).result()
+        ]
+        assert_same_rows(found, stated(folder, statement))
+
+
+class TestOnSampleTables(MatchesSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, sample_folder):
+        return sample_folder
+
+
+class TestOnAwkwardTablesWithAHotKey(MatchesSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, awkward_folder):
+        with treating_inputs_as_large(spark):
+            yield awkward_folder

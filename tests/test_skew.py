@@ -61,6 +61,16 @@ def test_a_lookup_is_balanced_and_whole(spark, hot_key):
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+def test_exact_copies_without_an_id_are_balanced_too(spark, how):
+    facts = keyed(spark, 30_000, "a").repartition(32, "a").drop("a")
+    lookup = keyed(spark, 24_000, "b").groupBy("key").count()
+    joined = skew.lookup_join(facts, lookup, "key", how=how)
+    assert largest_share(joined) < 0.1
+    assert_same_rows(joined, facts.join(lookup, "key", how))
+
+
 def test_a_limit_per_group_applies_before_the_shuffle(spark):
     plan = plan_of(skew.top_per_group(keyed(spark, 100, "a"), ["key"], ["a"], 3, "rank"))
     assert plan.index("Exchange") < plan.index("Partial")

@@ -8,12 +8,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rosterfold.execution import local_frame
 from rosterfold.operators import pushing, sync
 from rosterfold.operators.pushing import PushPolicy, Quota, Sender
-from rosterfold.plans.syncing import Sync
+from rosterfold.plans.syncing import Sync, performance_report
 from rosterfold.queries import syncing as queries
 from rosterfold.queries.dataset import RUN_TIME
 from rosterfold.sources.document_stores import BatchRejected, FolderStore, HttpStore, StoreUnavailable
@@ -100,6 +101,8 @@ def test_a_failed_batch_is_retried_and_holds_up_no_other(spark, tmp_path):
         ("b", 3, "unavailable: busy"),
     ]
     assert outcome.failures
+    report = {"batches": 2, "retried_batches": 2, "seconds": 4, "changes_per_second": 0.5}
+    assert performance_report(outcome.rows, 4) == report
     assert tuples(syncs.state.read().dropna(), "doc_id", "last_synced_at") == [("a", RUN_TIME)]
     assert tuples(syncs.push(wanted, folder, RUN_TIME, IMPATIENT).rows, "doc_id") == [("b",)]
 
@@ -134,6 +137,21 @@ def test_a_stopped_push_resumes_with_the_unfinished_batches(spark, tmp_path, sto
     assert syncs.state.read().count() == 40
 
 
+def test_a_task_that_is_lost_after_sending_writes_nothing_twice(spark, tmp_path):
+    folder = FolderStore(f"{tmp_path}/store")
+
+    class LostOnce:
+        def write(self, token, batch):
+            folder.write(token, batch)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost by the test")
+
+    wanted = many_documents(spark, 40)
+    outcome = Sync(spark, tmp_path).push(wanted, LostOnce(), RUN_TIME, IMPATIENT)
+    assert outcome.figures == {"written": 40, "failed": 0}
+    assert spark.read.text(folder.folder).count() == 40
+
+
 def test_a_repeated_token_has_no_effect(tmp_path):
     FolderStore(str(tmp_path)).write("t", ["1"])
     FolderStore(tmp_path.as_uri()).write("t", ["2"])

@@ -85,6 +85,27 @@ def test_a_draft_is_invisible_until_a_part_of_it_is_published(spark, tmp_path, p
     assert tuples(table.replace(draft.part("absent", ["n"])).read()) == []
 
 
+def test_the_latest_version_is_found_among_any_number_of_commits(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    draft = table.draft(spark.range(1))
+    for version in range(1, 20):
+        table.replace(draft)
+        assert (table.version(), Table(spark, tmp_path).version()) == (version, version)
+
+
+def test_an_overtaken_change_fails_and_undoes_nothing(spark, tmp_path, monkeypatch):
+    slow, quick = Table(spark, tmp_path).replace(spark.range(1)), Table(spark, tmp_path)
+
+    def draft_while_overtaken(rows):
+        quick.append(spark.range(1, 2))
+        return quick.draft(rows)
+
+    monkeypatch.setattr(slow, "draft", draft_while_overtaken)
+    with pytest.raises(FileExistsError):
+        slow.append(spark.range(2, 3))
+    assert tuples(slow.read()) == [(0,), (1,)]
+
+
 def test_a_file_is_never_created_over_another(spark, tmp_path):
     file = Location(spark, str(tmp_path / "commit"))
     file.create(b"first")
