@@ -18,10 +18,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.commands import COMMANDS
+from rosterfold.commands import building, learning, loading, snapshots, streams, syncing, tables
 from rosterfold.plans.outcome import Outcome
 from rosterfold.session import get_session
 
+COMMANDS: dict[str, Callable[..., Outcome | DataFrame | StreamingQuery]] = {
+    name.replace("_", "-"): member
+    for module in (loading, building, snapshots, syncing, learning, streams, tables)
+    for name, member in vars(module).items()
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+}
+
 _SHOWN_ROWS = 30
 
 
@@ -58,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, show its result, and give the exit code."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     result = COMMANDS[arguments.pop("command")](get_session(), **arguments)

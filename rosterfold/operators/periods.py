@@ -33,9 +33,11 @@ class Periods:
         return F.get(self.all, place)
 
     def previous(self) -> Column:
+        """The period before a row's own."""
         return self.at(self.place() - 1)
 
     def next(self) -> Column:
+        """The period after a row's own."""
         return self.at(self.place() + 1)
 
     def pair(

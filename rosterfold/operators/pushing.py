@@ -34,6 +34,7 @@ class Quota:
     step_seconds: float = 300
 
     def rate(self, elapsed_seconds: float) -> float:
+        """The writes per second that are allowed this long after the start."""
         steps_to_limit = math.ceil(math.log(max(self.limit / self.start, 1), 1.5))
         steps = min(max(elapsed_seconds, 0) // self.step_seconds, steps_to_limit)
         return min(self.start * 1.5**steps, self.limit)

@@ -10,8 +10,10 @@ from rosterfold.operators.deliveries import good_records
 from rosterfold.operators.json_fields import parse_documents
 from rosterfold.operators.skew import top_per_group
 
+HEAD_LINES = 10_000
 
-def sample_head(lines: DataFrame, n: int = 10_000) -> DataFrame:
+
+def sample_head(lines: DataFrame, n: int = HEAD_LINES) -> DataFrame:
     """The valid JSON among the first ``n`` lines.
 
     Only line numbers are ranked. The last of them then becomes a filter that the scan can use.

@@ -24,6 +24,7 @@ from rosterfold.sources.table import Table, read_stored, store
 RAW_1, RAW_2 = "raw_source_1", "raw_source_2"
 STAGED_1, STAGED_2 = "stg_source_1", "stg_source_2"
 CANONICAL, EXPORT = "people_canonical", "serving_export"
+LAYERS = (RAW_1, RAW_2, STAGED_1, STAGED_2, CANONICAL, EXPORT)
 VERDICTS, RELEASED = "gate_verdicts", "people_released"
 
 
@@ -74,7 +75,7 @@ def _validate(raw_1: DataFrame, raw_2: DataFrame) -> list[dict]:
 
 
 def _verify(*layers: DataFrame) -> DataFrame:
-    tables = dict(zip((RAW_1, RAW_2, STAGED_1, STAGED_2, CANONICAL, EXPORT), layers, strict=True))
+    tables = dict(zip(LAYERS, layers, strict=True))
     return verify_build(tables, tables[CANONICAL])
 
 

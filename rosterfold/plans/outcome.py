@@ -30,6 +30,12 @@ class Outcome:
             self.failures.append(reason)
         return self
 
+    def rows_with_warnings(self) -> DataFrame:
+        """The rows, for a caller to whom they are the report. Failures are logged."""
+        for failure in self.failures:
+            _log.warning("%s", failure)
+        return self.rows
+
     def rows_or_raise(self) -> DataFrame:
         """The rows, for a caller that cannot go on after a failure."""
         if self.failures:

@@ -104,6 +104,7 @@ class SnapshotArchive:
         return self._rows.read().fillna("", "snapshot_id")
 
     def catalog(self) -> DataFrame:
+        """One row per snapshot, with what was decided about it."""
         return self._catalog.read()
 
     def store(self, snapshots: DataFrame) -> None:

@@ -46,24 +46,31 @@ class Dataset:
         return read_arrivals(self._spark, self.path(name))
 
     def raw_1(self) -> DataFrame:
+        """Source 1's loaded, typed rows."""
         return self.table("raw_source_1")
 
     def raw_2(self) -> DataFrame:
+        """Source 2's loaded lines of JSON."""
         return spread(self.table("raw_source_2"), "row_no")
 
     def raw_3(self) -> DataFrame:
+        """Source 3's contacts."""
         return self.table("raw_source_3")
 
     def files(self) -> DataFrame:
+        """Source 2's delivered files, one row each."""
         return spread(self.table("source_2_files"), "file_path", large_rows=True)
 
     def snapshots(self) -> DataFrame:
+        """The rows of all quarterly snapshots."""
         return self.table("people_snapshots")
 
     def normalized_1(self, *only: str) -> DataFrame:
+        """All rows of source 1 in the shared schema."""
         return staging.normalize_source_1(self.raw_1(), _columns(only))
 
     def normalized_2(self, *only: str) -> DataFrame:
+        """All rows of source 2 in the shared schema."""
         return staging.normalize_source_2(self.raw_2(), RUN_TIME, _columns(only))
 
     def normalized(self, *only: str) -> DataFrame:
@@ -71,9 +78,11 @@ class Dataset:
         return self.normalized_1(*only).unionByName(self.normalized_2(*only))
 
     def staged_1(self, *only: str) -> DataFrame:
+        """The keyed rows of source 1."""
         return staging.drop_null_keys(self.normalized_1(*only))
 
     def staged_2(self, *only: str) -> DataFrame:
+        """The keyed rows of source 2."""
         return staging.drop_null_keys(self.normalized_2(*only))
 
     def staged(self, *only: str) -> DataFrame:

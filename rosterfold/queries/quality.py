@@ -102,4 +102,4 @@ def filter_by_error(
 def canonical_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The release gate's verdicts on the canonical records, which it promotes only if all pass."""
     canonical = Dataset(spark, folder).canonical()
-    return build.promote_if_sound(canonical, new_folder(spark, "gate")).rows
+    return build.promote_if_sound(canonical, new_folder(spark, "gate")).rows_with_warnings()

@@ -59,5 +59,5 @@ def sync_remote_store(spark: SparkSession, folder: str) -> DataFrame:
     """
     wanted, served = _wanted_and_served(spark, folder)
     store, syncs = _new_store(served)
-    receipts = syncs.push(wanted, store, RUN_TIME, PushPolicy(quota=Quota())).rows
+    receipts = syncs.push(wanted, store, RUN_TIME, PushPolicy(quota=Quota())).rows_with_warnings()
     return receipts.withColumn("status", F.when(F.isnull("error"), "written").otherwise("failed"))

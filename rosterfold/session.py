@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Mapping
@@ -24,10 +25,15 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Unlike the default type, this one has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A build or a micro-batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide nested plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PACKAGE_ARCHIVE = "rosterfold-modules.zip"
+_SHIPPING = threading.Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,18 +69,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, for the jobs that run Python there."""
-    name = "rosterfold-modules.zip"
-    if any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        if not any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            path = f"{new_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
+            Location(spark, path).create(_zipped_modules())
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped_modules() -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as modules:
-        folders = [("rosterfold", files("rosterfold"))]
-        for prefix, folder in folders:
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{prefix}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    modules.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-    path = f"{new_folder(spark, 'package')}/{name}"
-    Location(spark, path).create(archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+        pending = [("rosterfold", files("rosterfold"))]
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                modules.writestr(name, entry.read_bytes())
+    return archive.getvalue()

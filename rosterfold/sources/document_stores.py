@@ -45,6 +45,7 @@ class FolderStore:
     folder: str
 
     def write(self, token: str, changes: Sequence[str]) -> None:
+        """Write the batch's file in one step, unless it is there already."""
         system, folder = arrow_location(self.folder)
         path, unfinished = f"{folder}/{token}.json", f"{folder}/.{uuid.uuid4().hex}"
         try:
@@ -79,6 +80,7 @@ class HttpStore:
     timeout_seconds: float = 60.0
 
     def write(self, token: str, changes: Sequence[str]) -> None:
+        """Post the batch, and tell a passing failure from a lasting one by the status code."""
         headers = {
             "Content-Type": "application/x-ndjson",
             "Idempotency-Key": json.dumps(token),

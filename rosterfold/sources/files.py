@@ -95,13 +95,9 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``json_line`` of a file or folder, with its ``file_path`` and its ``line_no`` there.
-
-    Large files are read in parallel splits, and a split does not know its first line's number. So
-    the lines are stored with a serial number, which is then shifted by the earlier splits' sizes.
-    """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``json_line`` of a file or folder, with a ``serial`` that counts up in each split."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         *named(
             file=F.col("_metadata.file_path"),
             split=F.col("_metadata.file_block_start"),
@@ -109,7 +105,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             json_line=F.col("value"),
         )
     )
-    stored = materialize(lines)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``json_line`` of a file or folder, with its ``file_path`` and its ``line_no`` there.
+
+    Large files are read in parallel splits, and a split does not know its first line's number. So
+    the lines are stored with their serial numbers, which the earlier splits' sizes then shift.
+    """
+    stored = materialize(scan_lines(spark, path))
     splits = stored.groupBy("file", "split").agg(*named(lines=F.count("*"), first=F.min("serial")))
     before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
     shifts = splits.select(

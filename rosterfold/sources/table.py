@@ -276,3 +276,14 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at a path with these rows, and read it back."""
     return Table(rows.sparkSession, path).replace(rows).read()
+
+
+def register_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Make each table in a folder a view of the same name, for Spark SQL. Gives their names."""
+    names = []
+    for name in Location(spark, folder).subfolders():
+        table = Table(spark, f"{folder}/{name}")
+        if table.exists():
+            table.read().createOrReplaceTempView(f"`{name}`")
+            names.append(name)
+    return names

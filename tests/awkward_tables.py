@@ -43,7 +43,8 @@ MONTHS = [
 YEARS = [None, "", 2018, "2018", " 2018-06 ", "2018-13", "0999", 2018.5, "2018-6", True, []]
 NOT_SCALARS = [{}, [], {"a": 1}, ["x"], 5, 2.5, False]
 BROKEN_JSON = [
-    "", " ", "null", "7", '"text"', "[1]", "<html>", '{"linkedin_id": "p1"', "{'linkedin_id': 'p1'}",
+    "", " ", "null", "7", '"text"', "[1]", "<html>", '{"linkedin_id": "p1"',
+    "{'linkedin_id': 'p1'}",
     '{"linkedin_id": "p1"} x', '{"linkedin_id": "p1"}{}', '{"linkedin_id": "p1"},{}',
     '{"linkedin_id": "p1"}]}', '{"linkedin_id": "p1", "n": NaN}', '{"linkedin_id": "p1",}',
     '[{"linkedin_id": "p1"}] x', '[{"linkedin_id": "p1"}, null]', '["{}"]', "[[]]", "[{}],[{}]",
@@ -115,7 +116,9 @@ class _Maker(random.Random):
             record = self.loosely(record)
         elif self.random() < 0.2:
             record |= self.pick(
-                lastUpdated=[None, "yesterday", "2025-02-30T00:00:00Z", "2025-03-01T02:00:00+02:00"],
+                lastUpdated=[
+                    None, "yesterday", "2025-02-30T00:00:00Z", "2025-03-01T02:00:00+02:00"
+                ],
                 experienceList=[None, [{"positionList": [{"title": 5}]}], ["text"], [{"x": {}}]],
                 linkedinFollowers=[None, 2**63 - 1, 2**63, 3.0, "3"],
             )
@@ -126,7 +129,11 @@ class _Maker(random.Random):
         def role():
             return self.loosely(
                 self.pick(
-                    title=TITLES, start_date=MONTHS, end_date=MONTHS, location=TOWNS, description=NOTES
+                    title=TITLES,
+                    start_date=MONTHS,
+                    end_date=MONTHS,
+                    location=TOWNS,
+                    description=NOTES,
                 )
             )
 

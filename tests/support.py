@@ -82,7 +82,7 @@ def utc(*parts: int) -> datetime:
 
 
 def arrow_table(name: str, given: list[dict]) -> pa.Table:
-    """Rows of a known table. Missing columns are null, but a missing leading id counts up from 1."""
+    """Rows of a known table. Missing columns are null, but a leading id counts up from 1."""
     first = TABLES[name][0]
     if first.dataType == INTEGER:
         given = [{first.name: number, **row} for number, row in enumerate(given, 1)]

@@ -72,12 +72,14 @@ def test_a_refresh_writes_only_its_people_and_can_be_repeated(spark, tmp_path, s
     canonical = Table(spark, tmp_path / build.CANONICAL)
     assert_same_rows(canonical.read(), build.canonical_from_raw(*updated, RUN_TIME))
     assert_same_rows(stored(spark, tmp_path, build.EXPORT), serving_documents(canonical.read()))
-    assert tuples(stored(spark, tmp_path, build.STAGED_2), "linkedin_id") == [("b",), ("c",), ("d",)]
+    staged = stored(spark, tmp_path, build.STAGED_2)
+    assert tuples(staged, "linkedin_id") == [("b",), ("c",), ("d",)]
     assert tuples(spark.read.parquet(canonical.folders()[-1]), "linkedin_id") == [("b",), ("d",)]
 
 
 def test_open_jobs_grow_when_derived_again_later(spark, tmp_path):
-    merged = build.canonical_from_raw(table(spark, "raw_source_1", FIRST[0]), raw_2(spark), RUN_TIME)
+    first = table(spark, "raw_source_1", FIRST[0])
+    merged = build.canonical_from_raw(first, raw_2(spark), RUN_TIME)
     later = build.derive_again(Table(spark, tmp_path).replace(merged), utc(2027, 2, 5))
     assert tuples(later, "derived_fields.years_of_experience") == [(2.0,)]
     assert_same_rows(later.drop("derived_fields"), merged.drop("derived_fields"))
@@ -85,7 +87,8 @@ def test_open_jobs_grow_when_derived_again_later(spark, tmp_path):
 
 def test_the_gate_releases_only_a_sound_table(spark, tmp_path):
     def gate(*people):
-        merged = build.canonical_from_raw(table(spark, "raw_source_1", *people), raw_2(spark), RUN_TIME)
+        first = table(spark, "raw_source_1", *people)
+        merged = build.canonical_from_raw(first, raw_2(spark), RUN_TIME)
         return build.promote_if_sound(merged, tmp_path)
 
     assert not gate(FIRST[0]).failures
@@ -120,7 +123,8 @@ def test_rules_from_a_file_gate_any_table(spark):
 def test_valid_and_quarantined_rows_are_exactly_the_input(spark, tmp_path, awkward_folder):
     data = Dataset(spark, awkward_folder)
     quarantine = rows(curation.quarantine_records(data.raw_1(), data.raw_2(), tmp_path))
-    for source, row_id, column in (("source_1", "line_no", "about"), ("source_2", "row_no", "json_line")):
+    compared = (("source_1", "line_no", "about"), ("source_2", "row_no", "json_line"))
+    for source, row_id, column in compared:
         raw = {row[row_id]: row for row in rows(data.table(f"raw_{source}"))}
         for rejected in (row for row in quarantine if row["source"] == source):
             payload, original = json.loads(rejected["payload"]), raw.pop(rejected["row_id"])
@@ -130,14 +134,17 @@ def test_valid_and_quarantined_rows_are_exactly_the_input(spark, tmp_path, awkwa
 
 def test_records_without_a_usable_number_are_set_aside(spark, tmp_path):
     first = table(spark, "raw_source_1", {"linkedinid": "old", "linkedinnumid": 7}, {"id": "x"})
-    second = raw_2(spark, {"linkedin_id": "new", "linkedin_num_id": " 07"}, {"linkedin_num_id": "n/a"})
+    renamed = {"linkedin_id": "new", "linkedin_num_id": " 07"}
+    second = raw_2(spark, renamed, {"linkedin_num_id": "n/a"})
     normalized = {
         "source_1": staging.normalize_source_1(first, staging.WITH_NUMBER),
         "source_2": staging.normalize_source_2(second, RUN_TIME, staging.WITH_NUMBER),
     }
     merged = curation.store_merged_on_number(normalized, tmp_path)
-    assert tuples(merged, "linkedin_num_id", "source_1_slug", "source_2_slug") == [(7, "old", "new")]
-    assert tuples(stored(spark, tmp_path, "without_number"), "source_system", "error", "raw_value") == [
+    shown = ("linkedin_num_id", "source_1_slug", "source_2_slug")
+    assert tuples(merged, *shown) == [(7, "old", "new")]
+    set_aside = stored(spark, tmp_path, "without_number")
+    assert tuples(set_aside, "source_system", "error", "raw_value") == [
         ("source_1", "NULL_VALUE", ""),
         ("source_2", "INVALID_INT64", "n/a"),
     ]

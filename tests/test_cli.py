@@ -29,6 +29,7 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
     write_files(tmp_path / "in/2026-01-08", {"1.json": twice})
     lines = {
         "profile @/feed.jsonl @/in @/reports": 0,
+        "profile @/feed.jsonl @/in @/reports --sample": 0,
         "drift @/in @/reports": 0,
         "convert @/in/2026-01-01 @/ndjson": 0,
         "ingest @/in @/all @/checkpoint --files-per-batch 2": 1,
@@ -38,6 +39,8 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         "load-delivery @/in/2026-01-01 @/out": 1,
         "build @/out/raw_source_1 @/out/raw_source_2 @/out --fail-fast": 1,
         "rebuild @/feed.jsonl @/in @/out --run-time 2026-02-05T12:00": 0,
+        "validate @/out/raw_source_1 @/out/raw_source_2": 0,
+        "verify @/out": 0,
         "preview @/in/2026-01-01 @/out": 0,
         "refresh @/in/2026-01-01 @/out": 0,
         "compact @/out/people_canonical": 0,
@@ -54,6 +57,11 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
     assert {line: run(line) for line in lines} == lines
     assert "failed: unique_keys: 1 violations" in capsys.readouterr().err
     assert Table(spark, tmp_path / "streamed/stg_source_2").read().count() == 4
+    pages = [(tmp_path / f"reports/profile-{number}.md").read_text() for number in (1, 2)]
+    assert pages[0] == pages[1] and "| source_2 | name | 1.0 | 0.0 | 0.0 | 1.0 |" in pages[0]
+    statement = "SELECT DISTINCT identity.full_name FROM people_canonical"
+    assert main(["sql", f"{tmp_path}/out", statement, "--output", f"{tmp_path}/names"]) == 0
+    assert tuples(Table(spark, tmp_path / "names").read()) == [("Ada",), ("Bo Oak",)]
     store = spark.read.json(f"{tmp_path}/store")
     assert tuples(store, "doc_id", "full_name") == [("a", "Ada"), ("b", "Bo Oak")]
     with pytest.raises(SystemExit, match="repeats some doc_id"):
@@ -66,7 +74,10 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         ("quarantine #raw_source_1 #raw_source_2 @/", "quarantine"),
         ("stage-contacts #raw_source_3 @/", "stg_source_3"),
         ("consolidate #raw_source_1 #raw_source_2 @/", "person_of_slug"),
-        ("publish #people_snapshots #snapshot_catalog @/; roll-back @/; expire @/", "catalog"),
+        (
+            "publish #people_snapshots #snapshot_catalog @/; roll-back @/; expire @/; serve @/",
+            "catalog",
+        ),
         ("track-changes #people_snapshots #snapshot_catalog @/", "versions"),
         ("learn-links #raw_source_3 #raw_source_1 @/", "link_model"),
         (

@@ -50,7 +50,8 @@ CASES = {
         "2025-03-09": utc(2025, 3, 9),
         "2025-03-09T02:30:00Z": utc(2025, 3, 9, 2, 30),
         "2025-03-09T00:30:00+02:00": utc(2025, 3, 8, 22, 30),
-        **dict.fromkeys(["2025-02-30", "2025-03-09T24:00:00Z", "2025-03-09T02:30:00", " 2025-03-09"]),
+        **dict.fromkeys(["2025-02-30", "2025-03-09T24:00:00Z"]),
+        **dict.fromkeys(["2025-03-09T02:30:00", " 2025-03-09"]),
     },
     classify_keywords: {
         "Recruiter": "Design",

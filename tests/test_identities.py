@@ -56,7 +56,8 @@ def test_no_similar_name_is_missed(spark, allowed):
 
     def side(row_id):
         given = [(name, "orbit", "ada", name) for name in names]
-        return local_frame(spark, given, f"{row_id} string, anchor string, first string, last string")
+        schema = f"{row_id} string, anchor string, first string, last string"
+        return local_frame(spark, given, schema)
 
     found = matching.join_similar_names(side("contact_id"), side("linkedin_id"), allowed)
     distances = ((one, other, edits(one, other)) for one in names for other in names)
@@ -69,7 +70,8 @@ def test_the_category_model_beats_the_keywords_and_can_be_reused(spark, tmp_path
     assert outcome.figures["model_accuracy"] >= 0.75
     assert outcome.figures["model_accuracy"] > outcome.figures["keyword_accuracy"]
     assert outcome.rows.where("predicted IS NULL OR confidence NOT BETWEEN 0 AND 1").isEmpty()
-    assert_same_rows(learning.score_portfolio(data.raw_1(), tmp_path), outcome.rows.drop("label", "split"))
+    scored_later = learning.score_portfolio(data.raw_1(), tmp_path)
+    assert_same_rows(scored_later, outcome.rows.drop("label", "split"))
 
 
 def test_held_out_labels_change_no_prediction(spark, tmp_path, awkward_folder):
@@ -87,7 +89,8 @@ def test_held_out_labels_change_no_prediction(spark, tmp_path, awkward_folder):
 @pytest.mark.parametrize(("labels", "expected"), [([], "Other"), (["Sales"], "Sales")])
 def test_people_without_text_or_training_still_get_a_category(spark, tmp_path, labels, expected):
     people = table(spark, "raw_source_1", {"linkedinid": "b"}, {"linkedinid": "c"}, {})
-    given = table(spark, "portfolio_labels", *({"linkedin_id": "b", "portfolio": p} for p in labels))
+    labelled = ({"linkedin_id": "b", "portfolio": label} for label in labels)
+    given = table(spark, "portfolio_labels", *labelled)
     predictions = learning.learn_portfolio(people, given, tmp_path).rows
     assert tuples(predictions, "linkedin_id", "predicted") == [("b", expected), ("c", expected)]
 
@@ -98,13 +101,15 @@ def test_links_are_accurate_and_owe_nothing_to_held_out_keys(spark, tmp_path, sa
     outcome = learning.learn_contact_links(contacts, data.raw_1(), tmp_path)
     assert outcome.figures["precision"] >= 0.8 and outcome.figures["recall"] >= 0.7
     assert outcome.rows.count() == contacts.count()
-    proposed = outcome.rows.where("split = 'keyless' AND score IS NOT NULL").drop("split", "true_id")
+    linked = outcome.rows.where("split = 'keyless' AND score IS NOT NULL")
+    proposed = linked.drop("split", "true_id")
     assert_same_rows(Table(spark, tmp_path / learning.PROPOSED_LINKS).read(), proposed)
 
     in_training = F.when(F.col("split") == "train", F.col("profile_url"))
     blinded = contacts.join(outcome.rows, "contact_id").withColumn("profile_url", in_training)
     again = learning.learn_contact_links(blinded.drop("member_number"), data.raw_1(), tmp_path).rows
-    assert tuples(again, "contact_id", "predicted_id") == tuples(outcome.rows, "contact_id", "predicted_id")
+    link = ("contact_id", "predicted_id")
+    assert tuples(again, *link) == tuples(outcome.rows, *link)
 
 
 def test_awkward_contacts_each_get_one_row(spark, tmp_path, awkward_folder):

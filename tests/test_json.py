@@ -30,7 +30,9 @@ def parse(text, **options):
 
 def text_of(holder, key):
     value = holder.get(key) if isinstance(holder, dict) else None
-    return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+    if isinstance(value, bool):
+        return json.dumps(value)
+    return value if isinstance(value, str) else None
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,8 @@ def mangled():
         characters = list(chance.choice(seeds))
         for _ in range(chance.randint(0, 2)):
             place = chance.randint(0, len(characters))
-            characters[place : place + chance.randint(0, 1)] = chance.choice(["", *'{}[],:"\\ \t1.e'])
+            inserted = chance.choice(["", *'{}[],:"\\ \t1.e'])
+            characters[place : place + chance.randint(0, 1)] = inserted
         texts.append("".join(characters))
     escapes = ['{}],"items":[{"_seal":1},{}', '{"a":1},{"_seal":0}]}', '{"a":"x","_seal":5}']
     return [*texts, *BROKEN_JSON, *escapes, '{"a": 1, "a": 2.0}', '{"A": "x"}']
@@ -70,7 +73,8 @@ def test_fields_are_the_scalars_as_spelled(spark, mangled):
 def test_files_give_their_records_or_nothing(spark, mangled):
     texts = set(mangled)
     files = table(spark, "source_2_files", *({"file_path": t, "file_text": t} for t in texts))
-    found = {text: [] for (text,) in tuples(file_log(split_files(files)).dropna(subset="records"), "file_path")}
+    loaded = file_log(split_files(files)).dropna(subset="records")
+    found = {text: [] for (text,) in tuples(loaded, "file_path")}
     for text, _, line in tuples(good_records(files), "file_path", "record_no", "json_line"):
         assert "\n" not in line
         found[text].append(json.loads(line))

@@ -64,7 +64,8 @@ def test_a_delivery_loads_whole_or_not_at_all(spark, tmp_path):
     assert load("1", GOOD).figures == {"files": 3, "failed": 0, "records": 3, "table_rows": 3}
     refused = load("2", BAD | {"new.json": '{"linkedin_id": "e"}'})
     assert refused.failures and load("3", {}).failures
-    assert [path for (path,) in tuples(refused.rows.dropna(subset="error"), "file_path")] == list(BAD)
+    failed = refused.rows.dropna(subset="error")
+    assert [path for (path,) in tuples(failed, "file_path")] == list(BAD)
     assert loaded_keys(spark, output) == "abc"
     assert not load("4", {"new.json": '{"linkedin_id": "e"}'}).failures
     assert loaded_keys(spark, output) == "e"
@@ -147,7 +148,8 @@ def test_the_two_stage_sample_depends_on_the_seed_alone(spark):
     files = table(spark, "source_2_files", *given)
 
     def sample(rows, seed):
-        return tuples(sampling.sample_two_stage(rows, 4, 3, seed), "file_path", "record_no", "json_line")
+        drawn = sampling.sample_two_stage(rows, 4, 3, seed)
+        return tuples(drawn, "file_path", "record_no", "json_line")
 
     assert sample(files, 0) == sample(files.repartition(5), 0) != sample(files, 1)
     assert len(sample(files, 0)) == 12

@@ -81,7 +81,8 @@ def test_a_job_that_both_sources_list_can_be_counted_once(spark):
         ("Engineer", "source_1", 2, True),
         ("Lead", "source_2", 1, False),
     ]
-    assert tuples(careers.years_non_overlapping(staged, RUN_TIME)) == [("ada-1", 731 + 1496, 1, 6.1)]
+    years = careers.years_non_overlapping(staged, RUN_TIME)
+    assert tuples(years) == [("ada-1", 731 + 1496, 1, 6.1)]
 
 
 def test_all_sources_are_staged_in_one_schema(spark):

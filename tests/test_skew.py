@@ -35,7 +35,8 @@ def test_only_the_hot_key_is_found(spark):
 
 
 @pytest.mark.parametrize(
-    "hot", [({}, {}), ({"hot": 5}, {}), ({}, {"hot": 40, "1": 9}), ({"hot": 3, "44": 7}, {"hot": 40})]
+    "hot",
+    [({}, {}), ({"hot": 5}, {}), ({}, {"hot": 40, "1": 9}), ({"hot": 3, "44": 7}, {"hot": 40})],
 )
 def test_a_full_join_is_the_same_whichever_keys_are_sliced(spark, hot):
     left = keyed(spark, 45, "a")

@@ -37,7 +37,8 @@ def served(spark):
 
 
 def test_snapshots_are_gated_against_the_last_promoted_one(spark, tmp_path):
-    rows = snapshots(spark, a=100, b=70, c=110, d=70, g=63, h=63).union(snapshots(spark, None, e=70))
+    nameless = snapshots(spark, None, e=70)
+    rows = snapshots(spark, a=100, b=70, c=110, d=70, g=63, h=63).union(nameless)
     archive = SnapshotArchive(spark, tmp_path)
     catalog = archive.publish(rows, announced(spark, "abcdefgh", approved="de"), RUN_TIME)
     shown = ("snapshot_id", "baseline_id", "validation_status", "high_delta", "retained")
@@ -55,10 +56,13 @@ def test_snapshots_are_gated_against_the_last_promoted_one(spark, tmp_path):
 
     assert [folder.rpartition("/")[2] for folder in archive.expire()] == ["snapshot_id=a"]
     archive.store(rows)
-    assert "".join(name for (name,) in tuples(archive.snapshots().select("snapshot_id").distinct())) == "bcdegh"
+    kept = tuples(archive.snapshots().select("snapshot_id").distinct())
+    assert "".join(name for (name,) in kept) == "bcdegh"
 
 
-def test_publishing_resumes_never_overwrites_and_honours_a_late_approval(spark, tmp_path, stop_after):
+def test_publishing_resumes_never_overwrites_and_honours_a_late_approval(
+    spark, tmp_path, stop_after
+):
     archive = SnapshotArchive(spark, tmp_path)
     with stop_after(1):
         archive.publish(snapshots(spark, a=10, b=5), announced(spark, "ab"), RUN_TIME)
@@ -106,12 +110,15 @@ def test_a_rollback_moves_no_data_and_the_past_stays_readable(spark, tmp_path):
     assert tuples(catalog, "snapshot_id", "baseline_id", "serving_id")[-1] == ("c", "a", "c")
 
 
-def test_history_is_the_same_whether_snapshots_come_singly_or_at_once(spark, tmp_path, awkward_folder):
+def test_history_is_the_same_whether_snapshots_come_singly_or_at_once(
+    spark, tmp_path, awkward_folder
+):
     data = Dataset(spark, awkward_folder)
     for newest in (SNAPSHOTS[0], SNAPSHOTS[1], SNAPSHOTS[4], SNAPSHOTS[5], SNAPSHOTS[5]):
         so_far = data.snapshots().where(F.col("snapshot_id") <= newest)
         changelog = records.append_changelog(so_far, tmp_path / "log")
-        versions = records.carry_forward_versions(so_far, data.table("snapshot_catalog"), tmp_path / "v")
+        catalog = data.table("snapshot_catalog")
+        versions = records.carry_forward_versions(so_far, catalog, tmp_path / "v")
     for name, found in (("snapshot_changelog", changelog), ("carry_forward_versions", versions)):
         expected = stated(awkward_folder, name)
         assert_same_rows(found.select(*expected[0]), expected)
@@ -129,18 +136,22 @@ def test_files_of_a_date_hold_consecutive_ranges_of_keys(spark, tmp_path, set_co
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.md5(F.col("id").cast("string")))
     rows = spark.range(3000).select(
-        F.col("id").alias("row_id"), key.alias("linkedin_id"), F.lit(date(2025, 1, 1)).alias("merge_date")
+        F.col("id").alias("row_id"),
+        key.alias("linkedin_id"),
+        F.lit(date(2025, 1, 1)).alias("merge_date"),
     )
     records.write_partitioned(rows, tmp_path)
-    files = sorted(pq.ParquetFile(p).read()["linkedin_id"].to_pylist() for p in tmp_path.rglob("*.parquet"))
+    paths = tmp_path.rglob("*.parquet")
+    files = sorted(pq.ParquetFile(path).read()["linkedin_id"].to_pylist() for path in paths)
     assert all(keys == sorted(keys) and len(keys) < 600 for keys in files)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
     assert records.write_partitioned(rows, tmp_path).count() == 3000
 
 
 def test_a_change_of_exactly_a_tenth_is_normal(spark):
-    drift = churn.volume_drift(snapshots(spark, a=100, b=110, c=99, d=89)).where("source_system IS NULL")
-    assert [flag for _, flag in tuples(drift, "snapshot_id", "flagged")] == [False, False, False, True]
+    drift = churn.volume_drift(snapshots(spark, a=100, b=110, c=99, d=89))
+    overall = tuples(drift.where("source_system IS NULL"), "snapshot_id", "flagged")
+    assert [flag for _, flag in overall] == [False, False, False, True]
 
 
 def test_small_overlaps_are_exact(spark, awkward_folder):
@@ -152,5 +163,6 @@ def test_large_overlaps_are_close(spark):
     def people(name, start, end):
         return spark.range(start, end).selectExpr(f"'{name}' snapshot_id", "string(id) linkedin_id")
 
-    [found] = tuples(churn.key_overlap_approx(people("a", 0, 400_000).union(people("b", 300_000, 500_000))))
+    both = people("a", 0, 400_000).union(people("b", 300_000, 500_000))
+    [found] = tuples(churn.key_overlap_approx(both))
     assert found[2:] == pytest.approx((400_000, 200_000, 500_000, 100_000), rel=0.03)

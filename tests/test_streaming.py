@@ -42,7 +42,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batching_stops_and_replays_do_not_matter(spark, tmp_path, awkward_folder, stop_after, name):
+def test_batching_stops_and_replays_do_not_matter(
+    spark, tmp_path, awkward_folder, stop_after, name
+):
     source, prepare, outputs = JOBS[name]
     data = Dataset(spark, awkward_folder)
     job, inbox = prepare(data), tmp_path / "inbox"
@@ -67,7 +69,8 @@ def test_batching_stops_and_replays_do_not_matter(spark, tmp_path, awkward_folde
     catch_up()
 
     for output in outputs:
-        assert_same_rows(*(Table(spark, tmp_path / run / output).read() for run in ("in parts", "at once")))
+        both = (Table(spark, tmp_path / run / output).read() for run in ("in parts", "at once"))
+        assert_same_rows(*both)
 
 
 def test_the_streamed_staging_table_equals_the_batch_one(spark, tmp_path, awkward_folder):
@@ -75,7 +78,8 @@ def test_the_streamed_staging_table_equals_the_batch_one(spark, tmp_path, awkwar
     query = source_2.stage_records(data.stream("raw_source_2"), tmp_path, f"{tmp_path}/c", RUN_TIME)
     query.awaitTermination()
     assert_same_rows(Table(spark, tmp_path / STAGED_2).read(), data.staged_2())
-    rejected = data.raw_2().join(data.staged_2().selectExpr("row_id AS row_no"), "row_no", "left_anti")
+    staged = data.staged_2().selectExpr("row_id AS row_no")
+    rejected = data.raw_2().join(staged, "row_no", "left_anti")
     quarantine = Table(spark, tmp_path / source_2.QUARANTINE).read()
     assert tuples(quarantine, "row_id", "json_line") == tuples(rejected, "row_no", "json_line")
 

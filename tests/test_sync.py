@@ -17,7 +17,12 @@ from rosterfold.operators.pushing import PushPolicy, Quota, Sender
 from rosterfold.plans.syncing import Sync, performance_report
 from rosterfold.queries import syncing as queries
 from rosterfold.queries.dataset import RUN_TIME
-from rosterfold.sources.document_stores import BatchRejected, FolderStore, HttpStore, StoreUnavailable
+from rosterfold.sources.document_stores import (
+    BatchRejected,
+    FolderStore,
+    HttpStore,
+    StoreUnavailable,
+)
 from tests.support import assert_same_rows, tuples
 
 IMPATIENT = PushPolicy(workers=2, attempts=3, first_backoff_seconds=0)
@@ -56,7 +61,8 @@ def test_a_change_of_content_changes_only_its_batchs_token(spark):
 
 
 def test_exported_batches_hold_the_delta(spark, awkward_folder):
-    written, delta = queries.write_sync_batches(spark, awkward_folder), queries.sync_delta(spark, awkward_folder)
+    written = queries.write_sync_batches(spark, awkward_folder)
+    delta = queries.sync_delta(spark, awkward_folder)
     assert tuples(written, "doc_id", "action") == tuples(delta, "doc_id", "action")
 
 
@@ -67,16 +73,19 @@ def test_a_stopped_export_writes_no_document_twice(spark, tmp_path, stop_after):
     assert syncs.state.read().isEmpty()
     assert syncs.export(wanted, RUN_TIME).isEmpty()
 
-    lines = [line for path in tmp_path.rglob("shard=*/*.json") for line in path.read_text().splitlines()]
+    batches = (path.read_text() for path in tmp_path.rglob("shard=*/*.json"))
+    lines = [line for batch in batches for line in batch.splitlines()]
     assert len(lines) == syncs.state.read().count() == 2
     assert any('"name":null' in line for line in lines)
 
 
 def test_the_store_follows_the_documents_back_and_forth(spark, tmp_path):
     syncs, store = Sync(spark, tmp_path), FolderStore(f"{tmp_path}/store")
-    first, second = documents(spark, a="Ada", b="", c="Cy"), documents(spark, a="Ada", b=None, d="Di")
+    first = documents(spark, a="Ada", b="", c="Cy")
+    second = documents(spark, a="Ada", b=None, d="Di")
     for wanted, writes in ((first, 3), (second, 3), (first, 3), (second, 3), (second, 0)):
-        assert syncs.push(wanted, store, RUN_TIME, IMPATIENT).figures == {"written": writes, "failed": 0}
+        outcome = syncs.push(wanted, store, RUN_TIME, IMPATIENT)
+        assert outcome.figures == {"written": writes, "failed": 0}
         assert_same_rows(store.read(spark, wanted.schema), wanted)
 
 
@@ -204,7 +213,12 @@ def test_a_worker_keeps_to_its_share_of_a_growing_quota(clock):
 
 @pytest.mark.parametrize(
     ("status", "raised"),
-    [(429, StoreUnavailable), (503, StoreUnavailable), (413, BatchRejected), (401, urllib.error.HTTPError)],
+    [
+        (429, StoreUnavailable),
+        (503, StoreUnavailable),
+        (413, BatchRejected),
+        (401, urllib.error.HTTPError),
+    ],
 )
 def test_http_errors_are_told_apart(monkeypatch, status, raised):
     def answer(request, timeout):
@@ -217,6 +231,11 @@ def test_http_errors_are_told_apart(monkeypatch, status, raised):
 
 def test_an_http_batch_carries_its_token(monkeypatch):
     sent = []
-    monkeypatch.setattr(urllib.request, "urlopen", lambda r, timeout: sent.append(r) or io.BytesIO())
+
+    def accept(request, timeout):
+        sent.append(request)
+        return io.BytesIO()
+
+    monkeypatch.setattr(urllib.request, "urlopen", accept)
     HttpStore("https://store.example/bulk").write("t", ["{}", "{}"])
     assert (sent[0].data, sent[0].get_header("Idempotency-key")) == (b"{}\n{}\n", '"t"')
