@@ -72,10 +72,11 @@ def ingest(
     )
 
 
-def audit(spark: SparkSession, output: str) -> DataFrame:
+def audit(spark: SparkSession, output: str) -> Outcome:
     """Account for every file of a load from dated subfolders, with totals per delivery."""
-    log = with_delivery(read_stored(spark, f"{output}/{loading.FILE_LOG}"))
-    return store(deliveries.ingest_audit(log), f"{output}/source_2_audit")
+    outcome = loading.audit_load(spark, output)
+    outcome.rows = store(outcome.rows, f"{output}/source_2_audit")
+    return outcome
 
 
 def convert(spark: SparkSession, folder: str, output: str) -> Outcome:

@@ -12,6 +12,7 @@ from rosterfold.operators.pushing import PushPolicy, Quota
 from rosterfold.plans.outcome import Outcome
 from rosterfold.plans.syncing import Sync, performance_report
 from rosterfold.sources.document_stores import FolderStore, HttpStore
+from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import read_stored
 
 
@@ -34,8 +35,10 @@ def sync(
     rate_limit: float = Quota.limit,
 ) -> Outcome:
     """Push changed documents to a store, and show those that failed. Rates are writes a second."""
-    is_remote = folder_or_url.startswith(("http://", "https://"))
-    target = HttpStore(folder_or_url) if is_remote else FolderStore(folder_or_url)
+    if folder_or_url.startswith(("http://", "https://")):
+        target = HttpStore(folder_or_url)
+    else:
+        target = FolderStore(Location(spark, folder_or_url).qualified())
     policy = PushPolicy(workers, Quota(start_rate, rate_limit))
     wanted = _unique_documents(spark, documents)
     started = time.monotonic()

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterfold.functions.nested import let
+
 # The categories in order of precedence, each with the substrings that select it.
 PORTFOLIO_KEYWORDS = {
     "Software Engineering": (
@@ -41,10 +43,14 @@ def classify_keywords(
 
     Keywords also match inside words, so ``Recruiter`` is Design by way of ``ui``.
     """
-    lowered = F.lower(text)
-    labels = (
-        F.when(reduce(operator.or_, map(lowered.contains, keywords)), label)
-        for label, keywords in rules.items()
-        if keywords
-    )
-    return F.coalesce(*labels, F.lit(default))
+
+    def first_label(lowered: Column) -> Column:
+        labels = (
+            F.when(reduce(operator.or_, map(lowered.contains, keywords)), label)
+            for label, keywords in rules.items()
+            if keywords
+        )
+        return F.coalesce(*labels, F.lit(default))
+
+    # Named once per keyword, the text would keep Catalyst from pruning the struct it comes from.
+    return let(F.lower(text), first_label)

@@ -210,10 +210,9 @@ def years_non_overlapping(staged: DataFrame, run_time: datetime) -> DataFrame:
 def portfolio_by_source_mix(canonical: DataFrame) -> DataFrame:
     """Records, people and years of experience per mix of sources and job category."""
     years = F.col("derived_fields.years_of_experience")
-    groups = canonical.groupBy(
-        F.array_join("provenance.source_systems", ",").alias("sources"),
-        "derived_fields.primary_portfolio",
-    ).agg(
+    sources = F.array_join("provenance.source_systems", ",").alias("sources")
+    records = canonical.select(KEY, sources, "derived_fields")
+    groups = records.groupBy("sources", "derived_fields.primary_portfolio").agg(
         *named(
             records=F.count("*"),
             people=F.count_distinct(KEY),

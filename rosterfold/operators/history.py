@@ -16,6 +16,19 @@ from rosterfold.operators.periods import Periods
 from rosterfold.operators.skew import first_per_group
 from rosterfold.schemas import CONTENT_FIELDS, KEY
 
+# What a canonical record says about its person. Times and derived fields move with every run.
+_CANONICAL_CONTENT = (
+    "identity",
+    "location",
+    "social_metrics.connections",
+    "social_metrics.followers",
+    "experience",
+    "education",
+    "certifications",
+    "skills",
+    "computed_signals",
+)
+
 
 def snapshot_people(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and person."""
@@ -145,3 +158,26 @@ def advance_versions(
         )
     )
     return people.where("is_new").drop("is_new")
+
+
+def carry_provenance(previous: DataFrame, merged: DataFrame) -> DataFrame:
+    """Let newly merged canonical records continue the previous ones.
+
+    A known person keeps their ``first_seen_at``, and their version rises if their content changed.
+    """
+    content = content_hash(_CANONICAL_CONTENT)
+    known = previous.withColumn("content", content).groupBy(KEY).agg(
+        *named(
+            first_seen_at=F.min("provenance.first_seen_at"),
+            record_version=F.max("provenance.record_version"),
+            content=F.max("content"),
+        )
+    )
+    next_version = F.col("record_version") + (content != F.col("content")).cast("bigint")
+    provenance = (
+        F.col("provenance")
+        .withField("first_seen_at", F.coalesce("first_seen_at", "provenance.first_seen_at"))
+        .withField("record_version", F.coalesce(next_version, "provenance.record_version"))
+    )
+    continued = merged.join(known, KEY, "left").withColumn("provenance", provenance)
+    return continued.select(*merged.columns)

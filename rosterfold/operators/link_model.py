@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 from rosterfold.functions.hashing import is_held_out
 from rosterfold.functions.nested import named, struct_of
+from rosterfold.functions.ranking import best_non_null, greatest_first
 from rosterfold.operators.matching import join_similar_names, person_names
-from rosterfold.operators.skew import first_per_group, lookup_join
+from rosterfold.operators.skew import lookup_join
 from rosterfold.schemas import KEY
 
 LINK_THRESHOLD = 0.5
 
 
 def describe_people(raw_source_1: DataFrame) -> DataFrame:
-    """Each person's names, town, employers and titles, from their last record."""
-    return first_per_group(person_names(raw_source_1), [KEY], [F.desc("line_no")]).drop("line_no")
+    """Each person's names, town, employers and titles, each from the last record that has it."""
+    records = person_names(raw_source_1)
+    facts = records.drop(KEY, "line_no").columns
+    return records.groupBy(KEY).agg(*(best_non_null(f, greatest_first("line_no")) for f in facts))
 
 
 def add_truth(contacts: DataFrame, people: DataFrame) -> DataFrame:

@@ -184,8 +184,9 @@ def merge_many(
     sources: Mapping[str, DataFrame], run_time: datetime, policy: MergePolicy = MOST_TRUSTED
 ) -> DataFrame:
     """One canonical record per key from any number of staged sources, given by name."""
+    staged = next(iter(sources.values())).columns
     aligned = align_best(sources, KEY, newest_record())
-    return aligned.select(canonical_columns(list(sources), run_time, policy))
+    return aligned.select(canonical_columns(list(sources), run_time, policy, staged))
 
 
 def merge_on_number(sources: Mapping[str, DataFrame]) -> DataFrame:

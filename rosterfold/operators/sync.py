@@ -88,7 +88,7 @@ def assign_batches(changes: DataFrame, shards: int = SHARDS, size: int = BATCH_S
     digest = F.bit_xor(change).over(Window.partitionBy(*batch))
     return (
         numbered.drop("part", "offset")
-        .repartitionByRange(shuffle_partitions(changes.sparkSession), *batch)
+        .repartition(shuffle_partitions(changes.sparkSession), *batch)
         .withColumn("token", F.format_string("%03d-%06d-%016x", *batch, digest))
         .sortWithinPartitions(*batch, "doc_id")
     )

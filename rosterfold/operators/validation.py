@@ -41,7 +41,8 @@ def validate_sources(raw_source_1: DataFrame, raw_source_2: DataFrame) -> DataFr
         KEY: F.isnull("linkedinid"),
         "name": F.isnull("fullname"),
         "last_updated": F.isnull("lastupdated"),
-        "experience": F.isnull("experiencelist"),
+        # One field of the list is null exactly when the list is, and spares reading the others.
+        "experience": F.isnull("experiencelist.companyid"),
     }
     shape = schemas.record(linkedin_id=TEXT, name=TEXT, experience=schemas.records())
     # Only the few lines without a job are read again, to see what stands in the list's place.

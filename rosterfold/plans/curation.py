@@ -15,6 +15,7 @@ from rosterfold.functions.nested import named
 from rosterfold.functions.text import profile_slug
 from rosterfold.operators import enrichment, identities, merging, validation
 from rosterfold.operators.deriving import derive_fields
+from rosterfold.operators.history import carry_provenance
 from rosterfold.operators.quality import repeated_keys
 from rosterfold.operators.staging import stage_source_3
 from rosterfold.plans.build import CANONICAL
@@ -82,9 +83,15 @@ def store_merged(
     run_time: datetime,
     policy: merging.MergePolicy = merging.MOST_TRUSTED,
 ) -> DataFrame:
-    """Replace the canonical table with the merge of any number of staged sources."""
+    """Replace the canonical table with the merge of any number of staged sources.
+
+    People who were in the table before keep their first sighting and count on from their version.
+    """
     merged = derive_fields(merging.merge_many(sources, run_time, policy), run_time)
-    return store(merged, f"{output}/{CANONICAL}")
+    table = Table(merged.sparkSession, f"{output}/{CANONICAL}")
+    if table.exists():
+        merged = carry_provenance(table.read(), merged)
+    return table.replace(merged).read()
 
 
 def store_merged_on_number(normalized: Mapping[str, DataFrame], output: str) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterfold import schemas
-from rosterfold.execution import run_together
+from rosterfold.execution import local_frame, run_together
 from rosterfold.functions.dates import instant
-from rosterfold.functions.nested import named
+from rosterfold.functions.nested import named, or_empty
 from rosterfold.operators import typed_json
-from rosterfold.operators.deliveries import file_log, file_totals, split_files, with_row_numbers
+from rosterfold.operators.deliveries import (
+    describe_lines,
+    file_log,
+    file_totals,
+    ingest_audit,
+    split_files,
+    with_row_numbers,
+)
 from rosterfold.plans.build import EXPORT, RAW_1, RAW_2, build_people_canonical
 from rosterfold.plans.outcome import Outcome
-from rosterfold.sources.files import read_files, read_lines
+from rosterfold.sources.files import read_files, read_lines, with_delivery
 from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import Draft, Table, store
 
@@ -23,6 +31,16 @@ BAD_LINES, FILE_LOG = "source_1_bad_lines", "source_2_file_log"
 NDJSON, SKIPPED_FILES = "lines", "skipped_files"
 
 BAD_LINE_BUDGET = 1000
+ROWS_DIFFER = "the table's rows differ from the files' records"
+
+_LOAD_REPORT = """
+    delivery_date date, files bigint, bad_files bigint, records bigint, loaded boolean,
+    table_rows bigint
+"""
+_CONVERSION_REPORT = """
+    delivery_date date, line_count bigint, distinct_keys bigint, field_count bigint,
+    null_count bigint, skipped_files bigint
+"""
 
 
 def load_source_1_jsonl(
@@ -50,6 +68,26 @@ def load_source_1_jsonl(
     return outcome
 
 
+def line_report(load: Outcome) -> DataFrame:
+    """What became of each line of a JSONL load, with the main fields of those that were read."""
+    positions = F.size(F.flatten(F.array_compact(or_empty("experiencelist.positionlist"))))
+    return load.rows.select(
+        "file_path",
+        "line_no",
+        "status",
+        "id",
+        *named(
+            linkedin_id=F.col("linkedinid"),
+            full_name=F.col("fullname"),
+            last_updated=F.col("lastupdated"),
+            connections=F.col("linkedinconnections"),
+            skills=F.col("skills"),
+            positions=F.when(F.col("status") == typed_json.LOADED, positions.cast("bigint")),
+            within_budget=F.lit(not load.failures),
+        ),
+    )
+
+
 def draft_records(files: DataFrame, raw: Table, loaded_at: datetime) -> tuple[Draft, DataFrame]:
     """Read the files once, into a draft of the raw table's new rows and a log of the files."""
     rows = with_row_numbers(split_files(files.select("file_path", "file_text"))).withColumns(
@@ -81,7 +119,36 @@ def load_source_2_replace(
         raw.replace(records)
     outcome.figures["table_rows"] = raw.read().count() if raw.exists() else 0
     lost_rows = not outcome.failures and outcome.figures["table_rows"] != totals.records
-    return outcome.fail_if(lost_rows, "the table's rows differ from the files' records")
+    return outcome.fail_if(lost_rows, ROWS_DIFFER)
+
+
+def load_deliveries(
+    spark: SparkSession, deliveries: str, output: str, loaded_at: datetime
+) -> DataFrame:
+    """Load each dated subfolder in turn, all or nothing, and report how each one went."""
+    report = []
+    for day in Location(spark, deliveries).subfolders():
+        load = load_source_2_replace(spark, f"{deliveries}/{day}", output, loaded_at)
+        counts = [load.figures[name] for name in ("files", "failed", "records")]
+        loaded, table_rows = not load.failures, load.figures["table_rows"]
+        report.append([date.fromisoformat(day), *counts, loaded, table_rows])
+    return local_frame(spark, report, _LOAD_REPORT)
+
+
+def reconcile(log: DataFrame, raw: Table) -> Outcome:
+    """Total a file log, and check that the raw table holds just as many records."""
+    totals = log.agg(*file_totals()).first()
+    table_rows = raw.read().count() if raw.exists() else 0
+    outcome = Outcome(log, totals.asDict() | {"table_rows": table_rows})
+    return outcome.fail_if(table_rows != totals.records, ROWS_DIFFER)
+
+
+def audit_load(spark: SparkSession, output: str) -> Outcome:
+    """Account for every file of a load from dated subfolders, with the totals of its delivery."""
+    log = Table(spark, f"{output}/{FILE_LOG}").read()
+    outcome = reconcile(log, Table(spark, f"{output}/{RAW_2}"))
+    outcome.rows = ingest_audit(with_delivery(log))
+    return outcome
 
 
 def convert_to_ndjson(spark: SparkSession, folder: str, output: str) -> Outcome:
@@ -105,6 +172,19 @@ def convert_to_ndjson(spark: SparkSession, folder: str, output: str) -> Outcome:
     return Outcome(listed, {"folders": lines.folders()})
 
 
+def convert_deliveries(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
+    """Convert each dated subfolder to one under ``output``, and total the lines read back."""
+
+    def convert(day: str) -> DataFrame:
+        skipped = convert_to_ndjson(spark, f"{deliveries}/{day}", f"{output}/{day}").rows
+        totals = describe_lines(Table(spark, f"{output}/{day}/{NDJSON}").read())
+        return totals.select(F.lit(date.fromisoformat(day)), "*", F.lit(skipped.count()))
+
+    days = Location(spark, deliveries).subfolders()
+    reports = run_together(spark, *(partial(convert, day) for day in days))
+    return reduce(DataFrame.union, reports, local_frame(spark, [], _CONVERSION_REPORT))
+
+
 def rebuild_from_files(
     spark: SparkSession, source_1: str, deliveries: str, output: str, run_time: datetime
 ) -> Outcome:

@@ -114,8 +114,10 @@ def merge_three_sources(spark: SparkSession, folder: str) -> DataFrame:
 def merge_by_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all three sources with the newest known value winning each field, whoever sent it."""
     data = Dataset(spark, folder)
-    as_loaded = staging.stage_source_2(data.raw_2(), F.col("loaded_at"))
-    sources = data.three_sources() | {SOURCE_2: as_loaded}
+    sources = data.three_sources("identity", "location", "social_metrics")
+    # Dated by the run, as in the main build, source 2 would always be the newest.
+    columns = sources[SOURCE_2].columns
+    sources[SOURCE_2] = staging.stage_source_2(data.raw_2(), F.col("loaded_at"), columns)
     return _flat_summary(merging.merge_many(sources, RUN_TIME, merging.MOST_RECENT))
 
 

@@ -13,6 +13,7 @@ from rosterfold.queries.dataset import RUN_TIME, Dataset
 from rosterfold.schemas import CONTENT_FIELDS
 from rosterfold.session import new_folder
 from rosterfold.sources.document_stores import FolderStore
+from rosterfold.sources.filesystem import Location
 
 
 def _wanted_and_served(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -23,7 +24,7 @@ def _wanted_and_served(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 def _new_store(served: DataFrame) -> tuple[FolderStore, Sync]:
     """A folder store that holds the served documents, and the bookkeeping of its syncs."""
     spark = served.sparkSession
-    root = new_folder(spark, "sync")
+    root = Location(spark, new_folder(spark, "sync")).qualified()
     store, syncs = FolderStore(f"{root}/store"), Sync(spark, root)
     run_together(spark, lambda: store.fill(served), lambda: syncs.start_from(served))
     return store, syncs

@@ -24,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same to code that has no session."""
+        return self._system.makeQualified(self._path).toString()
+
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host."""
         return self._system.makeQualified(self._path).toUri().getPath()
@@ -78,7 +82,10 @@ def input_files(df: DataFrame) -> list[str]:
 
 
 def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """A path's file system and its place there, for Python on an executor, which has no session."""
+    """A path's file system and its place there, for Python on an executor, which has no session.
+
+    A path without a scheme is a local one here, whatever Spark's default file system is.
+    """
     scheme = urlsplit(path).scheme
     if scheme in ("", "file"):
         return pyarrow.fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))

@@ -259,7 +259,7 @@ class Table:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")

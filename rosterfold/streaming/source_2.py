@@ -11,18 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterfold.execution import materialized, pack_small_files, rows_with_keys, spread
 from rosterfold.functions.nested import named
 from rosterfold.operators import merging
-from rosterfold.operators.deliveries import (
-    EMPTY_FILE,
-    FAILED,
-    file_totals,
-    good_records,
-    with_row_numbers,
-)
+from rosterfold.operators.deliveries import EMPTY_FILE, FAILED, good_records, with_row_numbers
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.skew import first_per_group
 from rosterfold.operators.staging import STAGED, normalize_source_2, stage_source_1, stage_source_2
 from rosterfold.plans.build import CANONICAL, RAW_2, STAGED_2
-from rosterfold.plans.loading import FILE_LOG, draft_records
+from rosterfold.plans.loading import FILE_LOG, draft_records, reconcile
 from rosterfold.plans.outcome import Outcome
 from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2, STAGED_PERSON
 from rosterfold.sources.files import few_listing_tasks, list_files, stream_files
@@ -65,13 +59,8 @@ def ingest_files(
         "file_path",
         *named(status=F.lit(FAILED), records=F.lit(None).cast("bigint"), error=F.lit(EMPTY_FILE)),
     )
-    entries = log.append(empty).read()
-    totals, table_rows = entries.agg(*file_totals()).first(), raw.read().count()
-    outcome = Outcome(entries, totals.asDict() | {"table_rows": table_rows})
-    outcome.fail_if(totals.failed, f"{totals.failed} files are bad")
-    return outcome.fail_if(
-        table_rows != totals.records, "the table's rows differ from the files' records"
-    )
+    outcome = reconcile(log.append(empty).read(), raw)
+    return outcome.fail_if(outcome.figures["failed"], f"{outcome.figures['failed']} files are bad")
 
 
 def read_delivered_records(spark: SparkSession, folder: str) -> DataFrame:

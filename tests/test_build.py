@@ -85,6 +85,19 @@ def test_open_jobs_grow_when_derived_again_later(spark, tmp_path):
     assert_same_rows(later.drop("derived_fields"), merged.drop("derived_fields"))
 
 
+def test_a_later_merge_keeps_first_sightings_and_counts_changes(spark, tmp_path):
+    def merge(run_time, *people):
+        staged = staging.stage_source_1(table(spark, "raw_source_1", *people))
+        merged = curation.store_merged({"source_1": staged}, tmp_path, run_time)
+        provenance = merged.select("linkedin_id", "provenance.*")
+        return tuples(provenance, "linkedin_id", "first_seen_at", "record_version")
+
+    later, people = utc(2027, 2, 5), [FIRST[0], FIRST[1] | {"about": ""}, {"linkedinid": "c"}]
+    merge(RUN_TIME, *FIRST)
+    for _ in range(2):
+        assert merge(later, *people) == [("a", RUN_TIME, 1), ("b", RUN_TIME, 2), ("c", later, 1)]
+
+
 def test_the_gate_releases_only_a_sound_table(spark, tmp_path):
     def gate(*people):
         first = table(spark, "raw_source_1", *people)

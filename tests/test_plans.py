@@ -59,3 +59,17 @@ def test_a_narrow_report_reads_only_its_columns(spark, sample_folder):
 
 def test_only_the_newest_snapshot_is_read_for_a_sync(spark, sample_folder):
     assert "EqualTo(snapshot_id," in plan_of(syncing.sync_delta(spark, sample_folder))
+
+
+@pytest.mark.parametrize(
+    ("query", "unneeded"),
+    [
+        (careers.portfolio_by_source_mix, "about"),
+        (quality.validate_sources, "positionlist"),
+        (merging.merge_by_recency, "experiencelist"),
+    ],
+)
+def test_scans_are_pruned_to_the_fields_in_use(spark, sample_folder, set_conf, query, unneeded):
+    set_conf("spark.sql.maxMetadataStringLength", "10000")
+    scanned = re.findall(r"ReadSchema: (.*)", plan_of(query(spark, sample_folder)))
+    assert scanned and not any(unneeded in schema for schema in scanned)
