@@ -23,8 +23,6 @@ LARGEST_SPLIT_BYTES = 128 * 1024**2
 # The most Parquet that is ever broadcast. It takes several times as much in memory.
 BROADCAST_LIMIT_BYTES = 32 * 1024**2
 
-_MOST_PARTITIONS = 2**31 - 1
-
 
 def fits_one_task(df: DataFrame) -> bool:
     """Whether the input is so small that no key in it can overload a task."""
@@ -44,15 +42,6 @@ def spread(df: DataFrame, row_id: str, large_rows: bool = False) -> DataFrame:
     return df.repartition(cores, row_id)
 
 
-def pack_small_files(df: DataFrame) -> DataFrame:
-    """Let each task read a split's worth of files, without a shuffle.
-
-    Spark gives a task at most 32 files however small they are, and every task writes a file.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(min(cores + input_bytes(df) // LARGEST_SPLIT_BYTES, _MOST_PARTITIONS))
-
-
 def _write_scratch(df: DataFrame) -> tuple[DataFrame, Location]:
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold import schemas
-from rosterfold.functions.nested import as_rows, named, struct_of
+from rosterfold.functions.nested import as_rows, named, non_null, struct_of
 from rosterfold.functions.ranking import greatest_first
-from rosterfold.functions.resolving import resolve_by_priority
 from rosterfold.functions.text import fold
 from rosterfold.operators.json_fields import extract_json_fields
 from rosterfold.operators.merging import BOTH_SOURCES, align_best, newest_record
@@ -103,24 +102,26 @@ def source_contribution(sources: Mapping[str, DataFrame]) -> DataFrame:
     one, and for some a more trusted source ``overruled`` it. Without the source, the people for
     whom it is the ``only_source`` would have no value.
     """
-    names, fields = list(sources), [*schemas.IDENTITY.names, *_PLACE_FIELDS]
-    columns = (KEY, "row_id", "last_updated", "identity.*", "location.*")
-    flat = {name: staged.select(*columns) for name, staged in sources.items()}
-
-    def tally(field: str, source: str) -> Column:
-        def lacking_in(others: list[str]) -> Column:
-            return resolve_by_priority(others, field).isNull() if others else F.lit(True)
-
-        own, place = F.col(f"{source}.{field}"), names.index(source)
-        more_trusted, less_trusted = names[:place], names[place + 1 :]
-        return struct_of(
-            field=F.lit(field),
-            source_system=F.lit(source),
-            offered=F.count(own),
-            supplied=F.count_if(own.isNotNull() & lacking_in(more_trusted)),
-            overruled=F.count_if(own != resolve_by_priority(names, field)),
-            only_source=F.count_if(own.isNotNull() & lacking_in(more_trusted + less_trusted)),
+    fields = [f"identity.{name}" for name in schemas.IDENTITY.names]
+    fields += [f"location.{name}" for name in _PLACE_FIELDS]
+    flat = {s: rows.select(KEY, "row_id", "last_updated", *fields) for s, rows in sources.items()}
+
+    def offers_of(field: str) -> Column:
+        values = {source: F.col(f"{source}.{field}") for source in sources}
+        known = non_null(
+            F.when(value.isNotNull(), struct_of(source_system=F.lit(source), value=value))
+            for source, value in values.items()
         )
+        return struct_of(field=F.lit(field), offers=known)
 
     aligned = align_best(flat, KEY, newest_record())
-    return aligned.select(as_rows(tally(field, source) for field in fields for source in names))
+    by_field = aligned.select(as_rows(map(offers_of, (*schemas.IDENTITY.names, *_PLACE_FIELDS))))
+    offers = by_field.select("*", F.posexplode("offers").alias("place", "offer"))
+    return offers.groupBy("field", "offer.source_system").agg(
+        *named(
+            offered=F.count("*"),
+            supplied=F.count_if(F.col("place") == 0),
+            overruled=F.count_if(F.col("offer.value") != F.col("offers")[0]["value"]),
+            only_source=F.count_if(F.size("offers") == 1),
+        )
+    )

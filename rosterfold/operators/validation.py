@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from rosterfold import schemas
 from rosterfold.functions import errors
@@ -15,7 +16,7 @@ from rosterfold.functions.dates import parse_instant, parse_month
 from rosterfold.functions.json_parsing import parse_strictly, quote_numbers
 from rosterfold.functions.nested import as_rows, let, non_null, struct_of
 from rosterfold.functions.text import to_int64
-from rosterfold.operators.json_fields import extract_json_fields, parse_documents
+from rosterfold.operators.json_fields import compute_once, extract_json_fields, parse_records
 from rosterfold.operators.staging import OPEN_ENDED
 from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2, TEXT
 
@@ -198,11 +199,9 @@ def _count_violations(
 
 def check_feed(lines: DataFrame, table_name: str, expected: FeedExpectations) -> DataFrame:
     """Count, per field and rule, the records of a JSON feed that break it."""
-    document = F.col("document")
-    records = parse_documents(lines).where(J.is_object(document))
-    keys = dict.fromkeys((*expected.required, *expected.kinds))
-    records = records.withColumn("values", struct_of(**{k: J.member(document, k) for k in keys}))
-    values, as_spelled = F.col("values"), F.try_parse_json(quote_numbers(F.col("json_line")))
+    shape = schemas.record(**dict.fromkeys((*expected.required, *expected.kinds), VariantType()))
+    values, as_spelled = F.col("record"), F.try_parse_json(quote_numbers(F.col("json_line")))
+    records = compute_once(parse_records(lines, shape), "record", values).where(values.isNotNull())
 
     def has_wrong_kind(key: str, kind: str) -> Column:
         found = J.kind_of(values[key])

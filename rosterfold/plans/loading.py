@@ -23,7 +23,7 @@ from rosterfold.operators.deliveries import (
 )
 from rosterfold.plans.build import EXPORT, RAW_1, RAW_2, build_people_canonical
 from rosterfold.plans.outcome import Outcome
-from rosterfold.sources.files import read_files, read_lines, with_delivery
+from rosterfold.sources.files import many_small_files, read_files, read_lines, with_delivery
 from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import Draft, Table, store
 
@@ -109,7 +109,8 @@ def load_source_2_replace(
     row per file.
     """
     raw = Table(spark, f"{output}/{RAW_2}")
-    records, log = draft_records(read_files(spark, folder), raw, loaded_at)
+    with many_small_files(spark):
+        records, log = draft_records(read_files(spark, folder), raw, loaded_at)
     log = store(log, f"{output}/{FILE_LOG}")
     totals = log.agg(*file_totals()).first()
 
@@ -164,7 +165,8 @@ def convert_to_ndjson(spark: SparkSession, folder: str, output: str) -> Outcome:
         )
     )
     lines = Table(spark, f"{output}/{NDJSON}", file_format="text")
-    draft = lines.draft(rows.dropna(), split_by="holds")
+    with many_small_files(spark):
+        draft = lines.draft(rows.dropna(), split_by="holds")
     notes = lines.preview(draft.part("skipped", ["json_line"]))
     listed = notes.select(F.json_tuple("json_line", *note).alias(*note))
     listed = store(listed, f"{output}/{SKIPPED_FILES}")

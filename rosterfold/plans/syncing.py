@@ -6,6 +6,7 @@ import math
 import time
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from rosterfold.sources.table import DELETED, Table
 
 # Receipts are saved after each wave of about this many documents; a stop loses one wave's at most.
 WAVE_SIZE = 5_000_000
+# Batches are saved in the order of a drawn lot. A wave is a range of lots, and scans only those.
+_LOTS = 2**20
 
 _STATE = schemas.record(
     doc_id=schemas.TEXT, content_hash=schemas.TEXT, last_synced_at=schemas.INSTANT
@@ -75,38 +78,13 @@ class Sync:
         The outcome has a row per change. One that failed does not hold up the others, and since its
         hash is not recorded, the next sync tries it again.
         """
-        started_at = time.time()
+        send = partial(push_batches, store=store, policy=policy, started_at=time.time())
 
         def run(sync_no: int) -> DataFrame:
-            batches = self._table(sync_no, "batches")
-            if not batches.exists():
-                compared = sync.compare_with_state(documents, self.state.read())
-                needed = compared.where(F.col("action") != sync.UNCHANGED)
-                batches.replace(sync.assign_batches(needed))
-            changes = batches.read()
-            receipts = self._table(sync_no, "receipts").create_if_missing(RECEIPT)
-
-            # A token names its sync, or a change that is undone and made again would be ignored.
-            stamps = {
-                "token": F.format_string("%06d-%s", F.lit(sync_no), "token"),
-                "sync_no": F.lit(sync_no),
-                "last_synced_at": instant(run_time),
-            }
-            unsent = changes.join(receipts.read(), "doc_id", "left_anti")
-            unsent = unsent.drop("shard", "batch_no").withColumns(stamps)
-            waves = math.ceil(changes.count() / wave_size)
-            for wave in range(waves):
-                due = unsent.where(F.pmod(F.xxhash64("token"), F.lit(waves)) == wave)
-                receipts.append(push_batches(due, store, policy, started_at))
-
-            results = changes.join(receipts.read(), "doc_id")
-            written = _as_state(results.where(F.isnull("error")), run_time)
-            # A write whose answer was lost may have taken effect, so the old hash no longer holds.
-            in_doubt = results.where(F.col("error").startswith(UNAVAILABLE))
-            known = written.unionByName(
-                in_doubt.select("doc_id", "last_synced_at"), allowMissingColumns=True
-            )
-            self.state.upsert(known, "doc_id", token=str(sync_no))
+            changes = self._plan(sync_no, documents)
+            receipts = self._send(sync_no, changes, send, run_time, wave_size)
+            results = changes.join(receipts, "doc_id")
+            self._record(sync_no, results, run_time)
             return results.select("doc_id", "action", "shard", "batch_no", "attempts", "error")
 
         results = self._finish_then_run(run)
@@ -114,6 +92,48 @@ class Sync:
         outcome = Outcome(results, {"written": changes - failed, "failed": failed})
         return outcome.fail_if(failed, f"{failed} documents could not be written")
 
+    def _plan(self, sync_no: int, documents: DataFrame) -> DataFrame:
+        """A push's changes, cut into batches. They are worked out once and saved."""
+        batches = self._table(sync_no, "batches")
+        if not batches.exists():
+            compared = sync.compare_with_state(documents, self.state.read())
+            needed = sync.assign_batches(compared.where(F.col("action") != sync.UNCHANGED))
+            drawn = needed.withColumn("lot", F.pmod(F.xxhash64("token"), F.lit(_LOTS)))
+            batches.replace(drawn.sortWithinPartitions("lot"))
+        return batches.read()
+
+    def _send(
+        self,
+        sync_no: int,
+        changes: DataFrame,
+        send: Callable[[DataFrame], DataFrame],
+        run_time: datetime,
+        wave_size: int,
+    ) -> DataFrame:
+        """Send the changes that have no receipt yet, wave by wave, and give all the receipts."""
+        receipts = self._table(sync_no, "receipts").create_if_missing(RECEIPT)
+        # A token names its sync, or a change that is undone and made again would be ignored.
+        stamps = {
+            "token": F.format_string("%06d-%s", F.lit(sync_no), "token"),
+            "sync_no": F.lit(sync_no),
+            "last_synced_at": instant(run_time),
+        }
+        unsent = changes.join(receipts.read(), "doc_id", "left_anti").withColumns(stamps)
+        waves = math.ceil(changes.count() / wave_size)
+        for wave in range(waves):
+            is_due = F.col("lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1)
+            receipts.append(send(unsent.where(is_due).drop("shard", "batch_no", "lot")))
+        return receipts.read()
+
+    def _record(self, sync_no: int, results: DataFrame, run_time: datetime) -> None:
+        """Finish a push by noting in the state what the store is now known to hold."""
+        written = _as_state(results.where(F.isnull("error")), run_time)
+        # A write whose answer was lost may have taken effect, so the old hash no longer holds.
+        in_doubt = results.where(F.col("error").startswith(UNAVAILABLE))
+        unknown = in_doubt.select("doc_id", "last_synced_at")
+        state = written.unionByName(unknown, allowMissingColumns=True)
+        self.state.upsert(state, "doc_id", token=str(sync_no))
+
     def _finish_then_run(self, run: Callable[[int], DataFrame]) -> DataFrame:
         sync_no = int(self.state.create_if_missing(_STATE).token() or 0) + 1
         if self._table(sync_no, "batches").exists():

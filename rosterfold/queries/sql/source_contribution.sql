@@ -10,15 +10,8 @@ WITH offers AS (
         country_code
     ))
     WINDOW by_trust AS (PARTITION BY linkedin_id, field ORDER BY source_system)
-), expected AS (
-    SELECT field, unnest(['source_1', 'source_2', 'source_3']) AS source_system
-    FROM unnest([
-        'full_name', 'first_name', 'last_name', 'headline', 'about', 'display_string', 'country',
-        'locality', 'country_code'
-    ]) AS fields(field)
 )
-SELECT field, source_system, count(wins) AS offered, count(*) FILTER (wins) AS supplied,
+SELECT field, source_system, count(*) AS offered, count(*) FILTER (wins) AS supplied,
     count(*) FILTER (differs) AS overruled, count(*) FILTER (is_alone) AS only_source
-FROM expected
-LEFT JOIN offers USING (field, source_system)
+FROM offers
 GROUP BY field, source_system

@@ -11,14 +11,21 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, local_frame, materialize, pack_small_files
+from rosterfold.execution import broadcast_if_small, local_frame, materialize
 from rosterfold.functions.nested import named
 from rosterfold.sources.filesystem import Location, input_files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# By default a stream ignores files that are a week older than the newest one it has seen.
-STREAM_OPTIONS = {"maxFileAge": "36500d"}
+# A backlog is worked off in micro-batches of at most this size, so that a stop loses little.
+_BATCH_BYTES = 256 * 1024**3
+
+
+def stream_options(files_per_batch: int | None = None) -> dict[str, str | int]:
+    """The options for streaming files: bounded batches, and no file ignored for being old."""
+    if files_per_batch:
+        return {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    return {"maxFileAge": "36500d", "maxBytesPerTrigger": _BATCH_BYTES}
 
 
 def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
@@ -59,7 +66,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark's scan passes over empty files, so they are added from its listing, without a time.
     """
     scanned = _scan(spark, folder)
-    files = pack_small_files(_as_files(scanned, folder))
+    files = _as_files(scanned, folder)
     empty = _listing(scanned, folder).join(files, "file_path", "left_anti")
     empty = empty.withColumns({"size_bytes": F.lit(0), "file_text": F.lit("")})
     return files.unionByName(empty, allowMissingColumns=True)
@@ -76,22 +83,30 @@ def with_delivery(files: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a stream looks its new files up in a few tasks rather than in one each."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), 2 * spark.sparkContext.defaultParallelism))
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, scans share files out by their bytes and list them in a few tasks.
+
+    By default a task reads at most 32 files however small, and then writes a tiny file of its own.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "8k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if usual[name] != settings[name]]
     try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        spark.conf.set(setting, usual)
+        for name in changed:
+            spark.conf.set(name, usual[name])
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The non-empty files under a folder as a stream, with the columns of ``read_files``."""
-    options = {**STREAM_OPTIONS, "recursiveFileLookup": True}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
+    options = {**stream_options(files_per_batch), "recursiveFileLookup": True}
     return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rosterfold.sources.files import STREAM_OPTIONS
+from rosterfold.sources.files import stream_options
 
 
 def read_arrivals(
@@ -27,10 +27,9 @@ def read_arrivals(
     Without a ``schema``, it is taken from the files that are there already.
     """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.options(**stream_options(files_per_batch))
     # Spark streams a lone file only if a glob matches it, so the name is made into one.
-    return reader.options(**STREAM_OPTIONS).parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", path))
+    return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", path))
 
 
 def start(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.execution import materialized, pack_small_files, rows_with_keys, spread
+from rosterfold.execution import materialized, rows_with_keys, spread
 from rosterfold.functions.nested import named
 from rosterfold.operators import merging
 from rosterfold.operators.deliveries import EMPTY_FILE, FAILED, good_records, with_row_numbers
@@ -19,7 +19,7 @@ from rosterfold.plans.build import CANONICAL, RAW_2, STAGED_2
 from rosterfold.plans.loading import FILE_LOG, draft_records, reconcile
 from rosterfold.plans.outcome import Outcome
 from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2, STAGED_PERSON
-from rosterfold.sources.files import few_listing_tasks, list_files, stream_files
+from rosterfold.sources.files import list_files, many_small_files, stream_files
 from rosterfold.sources.table import Table
 from rosterfold.streaming.runner import batch_token, start
 
@@ -46,12 +46,12 @@ def ingest_files(
         return Outcome(failures=[f"{folder} holds no files"])
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        records, entries = draft_records(pack_small_files(files), raw, loaded_at)
+        records, entries = draft_records(files, raw, loaded_at)
         for table, rows in ((raw, records), (log, entries)):
             write = table.replace if batch_id == 0 else table.append
             write(rows, batch_token(files, batch_id))
 
-    with few_listing_tasks(spark):
+    with many_small_files(spark):
         start(stream_files(spark, folder, files_per_batch), checkpoint, handle).awaitTermination()
 
     # The stream passes over empty files. They are those listed before it ran that it did not log.
