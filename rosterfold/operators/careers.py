@@ -15,12 +15,14 @@ from pyspark.sql.types import ArrayType
 from rosterfold import schemas
 from rosterfold.functions.dates import day_of, days_to_years, parse_issue_month, parse_year
 from rosterfold.functions.nested import named, non_null, struct_of
-from rosterfold.functions.portfolio import classify_keywords
+from rosterfold.functions.portfolio import OTHER, classify_keywords
 from rosterfold.functions.ranking import best_non_null, greatest_first
-from rosterfold.operators.deriving import days_in_job
+from rosterfold.functions.resolving import offers, source_systems
+from rosterfold.operators.deriving import add_known, days_in_job, days_of_experience
 from rosterfold.operators.json_fields import explode_numbered, extract_json_fields
+from rosterfold.operators.merging import BOTH_SOURCES, as_side
 from rosterfold.operators.staging import source_2_job
-from rosterfold.schemas import KEY
+from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2
 
 
 def list_jobs(staged: DataFrame) -> DataFrame:
@@ -207,18 +209,43 @@ def years_non_overlapping(staged: DataFrame, run_time: datetime) -> DataFrame:
     return totals.withColumn("years_of_experience", days_to_years(F.col("days_employed")))
 
 
-def portfolio_by_source_mix(canonical: DataFrame) -> DataFrame:
-    """Records, people and years of experience per mix of sources and job category."""
-    years = F.col("derived_fields.years_of_experience")
-    sources = F.array_join("provenance.source_systems", ",").alias("sources")
-    records = canonical.select(KEY, sources, "derived_fields")
-    groups = records.groupBy("sources", "derived_fields.primary_portfolio").agg(
+def portfolio_by_source_mix(
+    source_1: DataFrame, source_2: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Canonical records, people and years of experience per mix of sources and job category.
+
+    No job of one staged source equals a job of the other, so each record is reduced to its category
+    and its days before any shuffle. A person's records that agree in both are joined as one.
+    """
+    headline = F.col("identity.headline")
+    traits = named(
+        portfolio=F.when(headline.isNotNull(), classify_keywords(headline)),
+        days=days_of_experience(F.array_distinct("experience"), run_time),
+    )
+
+    def alike(staged: DataFrame, source: str) -> DataFrame:
+        reduced = staged.select(KEY, "source_system", *traits)
+        return as_side(reduced.groupBy(*reduced.columns).count(), source)
+
+    first_count, second_count = (F.coalesce(n, F.lit(1)) for n in offers(BOTH_SOURCES, "count"))
+    aligned = alike(source_1, SOURCE_1).join(alike(source_2, SOURCE_2), KEY, "full_outer")
+    merged = aligned.select(
+        KEY,
+        *named(
+            sources=F.array_join(source_systems(BOTH_SOURCES), ","),
+            primary_portfolio=F.coalesce(*offers(BOTH_SOURCES, "portfolio"), F.lit(OTHER)),
+            years=days_to_years(add_known(*offers(BOTH_SOURCES, "days"))),
+            records=first_count * second_count,
+        ),
+    )
+    years, records = F.col("years"), F.col("records")
+    groups = merged.groupBy("sources", "primary_portfolio").agg(
         *named(
-            records=F.count("*"),
+            records=F.sum(records),
             people=F.count_distinct(KEY),
-            dated_records=F.count(years),
+            dated_records=F.sum(F.when(years.isNotNull(), records).otherwise(0)),
             # Decimals add up to the same total in any order; doubles do not.
-            total_years=F.sum(years.cast("decimal(18,1)")).cast("double"),
+            total_years=F.sum(years.cast("decimal(14,1)") * records).cast("double"),
         )
     )
     return groups.withColumn("avg_years", F.try_divide("total_years", "dated_records"))

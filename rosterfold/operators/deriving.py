@@ -21,24 +21,28 @@ def days_in_job(start: Column, end: Column, run_time: datetime) -> Column:
     return F.datediff(F.coalesce(end, day_of(run_time)), start)
 
 
-def years_of_experience(jobs: Column | str, run_time: datetime) -> Column:
+def add_known(one: Column, other: Column) -> Column:
+    """The sum of two numbers, of which either may be null. It is null only if both are."""
+    return F.coalesce(one + other, one, other)
+
+
+def days_of_experience(jobs: Column | str, run_time: datetime) -> Column:
     """The plain sum of the dated jobs' lengths; null if there are none.
 
     Overlapping jobs count twice. ``careers.years_non_overlapping`` counts each day once.
     """
 
     def add(total: Column, job: Column) -> Column:
-        days = days_in_job(job["start_date"], job["end_date"], run_time)
-        return F.coalesce(total + days, total, days)
+        return add_known(total, days_in_job(job["start_date"], job["end_date"], run_time))
 
-    return days_to_years(F.aggregate(jobs, F.lit(None).cast("bigint"), add))
+    return F.aggregate(jobs, F.lit(None).cast("bigint"), add)
 
 
 @lru_cache
 def _derived_fields(run_time: datetime) -> Column:
     return struct_of(
         primary_portfolio=classify_keywords("identity.headline"),
-        years_of_experience=years_of_experience("experience", run_time),
+        years_of_experience=days_to_years(days_of_experience("experience", run_time)),
         computation_method=F.lit(COMPUTATION_METHOD),
     )
 

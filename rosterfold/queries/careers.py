@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.functions.portfolio import classify_keywords
 from rosterfold.operators import careers, enrichment
-from rosterfold.operators.deriving import derive_fields
 from rosterfold.plans import curation, learning
 from rosterfold.queries.dataset import RUN_TIME, Dataset
 from rosterfold.schemas import KEY
@@ -15,8 +14,8 @@ from rosterfold.session import new_folder
 
 def portfolio_by_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many people each mix of sources gives per job category, and how experienced they are."""
-    merged = Dataset(spark, folder).merged("identity", "experience")
-    return careers.portfolio_by_source_mix(derive_fields(merged, RUN_TIME))
+    data, needed = Dataset(spark, folder), ("identity", "experience")
+    return careers.portfolio_by_source_mix(data.staged_1(*needed), data.staged_2(*needed), RUN_TIME)
 
 
 def classify_headlines(spark: SparkSession, folder: str) -> DataFrame:
