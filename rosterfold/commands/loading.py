@@ -47,7 +47,8 @@ def load_jsonl(
     spark: SparkSession, path: str, output: str, *, budget: int = loading.BAD_LINE_BUDGET
 ) -> Outcome:
     """Replace source 1's raw table with a JSONL file, unless too many lines are bad."""
-    return loading.load_source_1_jsonl(spark, path, output, budget)
+    outcome = loading.load_source_1_jsonl(spark, path, output, budget)
+    return Outcome(loading.line_report(outcome), outcome.figures, outcome.failures)
 
 
 def load_delivery(
@@ -57,6 +58,15 @@ def load_delivery(
     return loading.load_source_2_replace(spark, folder, output, run_time, skip_bad_files)
 
 
+def load_deliveries(
+    spark: SparkSession, deliveries_folder: str, output: str, *, run_time: datetime
+) -> Outcome:
+    """Load each dated subfolder in turn, so that the last sound one ends up in the raw table."""
+    report = loading.load_deliveries(spark, deliveries_folder, output, run_time)
+    refused = report.where("NOT loaded").count()
+    return Outcome(report).fail_if(refused, f"{refused} deliveries were refused")
+
+
 def ingest(
     spark: SparkSession,
     folder: str,
@@ -84,6 +94,11 @@ def convert(spark: SparkSession, folder: str, output: str) -> Outcome:
     return loading.convert_to_ndjson(spark, folder, output)
 
 
+def convert_deliveries(spark: SparkSession, deliveries_folder: str, output: str) -> DataFrame:
+    """Convert each dated subfolder, and show control totals of the lines that were written."""
+    return loading.convert_deliveries(spark, deliveries_folder, output)
+
+
 def validate(spark: SparkSession, source_1: str, source_2: str) -> DataFrame:
     """Count the rows and missing critical fields of both raw tables."""
     return validation.validate_sources(read_stored(spark, source_1), read_stored(spark, source_2))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -82,6 +82,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_broadcastable(stored) else stored
 
 
+@contextmanager
+def keys_of(stored: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A stored table's keys. Those of a large one are stored apart, to be measured on their own."""
+    keys = stored.select(key)
+    with nullcontext(keys) if is_broadcastable(stored) else materialized(keys) as measurable:
+        yield measurable
+
+
 def rows_with_keys(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in a stored table. If that is small, the rows are not shuffled.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterfold.functions.dates import day_of, days_to_years
 from rosterfold.functions.nested import struct_of
 from rosterfold.functions.portfolio import classify_keywords
+from rosterfold.functions.reuse import built_once
 
 # Stored on every record, so that consumers can tell which rules produced its values.
 COMPUTATION_METHOD = "v1: headline_keywords + experience_date_math"
@@ -38,7 +38,7 @@ def days_of_experience(jobs: Column | str, run_time: datetime) -> Column:
     return F.aggregate(jobs, F.lit(None).cast("bigint"), add)
 
 
-@lru_cache
+@built_once
 def _derived_fields(run_time: datetime) -> Column:
     return struct_of(
         primary_portfolio=classify_keywords("identity.headline"),

@@ -128,15 +128,16 @@ def advance_versions(
     their new appearances as the first of them, so any backlog of snapshots takes one pass.
     """
     day = F.col("snapshot_date")
-    steps = snapshot_people(snapshots).select(
+    hashed = snapshots.withColumn("content_hash", content_hash(fields))
+    steps = snapshot_people(hashed).select(
         KEY,
         "snapshot_id",
+        "content_hash",
         *named(
             first_seen_on=day,
             last_merged_on=day,
             last_changed_on=day,
             record_version=F.lit(1).cast("bigint"),
-            content_hash=content_hash(fields),
             is_new=F.lit(True),
         ),
     )

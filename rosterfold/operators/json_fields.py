@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
@@ -16,6 +14,7 @@ from rosterfold.functions.json_parsing import (
     unseal_record,
 )
 from rosterfold.functions.nested import let, or_empty
+from rosterfold.functions.reuse import built_once
 from rosterfold.functions.shapes import any_leaf, map_leaves, with_leaves
 
 # Text that ``from_json`` may have made of an object, an array or a number that it respelled.
@@ -71,7 +70,7 @@ def extract_json_fields(rows: DataFrame, shape: StructType) -> DataFrame:
     return compute_once(exact, "record", record).withColumns(fields).drop("record")
 
 
-@cache
+@built_once
 def _exact_record(shape: StructType) -> Column:
     """The parsed ``record`` where that is beyond doubt, as it is for nearly every line.
 

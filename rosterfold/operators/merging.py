@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import lru_cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from rosterfold.functions.resolving import (
     source_systems,
     union_lists,
 )
+from rosterfold.functions.reuse import built_once
 from rosterfold.operators.skew import HotKeys, find_hot_keys, full_join
 from rosterfold.schemas import KEY, NUMBER, SOURCE_1, SOURCE_2, STAGED_PERSON
 
@@ -104,7 +105,7 @@ def provenance(sources: Sequence[str], run_time: datetime) -> Column:
     )
 
 
-@lru_cache
+@built_once
 def _canonical_record(
     sources: tuple[str, ...], run_time: datetime, policy: MergePolicy
 ) -> dict[str, Column]:

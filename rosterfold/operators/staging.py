@@ -3,16 +3,12 @@
 ``normalize_*`` keeps every raw row, for jobs that report on rejects or match on the member number,
 and ``stage_*`` only those that have a key. Both give whole records, or the columns asked for. A
 further vendor needs one more mapping onto ``as_person``.
-
-The mappings are cached: building one takes thousands of calls into the JVM, and a stream would
-otherwise pay for them in every micro-batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +19,7 @@ from rosterfold.functions import errors
 from rosterfold.functions.dates import instant, parse_instant, parse_month, utc_date, utc_text
 from rosterfold.functions.hashing import hash_id
 from rosterfold.functions.nested import as_rows, non_null, or_empty, struct_of
+from rosterfold.functions.reuse import built_once
 from rosterfold.functions.text import (
     clean_name,
     has_extra_whitespace,
@@ -80,7 +77,7 @@ _SOURCE_2_KEYS = {
 }
 
 
-@cache
+@built_once
 def _absent(field: StructField) -> Column:
     nothing = F.array() if isinstance(field.dataType, ArrayType) else F.lit(None)
     return nothing.cast(field.dataType.simpleString())
@@ -151,7 +148,7 @@ def _source_1_school(school: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _source_1_mapping() -> dict[str, Column | str]:
     signals = {name: F.col(key.lower()) for name, key in schemas.SIGNAL_KEYS.items()}
     problems = [
@@ -232,7 +229,7 @@ def _source_2_certificate(certificate: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _source_2_mapping() -> dict[str, Column | str]:
     name = F.col("name")
     problems = [

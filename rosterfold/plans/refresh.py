@@ -49,13 +49,14 @@ def refresh_canonical(files: DataFrame, output: str, run_time: datetime) -> Data
     return lookup_join(canonical.read(), actions, KEY).fillna("kept", "action")
 
 
-def _records_of(people: DataFrame, records: DataFrame) -> DataFrame:
-    return lookup_join(records, people.select(KEY), KEY, how="semi")
+def _records_of(keys: DataFrame, staged: DataFrame) -> DataFrame:
+    return lookup_join(staged, keys, KEY, ["row_id"], how="semi")
 
 
 def _actions(before: DataFrame, touched: DataFrame) -> DataFrame:
-    known = _records_of(touched, before).select(KEY, F.lit("refreshed").alias("action"))
-    return materialize(touched.join(known.distinct(), KEY, "left").fillna("inserted", "action"))
+    known = lookup_join(before.select(KEY), touched, KEY, how="semi").distinct()
+    refreshed = known.withColumn("action", F.lit("refreshed"))
+    return materialize(touched.join(refreshed, KEY, "left").fillna("inserted", "action"))
 
 
 def preview_delivery(
@@ -69,10 +70,11 @@ def preview_delivery(
     delivered = stage_source_2(with_row_numbers(good_records(files)), run_time, (*STAGED, *place))
     last = first_per_group(delivered, [KEY], [F.desc(column) for column in place])
     arrived = materialize(last.drop(*place))
-    partners = materialize(_records_of(arrived, staged_1))
+    touched = materialize(arrived.select(KEY))
+    partners = materialize(_records_of(touched, staged_1))
 
     def documents(source_2: DataFrame) -> DataFrame:
         merged = merge_one_per_person(partners, source_2, run_time)
         return serving_documents(derive_fields(merged, run_time))
 
-    return compare_documents(documents(_records_of(arrived, staged_2)), documents(arrived))
+    return compare_documents(documents(_records_of(touched, staged_2)), documents(arrived))

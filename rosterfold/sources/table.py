@@ -18,7 +18,7 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from posixpath import basename
 from urllib.parse import unquote
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from rosterfold.execution import rows_with_keys
 from rosterfold.sources.filesystem import Location, input_bytes
 
 # An upserted row with this flag set removes its key from the table.
@@ -121,19 +122,14 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier one."""
-        commit = self._commit(version)
-        layout = Table(self.spark, self.path, commit.partition_by, commit.file_format)
-        schema = StructType.fromJson(commit.schema)
-        if commit.key is None:
-            return layout._scan(commit.folders, schema)
-        stored = StructType(schema.fields + _UPSERT_FIELDS)
-        rows = layout._scan(commit.folders, stored).where(~F.col(DELETED).eqNullSafe(True))
-        if commit.upserts:
-            changes = layout._scan(commit.upserts, stored).select(commit.key, _VERSION).distinct()
-            is_older = F.coalesce(_VERSION, F.lit(0)) < F.col("_changed_in")
-            superseded = (F.col(commit.key) == F.col("_key")) & is_older
-            rows = rows.join(changes.toDF("_key", "_changed_in"), superseded, "left_anti")
-        return rows.select(*schema.names)
+        return self._resolve(self._commit(version), lambda rows: rows)
+
+    def read_keys(self, stored: DataFrame, key: str) -> DataFrame:
+        """The current rows whose key occurs in a stored table.
+
+        They are picked out before upserts are resolved, so the others need not be shuffled.
+        """
+        return self._resolve(self._commit(), lambda rows: rows_with_keys(rows, stored, key))
 
     def draft(self, rows: DataFrame, split_by: str | None = None, **options) -> Draft:
         """Write rows without publishing them, so that a job can check them first.
@@ -256,6 +252,21 @@ class Table:
             return [f"{draft.folder}/{name}" for name in location.subfolders()]
         return [draft.folder]
 
+    def _resolve(self, commit: _Commit, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The picked rows of a commit, without those that a later upsert replaced or deleted."""
+        layout = Table(self.spark, self.path, commit.partition_by, commit.file_format)
+        schema = StructType.fromJson(commit.schema)
+        if commit.key is None:
+            return pick(layout._scan(commit.folders, schema)).select(*schema.names)
+        stored = StructType(schema.fields + _UPSERT_FIELDS)
+        rows = pick(layout._scan(commit.folders, stored)).where(~F.col(DELETED).eqNullSafe(True))
+        if commit.upserts:
+            upserted = pick(layout._scan(commit.upserts, stored))
+            changes = upserted.select(commit.key, _VERSION).distinct().toDF("_key", "_changed_in")
+            is_older = F.coalesce(_VERSION, F.lit(0)) < F.col("_changed_in")
+            rows = rows.join(changes, (F.col(commit.key) == F.col("_key")) & is_older, "left_anti")
+        return rows.select(*schema.names)
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

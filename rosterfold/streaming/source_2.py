@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.execution import materialized, rows_with_keys, spread
+from rosterfold.execution import keys_of, materialized, spread
 from rosterfold.functions.nested import named
 from rosterfold.operators import merging
 from rosterfold.operators.deliveries import EMPTY_FILE, FAILED, good_records, with_row_numbers
@@ -120,11 +120,11 @@ def merge_records(
         )
         canonical.replace(records_of(alone))
 
-    def changed_records(arrived: DataFrame) -> DataFrame:
+    def changed_records(arrived: DataFrame, keys: DataFrame) -> DataFrame:
         load = F.struct("loaded_at", "row_no")
-        held = rows_with_keys(canonical.read(), arrived, KEY).select(KEY, load.alias("held"))
+        held = canonical.read_keys(keys, KEY).select(KEY, load.alias("held"))
         newer = arrived.join(held, KEY, "left").where(F.isnull("held") | (load > F.col("held")))
-        partners = merging.as_side(rows_with_keys(standing.read(), arrived, KEY), SOURCE_1)
+        partners = merging.as_side(standing.read_keys(keys, KEY), SOURCE_1)
         paired = newer.join(partners, KEY, "left")
         staged = normalize_source_2(paired, run_time, (*STAGED, "loaded_at", SOURCE_1))
         record = F.struct(*STAGED).alias(SOURCE_2)
@@ -135,7 +135,7 @@ def merge_records(
         columns = (KEY, "row_no", "loaded_at", "json_line")
         keyed = stage_source_2(spread(batch, "row_no"), run_time, columns)
         latest = first_per_group(keyed, [KEY], [F.desc("loaded_at"), F.desc("row_no")])
-        with materialized(latest) as arrived:
-            canonical.upsert(changed_records(arrived), KEY)
+        with materialized(latest) as arrived, keys_of(arrived, KEY) as keys:
+            canonical.upsert(changed_records(arrived, keys), KEY)
 
     return start(raw, checkpoint, handle, every)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.execution import materialized, rows_with_keys
+from rosterfold.execution import keys_of, materialized, rows_with_keys
 from rosterfold.functions.dates import utc_date
+from rosterfold.operators.skew import first_per_group
 from rosterfold.operators.updates import (
     as_claims,
     best_claims,
@@ -35,8 +36,8 @@ def _claims_of(updates: DataFrame, is_new: bool) -> DataFrame:
 
 
 def _fold_into(profiles: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The profiles of the people with newly arrived claims, once those are applied."""
-    stored = profiles_to_claims(rows_with_keys(profiles, arrived, KEY))
+    """Some people's profiles once their newly arrived claims are applied. New people get one."""
+    stored = profiles_to_claims(profiles)
     is_new = F.bool_and("is_new").alias("is_new")
     return claims_to_profiles(best_claims(stored.unionByName(arrived), is_new))
 
@@ -56,8 +57,11 @@ def upsert_profiles(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyless.append(batch.where(F.isnull(KEY)), batch_token(batch, batch_id))
-        with materialized(_claims_of(batch, is_new=True)) as arrived:
-            profiles.upsert(_fold_into(profiles.read(), arrived), KEY)
+        with (
+            materialized(_claims_of(batch, is_new=True)) as arrived,
+            keys_of(arrived, KEY) as keys,
+        ):
+            profiles.upsert(_fold_into(profiles.read_keys(keys, KEY), arrived), KEY)
 
     return start(updates, checkpoint, handle, every)
 
@@ -74,9 +78,10 @@ def track_pending_writes(
     def handle(batch: DataFrame, _: int) -> None:
         with (
             materialized(_claims_of(batch, is_new=True)) as arrived,
-            materialized(_fold_into(resolved.read(), arrived)) as touched,
+            keys_of(arrived, KEY) as keys,
+            materialized(_fold_into(resolved.read_keys(keys, KEY), arrived)) as touched,
         ):
-            documents = rows_with_keys(served, touched.withColumnRenamed(KEY, "doc_id"), "doc_id")
+            documents = rows_with_keys(served, keys.withColumnRenamed(KEY, "doc_id"), "doc_id")
             writes = pending_writes(touched, documents)
             resolved.upsert(touched, KEY)
             pending.upsert(writes.withColumn(DELETED, F.size("new_values") == 0), "doc_id")
@@ -99,7 +104,8 @@ def log_once(
     def handle(batch: DataFrame, _: int) -> None:
         first, last = batch.agg(F.min("received_on"), F.max("received_on")).first()
         logged = log.read().where(F.col("received_on").between(first, last))
-        fresh = batch.distinct().join(logged, "update_id", "left_anti")
+        unique = first_per_group(batch, ["update_id"], ["received_at"])
+        fresh = unique.join(logged, "update_id", "left_anti")
         log.append(fresh.hint("rebalance", "received_on"))
 
     return start(dated, checkpoint, handle, every)

@@ -32,6 +32,8 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         "profile @/feed.jsonl @/in @/reports --sample": 0,
         "drift @/in @/reports": 0,
         "convert @/in/2026-01-01 @/ndjson": 0,
+        "convert-deliveries @/in @/converted": 0,
+        "load-deliveries @/in @/in-turn": 1,
         "ingest @/in @/all @/checkpoint --files-per-batch 2": 1,
         "audit @/all": 0,
         "stream-stage @/in @/streamed @/other-checkpoint --json-files": 0,

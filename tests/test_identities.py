@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import local_frame
 from rosterfold.functions.hashing import is_held_out
-from rosterfold.operators import identities, matching
+from rosterfold.operators import identities, link_model, matching
 from rosterfold.plans import learning
 from rosterfold.queries.dataset import Dataset
 from rosterfold.sources.table import Table
@@ -117,3 +117,21 @@ def test_awkward_contacts_each_get_one_row(spark, tmp_path, awkward_folder):
     links = learning.learn_contact_links(data.table("raw_source_3"), data.raw_1(), tmp_path).rows
     assert tuples(links, "contact_id") == tuples(data.table("raw_source_3"), "contact_id")
     assert links.where("(score IS NULL) <> (predicted_id IS NULL)").isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_much_repeated_person_is_paired_once_with_each_contact(spark):
+    def record(number):
+        employers = [{"companyname": "Orbit"}, {"companyname": f"Other {number}"}]
+        names = {"firstname": "Ada", "lastname": "Vale"}
+        return {"linkedinid": "ada", **names, "experiencelist": employers}
+
+    first = table(spark, "raw_source_1", *map(record, range(200)))
+    contact = {"given_name": "Ada", "family_name": "Vail", "employer": "Orbit"}
+    contacts = matching.contact_names(table(spark, "raw_source_3", *[contact] * 200))
+
+    records = matching.person_names(first).withColumn("anchor", F.explode("employers"))
+    pairs = matching.join_similar_names(contacts.withColumnRenamed("employer", "anchor"), records)
+    assert pairs.count() == 200
+    people = link_model.describe_people(first)
+    assert link_model.compare(pairs, link_model.add_truth(contacts, people), people).count() == 200

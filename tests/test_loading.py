@@ -154,3 +154,25 @@ def test_the_two_stage_sample_depends_on_the_seed_alone(spark):
     assert sample(files, 0) == sample(files.repartition(5), 0) != sample(files, 1)
     assert len(sample(files, 0)) == 12
     assert all(json.loads(line) == {"n": number} for _, number, line in sample(files, 0))
+
+
+def test_deliveries_are_reported_one_by_one(spark, tmp_path):
+    write_files(tmp_path / "in/2026-01-01", GOOD)
+    write_files(tmp_path / "in/2026-01-08", BAD | {"late.json": '{"linkedin_id": "e"}'})
+    first, second = date(2026, 1, 1), date(2026, 1, 8)
+    loads = loading.load_deliveries(spark, f"{tmp_path}/in", tmp_path / "out", RUN_TIME)
+    assert tuples(loads) == [(first, 3, 0, 3, True, 3), (second, 4, 3, 1, False, 3)]
+    totals = loading.convert_deliveries(spark, f"{tmp_path}/in", tmp_path / "lines")
+    assert tuples(totals) == [(first, 3, 3, 6, 1, 0), (second, 1, 1, 1, 0, 3)]
+
+
+def test_the_audit_notices_rows_that_the_table_lacks(spark, tmp_path):
+    write_files(tmp_path / "in/2026-01-01", GOOD | BAD)
+    loading.load_source_2_replace(spark, f"{tmp_path}/in", tmp_path, RUN_TIME, skip_bad_files=True)
+    audit = loading.audit_load(spark, tmp_path).rows_or_raise()
+    totals = ("delivery_files", "delivery_failed", "delivery_records")
+    assert tuples(audit, *totals) == [(6, 3, 3)] * 6
+
+    raw = Table(spark, tmp_path / loading.RAW_2)
+    raw.replace(raw.read().where("record_no = 1"))
+    assert loading.audit_load(spark, tmp_path).failures == [loading.ROWS_DIFFER]

@@ -11,7 +11,7 @@ from rosterfold.execution import local_frame, materialize, materialized
 from rosterfold.session import shared_folder
 from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import DELETED, Table
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 @pytest.fixture
@@ -60,6 +60,18 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_can_delete(spark, tmp_path,
     assert all(Path(folder).exists() for folder in before)
 
 
+def test_a_few_keys_are_picked_out_before_upserts_are_resolved(spark, tmp_path, set_conf):
+    def numbers(start, end, value):
+        return spark.range(start, end).withColumn("value", F.lit(value))
+
+    table = Table(spark, tmp_path).replace(numbers(0, 9, "old")).upsert(numbers(3, 6, "new"), "id")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    picked = table.read_keys(materialize(spark.range(2, 4)), "id")
+    plan = plan_of(picked)
+    assert plan.index("LeftAnti") < plan.index("Exchange") < plan.index("LeftSemi")
+    assert tuples(picked) == [(2, "old"), (3, "new")]
+
+
 def test_many_upserts_are_compacted_unasked(spark, tmp_path, pairs):
     table = Table(spark, tmp_path)
     for n in range(18):
