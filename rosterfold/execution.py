@@ -22,6 +22,12 @@ SMALLEST_SPLIT_BYTES = 4 * 1024**2
 LARGEST_SPLIT_BYTES = 128 * 1024**2
 # The most Parquet that is ever broadcast. It takes several times as much in memory.
 BROADCAST_LIMIT_BYTES = 32 * 1024**2
+# Parquet measures a row group only every hundred rows, which is too late for rows of megabytes.
+_LARGE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 16 * 1024**2,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def fits_one_task(df: DataFrame) -> bool:
@@ -42,23 +48,38 @@ def spread(df: DataFrame, row_id: str, large_rows: bool = False) -> DataFrame:
     return df.repartition(cores, row_id)
 
 
-def _write_scratch(df: DataFrame) -> tuple[DataFrame, Location]:
+def _write_scratch(df: DataFrame, large_rows: bool = False) -> tuple[DataFrame, Location]:
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
-    df.write.parquet(folder)
+    df.write.options(**(_LARGE_ROW_OPTIONS if large_rows else {})).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder), Location(spark, folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor.
 
     This cuts the lineage and tells Spark the true size. The files go when the application ends.
     """
-    stored, scratch = _write_scratch(df)
+    stored, scratch = _write_scratch(df, large_rows)
     scratch.remove_on_exit()
     return stored
 
 
+class Passes:
+    """``materialize`` for the state of a loop: storing a pass releases the one before it."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        stored, scratch = _write_scratch(df)
+        scratch.remove_on_exit()
+        if self._latest:
+            self._latest.remove()
+        self._latest = scratch
+        return stored
+
+
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for streams, which may never end."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize
+from rosterfold.execution import Passes, materialize
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.ranking import greatest_first, newest_first
 from rosterfold.operators.skew import lookup_join
@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A chain halves with each pass, and the links never grow in number.
     """
-    links = materialize(links.distinct())
+    passes = Passes()
+    links = passes.store(links.distinct())
     while not _is_flat(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.store(_small_star(_large_star(links)))
     return links
 
 
