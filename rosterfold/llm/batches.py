@@ -18,25 +18,27 @@ from rosterfold.session import ship_package
 SLICE_BYTES = 4 * 1024**2
 
 
+def slices_of(texts: pa.BinaryArray, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Runs of rows that each hold at most ``slice_bytes`` of text besides their last row."""
+    _, bounds = unpack(texts)
+    _, firsts = np.unique(bounds[:-1] // slice_bytes, return_index=True)
+    return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]
+
+
 def map_texts(
     texts: DataFrame,
     work: Callable[[pa.RecordBatch], Mapping[str, ArrayLike]],
     schema: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The columns that ``work`` makes of each slice of rows, whose ``text`` it gets as UTF-8 bytes.
-
-    A slice holds at least one row, and at most ``slice_bytes`` of text besides its last row.
-    """
+    """The columns that ``work`` makes of each slice of rows, whose ``text`` it gets as bytes."""
     ship_package(texts.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, bounds = unpack(batch["text"])
-            _, firsts = np.unique(bounds[:-1] // slice_bytes, return_index=True)
-            for first, end in pairwise([*firsts, len(batch)]):
-                yield pa.RecordBatch.from_pydict(work(batch[first:end]), columns)
+            for rows in slices_of(batch["text"], slice_bytes):
+                yield pa.RecordBatch.from_pydict(work(batch[rows]), columns)
 
     return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, schema)
 

@@ -10,16 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize
+from rosterfold.execution import materialize, rows_with_keys
 from rosterfold.functions.nested import named
 from rosterfold.llm.documents import texts_of, whole_text
 from rosterfold.llm.exact_dedup import mark_exact_duplicates
 from rosterfold.llm.line_dedup import dedupe_lines
+from rosterfold.llm.lm_scoring import cross_entropy_difference
 from rosterfold.llm.mixing import cycled_weights, mix_sources
 from rosterfold.llm.packing import cut_into_pieces, pack_pieces
+from rosterfold.llm.quality_classifier import score_quality, train_quality_network
 from rosterfold.llm.quality_rules import apply_quality_rules
 from rosterfold.llm.sharding import assign_shards, link_equal
 from rosterfold.llm.simhash import find_near_duplicates
+from rosterfold.llm.toxicity import fit_ordinal, gather_examples, grade_by_evidence, score_toxicity
+from rosterfold.llm.training import is_held_out
 from rosterfold.queries.dataset import Dataset
 
 SEQUENCE_TOKENS = 2048
@@ -41,6 +45,22 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("documents")
 
 
+def _labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return Dataset(spark, folder).table("labels").select("doc_id", F.col(column).alias("label"))
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of quality that may be learned from: all but the held-out third."""
+    return _labels(spark, folder, "quality").where(~is_held_out())
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document is like those labelled good than like the corpus at large."""
+    docs = _documents(spark, folder)
+    good = materialize(quality_labels(spark, folder).where("label = 1").select("doc_id").distinct())
+    return cross_entropy_difference(docs, rows_with_keys(docs, good, "doc_id"))
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its tokens."""
     docs = _documents(spark, folder)
@@ -48,6 +68,13 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, and whether its label was kept out of training."""
+    docs = _documents(spark, folder)
+    scored = score_quality(docs, train_quality_network(docs, quality_labels(spark, folder)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its group of identical texts, and the one that stays."""
     return mark_exact_duplicates(_documents(spark, folder))
@@ -86,6 +113,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("clean_text")
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity, from 0 for clean to 3 for the most toxic."""
+    docs = _documents(spark, folder)
+    examples = grade_by_evidence(gather_examples(docs, _labels(spark, folder, "toxic")))
+    return score_toxicity(docs, fit_ordinal(examples))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines every document loses to earlier ones, with a digest of what it keeps."""
     deduped = dedupe_lines(_documents(spark, folder), min_documents=2, min_length=10)
