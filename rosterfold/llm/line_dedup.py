@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize, spread
-from rosterfold.functions.nested import let, named
+from rosterfold.functions.nested import let, named, or_empty
 from rosterfold.llm.documents import WHITE_SPACE, join_rows, row_key, texts_of
 from rosterfold.operators.skew import lookup_join
 
@@ -43,29 +43,37 @@ def _without(lines: Column, dropped: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(kept), lambda position: lines[position]), "\n")
 
 
+def _deduped(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
+    """Each original ``row``, with the positions ``dropped`` from it and the ``text`` that is left."""
+    hashed = materialize(_hashed_lines(docs, min_length))
+    losses = materialize(_dropped_positions(hashed, min_documents))
+    text, dropped = F.col("row.text"), F.col("dropped")
+    shortened = let(F.split(text, "\n"), lambda lines: _without(lines, dropped))
+    joined = join_rows(docs, row_key(), losses, "left")
+    return joined.withColumn("text", F.when(dropped.isNull(), text).otherwise(shortened))
+
+
 def dedupe_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
-    """Every row, with recurring lines cut from its ``text``, plus ``n_lines`` and ``n_dropped``.
+    """Every row's ``doc_id``, ``n_lines``, ``n_dropped``, and ``text`` without recurring lines.
 
     Lines are compared without the ASCII white space at their ends, and with A to Z in lower case.
     One of ``min_length`` code points or more that occurs in ``min_documents`` documents or more
     stays only in the one with the smallest ``doc_id``, as often as it occurs there. Lines are
     shuffled as hashes, and a text is put together again from the positions that it keeps.
 
-    A null or empty text is one empty line, and stays as it is. Rows that share a ``doc_id`` count as
-    one document, as do all rows without one, which rank last. Other columns are kept, but those
-    with the two new names are replaced. An empty table gives no rows.
+    A null or empty text is one empty line, and stays as it is. Rows that share a ``doc_id`` count
+    as one document, as do all rows without one, which rank last. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    hashed = materialize(_hashed_lines(docs, min_length))
-    losses = materialize(_dropped_positions(hashed, min_documents))
+    lines = F.size(F.split(F.coalesce("row.text", F.lit("")), "\n")).cast("long")
+    dropped = F.size(or_empty("dropped")).cast("long")
+    deduped = _deduped(docs.select("doc_id", "text"), min_documents, min_length)
+    return deduped.select("row.doc_id", *named(n_lines=lines, n_dropped=dropped), "text")
 
-    text, dropped = F.col("row.text"), F.col("dropped")
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    shortened = let(lines, lambda lines: _without(lines, dropped))
-    row = (
-        F.col("row")
-        .withField("text", F.when(dropped.isNull(), text).otherwise(shortened))
-        .withField("n_lines", F.size(lines).cast("long"))
-        .withField("n_dropped", F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
-    )
-    joined = join_rows(spread(docs, "doc_id"), row_key(), losses, "left")
-    return joined.select(row.alias("row")).select("row.*")
+
+def drop_recurring_lines(
+    docs: DataFrame, min_documents: int = 2, min_length: int = 10
+) -> DataFrame:
+    """Every row with all its columns, and the ``text`` that ``dedupe_lines`` leaves it."""
+    row = F.col("row").withField("text", F.col("text")).alias("row")
+    return _deduped(docs, min_documents, min_length).select(row).select("row.*")

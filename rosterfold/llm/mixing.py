@@ -56,16 +56,17 @@ class Mix:
     sized: DataFrame
     draws: DataFrame
 
-    def documents(self) -> DataFrame:
-        """The mixed rows, whole and in the order of ``shard`` and ``position``, with their ``epoch``.
+    def documents(self, *added: str) -> DataFrame:
+        """The mixed rows, whole, with each shard in one partition and in the order of positions.
 
-        Columns of those three names are replaced.
+        ``added`` names any of ``epoch``, ``shard`` and ``position``, to add or replace as columns.
         """
         row = F.col("row")
-        for name in ("epoch", "shard", "position"):
+        for name in added:
             row = row.withField(name, F.col(name))
-        drawn = join_rows(self.docs, row_key("source"), self.draws, "inner").select(row.alias("row"))
-        return drawn.select("row.*").repartition("shard").sortWithinPartitions("shard", "position")
+        drawn = join_rows(self.docs, row_key("source"), self.draws, "inner")
+        ordered = drawn.repartition("shard").sortWithinPartitions("shard", "position")
+        return ordered.select(row.alias("row")).select("row.*")
 
     def report(self) -> DataFrame:
         """Every input row's size and source, the words ``taken`` of it, and their ``places``."""

@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from rosterfold.llm import queries
-from rosterfold.llm.line_dedup import dedupe_lines
+from rosterfold.llm.line_dedup import dedupe_lines, drop_recurring_lines
 from tests.llm.support import corpus, odd_rows, run_on_documents
 from tests.support import assert_same_rows, rows, tuples
 
@@ -47,10 +47,10 @@ def test_lines_are_compared_trimmed_and_in_ascii_lower_case(spark):
 
 
 def test_odd_rows_keep_their_other_columns(odd_docs):
-    deduped = dedupe_lines(odd_docs)
-    assert deduped.columns == [*odd_docs.columns, "n_lines", "n_dropped"]
+    deduped, whole = dedupe_lines(odd_docs), drop_recurring_lines(odd_docs)
     assert_same_rows(deduped.select(COLUMNS), list(brute_force(odd_rows())))
-    assert_same_rows(deduped.drop(*COLUMNS[1:]), odd_docs.drop("text"))
+    assert_same_rows(whole.select("doc_id", "text"), deduped.select("doc_id", "text"))
+    assert_same_rows(whole.drop("text"), odd_docs.drop("text"))
 
 
 def test_a_hot_line_and_a_higher_threshold_without_broadcasts(spark, as_if_large):

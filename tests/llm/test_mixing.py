@@ -11,6 +11,8 @@ from rosterfold.llm.mixing import cycled_weights, mix_sources, named_weights
 from tests.llm.support import corpus, odd_rows, read_rows
 from tests.support import assert_same_rows, rows, tuples
 
+PLACE = ["epoch", "shard", "position"]
+
 
 def words_in(text):
     return len((text or "").encode().split())
@@ -55,7 +57,7 @@ def test_the_query_meets_every_target(spark, sample_folder):
 
 def test_odd_rows_are_reported_as_they_are_mixed(odd_docs):
     mix = mix_sources(odd_docs, cycled_weights(5, 2, 1), 1.5, 2, shards=3)
-    report, mixed = rows(mix.report()), rows(mix.documents())
+    report, mixed = rows(mix.report()), rows(mix.documents(*PLACE))
     assert_mixed(report, odd_rows())
     assert list(mixed[0]) == [*odd_docs.columns, "epoch"]
     reported = ((r["doc_id"], r["size"], *place.values()) for r in report for place in r["places"])
@@ -67,7 +69,7 @@ def test_shards_are_even_mixed_and_independent_of_partitioning(spark, set_conf,
     sources = ["hot", "hot", "rare", "unwanted"]
     docs = corpus(spark, [(i, "a b", sources[i % 4]) for i in range(8000)] + [(-1, "", "blank")])
     weight = named_weights({"hot": 1, "rare": 1, "blank": 1})
-    mixed = rows(mix_sources(docs, weight, 0.75, 3, shards=5).documents())
+    mixed = rows(mix_sources(docs, weight, 0.75, 3, shards=5).documents(*PLACE))
 
     times = Counter((row["source"], row["doc_id"]) for row in mixed)
     taken = Counter((source, n) for (source, _), n in times.items())
@@ -79,7 +81,7 @@ def test_shards_are_even_mixed_and_independent_of_partitioning(spark, set_conf,
         assert 60 < sum(row["source"] == "hot" for row in held[:200]) < 140
 
     set_conf("spark.sql.shuffle.partitions", "3")
-    assert_same_rows(mix_sources(docs.repartition(5), weight, 0.75, 3, 5).documents(), mixed)
+    assert_same_rows(mix_sources(docs.repartition(5), weight, 0.75, 3, 5).documents(*PLACE), mixed)
 
 
 @pytest.mark.parametrize("shards", [1, 7, 300])
