@@ -1,9 +1,9 @@
 """Strict parsing of JSON text with Spark's own parsers.
 
 Those parsers stop at the end of the first value and overlook whatever follows, so a line such as
-``{"a": 1} oops`` would pass. The text is therefore *sealed*: parsed as one element of a list whose
-other elements hold its checksum. They come out intact only if the text is exactly one value, and
-no text can imitate them, since it would have to contain its own checksum.
+``{"a": 1} oops`` would pass. The text is therefore *sealed*: parsed between markers that hold its
+checksum. They come out intact only if the text is exactly one value, and no text can imitate them,
+since it would have to contain its own checksum.
 """
 
 from __future__ import annotations
@@ -12,11 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterfold.functions.json_values import NUMBER_TOKEN, STRING_TOKEN, elements
+from rosterfold.functions.json_values import STRING_TOKEN, elements
 from rosterfold.functions.nested import let, struct_of
 
-# Unless told otherwise, ``from_json`` accepts single quotes, NaN, and times that are not ISO 8601.
+# By default ``from_json`` takes long strings, long numbers and deep nesting for invalid JSON.
+UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+# Unless told otherwise, it accepts single quotes, NaN, and times that are not ISO 8601.
 _STRICT_OPTIONS = {
+    **UNLIMITED,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
@@ -25,34 +28,60 @@ _STRICT_OPTIONS = {
     "timeZone": "UTC",
 }
 
-_UP_TO_NUMBER = rf'\G((?:{STRING_TOKEN}|[^"0-9-]++)*+)({NUMBER_TOKEN})'
+# The variant parser's limits cannot be raised. No text of up to this many bytes can exceed them.
+_SURELY_WITHIN_LIMITS = 990
+TOO_LARGE = "valid JSON has a string, number or nesting beyond the limits of Spark's variant type: "
+
+# Everything up to the next number outside a string, and that number if it is a whole, valid value.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+(?:[,\]}]|\z))"
+_UP_TO_NUMBER = rf'\G((?:{STRING_TOKEN}|[^"0-9-]++)*+)({_NUMBER})'
+# A cheap sign of a number that Spark would write differently: all but a plain integer.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
 
 def parse_strictly(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null."""
+    """The text as a variant if it is exactly one JSON value, else null.
+
+    Valid JSON that no variant can hold fails the job, rather than passing for invalid.
+    """
     checksum = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    # Each value is skipped as an unknown field, and would not fit a list if there were two.
+    skipped = F.concat(F.lit('[{"a":'), text, F.lit('},{"a":['), text, F.lit("]}]"))
+    is_valid = let(_parse_list(skipped, text, "struct<>"), lambda x: F.size(_unseal(x, text)) == 2)
+    is_too_large = (F.octet_length(text) > _SURELY_WITHIN_LIMITS) & is_valid
+    complaint = F.raise_error(F.concat(F.lit(TOO_LARGE), F.left(text, F.lit(200))))
 
     def unseal(pair: Column) -> Column:
         is_intact = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == checksum)
-        return F.when(is_intact, pair[0])
+        return F.when(is_intact, pair[0]).when(pair.isNull() & is_too_large, complaint)
 
     return let(elements(sealed), unseal)
 
 
-def _seal(text: Column) -> Column:
-    return F.concat(F.lit('{"_seal":'), F.xxhash64(text), F.lit("}"))
+def _markers(text: Column) -> list[Column]:
+    return [F.concat(F.lit(side), F.xxhash64(text)) for side in "<>"]
 
 
-def _parse_between(seal: Column, text: Column, item_type: str) -> Column:
-    """A struct of the ``items`` ``[seal, text, seal]``, with a ``problem`` if one does not fit."""
-    comma = F.lit(",")
-    sealed = F.concat(F.lit('{"items":['), seal, comma, text, comma, seal, F.lit("]}"))
-    return F.from_json(sealed, f"items array<{item_type}>, problem string", _STRICT_OPTIONS)
+def _parse_list(listed: Column, text: Column, item_type: str) -> Column:
+    """Parse a JSON array that was made from ``text``, with a ``problem`` if an item does not fit.
+
+    The markers are the keys of a map around it, so they cannot meet any key of the text's own.
+    """
+    first, last = _markers(text)
+    parts = ('{"sealed":{"', first, '":', listed, ',"', last, '":[]}}')
+    schema = f"sealed map<string,array<{item_type}>>, problem string"
+    return F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT_OPTIONS)
+
 
+def _unseal(parsed: Column, text: Column) -> Column:
+    """The items from ``_parse_list``, or null unless it was given exactly one array that fits."""
+    is_intact = F.map_keys(parsed["sealed"]) == F.array(*_markers(text))
+    return F.when(parsed["problem"].isNull() & is_intact, F.get(F.map_values(parsed["sealed"]), 0))
 
-def _items(parsed: Column) -> Column:
-    return F.when(parsed["problem"].isNull(), parsed["items"])
+
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def parse_sealed(text: Column, shape: StructType) -> Column:
@@ -61,43 +90,50 @@ def parse_sealed(text: Column, shape: StructType) -> Column:
     This skips the keys that ``shape`` lacks, which makes it faster than ``parse_strictly``.
     """
     fields = ",".join(f"`{field.name}`:{field.dataType.simpleString()}" for field in shape)
-    return _parse_between(_seal(text), text, f"struct<{fields},_seal:bigint>")
+    return _parse_list(_in_brackets(text), text, f"struct<{fields}>")
 
 
 def unseal_record(parsed: Column, text: Column) -> Column:
     """The struct from ``parse_sealed`` if the text is exactly one object that fits, else null."""
-    seals = F.array(F.xxhash64(text), F.lit(None), F.xxhash64(text))
-    is_intact = parsed["problem"].isNull() & (parsed["items"]["_seal"] == seals)
-    return F.when(is_intact, F.get(parsed["items"], 1).dropFields("_seal"))
+    return let(_unseal(parsed, text), lambda items: F.when(F.size(items) == 1, items[0]))
 
 
 def split_values(text: Column) -> Column:
     """A JSON array's elements, or any other value alone; null unless the text is valid JSON.
 
     Gives a struct of their ``texts``, on one line each, and whether they are ``all_objects``.
-    Unlike a variant, this has no size limit and keeps the order of keys.
+    Keys keep their order. Numbers keep their spelling, since they pass through the parser as
+    strings that are marked with the text's checksum.
     """
     is_array = text.rlike(r"\A\s*+\[")
-    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    listed = F.when(is_array, text).otherwise(_in_brackets(text))
 
-    def split(seal: Column) -> Column:
-        listed_seal = F.concat(F.lit("["), seal, F.lit("]"))
-        as_objects = _parse_between(listed_seal, listed, "array<struct<>>")
+    def split(array: Column) -> Column:
+        as_objects = _parse_list(array, text, "struct<>")
 
-        def unseal(parsed: Column) -> Column:
-            first, texts, last = (F.get(_items(parsed), place) for place in range(3))
-            is_intact = (first == F.array(seal)) & (last == F.array(seal))
+        def describe(texts: Column) -> Column:
             all_objects = as_objects["problem"].isNull() & F.forall(texts, F.isnotnull)
-            return F.when(
-                is_intact & (is_array | (F.size(texts) == 1)),
-                struct_of(texts=texts, all_objects=all_objects),
-            )
+            is_valid = texts.isNotNull() & (is_array | (F.size(texts) == 1))
+            return F.when(is_valid, struct_of(texts=texts, all_objects=all_objects))
+
+        return let(let(_parse_list(array, text, "string"), lambda x: _unseal(x, text)), describe)
+
+    def split_protected(mark: Column) -> Column:
+        def restore(line: Column) -> Column:
+            opened = F.replace(line, F.concat(F.lit('"'), mark))
+            return F.replace(opened, F.concat(mark, F.lit('"')))
 
-        return let(_parse_between(listed_seal, listed, "array<string>"), unseal)
+        found = let(quote_numbers(listed, mark), split)
+        return let(found, lambda x: x.withField("texts", F.transform(x["texts"], restore)))
 
-    return let(_seal(text), split)
+    protected = let(F.concat(F.lit("#"), F.xxhash64(text), F.lit("#")), split_protected)
+    return F.when(text.rlike(_RESPELLED_NUMBER), protected).otherwise(let(listed, split))
 
 
-def quote_numbers(text: Column) -> Column:
-    """Valid JSON text with each number turned into a string, which preserves its spelling."""
-    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+def quote_numbers(text: Column, mark: Column | str = "") -> Column:
+    """The text with each number turned into a string, between two marks, to keep its spelling.
+
+    The result is valid JSON exactly if the text is.
+    """
+    replacement = F.concat(*map(F.lit, ('$1"', mark, "$2", mark, '"')))
+    return F.regexp_replace(text, F.lit(_UP_TO_NUMBER), replacement)

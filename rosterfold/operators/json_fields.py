@@ -78,9 +78,14 @@ def _exact_record(shape: StructType) -> Column:
     """
     text, record = F.col("json_line"), F.col("record")
     in_doubt = record.isNull() | any_leaf(record, shape, lambda leaf: leaf.rlike(_DOUBTFUL_TEXT))
-    values = F.try_parse_json(quote_numbers(text)).try_cast(with_leaves(shape, VariantType()))
-    reread = let(values, lambda found: map_leaves(found, shape, J.scalar_text))
-    return F.when(in_doubt, F.when(J.is_object(parse_strictly(text)), reread)).otherwise(record)
+
+    def reread(document: Column) -> Column:
+        values = document.try_cast(with_leaves(shape, VariantType()))
+        texts = let(values, lambda found: map_leaves(found, shape, J.scalar_text))
+        return F.when(J.is_object(document), texts)
+
+    as_spelled = let(quote_numbers(text), parse_strictly)
+    return F.when(in_doubt, let(as_spelled, reread)).otherwise(record)
 
 
 def _allow_repeated_keys(rows: DataFrame) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType, VariantType
 
 from rosterfold import schemas
 from rosterfold.functions import json_values as J
+from rosterfold.functions.json_parsing import UNLIMITED
 from rosterfold.functions.nested import let
 from rosterfold.functions.shapes import any_leaf, only_leaves, with_leaves
 from rosterfold.operators.json_fields import compute_once, parse_records
@@ -37,5 +38,5 @@ def _has_stand_in_for_text(text: Column, schema: StructType) -> Column:
     Spark refuses every other mismatch itself, but would turn a number into text or into a time.
     """
     textual = only_leaves(schema, (schemas.TEXT, schemas.INSTANT))
-    values = F.from_json(text, with_leaves(textual, VariantType()))
+    values = F.from_json(text, with_leaves(textual, VariantType()), UNLIMITED)
     return let(values, lambda found: any_leaf(found, textual, J.is_other_than_text))

@@ -13,7 +13,7 @@ from rosterfold import schemas
 from rosterfold.functions import errors
 from rosterfold.functions import json_values as J
 from rosterfold.functions.dates import parse_instant, parse_month
-from rosterfold.functions.json_parsing import parse_strictly, quote_numbers
+from rosterfold.functions.json_parsing import parse_sealed, quote_numbers, unseal_record
 from rosterfold.functions.nested import as_rows, let, non_null, struct_of
 from rosterfold.functions.text import to_int64
 from rosterfold.operators.json_fields import compute_once, extract_json_fields, parse_records
@@ -27,34 +27,45 @@ _CONVERSIONS = {
 }
 
 
-def count_missing(rows: DataFrame, source: str, is_missing: Mapping[str, Column]) -> DataFrame:
-    """One row: a source's ``total_rows``, and how many of them miss each critical field."""
-    return rows.agg(
+def _count_missing(source: str, is_missing: Mapping[str, Column]) -> list[Column]:
+    return [
         F.lit(source).alias("source"),
         F.count("*").alias("total_rows"),
         *(F.count_if(test).alias(f"missing_{field}") for field, test in is_missing.items()),
-    )
+    ]
 
 
-def validate_sources(raw_source_1: DataFrame, raw_source_2: DataFrame) -> DataFrame:
-    """Rows and missing critical fields of both sources. An unreadable line misses every field."""
-    typed = {
+def missing_in_source_1() -> list[Column]:
+    """Aggregates of raw rows: their number, and how many of them miss each critical field."""
+    is_missing = {
         KEY: F.isnull("linkedinid"),
         "name": F.isnull("fullname"),
         "last_updated": F.isnull("lastupdated"),
         # One field of the list is null exactly when the list is, and spares reading the others.
         "experience": F.isnull("experiencelist.companyid"),
     }
-    shape = schemas.record(linkedin_id=TEXT, name=TEXT, experience=schemas.records())
+    return _count_missing(SOURCE_1, is_missing)
+
+
+def missing_in_source_2() -> list[Column]:
+    """The same for each ``json_line`` beside its extracted key, ``name`` and ``experience``."""
     # Only the few lines without a job are read again, to see what stands in the list's place.
-    experience = J.member(parse_strictly(F.col("json_line")), "experience")
-    scraped = {
+    text = F.col("json_line")
+    parsed = parse_sealed(text, schemas.record(experience=TEXT))
+    experience = let(parsed, lambda sealed: unseal_record(sealed, text))["experience"]
+    is_missing = {
         KEY: F.isnull(KEY),
         "name": F.isnull("name"),
-        "experience": F.when(F.size("experience") == 0, let(experience, J.is_missing)),
+        "experience": F.when(F.size("experience") == 0, experience.isNull()),
     }
-    first = count_missing(raw_source_1, SOURCE_1, typed)
-    second = count_missing(extract_json_fields(raw_source_2, shape), SOURCE_2, scraped)
+    return _count_missing(SOURCE_2, is_missing)
+
+
+def validate_sources(raw_source_1: DataFrame, raw_source_2: DataFrame) -> DataFrame:
+    """Rows and missing critical fields of both sources. An unreadable line misses every field."""
+    shape = schemas.record(linkedin_id=TEXT, name=TEXT, experience=schemas.records())
+    first = raw_source_1.agg(*missing_in_source_1())
+    second = extract_json_fields(raw_source_2, shape).agg(*missing_in_source_2())
     return first.unionByName(second, allowMissingColumns=True)
 
 

@@ -4,9 +4,11 @@ import json
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rosterfold import schemas
+from rosterfold.operators import staging, validation
 from rosterfold.operators.deliveries import file_log, good_records, split_files
 from rosterfold.operators.json_fields import extract_json_fields, parse_documents
 from rosterfold.operators.typed_json import type_lines
@@ -28,6 +30,11 @@ def parse(text, **options):
         return INVALID
 
 
+def as_spelled(text):
+    """The parsed text, with each number as a tuple of its characters."""
+    return parse(text, parse_int=tuple, parse_float=tuple)
+
+
 def text_of(holder, key):
     value = holder.get(key) if isinstance(holder, dict) else None
     if isinstance(value, bool):
@@ -52,8 +59,9 @@ def mangled():
             inserted = chance.choice(["", *'{}[],:"\\ \t1.e'])
             characters[place : place + chance.randint(0, 1)] = inserted
         texts.append("".join(characters))
-    escapes = ['{}],"items":[{"_seal":1},{}', '{"a":1},{"_seal":0}]}', '{"a":"x","_seal":5}']
-    return [*texts, *BROKEN_JSON, *escapes, '{"a": 1, "a": 2.0}', '{"A": "x"}']
+    escapes = ['{}],"x":[{}', '{}]},"sealed":{"x":[{}', "{}]}}", '[{}],"x":[]', '{"_seal":"x"}']
+    numbers = ['[{"a": 1.50, "z": [1e2, 1e400, -0, 12345678901234567890.5]}]', '{"a":1.5,2.5:1}']
+    return [*texts, *BROKEN_JSON, *escapes, *numbers, '{"a": 1, "a": 2.0}', '{"A": "x"}']
 
 
 def test_a_document_is_exactly_one_json_value(spark, mangled):
@@ -77,9 +85,9 @@ def test_files_give_their_records_or_nothing(spark, mangled):
     found = {text: [] for (text,) in tuples(loaded, "file_path")}
     for text, _, line in tuples(good_records(files), "file_path", "record_no", "json_line"):
         assert "\n" not in line
-        found[text].append(json.loads(line))
+        found[text].append(as_spelled(line))
 
-    listed = {text: value if isinstance(value := parse(text), list) else [value] for text in texts}
+    listed = {t: value if isinstance(value := as_spelled(t), list) else [value] for t in texts}
     good = {t: items for t, items in listed.items() if all(isinstance(i, dict) for i in items)}
     assert found == good
 
@@ -90,10 +98,24 @@ def test_a_very_long_line_is_read_whole(spark):
     assert tuples(fields, "a", "items.b") == [("1.0", [about])]
 
 
+@pytest.mark.parametrize(
+    "field",
+    [f'"about": "{"x" * 21_000_000}"', f'"z": {"9" * 1200}', f'"z": {"[" * 1100}{"]" * 1100}'],
+    ids=["long string", "long number", "deep nesting"],
+)
+def test_an_oversized_line_is_staged_and_never_passes_for_invalid(spark, field):
+    raw = raw_2(spark, f'{{"linkedin_id": "a", {field}}}')
+    assert tuples(staging.stage_source_2(raw, utc(2026, 2, 5)), "linkedin_id") == [("a",)]
+    assert tuples(validation.screen_source_2(raw), "rejection.error") == [(None,)]
+    with pytest.raises(PySparkException, match="beyond the limits"):
+        parse_documents(raw).where("document IS NULL").count()
+
+
 def test_typed_lines_refuse_values_of_another_kind(spark):
     statuses = {
         '{"unknown": [1], "linkedinid": 5, "skills": [null], "experienceList": [null]}': "loaded",
         '{"linkedinNumID": -9223372036854775808, "lastUpdated": "2026-01-19"}': "loaded",
+        '{"linkedinID": "a", "_seal": 1, "sealed": 2, "problem": 3}': "loaded",
         " \t\r": "blank",
         '{"id": 5}': "bad",
         '{"linkedinNumID": 9223372036854775808}': "bad",
