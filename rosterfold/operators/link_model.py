@@ -14,15 +14,20 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterfold.execution import materialize
 from rosterfold.functions.hashing import is_held_out
-from rosterfold.functions.nested import named, struct_of
+from rosterfold.functions.nested import named, or_empty, struct_of
 from rosterfold.functions.ranking import best_non_null, greatest_first
-from rosterfold.operators.matching import join_similar_names, person_names
-from rosterfold.operators.skew import lookup_join
+from rosterfold.operators.matching import person_names, respell
+from rosterfold.operators.skew import lookup_join, salted_join
 from rosterfold.schemas import KEY
 
 LINK_THRESHOLD = 0.5
 
+_CLUES = ("employer", "title", "town")
+# Pairing a contact with this many namesakes costs no more than narrowing them down.
+_FEW_BEARERS = 8
+
 
 def describe_people(raw_source_1: DataFrame) -> DataFrame:
     """Each person's names, town, employers and titles, each from the last record that has it."""
@@ -39,36 +44,80 @@ def add_truth(contacts: DataFrame, people: DataFrame) -> DataFrame:
     return labelled.withColumn("split", split).drop("slug")
 
 
-def _sole_bearers(people: DataFrame, *columns: str) -> DataFrame:
-    """The people whose values in these columns nobody else has."""
-    groups = people.groupBy(*columns).agg(F.min(KEY).alias(KEY), F.count("*").alias("bearers"))
-    return groups.where(F.col("bearers") == 1).drop("bearers")
+def _full_name(first: Column | str = "first") -> Column:
+    return F.to_json(F.array(first, "last"))
+
 
+def _sought_names(contacts: DataFrame, people: DataFrame) -> DataFrame:
+    """Each contact under their own ``name``, and the similar ones at their employer or town."""
+    contacts = contacts.select("contact_id", "first", "last", *_CLUES)
+    respelled = respell(
+        contacts.withColumn("anchor", F.explode(F.array("employer", "town"))),
+        people.withColumn("anchor", F.explode(F.array_append(or_empty("employers"), people.town))),
+    )
+    spellings = contacts.unionByName(respelled.drop("anchor")).dropna(subset=["first", "last"])
+    first = F.col("first")
+    name = _full_name(F.when(_is_initial(first), F.substring(first, 1, 1)).otherwise(first))
+    return spellings.select("contact_id", name.alias("name"), *_CLUES).distinct()
 
-def _anchored(people: DataFrame) -> DataFrame:
-    """Each name with an ``anchor``: every employer, and the town if it singles the person out."""
-    at_work = people.select(F.explode("employers").alias("anchor"), "first", "last", KEY)
-    at_home = _sole_bearers(people.withColumnRenamed("town", "anchor"), "anchor", "first", "last")
-    return at_work.unionByName(at_home)
 
+def _borne_names(people: DataFrame) -> DataFrame:
+    """Each person under their full ``name``, and under their initial and last name."""
+    forms = F.array(_full_name(), _full_name(F.substring("first", 1, 1)))
+    named_people = people.dropna(subset=["first", "last"])
+    return named_people.withColumn("name", F.explode(F.array_distinct(forms)))
 
-def candidate_pairs(contacts: DataFrame, people: DataFrame) -> DataFrame:
-    """The pairs worth scoring.
 
-    They share an anchor, and have nearly the same name or the same last name and initial. Or they
-    share a full name that no other person has.
+def _in_every_block(rows: DataFrame, **values: Column) -> DataFrame:
+    """A row for each ``block``: the name, with each of the clues either fixed or left open."""
+    for clue in _CLUES:
+        choices = F.array_append(F.array_compact(or_empty(values[clue])), F.lit(None))
+        rows = rows.withColumn(f"block_{clue}", F.explode(choices))
+    return rows.withColumn("block", F.to_json(F.array("name", *(f"block_{c}" for c in _CLUES))))
+
+
+def _best_namesakes(sought: DataFrame, bearers: DataFrame) -> DataFrame:
+    """For a common name, one person of every kind that the evidence can tell apart.
+
+    Namesakes who agree with a contact on the same clues, and lack the same others, get the same
+    score. Of each such group only the greatest key is paired, since that one would win the tie. A
+    person whom any combination of clues singles out is a group of their own.
     """
-    sought = contacts.withColumn("anchor", F.explode(F.array("employer", "town")))
-    similar = join_similar_names(sought, _anchored(people))
+    known = _in_every_block(
+        bearers, employer=F.col("employers"), title=F.col("titles"), town=F.array("town")
+    )
+    kind = F.array(
+        F.get("employers", 0).eqNullSafe(F.col("block_employer")),
+        F.get("employers", 0).isNull(),
+        *map(F.isnull, ("employers", "titles", "town")),
+    )
+    standing_in = known.groupBy("block", kind).agg(F.max(KEY).alias(KEY)).select("block", KEY)
+    probes = _in_every_block(sought, **{clue: F.array(clue) for clue in _CLUES})
+    return salted_join(probes, standing_in.hint("merge"), "block", ["contact_id"])
+
 
-    initial = F.substring("first", 1, 1)
-    initials = sought.where(_is_initial(F.col("first"))).withColumn("first", initial)
-    abbreviated = _anchored(people.withColumn("first", initial)).hint("merge")
-    by_initial = initials.join(abbreviated, ["anchor", "first", "last"])
-    by_name = contacts.join(_sole_bearers(people, "first", "last"), ["first", "last"])
+def candidate_pairs(contacts: DataFrame, people: DataFrame) -> DataFrame:
+    """The pairs worth scoring, each with the number of ``bearers`` of the name that links it.
 
-    pairs = (found.select("contact_id", KEY) for found in (similar, by_initial, by_name))
-    return reduce(DataFrame.union, pairs).distinct()
+    A contact meets the people with their name, with their initial and last name, or with a similar
+    name that is known at their employer or in their town. A common name is narrowed down by
+    employer, title and town, so the pairs grow with the contacts and not with the namesakes.
+    """
+    sought = materialize(_sought_names(contacts, people))
+    wanted = sought.select("name").distinct()
+    bearers = materialize(lookup_join(_borne_names(people), wanted, "name", [KEY], "semi"))
+    counts = bearers.groupBy("name").agg(F.count("*").alias("bearers"))
+    sought = lookup_join(sought, counts, "name", ["contact_id"], "inner")
+    bearers = lookup_join(bearers, counts, "name", [KEY], "inner")
+
+    is_rare = F.col("bearers") <= _FEW_BEARERS
+    rare = bearers.where(is_rare).select("name", KEY)
+    found = (
+        salted_join(sought.where(is_rare), rare, "name", ["contact_id"]),
+        _best_namesakes(sought.where(~is_rare), bearers.where(~is_rare)),
+    )
+    pairs = reduce(DataFrame.union, (some.select("contact_id", KEY, "bearers") for some in found))
+    return pairs.groupBy("contact_id", KEY).agg(F.min("bearers").alias("bearers"))
 
 
 def _is_initial(name: Column) -> Column:
@@ -102,13 +151,15 @@ def compare(pairs: DataFrame, contacts: DataFrame, people: DataFrame) -> DataFra
     """Each pair's ``features``, and its ``label``: whether it is the true one."""
     whole_contacts = contacts.select("contact_id", F.struct("*").alias("contact"))
     whole_people = people.select(KEY, F.struct("*").alias("person"))
-    joined = pairs.join(whole_contacts, "contact_id").join(whole_people, KEY)
+    joined = lookup_join(pairs, whole_people, KEY, ["contact_id"])
+    joined = joined.join(whole_contacts, "contact_id")
+    evidence = [*_evidence(F.col("contact"), F.col("person")), F.log("bearers")]
     return joined.select(
         "contact_id",
         KEY,
         "contact.split",
         *named(
-            features=array_to_vector(F.array(*_evidence(F.col("contact"), F.col("person")))),
+            features=array_to_vector(F.array(*evidence)),
             label=F.col("contact.true_id").eqNullSafe(F.col(KEY)).cast("double"),
         ),
     )

@@ -1,9 +1,9 @@
 """Matching contacts to people by name and employer, tolerating typos.
 
-Only names that share an employer and one exact name are compared, and where many do, not pair by
-pair. Cut a name into one more piece than the edits allowed, and at least one piece survives those
-edits, near its old place. So an equi-join on the pieces finds every match, and little else (Li et
-al., "Pass-Join", 2011).
+Each distinct name is searched for once, however many bear it. Only names that share an employer and
+one exact part are compared, and where many do, not pair by pair. Cut a name into one more piece
+than the edits allowed, and at least one piece survives those edits, near its old place. So an
+equi-join on the pieces finds every match, and little else (Li et al., "Pass-Join", 2011).
 """
 
 from __future__ import annotations
@@ -14,25 +14,28 @@ from pyspark.sql import functions as F
 from rosterfold.execution import materialize
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.text import match_form, profile_slug
-from rosterfold.operators.skew import lookup_join
+from rosterfold.operators.skew import lookup_join, salted_join
 from rosterfold.schemas import KEY
 
 MOST_EDITS = 2
 
 # Comparing a name with up to this many others costs no more than looking its pieces up.
 _FEW_NAMES = 20
+_NAME_PARTS = ["anchor", "first", "last"]
 
 
-def _either_name_exact(names: DataFrame, row_id: str) -> DataFrame:
-    """Two rows per name. Each has one of the names ``loose``, and the rest in a ``block``."""
+def _name() -> Column:
+    """One text for a row's anchor and both its names."""
+    return F.to_json(F.array(*_NAME_PARTS)).alias("name")
+
+
+def _either_name_exact(rows: DataFrame) -> DataFrame:
+    """Two rows per distinct ``name``, each with one name ``loose`` and the rest in a ``block``."""
     readings = as_rows(
-        struct_of(
-            block=F.concat_ws(":", exact, "anchor", F.lit(exact), F.length(exact).cast("string")),
-            loose=F.col(loose),
-        )
+        struct_of(block=F.to_json(F.array("anchor", F.lit(exact), exact)), loose=F.col(loose))
         for exact, loose in (("first", "last"), ("last", "first"))
     )
-    return names.dropna(subset=["anchor", "first", "last"]).select(row_id, readings)
+    return rows.select(*_NAME_PARTS).dropna().distinct().select(_name(), readings)
 
 
 def _each(low: Column, high: Column) -> Column:
@@ -72,17 +75,11 @@ def _probes(sought: DataFrame) -> DataFrame:
     )
 
 
-def join_similar_names(
-    contacts: DataFrame, people: DataFrame, edits: int = MOST_EDITS
-) -> DataFrame:
-    """The contacts and people with the same anchor, one name equal and the other within ``edits``.
-
-    Both sides have ``anchor``, ``first`` and ``last``, beside ``contact_id`` or the person's key.
-    A pair may come a few times, each with a ``distance``, but not once per copy of a person.
-    """
-    sought, known = _either_name_exact(contacts, "contact_id"), _either_name_exact(people, KEY)
-    wanted = materialize(sought.select("block").distinct())
-    known = materialize(lookup_join(known, wanted, "block", how="semi").distinct())
+def _similar_names(contacts: DataFrame, people: DataFrame, edits: int) -> DataFrame:
+    """A stored row for each sought ``name`` and ``known`` name within that ``distance`` of it."""
+    sought = materialize(_either_name_exact(contacts))
+    wanted = sought.select("block").distinct()
+    known = materialize(lookup_join(_either_name_exact(people), wanted, "block", ["name"], "semi"))
     crowded = materialize(known.groupBy("block").count().where(F.col("count") > _FEW_NAMES))
 
     # In a block that is not crowded, every name is one empty piece.
@@ -91,14 +88,45 @@ def join_similar_names(
         "whole": F.when(is_crowded, F.col("loose")).otherwise(""),
         "cuts": F.when(is_crowded, edits).otherwise(0),
     }
-    sought = lookup_join(sought, crowded, "block", ["contact_id"]).withColumns(cutting)
-    known = lookup_join(known, crowded, "block", [KEY]).withColumns(cutting)
+    sought = lookup_join(sought, crowded, "block", ["name"]).withColumns(cutting)
+    known = lookup_join(known, crowded, "block", ["name"]).withColumns(cutting)
 
+    entry = F.concat_ws(":", "block", "length", "piece", "text").alias("entry")
+    probes = _probes(sought).select(entry, "name", "loose")
     # Spark's size estimates ignore how the generators multiply rows, so it must not broadcast.
-    pieces = _pieces(known).withColumnRenamed("loose", "known").hint("merge")
-    candidates = _probes(sought).join(pieces, ["block", "length", "piece", "text"])
-    distance = F.levenshtein("loose", "known").alias("distance")
-    return candidates.select("contact_id", KEY, distance).where(F.col("distance") <= edits)
+    pieces = _pieces(known).select(entry, *named(known=F.col("name"), other=F.col("loose")))
+    candidates = salted_join(probes, pieces.hint("merge"), "entry", ["name"])
+    pairs = candidates.select("name", "known", F.levenshtein("loose", "other").alias("distance"))
+    return materialize(pairs.where(F.col("distance") <= edits).distinct())
+
+
+def _with_similar_names(contacts: DataFrame, people: DataFrame, edits: int) -> DataFrame:
+    """Each contact once for every ``known`` name that is near their own, with its ``distance``."""
+    sought = contacts.dropna(subset=_NAME_PARTS).select("*", _name())
+    return salted_join(sought, _similar_names(contacts, people, edits), "name", ["contact_id"])
+
+
+def respell(contacts: DataFrame, people: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
+    """Each contact under every ``first`` and ``last`` that ``join_similar_names`` would match."""
+    parts = F.from_json("known", "array<string>")
+    spellings = {name: parts[place] for place, name in enumerate(_NAME_PARTS)}
+    respelled = _with_similar_names(contacts, people, edits).withColumns(spellings)
+    return respelled.select(*contacts.columns)
+
+
+def join_similar_names(
+    contacts: DataFrame, people: DataFrame, edits: int = MOST_EDITS
+) -> DataFrame:
+    """The contacts and people with the same anchor, one name equal and the other within ``edits``.
+
+    Both sides have ``anchor``, ``first`` and ``last``, beside ``contact_id`` or the person's key.
+    A pair comes with a ``distance``, once for each of the person's names that matches. The contacts
+    of a common name are dealt out over many tasks.
+    """
+    bearers = people.dropna(subset=_NAME_PARTS).select(_name().alias("known"), KEY).distinct()
+    sought = _with_similar_names(contacts.select("contact_id", *_NAME_PARTS), people, edits)
+    pairs = salted_join(sought, bearers.hint("merge"), "known", ["contact_id"])
+    return pairs.select("contact_id", KEY, "distance")
 
 
 def contact_names(raw_source_3: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def describe_people(raw_source_1: DataFrame) -> DataFrame:
     titles = F.flatten(F.array_compact("experiencelist.positionlist"))["title"]
     tokens = F.concat(
         _tagged("headline", words(F.regexp_replace("headline", r"(?s) at .*", ""))),
+        _tagged("after at", words(F.regexp_extract("headline", r"(?s) at (.*)", 1))),
         _tagged("role", F.slice(titles, 1, 1)),
         _tagged("role word", words(F.get(titles, 0))),
         _tagged("title", words(F.array_join(titles, " "))),

@@ -13,14 +13,18 @@ from collections.abc import Callable, Hashable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.execution import fits_one_task, is_broadcastable, materialize, shuffle_partitions
+from rosterfold.execution import (
+    LARGEST_SPLIT_BYTES,
+    fits_one_task,
+    is_broadcastable,
+    materialize,
+    shuffle_partitions,
+)
 from rosterfold.sources.filesystem import input_bytes
 
 # Each hot key, with the number of slices to cut it into.
 HotKeys = dict[Hashable, int]
 
-# A key that is not among this many largest holds under a thousandth of the rows, and stays whole.
-_MOST_HOT_KEYS = 1000
 _SLICES_PER_PARTITION = 4
 _SMALLEST_SLICE_ROWS = 50
 # How much input is sampled in search of hot keys, and the share where its size is unknown.
@@ -42,9 +46,11 @@ def probe_hot_keys(raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], ke
     sample = raw if share >= 1 else raw.sample(max(share, _SMALLEST_SAMPLE_SHARE), seed=0)
 
     counts = prepare(sample).where(F.col(key).isNotNull()).rollup(key).count()
-    largest = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    total = largest.pop(None, 0)
-    slice_rows = max(total / (_SLICES_PER_PARTITION * partitions), _SMALLEST_SLICE_ROWS)
+    frequent = counts.where(F.col("count") > _SMALLEST_SLICE_ROWS).orderBy(F.desc("count"))
+    # Fewer keys than there are slices can each hold more than a slice, so none is missed.
+    slices = _SLICES_PER_PARTITION * partitions
+    largest = dict(frequent.take(slices + 1))
+    slice_rows = max(largest.pop(None, 0) / slices, _SMALLEST_SLICE_ROWS)
     return {value: math.ceil(n / slice_rows) for value, n in largest.items() if n > slice_rows}
 
 
@@ -76,12 +82,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a stored table, or an aggregate of one, that has one row per key.
 
-    A small lookup is broadcast. Otherwise facts with a hot or null key are dealt out by their
-    ``row_id`` columns, and only the lookup rows of hot keys are copied. ``how`` is ``left``,
-    ``inner`` or ``semi``.
+    A small lookup is broadcast, and a large one goes through ``salted_join``.
     """
     if is_broadcastable(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, row_id, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """A shuffled join in which facts with a hot or null key are dealt out by their ``row_id``.
+
+    Only the lookup rows of hot keys are copied. ``how`` is left, inner, semi or anti.
+    """
     hot = find_hot_keys(facts, key)
     salt = F.when(F.col(key).isNull(), _dealt(row_id)).otherwise(_own_slice(key, hot, row_id))
     copies = lookup.withColumn("_salt", _every_slice(key, hot))
@@ -128,6 +142,23 @@ def slice_in_order(rows: DataFrame, key: str, order: Sequence[Column], hot: HotK
     return rows.where(~is_hot).withColumn("slice", F.lit(0)).unionByName(sliced)
 
 
+def number_in_order(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """Number rows from 0 in the order of a column without repeats.
+
+    A large input is numbered in ranges, each shifted by the sizes of those before it.
+    """
+    ranges = min(input_bytes(rows) // LARGEST_SPLIT_BYTES, shuffle_partitions(rows.sparkSession))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(column)).cast("bigint") - 1
+    if ranges <= 1:
+        return rows.withColumn("_range", F.lit(0)).withColumn(number, place).drop("_range")
+    ranged = rows.repartitionByRange(ranges, column).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    shifts = ranged.groupBy("_range").count().select("_range", before.alias("_shift"))
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.withColumn(number, place + F.col("_shift")).drop("_range", "_shift")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:

@@ -53,7 +53,7 @@ def learn_contact_links(raw_source_3: DataFrame, raw_source_1: DataFrame, output
     """Train and save the link model, and store the links it proposes for keyless contacts."""
     people = materialize(link_model.describe_people(raw_source_1))
     contacts = materialize(link_model.add_truth(contact_names(raw_source_3), people))
-    pairs = link_model.candidate_pairs(contacts, people)
+    pairs = materialize(link_model.candidate_pairs(contacts, people))
     compared = materialize(link_model.compare(pairs, contacts, people))
     model = link_model.train(compared)
     links = materialize(link_model.predict(model, compared, contacts))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import local_frame
 from rosterfold.functions.hashing import is_held_out
-from rosterfold.operators import identities, link_model, matching
+from rosterfold.operators import identities, link_model, matching, portfolio_model
 from rosterfold.plans import learning
 from rosterfold.queries.dataset import Dataset
 from rosterfold.sources.table import Table
@@ -134,4 +134,60 @@ def test_a_much_repeated_person_is_paired_once_with_each_contact(spark):
     pairs = matching.join_similar_names(contacts.withColumnRenamed("employer", "anchor"), records)
     assert pairs.count() == 200
     people = link_model.describe_people(first)
+    pairs = link_model.candidate_pairs(contacts, people)
     assert link_model.compare(pairs, link_model.add_truth(contacts, people), people).count() == 200
+
+
+def person(key, first, last, employer=None, title=None, town=None):
+    return {
+        "linkedinid": key,
+        "firstname": first,
+        "lastname": last,
+        "experiencelist": [{"companyname": employer, "positionlist": [{"title": title}]}],
+        "locationdetails": {"locality": {"name": town}},
+    }
+
+
+def contact(first, last, employer=None, title=None, town=None):
+    columns = ("given_name", "family_name", "employer", "job_line", "town")
+    return dict(zip(columns, (first, last, employer, title, town)))
+
+
+def candidates(spark, people, contacts):
+    known = link_model.describe_people(table(spark, "raw_source_1", *people))
+    sought = matching.contact_names(table(spark, "raw_source_3", *contacts))
+    return set(tuples(link_model.candidate_pairs(sought, known), "contact_id", "linkedin_id"))
+
+
+@pytest.mark.parametrize("pilots", [1, 50])
+def test_namesakes_in_one_town_are_told_apart_by_title(spark, pilots):
+    titles = {"chemist": "Chemist"} | {f"pilot {n}": "Pilot" for n in range(pilots)}
+    people = [person(key, "Ann", "Lee", None, title, "Oslo") for key, title in titles.items()]
+    sought = [contact("ann", last, title="chemist", town="oslo") for last in ("lee", "leee")]
+    assert {(1, "chemist"), (2, "chemist")} <= candidates(spark, people, sought)
+
+
+def test_a_common_initial_at_one_employer_gives_few_pairs_and_every_true_one(spark):
+    numbers = range(1, 401)
+    people = [person(str(n), "John", "Smith", "Orbit", town=f"Town {n}") for n in numbers]
+    sought = [contact("J.", "Smith", "Orbit", town=f"Town {n}") for n in numbers]
+    pairs = candidates(spark, people, sought)
+    assert {(n, str(n)) for n in numbers} <= pairs and len(pairs) < 2 * 400
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_matches_of_a_hot_name_are_made_in_many_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = "'orbit' AS anchor", "'ann' AS first", "'lee' AS last"
+    contacts = spark.range(3000).selectExpr("id AS contact_id", *names)
+    people = spark.range(50).selectExpr("id AS linkedin_id", *names)
+    tasks = matching.join_similar_names(contacts, people).groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in tuples(tasks, "count")]
+    assert sum(sizes) == 3000 * 50 and max(sizes) < sum(sizes) / 3
+
+
+def test_the_whole_headline_reaches_the_category_model(spark):
+    given = {"linkedinid": "a", "headline": "Building at scale | Data Scientist"}
+    described = portfolio_model.describe_people(table(spark, "raw_source_1", given))
+    [(tokens,)] = tuples(described, "tokens")
+    assert {token.split(":")[1] for token in tokens} == {"building", "scale", "data", "scientist"}

@@ -63,7 +63,7 @@ def test_a_lookup_is_balanced_and_whole(spark, hot_key):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_exact_copies_without_an_id_are_balanced_too(spark, how):
     facts = keyed(spark, 30_000, "a").repartition(32, "a").drop("a")
     lookup = keyed(spark, 24_000, "b").groupBy("key").count()
@@ -72,6 +72,19 @@ def test_exact_copies_without_an_id_are_balanced_too(spark, how):
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+def test_any_number_of_keys_can_be_hot(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1000")
+    rows = spark.range(1500 * 60).select((F.col("id") % 1500).alias("key"))
+    assert len(skew.find_hot_keys(rows, "key")) == 1500
+
+
+@pytest.mark.parametrize("split_bytes", [100, 10**9])
+def test_rows_are_numbered_in_order_in_any_number_of_ranges(spark, monkeypatch, split_bytes):
+    monkeypatch.setattr(skew, "LARGEST_SPLIT_BYTES", split_bytes)
+    numbered = skew.number_in_order(spark.range(0, 3000, 3).repartition(5), "id", "number")
+    assert_same_rows(numbered, [{"id": 3 * n, "number": n} for n in range(1000)])
+
+
 def test_a_limit_per_group_applies_before_the_shuffle(spark):
     plan = plan_of(skew.top_per_group(keyed(spark, 100, "a"), ["key"], ["a"], 3, "rank"))
     assert plan.index("Exchange") < plan.index("Partial")
