@@ -11,7 +11,7 @@ from rosterfold.plans import curation, loading
 from rosterfold.plans.outcome import Outcome
 from rosterfold.plans.profile_report import ProfileReport
 from rosterfold.schemas import SOURCE_1, SOURCE_2
-from rosterfold.sources.files import read_files, scan_lines, with_delivery
+from rosterfold.sources.files import read_files, read_lines, with_delivery
 from rosterfold.sources.table import read_stored, store
 from rosterfold.streaming import source_2 as source_2_streams
 
@@ -19,21 +19,21 @@ from rosterfold.streaming import source_2 as source_2_streams
 def profile(
     spark: SparkSession, source_1_jsonl: str, source_2_folder: str, output: str, *, sample: bool
 ) -> Outcome:
-    """Profile every field of both vendors' files, and save the reports as JSON and Markdown.
+    """Profile every field of both vendors' files, and save the reports as JSON.
 
     A sample takes the first 10,000 lines of source 1, and 200 records each of 50 files of source 2.
     """
-    lines, files = scan_lines(spark, source_1_jsonl), read_files(spark, source_2_folder)
+    lines = read_lines(spark, source_1_jsonl)
+    files = deliveries.in_load_order(read_files(spark, source_2_folder))
     if sample:
-        lines, records = lines.limit(sampling.HEAD_LINES), sampling.sample_two_stage(files)
+        lines, records = sampling.sample_head(lines), sampling.sample_two_stage(files)
     else:
         records = deliveries.good_records(files)
-    numbered = deliveries.with_row_numbers(records)
 
-    report = ProfileReport({SOURCE_1: (lines, "serial"), SOURCE_2: (numbered, "row_no")}, output)
+    report = ProfileReport({SOURCE_1: (lines, "line_no"), SOURCE_2: (records, "row_no")}, output)
     outcome, summary = report.save_fields(), report.save_summary()
     report.save_samples()
-    return Outcome(summary, outcome.figures | {"report": report.save_page()}, outcome.failures)
+    return Outcome(summary, outcome.figures, outcome.failures)
 
 
 def drift(spark: SparkSession, deliveries_folder: str, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,12 @@ def query(spark: SparkSession, name: str, folder: str, *, output: str | None = N
     return Outcome(store(result, output) if output else result)
 
 
-def compact(spark: SparkSession, table: str, *, keep_versions: int = 2) -> Outcome:
-    """Fold a table's upserts into it, and list the folders that may now be removed."""
-    unused = Table(spark, table).compact().unused_folders(keep_versions)
-    return Outcome(figures={"unused_folders": unused})
+def compact(spark: SparkSession, table: str) -> Outcome:
+    """Rewrite a table that has been appended to, and list the folders that may now be removed."""
+    stored = Table(spark, table)
+    contents = stored.contents()
+    column, partitions = contents.partition_by, set(contents.partitions())
+    if len(contents.folders) > (len(partitions) if column else 1):
+        rows = stored.read().hint("rebalance", *filter(None, [column]))
+        stored.replace(dataclasses.replace(stored.draft(rows, column), token=contents.token))
+    return Outcome(figures={"unused_folders": stored.unused_folders()})

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize
 from rosterfold.functions.hashing import hash_id
 from rosterfold.functions.nested import as_rows, named, struct_of
 from rosterfold.functions.portfolio import classify_keywords
-from rosterfold.operators.gates import NULL_KEY_LIMIT, NULL_NAME_LIMIT
+from rosterfold.operators.gates import NORMAL_CHANGE_PERCENT, NULL_KEY_LIMIT, NULL_NAME_LIMIT
 from rosterfold.operators.history import pair_people
 from rosterfold.operators.periods import Periods
-from rosterfold.operators.skew import first_per_group, top_per_group
+from rosterfold.operators.skew import first_per_group, lookup_join, top_per_group
 from rosterfold.schemas import KEY
 
-# A change in size of up to this many percent is normal.
-NORMAL_CHANGE_PERCENT = 10
 # A drop is a bad export if one segment's excess loss explains this many percent of it.
 CLUSTERED_LOSS_PERCENT = 20
 
@@ -46,10 +44,8 @@ def snapshot_statistics(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_quality_gate(snapshots: DataFrame) -> DataFrame:
     """Four verdicts per snapshot: on null keys, change in size, null names and repeated keys."""
-    periods = Periods(snapshots, "snapshot_id")
-    sizes = snapshots.groupBy("snapshot_id").count()
-    before = sizes.select(periods.next().alias("snapshot_id"), F.col("count").alias("previous"))
-    statistics = snapshot_statistics(snapshots).join(before, "snapshot_id", "left")
+    rows_before = F.lag("row_count").over(Window.orderBy("snapshot_id"))
+    statistics = snapshot_statistics(snapshots).withColumn("previous", rows_before)
 
     def verdict(rule_id: str, severity: str | None, observed: Column, passed: Column) -> Column:
         return struct_of(
@@ -75,20 +71,18 @@ def snapshot_quality_gate(snapshots: DataFrame) -> DataFrame:
 
 def volume_drift(snapshots: DataFrame) -> DataFrame:
     """Each snapshot's change in rows, per source and, under a null source, overall."""
-    periods = Periods(snapshots, "snapshot_id")
     groups = [["snapshot_id", "source_system"], ["snapshot_id"]]
-    counts = snapshots.groupingSets(groups, *groups[0]).count()
-    series = counts.groupBy("source_system").agg(
-        F.map_from_entries(F.collect_list(F.struct("snapshot_id", "count"))).alias("counts")
-    )
-
-    def rows_in(snapshot: Column) -> Column:
-        return F.when(snapshot.isNotNull(), F.coalesce(F.col("counts")[snapshot], F.lit(0)))
-
-    count, previous = rows_in(F.col("snapshot_id")), rows_in(periods.previous())
-    return series.withColumn("snapshot_id", F.explode(periods.all)).select(
+    counts = materialize(snapshots.groupingSets(groups, *groups[0]).count())
+    # In a struct, the null source joins like any other.
+    counts = counts.select("snapshot_id", F.struct("source_system").alias("series"), "count")
+    series = counts.select("series").distinct()
+    expected = Periods(counts, "snapshot_id").each_from(series, F.lit(0))
+
+    count = F.coalesce("count", F.lit(0))
+    previous = F.lag(count).over(Window.partitionBy("series").orderBy("place"))
+    return expected.join(counts, ["snapshot_id", "series"], "left").select(
         "snapshot_id",
-        "source_system",
+        "series.source_system",
         *named(
             row_count=count,
             previous_count=previous,
@@ -123,8 +117,7 @@ def _segment_losses(pairs: DataFrame, dimensions: Mapping[str, Column]) -> DataF
         *named(previous_people=F.col("segment_people"), lost=F.col("segment_lost")),
     )
     occupied = counts.where(F.isnull("dimension") | (F.col("segment_people") > 0)).drop("people")
-    # There is one row of totals per snapshot, and ``Periods`` bounds their number.
-    return occupied.join(F.broadcast(totals), "snapshot_id")
+    return lookup_join(occupied, totals, "snapshot_id", ["dimension", "segment"], "inner")
 
 
 def deletion_profile(snapshots: DataFrame) -> DataFrame:
@@ -166,9 +159,8 @@ def triage_snapshot_drop(snapshots: DataFrame) -> DataFrame:
     segments = losses.withColumn("excess", F.when(F.col("segment").isNotNull(), excess))
     worst = first_per_group(segments, ["snapshot_id"], [F.desc("excess"), "dimension", "segment"])
 
-    later = snapshots.sparkSession.range(1, max(len(periods.values), 1), numPartitions=1)
     report = (
-        later.select(periods.at(F.col("id").cast("int")).alias("snapshot_id"))
+        periods.calendar.where("place > 0")
         .join(worst, "snapshot_id", "left")
         .fillna(0, ["people", "previous_people", "lost"])
     )
@@ -206,16 +198,17 @@ def sample_missing_ids(snapshots: DataFrame, k: int = 20) -> DataFrame:
 
 def key_overlap_approx(snapshots: DataFrame) -> DataFrame:
     """Estimate the people that every two snapshots share, from one theta sketch per snapshot."""
-    periods = Periods(snapshots, "snapshot_id")
     # A sketch skips empty strings, but '' is a key.
     hashed = F.when(F.col(KEY).isNotNull(), F.xxhash64(KEY))
     sketches = snapshots.groupBy("snapshot_id").agg(F.theta_sketch_agg(hashed, _KEY_SKETCH_BITS))
     sketches = materialize(sketches.toDF("snapshot_id", "keys"))
 
-    later_ids = F.filter(periods.all, lambda other: other > F.col("snapshot_id"))
+    periods = Periods(sketches, "snapshot_id")
+    renamed = {"snapshot_id": "earlier_id", "keys": "earlier"}
+    earlier = periods.locate(sketches).select(*renamed, "place").withColumnsRenamed(renamed)
     pairs = (
-        sketches.select("snapshot_id", "keys", F.explode(later_ids))
-        .toDF("earlier_id", "earlier", "later_id")
+        periods.each_from(earlier, F.col("place") + 1)
+        .withColumnRenamed("snapshot_id", "later_id")
         .join(sketches.toDF("later_id", "later"), "later_id")
     )
     key_sets = {

@@ -9,18 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize
+from rosterfold.execution import broadcast_if_small, materialize
 from rosterfold.functions import json_values as J
 from rosterfold.functions.json_parsing import split_values
 from rosterfold.functions.nested import let, named, or_empty, struct_of
 from rosterfold.operators.json_fields import compute_once, parse_documents
 from rosterfold.operators.json_paths import profile_paths
 from rosterfold.operators.periods import Periods
+from rosterfold.operators.skew import number_in_order
 from rosterfold.schemas import KEY
 
 LOADED, FAILED = "loaded", "failed"
 EMPTY_FILE = "the file is empty"
 
+# More than the records that fit into 2 GB, which is the longest text that Spark can hold.
+_ROW_NUMBERS_PER_FILE = 10**9
+
 
 def _checked_contents(text: Column) -> Column:
     """A struct of a file's ``lines``, one per record, or else its ``error``."""
@@ -50,7 +54,9 @@ def split_files(files: DataFrame) -> DataFrame:
         *kept, error, *named(records=F.array_size(lines).cast("bigint"), lines=lines)
     )
     rows = checked.select("*", F.posexplode_outer("lines").alias("record_no", "json_line"))
-    return rows.drop("lines").withColumn("record_no", F.col("record_no") + 1)
+    if "first_row_no" in kept:
+        rows = rows.withColumn("row_no", F.col("first_row_no") + F.col("record_no"))
+    return rows.drop("lines", "first_row_no").withColumn("record_no", F.col("record_no") + 1)
 
 
 def good_records(files: DataFrame) -> DataFrame:
@@ -58,9 +64,16 @@ def good_records(files: DataFrame) -> DataFrame:
     return split_files(files).where(F.col("record_no").isNotNull()).drop("records", "error")
 
 
-def with_row_numbers(records: DataFrame) -> DataFrame:
-    """Add the ``row_no`` that staging expects: the same in every load, but in no order."""
-    return records.withColumn("row_no", F.xxhash64("file_path", "record_no"))
+def in_load_order(files: DataFrame, earlier_files: int = 0) -> DataFrame:
+    """Add each file's ``first_row_no``, by which ``split_files`` gives the records a ``row_no``.
+
+    Those rise with the file's path and the place in the file, with gaps between files, and follow
+    the numbers of so many ``earlier_files``. Only the paths are sorted.
+    """
+    ranks = number_in_order(files.select("file_path").distinct(), "file_path", "rank")
+    first_row_no = (F.col("rank") + earlier_files) * _ROW_NUMBERS_PER_FILE + 1
+    starts = materialize(ranks.select("file_path", first_row_no.alias("first_row_no")))
+    return files.join(broadcast_if_small(starts), "file_path")
 
 
 def file_log(split: DataFrame) -> DataFrame:
@@ -121,6 +134,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
         F.sum(F.when(is_filled, F.col("count"))).alias("filled"),
     )
     records = periods.pair(counts.where(F.isnull("field")), [], F.col("count"))
+    records = records.select("delivery_date", "current", "previous")
     pairs = periods.pair(fields, ["field"], F.struct("types", "filled")).join(
         records.toDF("delivery_date", "current_records", "previous_records"), "delivery_date"
     )

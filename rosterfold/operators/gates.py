@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from rosterfold.functions.portfolio import PORTFOLIOS
 # Shares of null keys and of null names from which on data is not fit to serve.
 NULL_KEY_LIMIT = 0.001
 NULL_NAME_LIMIT = 0.01
+# A change in size of up to this many percent is normal.
+NORMAL_CHANGE_PERCENT = 10
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,46 @@ CANONICAL_RULES = (
         "sane_counts", "count_if(social_metrics.connections < 0 OR social_metrics.followers < 0)"
     ),
 )
+# Vendors always send a few impossible dates and counts. Only many of them hold up a release.
+RELEASE_RULES = tuple(
+    replace(rule, tolerated_share=0.05) if rule.rule_id.startswith("sane_") else rule
+    for rule in CANONICAL_RULES
+)
+
+_REQUIRED_FIELDS = (
+    "canonical_id",
+    "linkedin_id",
+    "identity",
+    "provenance.first_seen_at",
+    "provenance.last_merged_at",
+    "provenance.record_version",
+)
+_LISTS_OF_SOURCES = (
+    "provenance.source_systems",
+    "identity_sources.source_system",
+    "experience.source_system",
+    "education.source_system",
+)
+
+
+def record_rules(sources: Sequence[str]) -> list[GateRule]:
+    """That there are canonical records, each with its required fields and only these sources."""
+    known = f"array({', '.join(map(repr, sources))})"
+    return [
+        GateRule("has_records", "int(count(*) = 0)"),
+        GateRule("has_a_source", "count_if(get(provenance.source_systems, 0) IS NULL)"),
+        *(GateRule(f"required:{path}", f"count_if({path} IS NULL)") for path in _REQUIRED_FIELDS),
+        *(
+            GateRule(f"known_source:{path}", f"count_if(size(array_except({path}, {known})) > 0)")
+            for path in _LISTS_OF_SOURCES
+        ),
+    ]
+
+
+def size_rule(previous_rows: int) -> GateRule:
+    """That a table's size is close to an earlier one. Each row beyond that is a violation."""
+    normal = previous_rows * NORMAL_CHANGE_PERCENT // 100
+    return GateRule("stable_size", f"greatest(abs(count(*) - {previous_rows}) - {normal}, 0)")
 
 
 def read_rules(toml: str) -> list[GateRule]:

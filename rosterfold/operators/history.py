@@ -61,7 +61,7 @@ def snapshot_changelog(snapshots: DataFrame, fields: Sequence[str] = CONTENT_FIE
         "snapshot_id",
         KEY,
         *named(
-            previous_id=periods.previous(),
+            previous_id=F.col("previous_period"),
             change_type=change_type,
             changed_fields=F.when(change_type == "updated", differing).otherwise(F.array()),
         ),
@@ -98,8 +98,8 @@ def person_history(snapshots: DataFrame, fields: Sequence[str] = CONTENT_FIELDS)
     """
     periods = Periods(snapshots, "snapshot_id")
     place, content = F.col("place"), F.col("content")
-    people = snapshot_people(snapshots).select(
-        KEY, *named(place=periods.place(), content=F.struct(*fields))
+    people = periods.locate(snapshot_people(snapshots)).select(
+        KEY, "snapshot_id", "next_period", place, F.struct(*fields).alias("content")
     )
     in_order = Window.partitionBy(KEY).orderBy(place)
     continues = (F.lag(place).over(in_order) == place - 1) & (
@@ -107,16 +107,13 @@ def person_history(snapshots: DataFrame, fields: Sequence[str] = CONTENT_FIELDS)
     )
     starts = people.withColumn("since", F.when(continues, None).otherwise(place))
     states = starts.withColumn("since", F.max("since").over(in_order))
-    runs = states.groupBy(KEY, "since", content).agg(F.max(place).alias("until"))
-    return runs.select(
-        KEY,
-        *named(
-            valid_from=periods.at(F.col("since")),
-            valid_to=periods.at(F.col("until") + 1),
-            snapshots=F.col("until") - F.col("since") + 1,
-        ),
-        "content.*",
-    )
+    validity = {
+        "valid_from": F.min("snapshot_id"),
+        "valid_to": F.max_by("next_period", place),
+        "snapshots": F.count("*").cast("int"),
+    }
+    runs = states.groupBy(KEY, "since", content).agg(*named(**validity))
+    return runs.select(KEY, *validity, "content.*")
 
 
 def advance_versions(

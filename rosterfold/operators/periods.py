@@ -4,41 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.functions.nested import as_rows, struct_of
-
-# Periods grow with time, not with the data: this is over 25 years of daily deliveries.
-MOST_PERIODS = 10_000
+from rosterfold.execution import materialize
+from rosterfold.functions.nested import as_rows, named, struct_of
+from rosterfold.operators.skew import lookup_join
 
 
 class Periods:
-    """The values of a column that names periods, such as snapshot ids, in ascending order."""
-
-    def __init__(self, rows: DataFrame, column: str):
-        found = rows.select(column).distinct().orderBy(column).take(MOST_PERIODS + 1)
-        if len(found) > MOST_PERIODS:
-            raise ValueError(f"{column} has over {MOST_PERIODS} values; it does not name periods")
-        self.column = column
-        self.values = [row[0] for row in found]
-        self.all = F.lit(self.values).cast(f"array<{dict(rows.dtypes)[column]}>")
+    """The values of a column that names periods, such as snapshot ids, in ascending order.
 
-    def place(self) -> Column:
-        """The place of a row's period, from 0."""
-        return (F.array_position(self.all, F.col(self.column)) - 1).cast("int")
+    The stored ``calendar`` gives each its ``place`` from 0, its ``previous_period`` and its
+    ``next_period``. It grows with time, and not with the data.
+    """
 
-    def at(self, place: Column) -> Column:
-        """The period at a place; null before the first and after the last."""
-        return F.get(self.all, place)
+    def __init__(self, rows: DataFrame, column: str):
+        in_order = Window.orderBy(column)
+        neighbours = named(
+            place=F.row_number().over(in_order) - 1,
+            previous_period=F.lag(column).over(in_order),
+            next_period=F.lead(column).over(in_order),
+        )
+        values = rows.select(column).dropna().distinct()
+        self.column, self.calendar = column, materialize(values.select("*", *neighbours))
 
-    def previous(self) -> Column:
-        """The period before a row's own."""
-        return self.at(self.place() - 1)
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the calendar's columns to the rows that have a period."""
+        return lookup_join(rows, self.calendar, self.column, how="inner")
 
-    def next(self) -> Column:
-        """The period after a row's own."""
-        return self.at(self.place() + 1)
+    def each_from(self, rows: DataFrame, first: Column) -> DataFrame:
+        """Repeat each row with the calendar's columns of every period from the place ``first``."""
+        last = F.lit(self.calendar.count() - 1)
+        places = rows.withColumn("place", F.explode(F.when(first <= last, F.sequence(first, last))))
+        return lookup_join(places, self.calendar, "place")
 
     def pair(
         self, rows: DataFrame, keys: Sequence[str], value: Column, latest: Column | None = None
@@ -49,19 +48,21 @@ class Periods:
         greatest ``latest`` counts. Each row is offered to its own period and to the next, which
         takes one shuffle for all periods where joins would take two per period.
         """
+        own, before, after = map(F.col, (self.column, "previous_period", "next_period"))
         offers = as_rows(
             [
-                struct_of(period=F.when(self.place() > 0, F.col(self.column)), own=F.lit(True)),
-                struct_of(period=self.next(), own=F.lit(False)),
+                struct_of(period=own, earlier=before, own=F.lit(True)),
+                struct_of(period=after, earlier=own, own=F.lit(False)),
             ]
         )
-        offered = rows.select("*", offers).where(F.col("period").isNotNull())
+        offered = self.locate(rows).select("*", offers).dropna(subset=["period", "earlier"])
 
         def side(applies: Column) -> Column:
             if latest is None:
                 return F.max(F.when(applies, value))
             return F.max_by(value, F.when(applies, latest))
 
-        return offered.groupBy(F.col("period").alias(self.column), *keys).agg(
+        periods = F.col("period").alias(self.column), F.col("earlier").alias("previous_period")
+        return offered.groupBy(*periods, *keys).agg(
             side(F.col("own")).alias("current"), side(~F.col("own")).alias("previous")
         )

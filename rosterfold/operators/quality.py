@@ -26,10 +26,13 @@ def repeated_keys(rows: DataFrame, key: str = KEY) -> DataFrame:
     return rows.groupBy(key).count().where(F.col("count") > 1)
 
 
+def _sources() -> Column:
+    return F.array_join("provenance.source_systems", ",")
+
+
 def provenance_distribution(canonical: DataFrame) -> DataFrame:
     """Canonical records per combination of sources."""
-    sources = F.array_join("provenance.source_systems", ",").alias("sources")
-    return canonical.groupBy(sources).agg(F.count("*").alias("records"))
+    return canonical.groupBy(_sources().alias("sources")).agg(F.count("*").alias("records"))
 
 
 def error_count_histogram(canonical: DataFrame) -> DataFrame:
@@ -43,16 +46,17 @@ def verify_build(tables: Mapping[str, DataFrame], canonical: DataFrame) -> DataF
     checks = {
         "row_count": layer_counts(tables),
         "duplicates": repeated_keys(canonical).agg(F.lit(KEY), F.count("*")),
-        "sources": provenance_distribution(canonical),
-        "errors": error_count_histogram(canonical),
     }
+    groups = {"sources": _sources(), "errors": F.size("normalization_errors").cast("string")}
+    members = as_rows(struct_of(check_name=F.lit(name), item=by) for name, by in groups.items())
+    tallies = canonical.select(members).groupBy("check_name", "item").agg(F.count("*").alias("n"))
     parts = (
         counts.toDF("item", "n").select(
             *named(check_name=F.lit(name), item=F.col("item").cast("string")), "n"
         )
         for name, counts in checks.items()
     )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [*parts, tallies])
 
 
 def _at_least_one(count: Column | str) -> Column:

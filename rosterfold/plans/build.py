@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rosterfold.execution import run_together, spread
 from rosterfold.operators.deriving import derive_fields
@@ -15,11 +16,17 @@ from rosterfold.operators.gates import CANONICAL_RULES, GateRule, quality_gate
 from rosterfold.operators.merging import merge_canonical
 from rosterfold.operators.quality import verify_build
 from rosterfold.operators.skew import HotKeys, probe_hot_keys
-from rosterfold.operators.staging import stage_source_1, stage_source_2
-from rosterfold.operators.validation import validate_sources
+from rosterfold.operators.staging import (
+    STAGED,
+    drop_null_keys,
+    normalize_source_2,
+    stage_source_1,
+    stage_source_2,
+)
+from rosterfold.operators.validation import missing_in_source_1, missing_in_source_2
 from rosterfold.plans.outcome import Outcome, Steps
 from rosterfold.schemas import KEY
-from rosterfold.sources.table import Table, read_stored, store
+from rosterfold.sources.table import Contents, Table, read_stored, store
 
 RAW_1, RAW_2 = "raw_source_1", "raw_source_2"
 STAGED_1, STAGED_2 = "stg_source_1", "stg_source_2"
@@ -38,9 +45,9 @@ def build_people_canonical(
 ) -> Outcome:
     """Validate, stage, merge, derive and publish both raw tables, then verify what was written.
 
-    Every table under ``output`` is replaced in one step, so the build can be run again after any
-    stop. A failed step is reported and the steps that need it are skipped; under ``fail_fast``,
-    all later steps are.
+    Each source is parsed once, and no table changes before both are validated. Every table under
+    ``output`` is replaced in one step, so the build can be run again after any stop. A failed step
+    is reported and the steps that need it are skipped; under ``fail_fast``, all later steps are.
     """
     steps = Steps(fail_fast)
 
@@ -50,15 +57,20 @@ def build_people_canonical(
 
     raw_1 = steps.run("read source 1", read_stored, spark, source_1)
     raw_2 = steps.run("read source 2", _read_source_2, spark, source_2)
-    validation = steps.run("validate the sources", _validate, raw_1, raw_2)
-    staged_1, staged_2 = run_together(
+    staging = {name: Table(spark, f"{output}/{name}") for name in (STAGED_1, STAGED_2)}
+    validated = run_together(
         spark,
-        partial(write, STAGED_1, stage_source_1, raw_1),
-        partial(write, STAGED_2, stage_source_2, raw_2, run_time),
+        partial(steps.run, "validate source 1", _validate_1, staging[STAGED_1], raw_1),
+        partial(steps.run, "validate source 2", _validate_2, staging[STAGED_2], raw_2, run_time),
+    )
+    staged_1, staged_2 = (
+        steps.run(f"write {name}", _publish, table, source)
+        for (name, table), source in zip(staging.items(), validated)
     )
     canonical = write(CANONICAL, merge_and_derive, staged_1, staged_2, run_time)
     export = write(EXPORT, publish_view, canonical)
     verification = steps.run("verify", _verify, raw_1, raw_2, staged_1, staged_2, canonical, export)
+    validation = [source.counts for source in validated if source]
     figures = {"validation": validation, "seconds": steps.seconds}
     return Outcome(verification, figures, steps.failures)
 
@@ -70,8 +82,28 @@ def _read_source_2(spark: SparkSession, path: str) -> DataFrame:
     return spread(raw, "row_no")
 
 
-def _validate(raw_1: DataFrame, raw_2: DataFrame) -> list[dict]:
-    return [source.asDict() for source in validate_sources(raw_1, raw_2).collect()]
+class _Validated(NamedTuple):
+    """A source's counts of missing fields, and its staging draft from the same pass."""
+
+    counts: dict
+    draft: Contents
+
+
+def _validate_1(table: Table, raw: DataFrame) -> _Validated:
+    counts = Observation()
+    draft = table.draft(stage_source_1(raw.observe(counts, *missing_in_source_1())))
+    return _Validated(counts.get, draft)
+
+
+def _validate_2(table: Table, raw: DataFrame, run_time: datetime) -> _Validated:
+    counts, rows = Observation(), normalize_source_2(raw, run_time, (*STAGED, "name", "json_line"))
+    staged = drop_null_keys(rows.observe(counts, *missing_in_source_2()))
+    draft = table.draft(staged.select(*STAGED))
+    return _Validated(counts.get, draft)
+
+
+def _publish(table: Table, source: _Validated) -> DataFrame:
+    return table.replace(source.draft).read()
 
 
 def _verify(*layers: DataFrame) -> DataFrame:
@@ -122,10 +154,18 @@ def derive_again(canonical: Table, run_time: datetime) -> DataFrame:
 def promote_if_sound(
     canonical: DataFrame, output: str, rules: Sequence[GateRule] = CANONICAL_RULES
 ) -> Outcome:
-    """Save the gate's verdicts, and replace the released table only if all rules pass."""
-    outcome = Outcome(store(quality_gate(canonical, rules), f"{output}/{VERDICTS}"))
+    """Write a draft, save the gate's verdicts on it, and release it only if all rules pass."""
+    released = Table(canonical.sparkSession, f"{output}/{RELEASED}")
+    draft = released.draft(canonical)
+    outcome = judge(released.read(draft), rules, f"{output}/{VERDICTS}")
+    if not outcome.failures:
+        released.replace(draft)
+    return outcome
+
+
+def judge(stored: DataFrame, rules: Sequence[GateRule], path: str) -> Outcome:
+    """Save a gate's verdicts at a path, and fail for each rule that does not pass."""
+    outcome = Outcome(store(quality_gate(stored, rules), path))
     for verdict in outcome.rows.collect():
         outcome.fail_if(not verdict.passed, f"{verdict.rule_id}: {verdict.violations} violations")
-    if not outcome.failures:
-        store(canonical, f"{output}/{RELEASED}")
     return outcome

@@ -32,7 +32,7 @@ def _keep_valid(screened: DataFrame, source: str, row_id: str, output: str) -> D
     draft = valid.draft(screened.withColumn("verdict", verdict), split_by="verdict")
     valid.replace(draft.part("valid", raw_columns))
 
-    written, is_rejected = valid.preview(draft), F.col("verdict") == "rejected"
+    written, is_rejected = valid.read(draft), F.col("verdict") == "rejected"
     return written.where(is_rejected).select(
         *named(source=F.lit(source), row_id=F.col(row_id)),
         "rejection.*",
@@ -71,7 +71,7 @@ def store_one_per_person(
     table = Table(staged_1.sparkSession, f"{output}/{CANONICAL}")
     merged = merging.merge_one_per_person(staged_1, staged_2, run_time)
     draft = table.draft(derive_fields(merged, run_time))
-    repeated = repeated_keys(table.preview(draft))
+    repeated = repeated_keys(table.read(draft))
     if not repeated.isEmpty():
         return Outcome(repeated, failures=["some keys are repeated"])
     return Outcome(table.replace(draft).read())

@@ -17,15 +17,15 @@ from rosterfold.operators.deliveries import (
     describe_lines,
     file_log,
     file_totals,
+    in_load_order,
     ingest_audit,
     split_files,
-    with_row_numbers,
 )
 from rosterfold.plans.build import EXPORT, RAW_1, RAW_2, build_people_canonical
 from rosterfold.plans.outcome import Outcome
 from rosterfold.sources.files import many_small_files, read_files, read_lines, with_delivery
 from rosterfold.sources.filesystem import Location
-from rosterfold.sources.table import Draft, Table, store
+from rosterfold.sources.table import Contents, Table, store
 
 BAD_LINES, FILE_LOG = "source_1_bad_lines", "source_2_file_log"
 NDJSON, SKIPPED_FILES = "lines", "skipped_files"
@@ -53,18 +53,20 @@ def load_source_1_jsonl(
     is_bad = F.col("status") == typed_json.BAD
     lines = typed_json.type_lines(read_lines(spark, path), schemas.SOURCE_1_FEED)
     lines = lines.where(F.col("status") != typed_json.BLANK).select(
-        "line_no", "record.*", "file_path", "status", F.when(is_bad, lines.json_line).alias("text")
+        *("line_no", "record.*", "file_path", "file_line", "status"),
+        F.when(is_bad, lines.json_line).alias("json_line"),
     )
     raw = Table(spark, f"{output}/{RAW_1}")
     draft = raw.draft(lines, split_by="status")
-    written = raw.preview(draft)
+    written = raw.read(draft)
 
-    bad = written.where(is_bad).select("file_path", "line_no", F.col("text").alias("json_line"))
+    bad = written.where(is_bad).select("file_path", "file_line", "line_no", "json_line")
     bad_lines = store(bad, f"{output}/{BAD_LINES}").count()
-    outcome = Outcome(written.drop("text"), {"bad_lines": bad_lines})
+    outcome = Outcome(written.drop("json_line"), {"bad_lines": bad_lines})
     outcome.fail_if(bad_lines > budget, f"{bad_lines} bad lines are more than the {budget} allowed")
     if not outcome.failures:
-        raw.replace(draft.part(typed_json.LOADED, lines.drop("status", "text").columns))
+        columns = lines.drop("status", "file_line", "json_line").columns
+        raw.replace(draft.part(typed_json.LOADED, columns))
     return outcome
 
 
@@ -73,6 +75,7 @@ def line_report(load: Outcome) -> DataFrame:
     positions = F.size(F.flatten(F.array_compact(or_empty("experiencelist.positionlist"))))
     return load.rows.select(
         "file_path",
+        "file_line",
         "line_no",
         "status",
         "id",
@@ -88,16 +91,19 @@ def line_report(load: Outcome) -> DataFrame:
     )
 
 
-def draft_records(files: DataFrame, raw: Table, loaded_at: datetime) -> tuple[Draft, DataFrame]:
-    """Read the files once, into a draft of the raw table's new rows and a log of the files."""
-    rows = with_row_numbers(split_files(files.select("file_path", "file_text"))).withColumns(
+def draft_records(
+    files: DataFrame, raw: Table, loaded_at: datetime, earlier_files: int = 0
+) -> tuple[Contents, DataFrame]:
+    """Parse the files once, into a draft of the raw table's new rows and a log of the files."""
+    ordered = in_load_order(files.select("file_path", "file_text"), earlier_files)
+    rows = split_files(ordered).withColumns(
         {
             "loaded_at": instant(loaded_at),
             "holds": F.when(F.isnull("record_no"), "nothing").otherwise("record"),
         }
     )
     draft = raw.draft(rows, split_by="holds")
-    return draft.part("record", schemas.LOADED_RECORD.names), file_log(raw.preview(draft))
+    return draft.part("record", schemas.LOADED_RECORD.names), file_log(raw.read(draft))
 
 
 def load_source_2_replace(
@@ -167,7 +173,7 @@ def convert_to_ndjson(spark: SparkSession, folder: str, output: str) -> Outcome:
     lines = Table(spark, f"{output}/{NDJSON}", file_format="text")
     with many_small_files(spark):
         draft = lines.draft(rows.dropna(), split_by="holds")
-    notes = lines.preview(draft.part("skipped", ["json_line"]))
+    notes = lines.read(draft.part("skipped", ["json_line"]))
     listed = notes.select(F.json_tuple("json_line", *note).alias(*note))
     listed = store(listed, f"{output}/{SKIPPED_FILES}")
     lines.replace(draft.part("record", ["json_line"]))

@@ -9,11 +9,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rosterfold.execution import local_frame
+from rosterfold.execution import local_frame, materialize
 from rosterfold.functions.dates import in_utc, instant
 from rosterfold.operators.churn import is_normal_change, snapshot_statistics
 from rosterfold.operators.gates import NULL_KEY_LIMIT, NULL_NAME_LIMIT
-from rosterfold.operators.periods import Periods
+from rosterfold.operators.skew import lookup_join
 from rosterfold.sources.table import Table
 
 PROMOTED, PENDING, FAILED, REJECTED = "promoted", "pending", "failed", "rejected"
@@ -110,9 +110,12 @@ class SnapshotArchive:
     def store(self, snapshots: DataFrame) -> None:
         """Add the new snapshots. One that is stored or has expired is never written again."""
         if self._rows.exists():
-            known = Periods(self.snapshots(), "snapshot_id").values
-            known += [name for name, entry in self._entries().items() if entry.promoted_at]
-            snapshots = snapshots.where(~F.col("snapshot_id").isin(known))
+            known = self.snapshots().select("snapshot_id")
+            if self._catalog.exists():
+                promoted = self.catalog().dropna(subset="promoted_at")
+                known = known.union(promoted.select("snapshot_id"))
+            known = materialize(known.distinct())
+            snapshots = lookup_join(snapshots, known, "snapshot_id", how="anti")
         self._rows.append(snapshots)
 
     def publish(self, snapshots: DataFrame, announced: DataFrame, run_time: datetime) -> DataFrame:
@@ -167,10 +170,10 @@ class SnapshotArchive:
 
     def expire(self) -> list[str]:
         """Let go of the promoted snapshots beyond retention. Their folders may then be removed."""
-        entries = self._entries().values()
-        return self._rows.drop_partitions(
-            [entry.snapshot_id for entry in entries if entry.promoted_at and not entry.retained]
-        )
+        expired = [name for name, e in self._entries().items() if e.promoted_at and not e.retained]
+        before = self._rows.folders()
+        self._rows.replace(self._rows.contents().only(expired, keep=False))
+        return sorted({*before} - {*self._rows.folders()})
 
     def serve(self, as_of: datetime) -> DataFrame:
         """Point the serving view at the snapshot that was live at ``as_of``, and give its rows."""

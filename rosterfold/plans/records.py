@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterfold.operators.history import advance_versions, snapshot_changelog
 from rosterfold.operators.skew import lookup_join
 from rosterfold.schemas import KEY
+from rosterfold.sources.keyed import KeyedTable
 from rosterfold.sources.table import Table
 
 
@@ -34,7 +35,7 @@ def carry_forward_versions(snapshots: DataFrame, catalog: DataFrame, path: str)
     It holds each person's first and last sighting, and a version that rises with each change of
     content. The table's token is the last snapshot applied.
     """
-    versions = Table(snapshots.sparkSession, path)
+    versions = KeyedTable(snapshots.sparkSession, path, KEY)
     dates = catalog.select("snapshot_id", "snapshot_date")
     pending = lookup_join(snapshots, dates, "snapshot_id", ["row_id"], how="inner")
     if (applied := versions.token()) is not None:
@@ -42,17 +43,21 @@ def carry_forward_versions(snapshots: DataFrame, catalog: DataFrame, path: str)
     newest = _newest_id(pending)
     if newest is not None or not versions.exists():
         stored = versions.read() if versions.exists() else None
-        versions.upsert(advance_versions(stored, pending), KEY, token=newest)
+        versions.upsert(advance_versions(stored, pending), token=newest)
     return versions.read().withColumn("is_present", F.col("snapshot_id") == versions.token())
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, date: str = "merge_date", row_id: str = "row_id"
-) -> DataFrame:
-    """Store rows with one partition per date, clustered by key. Other dates stay as they are.
+def cluster_by_key(rows: DataFrame, date: str, row_id: str) -> DataFrame:
+    """Deal rows out in ranges of keys, so that Parquet's statistics find a person's one file.
 
-    Files hold consecutive ranges of keys, so Parquet's statistics skip all but one for a person.
     ``row_id`` lets a range end in the middle of a hot key.
     """
-    clustered = rows.repartitionByRange(date, KEY, row_id).sortWithinPartitions(date, KEY)
-    return Table(rows.sparkSession, path, partition_by=date).replace_partitions(clustered).read()
+    return rows.repartitionByRange(date, KEY, row_id).sortWithinPartitions(date, KEY)
+
+
+def write_partitioned(
+    rows: DataFrame, path: str, date: str = "merge_date", row_id: str = "row_id"
+) -> DataFrame:
+    """Store rows with one partition per date, clustered by key. Other dates stay as they are."""
+    table = Table(rows.sparkSession, path, partition_by=date)
+    return table.replace_partitions(cluster_by_key(rows, date, row_id)).read()

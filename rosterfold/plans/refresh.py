@@ -1,7 +1,7 @@
 """Applying a new delivery of source 2 to an existing build, or seeing what it would change.
 
-Only the people that the delivery names are merged again, so the cost of everything but the scans
-follows the size of the delivery and not that of the tables.
+Only the people that the delivery names are merged again, and only the parts of the tables that hold
+them are rewritten.
 """
 
 from __future__ import annotations
@@ -13,30 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize, run_together
-from rosterfold.operators.deliveries import good_records, with_row_numbers
+from rosterfold.operators.deliveries import good_records, in_load_order
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.export import compare_documents, serving_documents
 from rosterfold.operators.merging import merge_one_per_person
 from rosterfold.operators.skew import first_per_group, lookup_join
-from rosterfold.operators.staging import STAGED, stage_source_2
+from rosterfold.operators.staging import stage_source_2
 from rosterfold.plans.build import CANONICAL, EXPORT, STAGED_1, STAGED_2, merge_and_derive
 from rosterfold.schemas import KEY
-from rosterfold.sources.table import Table
+from rosterfold.sources.keyed import KeyedTable
+from rosterfold.sources.table import publish_together
 
 
 def refresh_canonical(files: DataFrame, output: str, run_time: datetime) -> DataFrame:
     """Upsert a delivery into the staging, canonical and export tables of a build in ``output``.
 
-    A person's new records take the place of all their earlier ones. Each table changes in one
-    step and no change depends on another, so running this again completes a stopped refresh.
+    A person's new records take the place of all their earlier ones. All tables change in the
+    same step, so a stopped refresh has changed nothing, and can simply be run again.
     Returns the canonical table, with each row's ``action``: inserted, refreshed or kept.
     """
     spark = files.sparkSession
     staged_1, staged_2, canonical, export = (
-        Table(spark, f"{output}/{name}") for name in (STAGED_1, STAGED_2, CANONICAL, EXPORT)
+        KeyedTable(spark, f"{output}/{name}", KEY)
+        for name in (STAGED_1, STAGED_2, CANONICAL, EXPORT)
     )
     before = canonical.read()
-    arrived = materialize(stage_source_2(with_row_numbers(good_records(files)), run_time))
+    arrived = materialize(stage_source_2(good_records(in_load_order(files)), run_time))
     touched = materialize(arrived.select(KEY).distinct())
     merged = merge_and_derive(_records_of(touched, staged_1.read()), arrived, run_time)
 
@@ -44,8 +46,9 @@ def refresh_canonical(files: DataFrame, output: str, run_time: datetime) -> Data
     if export.exists():
         changes[canonical] = materialize(merged)
         changes[export] = serving_documents(changes[canonical])
-    upserts = (partial(table.upsert, rows, KEY) for table, rows in changes.items())
-    actions, *_ = run_together(spark, partial(_actions, before, touched), *upserts)
+    upserts = (partial(table.draft_upsert, rows, touched) for table, rows in changes.items())
+    actions, *drafts = run_together(spark, partial(_actions, before, touched), *upserts)
+    publish_together(dict(zip(changes, drafts)))
     return lookup_join(canonical.read(), actions, KEY).fillna("kept", "action")
 
 
@@ -66,10 +69,8 @@ def preview_delivery(
 
     People are compared at one record each. Of the delivery's, the last by file and place counts.
     """
-    place = ("file_path", "record_no")
-    delivered = stage_source_2(with_row_numbers(good_records(files)), run_time, (*STAGED, *place))
-    last = first_per_group(delivered, [KEY], [F.desc(column) for column in place])
-    arrived = materialize(last.drop(*place))
+    delivered = stage_source_2(good_records(in_load_order(files)), run_time)
+    arrived = materialize(first_per_group(delivered, [KEY], [F.desc("row_id")]))
     touched = materialize(arrived.select(KEY))
     partners = materialize(_records_of(touched, staged_1))
 

@@ -17,7 +17,8 @@ from rosterfold.operators import sync
 from rosterfold.operators.pushing import RECEIPT, UNAVAILABLE, PushPolicy, push_batches
 from rosterfold.plans.outcome import Outcome
 from rosterfold.sources.document_stores import DocumentStore
-from rosterfold.sources.table import DELETED, Table
+from rosterfold.sources.keyed import KeyedTable
+from rosterfold.sources.table import Table
 
 # Receipts are saved after each wave of about this many documents; a stop loses one wave's at most.
 WAVE_SIZE = 5_000_000
@@ -39,7 +40,7 @@ class Sync:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root
-        self.state = Table(spark, f"{root}/state")
+        self.state = KeyedTable(spark, f"{root}/state", "doc_id")
 
     def start_from(self, served: DataFrame) -> Sync:
         """Before the first sync, take over a store that already holds these documents."""
@@ -60,7 +61,7 @@ class Sync:
                 options = {"maxRecordsPerFile": sync.BATCH_SIZE, "ignoreNullFields": False}
                 batches.replace(batches.draft(sync.assign_batches(delta), **options))
             written = batches.read()
-            self.state.upsert(_as_state(written, run_time), "doc_id", token=str(sync_no))
+            self.state.upsert(_as_state(written, run_time), token=str(sync_no))
             return written
 
         return self._finish_then_run(run)
@@ -132,7 +133,7 @@ class Sync:
         in_doubt = results.where(F.col("error").startswith(UNAVAILABLE))
         unknown = in_doubt.select("doc_id", "last_synced_at")
         state = written.unionByName(unknown, allowMissingColumns=True)
-        self.state.upsert(state, "doc_id", token=str(sync_no))
+        self.state.upsert(state, token=str(sync_no), delete_if=F.col("action") == sync.DELETE)
 
     def _finish_then_run(self, run: Callable[[int], DataFrame]) -> DataFrame:
         sync_no = int(self.state.create_if_missing(_STATE).token() or 0) + 1
@@ -160,6 +161,5 @@ def performance_report(results: DataFrame, seconds: float) -> dict[str, float]:
 
 
 def _as_state(written: DataFrame, run_time: datetime) -> DataFrame:
-    is_deleted = (F.col("action") == sync.DELETE).alias(DELETED)
     synced_at = instant(run_time).alias("last_synced_at")
-    return written.select("doc_id", "content_hash", synced_at, is_deleted)
+    return written.select("doc_id", "content_hash", synced_at, "action")

@@ -72,7 +72,7 @@ def ship_package(spark: SparkSession) -> None:
     with _SHIPPING:
         if not any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
             path = f"{new_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
-            Location(spark, path).create(_zipped_modules())
+            Location(spark, path).write(_zipped_modules())
             spark.sparkContext.addPyFile(path)
 
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, local_frame, materialize
+from rosterfold.execution import broadcast_if_small, materialize
 from rosterfold.functions.nested import named
-from rosterfold.sources.filesystem import Location, input_files
+from rosterfold.sources.filesystem import Location, input_files, with_fixed_splits
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -50,9 +50,8 @@ def _as_files(scanned: DataFrame, folder: str) -> DataFrame:
 
 
 def _listing(scanned: DataFrame, folder: str) -> DataFrame:
-    spark = scanned.sparkSession
-    uris = local_frame(spark, ([uri] for uri in input_files(scanned)), "uri string")
-    return uris.select(_relative_path(spark, folder, "uri").alias("file_path"))
+    file_path = _relative_path(scanned.sparkSession, folder, "uri")
+    return input_files(scanned).select(file_path.alias("file_path"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,32 +109,36 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``json_line`` of a file or folder, with a ``serial`` that counts up in each split."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        *named(
-            file=F.col("_metadata.file_path"),
-            split=F.col("_metadata.file_block_start"),
-            serial=F.monotonically_increasing_id(),
-            json_line=F.col("value"),
-        )
-    )
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``json_line`` of a file or folder, with its ``file_path`` and its ``line_no`` there.
+    """Each ``json_line`` of a file or folder, with its ``file_path`` and its ``file_line`` there.
 
-    Large files are read in parallel splits, and a split does not know its first line's number. So
-    the lines are stored with their serial numbers, which the earlier splits' sizes then shift.
+    Its ``line_no`` counts on through the files in the order of their paths. Large files are read in
+    parallel splits, and a split does not know its first line's number. So a first pass counts each
+    split's lines, and the second shifts their serial numbers by the lines that came before.
     """
-    stored = materialize(scan_lines(spark, path))
-    splits = stored.groupBy("file", "split").agg(*named(lines=F.count("*"), first=F.min("serial")))
-    before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
+    columns = named(
+        file=F.col("_metadata.file_path"),
+        split=F.col("_metadata.file_block_start"),
+        serial=F.monotonically_increasing_id(),
+        # As bytes, the line is not decoded on its way through the fixed scan.
+        line=F.col("value").cast("binary"),
+    )
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = with_fixed_splits(scan.select(*columns))
+    splits = lines.groupBy("file", "split").agg(*named(lines=F.count("*"), first=F.min("serial")))
+
+    def shift(splits_before: WindowSpec) -> Column:
+        return F.sum("lines").over(splits_before) - F.col("lines") + 1 - F.col("first")
+
     shifts = splits.select(
         "file",
         "split",
-        *named(file_path=_relative_path(spark, path, "file"), shift=before + 1 - F.col("first")),
+        *named(
+            file_path=_relative_path(spark, path, "file"),
+            file_line=shift(Window.partitionBy("file").orderBy("split")),
+            line_no=shift(Window.orderBy(_relative_path(spark, path, "file"), "split")),
+        ),
     )
-    shifted = stored.join(broadcast_if_small(materialize(shifts)), ["file", "split"])
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return shifted.select("file_path", line_no, "json_line")
+    shifted = lines.join(broadcast_if_small(materialize(shifts)), ["file", "split"])
+    numbers = ((F.col("serial") + F.col(name)).alias(name) for name in ("file_line", "line_no"))
+    return shifted.select("file_path", *numbers, F.col("line").cast("string").alias("json_line"))

@@ -12,25 +12,34 @@ from urllib.parse import urlsplit
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+# Where an upload appears in one step, but a rename does not.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 class Location:
     """A file or folder, reached with the session's own file system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._new_path(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
+        self._scheme = self._path.toUri().getScheme()
+        # A local file's checksum would be a second file, which cannot change in the same step.
+        if self._scheme == "file":
+            self._system = self._system.getRawFileSystem()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def qualified(self) -> str:
         """The path with its scheme and host, which means the same to code that has no session."""
-        return self._system.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host."""
-        return self._system.makeQualified(self._path).toUri().getPath()
+        return self._path.toUri().getPath()
 
     def subfolders(self) -> list[str]:
         """The names of the visible folders directly inside this one, sorted."""
@@ -49,16 +58,26 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, content: bytes) -> None:
-        """Create this file in one step: it appears whole or not at all, and replaces nothing."""
+    def write(self, content: bytes) -> None:
+        """Create or replace this small file in one step: readers see the old or the new content."""
+        if self._scheme in _OBJECT_STORES:
+            return self._put(self._path, content)
         unfinished = self._path.suffix(f".{uuid.uuid4().hex}.tmp")
-        stream = self._system.create(unfinished, False)
+        self._put(unfinished, content)
+        # HDFS renames over a file only when told to, which its plain interface has no way to do.
+        if not self._system.rename(unfinished, self._path):
+            option = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            context = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+            context.getFileContext(self._system.getConf()).rename(unfinished, self._path, options)
+
+    def _put(self, path, content: bytes) -> None:
+        stream = self._system.create(path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(unfinished, self._path):
-            raise FileExistsError(f"another writer has created {self._path.toString()}")
 
     def remove(self) -> None:
         """Remove a scratch folder that this application made."""
@@ -75,10 +94,18 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """``df.inputFiles()``, fetched in one call to the JVM instead of one for each file."""
-    uris = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).mkString("\n")
-    return uris.split("\n") if uris else []
+def input_files(df: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``df``. The list never leaves the JVM."""
+    spark = df.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).toSeq()
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text), spark).toDF("uri")
+
+
+def with_fixed_splits(df: DataFrame) -> DataFrame:
+    """The same scan, cut into the same tasks each time it runs, however the cluster has grown."""
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
 
 
 def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -1,15 +1,14 @@
-"""Tables that change in one step, on plain Parquet.
+"""Publishing Spark's output in one step.
 
-Spark's overwrite mode deletes the old files before the new ones exist. Here Spark writes every
-change to a new folder, and only then does a small commit file name the folders that make up the
-table::
+Spark's overwrite mode deletes the old files before the new ones exist. Here Spark writes to a new
+folder, and only then is a small pointer switched over to it::
 
     people/data/write=3f2a.../part-*.parquet
-    people/commits/0000000001.json
+    people/current.json
 
-A job that stops leaves the table as it was, and a reader keeps the version it started with.
-Nothing is ever deleted; ``unused_folders`` lists what a retention policy may remove. A table has
-one writer at a time, and a change that another has overtaken fails rather than undoing it.
+A job that stops leaves the table as it was, and a reader keeps the files it started with. Nothing
+is ever deleted; ``unused_folders`` lists what a retention policy may remove. A table must have only
+one writer at a time: of two, the later pointer wins.
 """
 
 from __future__ import annotations
@@ -17,54 +16,48 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from posixpath import basename
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from rosterfold.execution import rows_with_keys
-from rosterfold.sources.filesystem import Location, input_bytes
+from rosterfold.sources.filesystem import Location
 
-# An upserted row with this flag set removes its key from the table.
-DELETED = "_deleted"
-_VERSION = "_version"
-_UPSERT_FIELDS = [StructField(_VERSION, LongType()), StructField(DELETED, BooleanType())]
-
-_COMPACT_FROM_UPSERTS = 16
-_COMPACT_FROM_SHARE = 0.25
+_POINTER = "current.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Draft:
-    """Rows that are written but that no reader of the table sees yet."""
+class Contents:
+    """Written folders that make up a table. Until they are published, they are a draft."""
 
-    folder: str
     schema: StructType
-    split_by: str | None = None
-
-    def part(self, value: str, columns: Sequence[str]) -> Draft:
-        """Some columns of the rows whose ``split_by`` column holds ``value``. Nothing is copied."""
+    folders: Sequence[str] = ()
+    partition_by: str | None = None
+    file_format: str = "parquet"
+    token: str | None = None
+
+    def partitions(self) -> list[str]:
+        """The value of ``partition_by`` in each folder, as text."""
+        return [unquote(basename(folder).partition("=")[2]) for folder in self.folders]
+
+    def only(self, values: Collection, keep: bool = True) -> Contents:
+        """The partitions with these values or, unless ``keep`` is set, all the others."""
+        names = {_NULL_PARTITION if value in (None, "") else str(value) for value in values}
+        folders = [f for f, name in zip(self.folders, self.partitions()) if (name in names) == keep]
+        return dataclasses.replace(self, folders=folders)
+
+    def part(self, value: str, columns: Sequence[str]) -> Contents:
+        """Some columns of one partition, as contents of their own. Nothing is copied."""
         schema = StructType([self.schema[name] for name in columns])
-        return Draft(f"{self.folder}/{self.split_by}={value}", schema)
+        return dataclasses.replace(self.only([value]), schema=schema, partition_by=None)
 
-
-@dataclass(frozen=True)
-class _Commit:
-    schema: dict
-    file_format: str
-    partition_by: str | None
-    folders: list[str]
-    token: str | None
-    key: str | None = None
-    # Those of the folders whose rows take the place of earlier ones with the same key.
-    upserts: list[str] = dataclasses.field(default_factory=list)
-    # Its place among the table's commits, once it has one.
-    version: int | None = None
+    def __add__(self, newer: Contents) -> Contents:
+        return dataclasses.replace(newer, folders=[*self.folders, *newer.folders])
 
 
 class Table:
@@ -85,202 +78,117 @@ class Table:
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self.file_format = file_format
-        self._last_seen = 0
-
-    def version(self) -> int:
-        """How many changes the table has had; 0 if it does not exist.
-
-        A stream commits with every batch, so the commits are searched rather than listed.
-        """
-
-        def is_unwritten(version: int) -> bool:
-            return not self._commit_file(version).exists()
-
-        ahead = 1
-        while not is_unwritten(self._last_seen + ahead):
-            self._last_seen, ahead = self._last_seen + ahead, 2 * ahead
-        unsure = range(self._last_seen + 1, self._last_seen + ahead)
-        self._last_seen += bisect_left(unsure, True, key=is_unwritten)
-        return self._last_seen
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._published() is not None
 
     def token(self) -> str | None:
         """The token of the latest change."""
-        return self._commit().token if self.exists() else None
+        return (self._published() or {}).get("token")
+
+    def has_applied(self, token: str | None) -> bool:
+        return token is not None and token == self.token()
+
+    def contents(self) -> Contents:
+        """What readers see now."""
+        if (fields := self._published()) is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return Contents(**fields | {"schema": StructType.fromJson(fields["schema"])})
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
-        return [f"{self.path}/{folder}" for folder in self._commit().folders]
+        return [f"{self.path}/{folder}" for folder in self.contents().folders]
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that none of the latest versions needs. Ask while nothing writes."""
-        versions = range(self.version(), 0, -1)[:keep_versions]
-        used = {f.split("/")[1] for version in versions for f in self._commit(version).folders}
+    def unused_folders(self) -> list[str]:
+        """The data folders that no new reader needs. Ask while nothing writes."""
+        used = {folder.split("/")[1] for folder in self.contents().folders}
         return [f"{self.path}/data/{n}" for n in self._at("data").subfolders() if n not in used]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of an earlier one."""
-        return self._resolve(self._commit(version), lambda rows: rows)
-
-    def read_keys(self, stored: DataFrame, key: str) -> DataFrame:
-        """The current rows whose key occurs in a stored table.
-
-        They are picked out before upserts are resolved, so the others need not be shuffled.
-        """
-        return self._resolve(self._commit(), lambda rows: rows_with_keys(rows, stored, key))
+    def read(self, contents: Contents | None = None) -> DataFrame:
+        """A plain scan of the published rows, or of other contents, such as a draft."""
+        contents = contents or self.contents()
+        if not contents.folders:
+            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in contents.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.format(contents.file_format).schema(contents.schema)
+        if contents.partition_by:
+            reader = reader.option("basePath", f"{self.path}/data")
+        paths = [f"{self.path}/{folder}" for folder in contents.folders]
+        return reader.load(paths).select(*contents.schema.names)
 
-    def draft(self, rows: DataFrame, split_by: str | None = None, **options) -> Draft:
+    def draft(self, rows: DataFrame, split_by: str | None = None, **options) -> Contents:
         """Write rows without publishing them, so that a job can check them first.
 
         With ``split_by``, one pass over the input sorts the rows into parts, such as good and bad.
         """
-        folder = f"data/write={uuid.uuid4().hex}"
-        levels = [column for column in (split_by, self.partition_by) if column]
-        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=levels, **options)
-        return Draft(folder, rows.schema, split_by)
-
-    def preview(self, draft: Draft) -> DataFrame:
-        """The rows of a draft."""
-        return self._scan(self._folders_of(draft), draft.schema)
+        folder, column = f"data/write={uuid.uuid4().hex}", split_by or self.partition_by
+        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=column, **options)
+        folders = [f"{folder}/{n}" for n in self._at(folder).subfolders()] if column else [folder]
+        return Contents(rows.schema, folders, column, self.file_format)
 
     def create_if_missing(self, schema: StructType) -> Table:
         """Make sure that the table can be read, even before its first rows arrive."""
-        if not self.exists():
-            self._publish(self._new_commit(schema, folders=[], token=None))
-        return self
+        empty = Contents(schema, (), self.partition_by, self.file_format)
+        return self if self.exists() else self.replace(empty)
 
-    def replace(self, rows: DataFrame | Draft, token: str | None = None) -> Table:
+    def replace(self, rows: DataFrame | Contents, token: str | None = None) -> Table:
         """Make these rows the whole table."""
-        if not self._is_applied(token):
-            self._publish(self._commit_of(rows, token))
+        if not self.has_applied(token):
+            self._point(current=_fields_of(self._written(rows), token))
         return self
 
-    def append(self, rows: DataFrame | Draft, token: str | None = None) -> Table:
+    def append(self, rows: DataFrame | Contents, token: str | None = None) -> Table:
         """Add rows to the table, creating it if need be."""
-        if not self.exists() or self._is_applied(token):
-            return self.replace(rows, token)
-        before = self._commit()
-        if before.upserts:
-            raise ValueError(f"{self.path} has upserts; compact it before appending")
-        added = self._commit_of(rows, token)
-        folders = before.folders + added.folders
-        self._publish(added, version=before.version, folders=folders, key=before.key)
-        return self
+        if self.exists() and not self.has_applied(token):
+            rows = self.contents() + self._written(rows)
+        return self.replace(rows, token)
 
     def replace_partitions(self, rows: DataFrame) -> Table:
         """Replace the partitions that these rows fall in. The others keep their files."""
-        if not self.exists():
-            return self.replace(rows)
-        before, added = self._commit(), self._commit_of(rows, token=None)
-        rewritten = {basename(folder) for folder in added.folders}
-        kept = [folder for folder in before.folders if basename(folder) not in rewritten]
-        self._publish(added, version=before.version, folders=kept + added.folders)
-        return self
+        written = self.draft(rows)
+        if self.exists():
+            written = self.contents().only(written.partitions(), keep=False) + written
+        return self.replace(written)
 
-    def drop_partitions(self, values: Collection[str]) -> list[str]:
-        """Take the partitions with these values out of the table, and give their folders."""
-        commit = self._commit()
-        dropped = [f for f in commit.folders if unquote(basename(f).partition("=")[2]) in values]
-        kept = [folder for folder in commit.folders if folder not in dropped]
-        self._publish(commit, folders=kept)
-        return [f"{self.path}/{folder}" for folder in dropped]
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
 
-    def upsert(self, rows: DataFrame, key: str, token: str | None = None) -> Table:
-        """Let these rows take the place of all stored rows with the same non-null key.
+    def _written(self, rows: DataFrame | Contents) -> Contents:
+        return rows if isinstance(rows, Contents) else self.draft(rows)
 
-        Only the new rows are written, and reads hide the old ones. The table is compacted once
-        many upserts make up a good share of it, so that costs a constant factor overall.
-        """
-        if self._is_applied(token):
-            return self
-        before = self.create_if_missing(rows.drop(DELETED).schema)._commit()
-        stamped = rows.withColumn(_VERSION, F.lit(before.version + 1).cast("bigint"))
-        added = self._folders_of(self.draft(stamped))
-        folders = before.folders + added
-        # The first rows of a table have nothing to hide.
-        upserts = before.upserts + added if before.folders else []
-        self._publish(before, folders=folders, upserts=upserts, key=key, token=token)
-        if len(upserts) >= _COMPACT_FROM_UPSERTS:
-            changed, total = (input_bytes(self._scan(f, rows.schema)) for f in (upserts, folders))
-            if changed >= _COMPACT_FROM_SHARE * total:
-                self.compact()
-        return self
+    def _point(self, **pointer: object) -> None:
+        self._at(_POINTER).write(json.dumps(pointer).encode())
 
-    def compact(self) -> Table:
-        """Rewrite the current rows as one folder, so that reads no longer resolve upserts."""
-        commit = self._commit()
-        layout = Table(self.spark, self.path, commit.partition_by, commit.file_format)
-        rewritten = layout._commit_of(self.read(commit.version), commit.token)
-        self._publish(rewritten, version=commit.version)
-        return self
+    def _published(self) -> dict | None:
+        file = self._at(_POINTER)
+        pointer = json.loads(file.read_text()) if file.exists() else {}
+        is_switched = "switch" in pointer and self._at(pointer["switch"]).exists()
+        return pointer.get("next" if is_switched else "current")
 
-    def _at(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
 
-    def _commit_file(self, version: int) -> Location:
-        return self._at(f"commits/{version:010d}.json")
+def _fields_of(contents: Contents, token: str | None = None) -> dict:
+    token = contents.token if token is None else token
+    return vars(contents) | {"schema": contents.schema.jsonValue(), "token": token}
 
-    def _is_applied(self, token: str | None) -> bool:
-        return token is not None and token == self.token()
 
-    def _commit(self, version: int | None = None) -> _Commit:
-        version = self.version() if version is None else version
-        if version == 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return _Commit(**json.loads(self._commit_file(version).read_text()))
-
-    def _commit_of(self, rows: DataFrame | Draft, token: str | None) -> _Commit:
-        draft = rows if isinstance(rows, Draft) else self.draft(rows)
-        return self._new_commit(draft.schema, self._folders_of(draft), token)
-
-    def _new_commit(self, schema: StructType, folders: list[str], token: str | None) -> _Commit:
-        return _Commit(schema.jsonValue(), self.file_format, self.partition_by, folders, token)
-
-    def _publish(self, commit: _Commit, **changes) -> None:
-        """Write the commit after the ``version`` that it builds on, or else after the latest."""
-        fields = dataclasses.asdict(commit) | changes
-        fields["version"] = (fields["version"] or self.version()) + 1
-        self._commit_file(fields["version"]).create(json.dumps(fields).encode())
-
-    def _folders_of(self, draft: Draft) -> list[str]:
-        location = self._at(draft.folder)
-        if not location.exists():
-            return []
-        if self.partition_by:
-            return [f"{draft.folder}/{name}" for name in location.subfolders()]
-        return [draft.folder]
-
-    def _resolve(self, commit: _Commit, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The picked rows of a commit, without those that a later upsert replaced or deleted."""
-        layout = Table(self.spark, self.path, commit.partition_by, commit.file_format)
-        schema = StructType.fromJson(commit.schema)
-        if commit.key is None:
-            return pick(layout._scan(commit.folders, schema)).select(*schema.names)
-        stored = StructType(schema.fields + _UPSERT_FIELDS)
-        rows = pick(layout._scan(commit.folders, stored)).where(~F.col(DELETED).eqNullSafe(True))
-        if commit.upserts:
-            upserted = pick(layout._scan(commit.upserts, stored))
-            changes = upserted.select(commit.key, _VERSION).distinct().toDF("_key", "_changed_in")
-            is_older = F.coalesce(_VERSION, F.lit(0)) < F.col("_changed_in")
-            rows = rows.join(changes, (F.col(commit.key) == F.col("_key")) & is_older, "left_anti")
-        return rows.select(*schema.names)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        if self.partition_by:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+def publish_together(drafts: Mapping[Table, Contents]) -> None:
+    """Replace several tables of one folder in the same step.
+
+    Each pointer is given its next contents, which count once a file that they all name exists.
+    """
+    if len({dirname(table.path) for table in drafts}) != 1:
+        raise ValueError("tables that are published together must lie in one folder")
+    switch = f"../_published/{uuid.uuid4().hex}"
+    for table, draft in drafts.items():
+        table._point(current=table._published(), next=_fields_of(draft), switch=switch)
+    names = "".join(f"{basename(table.path)}\n" for table in drafts)
+    next(iter(drafts))._at(switch).write(names.encode())
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a path that holds either a ``Table`` or ordinary Parquet."""
     # Read as ordinary Parquet, a table that has only a refused draft would show that draft.
-    is_table = Location(spark, path).holds("{commits,data/write=*}")
+    is_table = Location(spark, path).holds(f"{{{_POINTER},data/write=*}}")
     return Table(spark, path).read() if is_table else spark.read.parquet(path)
 
 

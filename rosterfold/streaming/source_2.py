@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterfold.execution import keys_of, materialized, spread
 from rosterfold.functions.nested import named
 from rosterfold.operators import merging
-from rosterfold.operators.deliveries import EMPTY_FILE, FAILED, good_records, with_row_numbers
+from rosterfold.operators.deliveries import EMPTY_FILE, FAILED, good_records
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.skew import first_per_group
 from rosterfold.operators.staging import STAGED, normalize_source_2, stage_source_1, stage_source_2
@@ -20,6 +20,7 @@ from rosterfold.plans.loading import FILE_LOG, draft_records, reconcile
 from rosterfold.plans.outcome import Outcome
 from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2, STAGED_PERSON
 from rosterfold.sources.files import list_files, many_small_files, stream_files
+from rosterfold.sources.keyed import KeyedTable
 from rosterfold.sources.table import Table
 from rosterfold.streaming.runner import batch_token, start
 
@@ -46,7 +47,8 @@ def ingest_files(
         return Outcome(failures=[f"{folder} holds no files"])
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        records, entries = draft_records(files, raw, loaded_at)
+        earlier_files = log.read().count() if batch_id else 0
+        records, entries = draft_records(files, raw, loaded_at, earlier_files)
         for table, rows in ((raw, records), (log, entries)):
             write = table.replace if batch_id == 0 else table.append
             write(rows, batch_token(files, batch_id))
@@ -64,9 +66,13 @@ def ingest_files(
 
 
 def read_delivered_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows straight from the good files that land in a folder, dated by their files."""
-    records = with_row_numbers(good_records(stream_files(spark, folder)))
-    return records.withColumnRenamed("modified_at", "loaded_at")
+    """Raw rows straight from the good files that land in a folder, dated by their files.
+
+    That time orders the files. A stream cannot rank them, so each starts its rows at a hash.
+    """
+    first_row_no = F.shiftrightunsigned(F.xxhash64("file_path"), 2)
+    files = stream_files(spark, folder).withColumn("first_row_no", first_row_no)
+    return good_records(files).withColumnRenamed("modified_at", "loaded_at")
 
 
 def stage_records(
@@ -85,7 +91,7 @@ def stage_records(
         columns = (*STAGED, "is_record", "json_line")
         rows = normalize_source_2(spread(batch, "row_no"), run_time, columns)
         draft = staged.draft(rows.withColumns(verdict), split_by="outcome")
-        rejected = staged.preview(draft).where(F.col("outcome") != "staged")
+        rejected = staged.read(draft).where(F.col("outcome") != "staged")
         token = batch_token(batch, batch_id)
         quarantine.append(rejected.select("row_id", "outcome", "json_line"), token)
         staged.append(draft.part("staged", STAGED), token)
@@ -107,7 +113,7 @@ def merge_records(
     takes its place. That is all the state there is, and it makes late and replayed rows harmless.
     """
     spark = raw.sparkSession
-    standing, canonical = (Table(spark, f"{output}/{name}") for name in (STANDING, CANONICAL))
+    standing, canonical = (KeyedTable(spark, f"{output}/{n}", KEY) for n in (STANDING, CANONICAL))
 
     def records_of(aligned: DataFrame) -> DataFrame:
         columns = merging.canonical_columns(merging.BOTH_SOURCES, run_time)
@@ -115,16 +121,16 @@ def merge_records(
 
     if not canonical.exists():
         newest = first_per_group(stage_source_1(raw_source_1), [KEY], [merging.newest_record()])
-        alone = merging.as_side(standing.replace(newest).read(), SOURCE_1).withColumns(
+        alone = merging.as_side(standing.fill(newest).read(), SOURCE_1).withColumns(
             {SOURCE_2: F.lit(None).cast(STAGED_PERSON), "loaded_at": F.lit(None).cast("timestamp")}
         )
-        canonical.replace(records_of(alone))
+        canonical.fill(records_of(alone))
 
     def changed_records(arrived: DataFrame, keys: DataFrame) -> DataFrame:
         load = F.struct("loaded_at", "row_no")
-        held = canonical.read_keys(keys, KEY).select(KEY, load.alias("held"))
+        held = canonical.read_keys(keys).select(KEY, load.alias("held"))
         newer = arrived.join(held, KEY, "left").where(F.isnull("held") | (load > F.col("held")))
-        partners = merging.as_side(standing.read_keys(keys, KEY), SOURCE_1)
+        partners = merging.as_side(standing.read_keys(keys), SOURCE_1)
         paired = newer.join(partners, KEY, "left")
         staged = normalize_source_2(paired, run_time, (*STAGED, "loaded_at", SOURCE_1))
         record = F.struct(*STAGED).alias(SOURCE_2)
@@ -136,6 +142,6 @@ def merge_records(
         keyed = stage_source_2(spread(batch, "row_no"), run_time, columns)
         latest = first_per_group(keyed, [KEY], [F.desc("loaded_at"), F.desc("row_no")])
         with materialized(latest) as arrived, keys_of(arrived, KEY) as keys:
-            canonical.upsert(changed_records(arrived, keys), KEY)
+            canonical.upsert(changed_records(arrived, keys))
 
     return start(raw, checkpoint, handle, every)

@@ -2,6 +2,7 @@
 
 An update counts however late it is, so no watermark could ever release state. What grows with the
 people therefore lives in the output tables, and only the daily metrics use Spark's state store.
+A micro-batch reads and rewrites only the buckets of its own keys, or the folders of its own days.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.execution import keys_of, materialized, rows_with_keys
+from rosterfold.execution import keys_of, materialized
 from rosterfold.functions.dates import utc_date
 from rosterfold.operators.skew import first_per_group
 from rosterfold.operators.updates import (
@@ -22,12 +23,13 @@ from rosterfold.operators.updates import (
     pending_writes,
     profiles_to_claims,
 )
-from rosterfold.schemas import KEY
-from rosterfold.sources.table import DELETED, Table
+from rosterfold.schemas import KEY, UPDATE_FIELDS
+from rosterfold.sources.keyed import KeyedTable
+from rosterfold.sources.table import Table
 from rosterfold.streaming.runner import batch_token, start
 
 PROFILES, KEYLESS = "profiles", "keyless_updates"
-RESOLVED, PENDING = "resolved_updates", "pending_writes"
+RESOLVED, PENDING, STANDING = "resolved_updates", "pending_writes", "standing_documents"
 LOG, METRICS = "update_log", "feed_metrics"
 
 
@@ -50,10 +52,11 @@ def upsert_profiles(
     Every stored value keeps the rank of the update that gave it, and only yields to a better one.
     """
     spark = updates.sparkSession
-    profiles, keyless = (Table(spark, f"{output}/{name}") for name in (PROFILES, KEYLESS))
+    profiles = KeyedTable(spark, f"{output}/{PROFILES}", KEY)
+    keyless = Table(spark, f"{output}/{KEYLESS}")
     if not profiles.exists():
         starting = people.withColumn("update_id", F.lit(None).cast("bigint"))
-        profiles.replace(claims_to_profiles(_claims_of(starting, is_new=False)))
+        profiles.fill(claims_to_profiles(_claims_of(starting, is_new=False)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyless.append(batch.where(F.isnull(KEY)), batch_token(batch, batch_id))
@@ -61,7 +64,8 @@ def upsert_profiles(
             materialized(_claims_of(batch, is_new=True)) as arrived,
             keys_of(arrived, KEY) as keys,
         ):
-            profiles.upsert(_fold_into(profiles.read_keys(keys, KEY), arrived), KEY)
+            folded = _fold_into(profiles.read_keys(keys), arrived)
+            profiles.replace(profiles.draft_upsert(folded, keys))
 
     return start(updates, checkpoint, handle, every)
 
@@ -71,7 +75,9 @@ def track_pending_writes(
 ) -> StreamingQuery:
     """Keep a table of the documents that the updates change. One that changes back leaves it."""
     spark = updates.sparkSession
-    resolved, pending = (Table(spark, f"{output}/{name}") for name in (RESOLVED, PENDING))
+    resolved = KeyedTable(spark, f"{output}/{RESOLVED}", KEY)
+    pending, standing = (KeyedTable(spark, f"{output}/{n}", "doc_id") for n in (PENDING, STANDING))
+    standing.fill(served.select("doc_id", *UPDATE_FIELDS))
     resolved.create_if_missing(claims_to_profiles(_claims_of(updates, is_new=True)).schema)
     pending.create_if_missing(pending_writes(resolved.read(), served).schema)
 
@@ -79,12 +85,12 @@ def track_pending_writes(
         with (
             materialized(_claims_of(batch, is_new=True)) as arrived,
             keys_of(arrived, KEY) as keys,
-            materialized(_fold_into(resolved.read_keys(keys, KEY), arrived)) as touched,
+            materialized(_fold_into(resolved.read_keys(keys), arrived)) as touched,
         ):
-            documents = rows_with_keys(served, keys.withColumnRenamed(KEY, "doc_id"), "doc_id")
-            writes = pending_writes(touched, documents)
-            resolved.upsert(touched, KEY)
-            pending.upsert(writes.withColumn(DELETED, F.size("new_values") == 0), "doc_id")
+            doc_ids = keys.toDF("doc_id")
+            writes = pending_writes(touched, standing.read_keys(doc_ids))
+            resolved.replace(resolved.draft_upsert(touched, keys))
+            pending.replace(pending.draft_upsert(writes.where(F.size("new_values") > 0), doc_ids))
 
     return start(updates, checkpoint, handle, every)
 
@@ -102,8 +108,8 @@ def log_once(
     log.create_if_missing(dated.schema)
 
     def handle(batch: DataFrame, _: int) -> None:
-        first, last = batch.agg(F.min("received_on"), F.max("received_on")).first()
-        logged = log.read().where(F.col("received_on").between(first, last))
+        days = [row[0] for row in batch.select("received_on").distinct().collect()]
+        logged = log.read(log.contents().only(days))
         unique = first_per_group(batch, ["update_id"], ["received_at"])
         fresh = unique.join(logged, "update_id", "left_anti")
         log.append(fresh.hint("rebalance", "received_on"))

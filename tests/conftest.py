@@ -12,7 +12,7 @@ import pytest
 from rosterfold.session import get_session
 from rosterfold.sources.filesystem import Location
 from tests.awkward_tables import write_awkward_tables
-from tests.support import treating_inputs_as_large
+from tests.support import treating_inputs_as_large, tuples, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -33,14 +33,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -74,15 +80,27 @@ def stop_after(monkeypatch):
 
     @contextmanager
     def stopping(commits: int):
-        create, made = Location.create, itertools.count()
+        write, made = Location.write, itertools.count()
 
-        def create_or_stop(location, content):
-            if "/commits/" in location.absolute_path() and next(made) >= commits:
+        def write_or_stop(location, content):
+            if not location.absolute_path().endswith(".zip") and next(made) >= commits:
                 raise OSError("stopped by the test")
-            create(location, content)
+            write(location, content)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Location, "create", create_or_stop)
+            patch.setattr(Location, "write", write_or_stop)
             yield
 
     return stopping
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a query on tables of the given rows, and give some columns of its result."""
+
+    def run(query, columns: str = "", **tables: list[dict]) -> list[tuple]:
+        for name, given in tables.items():
+            write_rows(tmp_path / f"{name}.parquet", name, given)
+        return tuples(query(spark, str(tmp_path)), *columns.split())
+
+    return run

@@ -9,7 +9,17 @@ from rosterfold.operators.export import serving_documents
 from rosterfold.plans import build, curation, refresh
 from rosterfold.queries.dataset import RUN_TIME, Dataset
 from rosterfold.sources.table import Table
-from tests.support import assert_same_rows, json_rows, raw_2, rows, table, tuples, utc, write_rows
+from tests.support import (
+    assert_same_rows,
+    json_rows,
+    plan_of,
+    raw_2,
+    rows,
+    table,
+    tuples,
+    utc,
+    write_rows,
+)
 
 TABLES = (build.STAGED_1, build.STAGED_2, build.CANONICAL, build.EXPORT)
 OPEN_JOB = [{"positionlist": [{"startdate": utc(2025, 2, 5)}]}]
@@ -46,6 +56,14 @@ def test_a_build_after_a_stop_gives_the_same_tables(spark, tmp_path, sources, st
     assert_same_rows(spark.table(build.EXPORT), stored(spark, tmp_path / "clean", build.EXPORT))
 
 
+def test_the_build_validates_as_the_separate_check_does(spark, tmp_path, awkward_folder):
+    data = Dataset(spark, awkward_folder)
+    paths = data.path("raw_source_1"), data.path("raw_source_2")
+    found = build.build_people_canonical(spark, *paths, tmp_path, RUN_TIME).figures["validation"]
+    expected = rows(validation.validate_sources(data.raw_1(), data.raw_2()).orderBy("source"))
+    assert found == [{name: n for name, n in row.items() if n is not None} for row in expected]
+
+
 @pytest.mark.parametrize(("fail_fast", "expected"), [(False, [build.STAGED_1]), (True, [])])
 @pytest.mark.parametrize("exists", [True, False])
 def test_a_missing_or_empty_source_2_fails(spark, tmp_path, sources, exists, fail_fast, expected):
@@ -59,12 +77,17 @@ def test_a_missing_or_empty_source_2_fails(spark, tmp_path, sources, exists, fai
     assert written(spark, tmp_path) == expected
 
 
-def test_a_refresh_writes_only_its_people_and_can_be_repeated(spark, tmp_path, sources, stop_after):
+def test_a_refresh_applies_whole_or_not_at_all_and_can_be_repeated(
+    spark, tmp_path, sources, stop_after
+):
     build.build_people_canonical(spark, *sources, tmp_path, RUN_TIME)
     delivered = [{"linkedin_id": "b", "name": "New"}, {"linkedin_id": "d", "name": "Di"}]
     files = table(spark, "source_2_files", {"file_path": "f", "file_text": json.dumps(delivered)})
-    with stop_after(1):
-        refresh.refresh_canonical(files, tmp_path, RUN_TIME)
+    before = [Table(spark, tmp_path / name).folders() for name in TABLES]
+    for commits in range(4):
+        with stop_after(commits):
+            refresh.refresh_canonical(files, tmp_path, RUN_TIME)
+        assert [Table(spark, tmp_path / name).folders() for name in TABLES] == before
     for _ in range(2):
         refresh.refresh_canonical(files, tmp_path, RUN_TIME)
 
@@ -74,7 +97,7 @@ def test_a_refresh_writes_only_its_people_and_can_be_repeated(spark, tmp_path, s
     assert_same_rows(stored(spark, tmp_path, build.EXPORT), serving_documents(canonical.read()))
     staged = stored(spark, tmp_path, build.STAGED_2)
     assert tuples(staged, "linkedin_id") == [("b",), ("c",), ("d",)]
-    assert tuples(spark.read.parquet(canonical.folders()[-1]), "linkedin_id") == [("b",), ("d",)]
+    assert "Exchange" not in plan_of(canonical.read())
 
 
 def test_open_jobs_grow_when_derived_again_later(spark, tmp_path):
@@ -111,6 +134,13 @@ def test_the_gate_releases_only_a_sound_table(spark, tmp_path):
     assert stored(spark, tmp_path, build.VERDICTS).where("NOT passed").count() == 1
 
 
+def test_the_gate_releases_the_very_rows_that_it_checked(spark, tmp_path):
+    changing = spark.range(1).selectExpr("unix_micros(current_timestamp()) AS now")
+    rule = gates.GateRule("clock", "max(now)", tolerated_share=float("inf"))
+    verdicts = build.promote_if_sound(changing, tmp_path, [rule]).rows_or_raise()
+    assert tuples(stored(spark, tmp_path, build.RELEASED)) == tuples(verdicts, "violations")
+
+
 def test_rules_from_a_file_gate_any_table(spark):
     rules = gates.read_rules(
         """

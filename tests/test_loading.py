@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from rosterfold.operators import deliveries, sampling
+from rosterfold.operators import deliveries, merging, sampling, staging
 from rosterfold.plans import loading
 from rosterfold.plans.build import EXPORT
 from rosterfold.queries.dataset import RUN_TIME
@@ -44,6 +44,25 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     assert raw.drop("file_path").schema.simpleString() == TABLES["raw_source_1"].simpleString()
 
 
+def test_lines_are_numbered_on_through_the_files_of_a_folder(spark, tmp_path):
+    files = {"b": '{"id": "3"}\noops', "a": '{"id": "1"}\n{"id": "2"}'}
+    loading.load_source_1_jsonl(spark, write_files(tmp_path / "in", files), tmp_path)
+    raw, bad = (stored(spark, tmp_path, name) for name in (loading.RAW_1, loading.BAD_LINES))
+    assert tuples(raw, "line_no", "id") == [(1, "1"), (2, "2"), (3, "3")]
+    assert tuples(bad, "file_path", "file_line", "line_no") == [("b", 2, 4)]
+
+
+def test_the_version_that_was_delivered_last_wins_the_merge(spark, tmp_path):
+    def versions(*names):
+        return json.dumps([{"linkedin_id": str(n), "name": x} for x in names for n in range(50)])
+
+    files = {"1.json": versions("first"), "2.json": versions("second", "third", "last")}
+    loading.load_source_2_replace(spark, write_files(tmp_path / "in", files), tmp_path, RUN_TIME)
+    staged = staging.stage_source_2(stored(spark, tmp_path, loading.RAW_2), RUN_TIME)
+    merged = merging.merge_one_per_person(staged.limit(0), staged, RUN_TIME)
+    assert tuples(merged, "identity.full_name") == [("last",)] * 50
+
+
 def test_too_many_bad_lines_leave_the_table_as_it_was(spark, tmp_path):
     output = f"{tmp_path}/out"
     write_files(tmp_path, {"one": '{"id": "a"}\noops', "two": '{"id": "b"}\noops\n{"id": 1}\n'})
@@ -98,6 +117,8 @@ def test_arriving_files_are_loaded_once_and_a_new_checkpoint_starts_afresh(spark
     os.utime(inbox / "late.json", (1e9, 1e9))
     assert ingest(str(inbox), "first").figures["files"] == 7
     assert loaded_keys(spark, output) == "abce"
+    numbered = dict(tuples(stored(spark, output, loading.RAW_2), "row_no", "file_path"))
+    assert len(numbered) == 4 and numbered[max(numbered)] == "late.json"
 
     assert not ingest(str(inbox / "sub"), "second").failures
     assert loaded_keys(spark, output) == "c"

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rosterfold import execution
 from rosterfold.queries import careers, merging, profiling, quality, snapshots, staging, syncing
 from tests.support import plan_of
 
@@ -36,7 +37,6 @@ def test_row_wise_work_has_no_shuffle(spark, sample_folder, query):
         careers.dedupe_jobs,
         careers.classify_by_title,
         profiling.profile_cardinality_approx,
-        snapshots.snapshot_except,
     ],
 )
 def test_aggregates_shuffle_once_after_combining(spark, sample_folder, query):
@@ -45,9 +45,18 @@ def test_aggregates_shuffle_once_after_combining(spark, sample_folder, query):
     assert "partial_" in plan
 
 
+def test_all_snapshots_are_paired_in_one_shuffle(spark, sample_folder, monkeypatch):
+    # The calendar of snapshots is small enough to broadcast; the snapshots are not.
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10_000)
+    plan = plan_of(snapshots.snapshot_except(spark, sample_folder))
+    assert shuffles(plan) == 1
+    assert "partial_" in plan
+
+
 def test_the_merge_is_one_join_over_one_parse(spark, sample_folder):
     plan = plan_of(merging.merge_canonical(spark, sample_folder))
-    assert (plan.count("Join "), shuffles(plan), plan.count("from_json(")) == (1, 2, 1)
+    parses_of_fields = re.findall(r"from_json\(\S*linkedin_id", plan)
+    assert (plan.count("Join "), shuffles(plan), len(parses_of_fields)) == (1, 2, 1)
     assert "Python" not in plan
 
 

@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from rosterfold.operators.history import newest_people
 from rosterfold.plans.build import CANONICAL, STAGED_2
 from rosterfold.queries.dataset import RUN_TIME, Dataset
+from rosterfold.sources import keyed
 from rosterfold.sources.table import Table
 from rosterfold.streaming import source_2, updates
 from rosterfold.streaming.runner import read_arrivals
@@ -104,3 +106,29 @@ def test_a_document_that_changes_back_leaves_the_pending_list(spark, tmp_path):
         assert pending_after(3, "Nurse") == []
     finally:
         query.stop()
+
+
+def test_a_small_batch_reads_only_its_own_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 40_000)
+    start = {"snapshot_id": "s", "source_system": "source_1"}
+    chance = random.Random(0)
+    given = ({"linkedin_id": str(n), "about": chance.randbytes(20).hex()} for n in range(9000))
+    people = newest_people(table(spark, "people_snapshots", *(start | row for row in given)))
+
+    def apply(number, headline):
+        update = {"linkedin_id": "7", "source_system": "source_1", "update_id": number}
+        write_rows(tmp_path / f"in/{number}", "profile_updates", [update | {"headline": headline}])
+        arrivals = read_arrivals(spark, f"{tmp_path}/in")
+        updates.upsert_profiles(people, arrivals, tmp_path, f"{tmp_path}/c").awaitTermination()
+
+    apply(1, "Nurse")
+    profiles = keyed.KeyedTable(spark, tmp_path / updates.PROFILES, "linkedin_id")
+    *others, rewritten = profiles.folders()
+    assert len(others) >= 7
+    # The other buckets are corrupted for the test, so a batch that read them would fail.
+    for file in (file for folder in others for file in Path(folder).glob("part-*")):
+        file.write_text("not Parquet")
+    apply(2, "Doctor")
+    changed = spark.read.parquet(profiles.folders()[-1])
+    assert tuples(changed.dropna(subset="headline"), "linkedin_id", "headline") == [("7", "Doctor")]
+    assert changed.count() == spark.read.parquet(rewritten).count()

@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rosterfold.commands.tables import compact
 from rosterfold.execution import local_frame, materialize, materialized
 from rosterfold.session import shared_folder
+from rosterfold.sources import keyed
 from rosterfold.sources.filesystem import Location
-from rosterfold.sources.table import DELETED, Table
+from rosterfold.sources.keyed import KeyedTable
+from rosterfold.sources.table import Table, publish_together
 from tests.support import plan_of, tuples
 
 
@@ -31,7 +34,7 @@ def test_a_reader_keeps_its_version(spark, tmp_path, pairs):
     table = Table(spark, tmp_path).replace(pairs(("a", 1)))
     reader = table.read()
     table.replace(reader.withColumn("n", F.col("n") + 1))
-    assert tuples(reader) == tuples(table.read(version=1)) == [("a", 1)]
+    assert tuples(reader) == [("a", 1)]
     assert tuples(table.read()) == [("a", 2)]
 
 
@@ -39,45 +42,40 @@ def test_a_change_with_the_latest_token_is_skipped(spark, tmp_path, pairs):
     table = Table(spark, tmp_path)
     for token in ("one", "one", "two", "two"):
         table.append(pairs((token, 0)), token)
-    table.compact().append(pairs(("two", 0)), "two")
+    before = table.folders()
+    assert compact(spark, tmp_path).figures == {"unused_folders": sorted(before)}
+    assert len(table.folders()) == 1 and all(Path(folder).exists() for folder in before)
+    table.append(pairs(("two", 0)), "two")
     assert tuples(table.read()) == [("one", 0), ("two", 0)]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_can_delete(spark, tmp_path, pairs):
-    table = Table(spark, tmp_path).replace(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
-    table.upsert(pairs(("a", 3), ("d", 3), ("d", 4)), "key")
-    table.upsert(pairs(("b", 0), ("d", 0), ("a", 5)).withColumn(DELETED, F.col("n") == 0), "key")
-    table.upsert(pairs(("b", 6)), "key")
-    expected = [(None, 1), ("a", 5), ("b", 6), ("c", 1)]
-    assert tuples(table.read()) == expected
-    with pytest.raises(ValueError, match="compact"):
-        table.append(pairs())
-
+@pytest.mark.parametrize("bucket_bytes", [100, 10**9])
+def test_an_upsert_replaces_all_rows_of_its_keys_and_can_delete(
+    spark, tmp_path, pairs, monkeypatch, as_if_large, bucket_bytes
+):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", bucket_bytes)
+    table = KeyedTable(spark, tmp_path, "key")
+    table.upsert(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
+    table.upsert(pairs(("a", 3), ("d", 3), ("d", 4)))
+    table.upsert(pairs(("b", 0), ("d", 0), ("a", 5)), delete_if=F.col("n") == 0)
+    table.upsert(pairs(("b", 6)), token="last").upsert(pairs(("b", 7)), token="last")
+    table.upsert(pairs())
+    assert tuples(table.read()) == [(None, 1), ("a", 5), ("b", 6), ("c", 1)]
+    plan = plan_of(Table(spark, tmp_path).read())
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_a_few_keys_touch_only_their_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 50_000)
+    table = KeyedTable(spark, tmp_path, "id")
+    table.fill(spark.range(100_000).withColumn("value", F.xxhash64("id")))
     before = table.folders()
-    assert tuples(table.compact().read()) == expected
-    assert table.unused_folders(keep_versions=2) == []
-    assert table.unused_folders() == sorted(before)
-    assert all(Path(folder).exists() for folder in before)
-
-
-def test_a_few_keys_are_picked_out_before_upserts_are_resolved(spark, tmp_path, set_conf):
-    def numbers(start, end, value):
-        return spark.range(start, end).withColumn("value", F.lit(value))
+    table.upsert(spark.range(2).withColumn("value", F.col("id")))
+    assert len(before) >= 16 and len({*before} - {*table.folders()}) <= 2
 
-    table = Table(spark, tmp_path).replace(numbers(0, 9, "old")).upsert(numbers(3, 6, "new"), "id")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    picked = table.read_keys(materialize(spark.range(2, 4)), "id")
-    plan = plan_of(picked)
-    assert plan.index("LeftAnti") < plan.index("Exchange") < plan.index("LeftSemi")
-    assert tuples(picked) == [(2, "old"), (3, "new")]
-
-
-def test_many_upserts_are_compacted_unasked(spark, tmp_path, pairs):
-    table = Table(spark, tmp_path)
-    for n in range(18):
-        table.upsert(pairs((str(n % 2), n)), "key", token=str(n))
-    assert tuples(table.read()) == [("0", 16), ("1", 17)]
-    assert (len(table.folders()), table.token()) == (2, "17")
+    picked = table.read_keys(materialize(spark.range(2)))
+    assert tuples(picked) == [(0, 0), (1, 1)] and table.read().count() == 100_000
+    assert sum("bucket_of" in file for file in picked.inputFiles()) <= 2
 
 
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, tmp_path, pairs):
@@ -97,33 +95,32 @@ def test_a_draft_is_invisible_until_a_part_of_it_is_published(spark, tmp_path, p
     assert tuples(table.replace(draft.part("absent", ["n"])).read()) == []
 
 
-def test_the_latest_version_is_found_among_any_number_of_commits(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    draft = table.draft(spark.range(1))
-    for version in range(1, 20):
-        table.replace(draft)
-        assert (table.version(), Table(spark, tmp_path).version()) == (version, version)
-
-
-def test_an_overtaken_change_fails_and_undoes_nothing(spark, tmp_path, monkeypatch):
-    slow, quick = Table(spark, tmp_path).replace(spark.range(1)), Table(spark, tmp_path)
-
-    def draft_while_overtaken(rows):
-        quick.append(spark.range(1, 2))
-        return quick.draft(rows)
-
-    monkeypatch.setattr(slow, "draft", draft_while_overtaken)
-    with pytest.raises(FileExistsError):
-        slow.append(spark.range(2, 3))
-    assert tuples(slow.read()) == [(0,), (1,)]
-
-
-def test_a_file_is_never_created_over_another(spark, tmp_path):
-    file = Location(spark, str(tmp_path / "commit"))
-    file.create(b"first")
-    with pytest.raises(FileExistsError):
-        file.create(b"second")
-    assert file.read_text() == "first"
+@pytest.mark.parametrize("commits", [0, 1, 2])
+def test_tables_published_together_are_all_old_or_all_new(spark, tmp_path, stop_after, commits):
+    tables = [Table(spark, tmp_path / name) for name in ("known", "new")]
+    tables[0].replace(spark.range(1))
+
+    def publish(size):
+        publish_together({table: table.draft(spark.range(size)) for table in tables})
+
+    with stop_after(commits):
+        publish(2)
+    assert (tables[0].read().count(), tables[1].exists()) == (1, False)
+    publish(3)
+    with stop_after(commits):
+        publish(4)
+    assert [table.read().count() for table in tables] == [3, 3]
+
+
+def test_a_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
+    file = Location(spark, str(tmp_path / "pointer"))
+    file.write(b"first")
+    system = file._system
+    file._system = SimpleNamespace(
+        create=system.create, getConf=system.getConf, rename=lambda *_: False
+    )
+    file.write(b"second")
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["second"]
 
 
 def test_working_data_goes_to_the_shared_folder(spark, pairs):
