@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterfold.operators import quality
 from rosterfold.operators.pushing import PushPolicy, Quota
 from rosterfold.plans.outcome import Outcome
+from rosterfold.plans.release import Releases
 from rosterfold.plans.syncing import Sync, performance_report
-from rosterfold.sources.document_stores import FolderStore, HttpStore
+from rosterfold.sources.document_stores import DocumentStore, FolderStore, HttpStore
 from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import read_stored
 
@@ -23,6 +24,12 @@ def _unique_documents(spark: SparkSession, path: str) -> DataFrame:
     return documents
 
 
+def _store_at(spark: SparkSession, folder_or_url: str) -> DocumentStore:
+    if folder_or_url.startswith(("http://", "https://")):
+        return HttpStore(folder_or_url)
+    return FolderStore(Location(spark, folder_or_url).qualified())
+
+
 def sync(
     spark: SparkSession,
     documents: str,
@@ -35,10 +42,7 @@ def sync(
     rate_limit: float = Quota.limit,
 ) -> Outcome:
     """Push changed documents to a store, and show those that failed. Rates are writes a second."""
-    if folder_or_url.startswith(("http://", "https://")):
-        target = HttpStore(folder_or_url)
-    else:
-        target = FolderStore(Location(spark, folder_or_url).qualified())
+    target = _store_at(spark, folder_or_url)
     policy = PushPolicy(workers, Quota(start_rate, rate_limit))
     wanted = _unique_documents(spark, documents)
     started = time.monotonic()
@@ -53,3 +57,32 @@ def export_batches(
     """Write new and changed documents as sharded JSON batches, for a store that loads files."""
     batches = Sync(spark, bookkeeping).export(_unique_documents(spark, documents), run_time)
     return batches.groupBy("action").count()
+
+
+def release(
+    spark: SparkSession,
+    releases: str,
+    folder_or_url: str,
+    staged: list[str],
+    *,
+    run_time: datetime,
+    allow_resize: bool,
+) -> Outcome:
+    """Merge the staging tables of sources 1, 2, ..., and serve and sync a sound result."""
+    sources = {f"source_{n}": read_stored(spark, path) for n, path in enumerate(staged, 1)}
+    kept = Releases(spark, releases)
+    outcome = kept.publish(sources, run_time, allow_resize=allow_resize)
+    if outcome.failures:
+        return outcome
+    pushed = kept.sync(_store_at(spark, folder_or_url), run_time, PushPolicy(quota=Quota()))
+    return Outcome(outcome.rows, outcome.figures | pushed.figures, pushed.failures)
+
+
+def withdraw(
+    spark: SparkSession, releases: str, folder_or_url: str, *, run_time: datetime
+) -> Outcome:
+    """Go back to the release before the served one, and bring the store in line with it."""
+    kept = Releases(spark, releases)
+    log = kept.roll_back(run_time)
+    pushed = kept.sync(_store_at(spark, folder_or_url), run_time, PushPolicy(quota=Quota()))
+    return Outcome(log, pushed.figures, pushed.failures)

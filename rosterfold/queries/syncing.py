@@ -1,4 +1,4 @@
-"""Queries that bring the served documents in line with the newest snapshot."""
+"""Queries that bring a serving store in line with the newest snapshot, or with a new release."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterfold.execution import run_together
 from rosterfold.operators import sync
 from rosterfold.operators.pushing import PushPolicy, Quota
+from rosterfold.plans.release import Releases
 from rosterfold.plans.syncing import Sync
 from rosterfold.queries.dataset import RUN_TIME, Dataset
 from rosterfold.schemas import CONTENT_FIELDS
@@ -62,3 +63,21 @@ def sync_remote_store(spark: SparkSession, folder: str) -> DataFrame:
     store, syncs = _new_store(served)
     receipts = syncs.push(wanted, store, RUN_TIME, PushPolicy(quota=Quota())).rows_with_warnings()
     return receipts.withColumn("status", F.when(F.isnull("error"), "written").otherwise("failed"))
+
+
+def release_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all sources, gate, promote and sync the result, and show each person's sync state."""
+    root = Location(spark, new_folder(spark, "release")).qualified()
+    releases = Releases(spark, root)
+    gate = releases.publish(Dataset(spark, folder).three_sources(), RUN_TIME)
+    gate.rows_with_warnings()
+    if not gate.failures:
+        releases.sync(FolderStore(f"{root}/store"), RUN_TIME).rows_or_raise()
+    return releases.people(gate.figures["release_no"]).select(
+        "sync_metadata.*",
+        F.lit(not gate.failures).alias("is_served"),
+        "identity.full_name",
+        "derived_fields.primary_portfolio",
+        "provenance.source_systems",
+        "provenance.record_version",
+    )

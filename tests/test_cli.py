@@ -29,7 +29,7 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
     write_files(tmp_path / "in/2026-01-08", {"1.json": twice})
     lines = {
         "profile @/feed.jsonl @/in @/reports": 0,
-        "profile @/feed.jsonl @/in @/reports --sample": 0,
+        "profile @/feed.jsonl @/in @/sampled --sample": 0,
         "drift @/in @/reports": 0,
         "convert @/in/2026-01-01 @/ndjson": 0,
         "convert-deliveries @/in @/converted": 0,
@@ -55,12 +55,18 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         "gate @/unique/people_canonical @/unique": 0,
         "export-batches @/unique/serving_export @/batches": 0,
         "sync @/unique/serving_export @/store @/syncs --workers 2": 0,
+        "release @/releases @/served @/out/stg_source_1": 0,
+        "release @/releases @/served @/out/stg_source_1 @/out/stg_source_2 --allow-resize": 0,
+        "withdraw @/releases @/served": 0,
     }
     assert {line: run(line) for line in lines} == lines
     assert "failed: unique_keys: 1 violations" in capsys.readouterr().err
     assert Table(spark, tmp_path / "streamed/stg_source_2").read().count() == 4
-    pages = [(tmp_path / f"reports/profile-{number}.md").read_text() for number in (1, 2)]
-    assert pages[0] == pages[1] and "| source_2 | name | 1.0 | 0.0 | 0.0 | 1.0 |" in pages[0]
+    whole, sampled = (
+        tuples(Table(spark, tmp_path / run / "top_level_completeness").read())
+        for run in ("reports", "sampled")
+    )
+    assert whole == sampled and ("source_2", "name", 1.0, 0.0, 0.0, 1.0) in whole
     statement = "SELECT DISTINCT identity.full_name FROM people_canonical"
     assert main(["sql", f"{tmp_path}/out", statement, "--output", f"{tmp_path}/names"]) == 0
     assert tuples(Table(spark, tmp_path / "names").read()) == [("Ada",), ("Bo Oak",)]
