@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text, in NumPy.
 
-A text is covered by overlapping chunks. In each, filters slide over the embedded bytes and keep their
-strongest response, and a hidden layer turns those maxima into one vote. The mean vote of a text's
-chunks is its log-odds, so length alone counts neither for nor against it.
+A text is covered by overlapping chunks. In each, filters slide over the embedded bytes and keep
+their strongest response, and a hidden layer turns those maxima into one vote. The mean vote of a
+text's chunks is its log-odds, so length alone counts neither for nor against it.
 """
 
 from __future__ import annotations
@@ -100,8 +100,8 @@ class ByteCnn(NamedTuple):
         # Summed per symbol, filter and offset, from which both lower layers' gradients follow.
         taps = self.filters.reshape(-1, _DIMENSIONS)
         cells = symbols.reshape(len(best), -1).astype(np.intp) * len(taps) + np.arange(len(taps))
-        by_tap = np.bincount(cells.ravel(), by_pooled.repeat(_WIDTH), len(self.embedding) * len(taps))
-        by_tap = by_tap.reshape(len(self.embedding), len(taps))
+        shape = len(self.embedding), len(taps)
+        by_tap = np.bincount(cells.ravel(), by_pooled.repeat(_WIDTH), np.prod(shape)).reshape(shape)
         return ByteCnn(
             embedding=by_tap @ taps,
             filters=(by_tap.T @ self.embedding).reshape(self.filters.shape),

@@ -41,3 +41,11 @@ def row_key(*others: str) -> Column:
 def join_rows(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
     """Join the documents, each folded into a struct ``row``, to the decisions about their key."""
     return docs.select(F.struct("*").alias("row"), key).join(decisions, "key", how)
+
+
+def unfold(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The fields of the struct ``row`` as columns again, with these added or replaced."""
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")

@@ -3,8 +3,8 @@
 Every task keeps a Misra-Gries summary of the digests that it reads: a fixed number of counters, all
 lowered together whenever they run out. Spark's ``approx_top_k`` functions are that summary, in the
 mergeable form of Anderson et al., "A High-Performance Algorithm for Identifying Frequent Items in
-Data Streams" (2017). The digests that it finds are counted exactly, and their winners are broadcast.
-Only the other digests are shuffled, and none of those can overload a task.
+Data Streams" (2017). The digests that it finds are counted exactly, and their winners are
+broadcast. Only the other digests are shuffled, and none of those can overload a task.
 """
 
 from __future__ import annotations
@@ -79,5 +79,6 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     """
     winners = _heavy_winners(materialize(texts_of(docs).select("doc_id", _digest())), counters)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
-    left = rows.join(winners, "text_sha256", "left").where("group_size IS NULL OR doc_id <=> keep_id")
+    looked_up = rows.join(winners, "text_sha256", "left")
+    left = looked_up.where("group_size IS NULL OR doc_id <=> keep_id")
     return first_per_group(left, ["text_sha256"], [F.desc("doc_id")]).select("row.*")

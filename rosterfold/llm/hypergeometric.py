@@ -63,8 +63,9 @@ def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) ->
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split the ``quota`` of each ``source_no``, numbered from 0, among shards of equal size.
 
-    A row says that a ``shard`` gets ``count`` of that source's items, from the ``first``. A source's
-    stretches are disjoint and add up to its quota, and the shards' totals are at most one apart.
+    A row says that a ``shard`` gets ``count`` of that source's items, from the ``first``. A
+    source's stretches are disjoint and add up to its quota, and the shards' totals are at most one
+    apart.
     """
     low, high, counts, firsts, left = map(F.col, ("low", "high", "counts", "firsts", "left"))
     middle = F.shiftright(low + high, 1)
@@ -87,7 +88,8 @@ def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
         F.transform("quotas", lambda quota: quota * 0).alias("firsts"),
     )
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("left", draw).select("quotas", F.inline(children)).where(low < high)
+        nodes = nodes.withColumn("left", draw).select("quotas", F.inline(children))
+        nodes = nodes.where(low < high)
         if level % _LEVELS_PER_TASK == 0:
             nodes = nodes.repartition(shuffle_partitions(sources.sparkSession), "low")
 

@@ -7,9 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize, spread
+from rosterfold.execution import materialize
 from rosterfold.functions.nested import let, named, or_empty
-from rosterfold.llm.documents import WHITE_SPACE, join_rows, row_key, texts_of
+from rosterfold.llm.documents import WHITE_SPACE, join_rows, row_key, texts_of, unfold
 from rosterfold.operators.skew import lookup_join
 
 
@@ -44,7 +44,7 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 
 def _deduped(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
-    """Each original ``row``, with the positions ``dropped`` from it and the ``text`` that is left."""
+    """Each original ``row``, with the positions ``dropped`` from it and the ``text`` left."""
     hashed = materialize(_hashed_lines(docs, min_length))
     losses = materialize(_dropped_positions(hashed, min_documents))
     text, dropped = F.col("row.text"), F.col("dropped")
@@ -75,5 +75,4 @@ def drop_recurring_lines(
     docs: DataFrame, min_documents: int = 2, min_length: int = 10
 ) -> DataFrame:
     """Every row with all its columns, and the ``text`` that ``dedupe_lines`` leaves it."""
-    row = F.col("row").withField("text", F.col("text")).alias("row")
-    return _deduped(docs, min_documents, min_length).select(row).select("row.*")
+    return unfold(_deduped(docs, min_documents, min_length), text=F.col("text"))

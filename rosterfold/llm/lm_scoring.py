@@ -4,9 +4,9 @@ After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (
 counted on a target corpus and one on all documents, with the same vocabulary, order and smoothing.
 
 The n-gram counts are exact and unpruned, so they grow with the corpus and are never gathered in one
-place. Each block of documents sends its distinct n-grams to the buckets that own them. A bucket adds
-up what all blocks sent and answers with the totals, from which the block scores its documents. Even
-the commonest n-gram is so sent only once for each block.
+place. Each block of documents sends its distinct n-grams to the buckets that own them. A bucket
+adds up what all blocks sent and answers with the totals, from which the block scores its documents.
+Even the commonest n-gram is so sent only once for each block.
 """
 
 from __future__ import annotations
@@ -154,15 +154,16 @@ def _route(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one bucket's n-grams, and give each block of documents both totals of those it sent."""
+    """Add up one bucket's n-grams, and tell each scored block both totals of those it sent."""
     keys, bounds = unpack(requests["keys"], np.int64)
     counts, _ = unpack(requests["counts"], np.int32)
     is_asking, sizes = ~requests["is_target"].to_numpy(), np.diff(bounds)
     asked = np.repeat(is_asking, sizes)
     _, ngrams = np.unique(keys, return_inverse=True)
     totals = [np.bincount(ngrams, counts * side)[ngrams[asked]] for side in (~asked, asked)]
-    totals = pack(np.stack(totals, axis=1, dtype=np.float32).ravel(), 2 * bounds_of(sizes[is_asking]))
-    return requests.select(["block", "bucket"]).filter(is_asking).append_column("totals", totals)
+    pairs = np.stack(totals, axis=1, dtype=np.float32).ravel()
+    askers = requests.select(["block", "bucket"]).filter(is_asking)
+    return askers.append_column("totals", pack(pairs, 2 * bounds_of(sizes[is_asking])))
 
 
 def cross_entropy_difference(

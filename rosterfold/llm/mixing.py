@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize
 from rosterfold.functions.nested import named, struct_of
-from rosterfold.llm.documents import join_rows, row_key, texts_of, word_count
+from rosterfold.llm.documents import join_rows, row_key, texts_of, unfold, word_count
 from rosterfold.llm.hypergeometric import split_quotas
 from rosterfold.llm.prefix_sums import with_prefix_sum
 from rosterfold.operators.skew import lookup_join
@@ -61,12 +61,9 @@ class Mix:
 
         ``added`` names any of ``epoch``, ``shard`` and ``position``, to add or replace as columns.
         """
-        row = F.col("row")
-        for name in added:
-            row = row.withField(name, F.col(name))
         drawn = join_rows(self.docs, row_key("source"), self.draws, "inner")
         ordered = drawn.repartition("shard").sortWithinPartitions("shard", "position")
-        return ordered.select(row.alias("row")).select("row.*")
+        return unfold(ordered, **{name: F.col(name) for name in added})
 
     def report(self) -> DataFrame:
         """Every input row's size and source, the words ``taken`` of it, and their ``places``."""

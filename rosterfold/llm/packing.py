@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterfold.execution import local_frame, materialize
 from rosterfold.functions.nested import named
 from rosterfold.llm.batches import bounds_of, map_texts, pack, places_in_runs
-from rosterfold.llm.documents import texts_of
+from rosterfold.llm.documents import texts_of, unfold
 from rosterfold.llm.prefix_sums import with_rank
 from rosterfold.llm.tokenizing import Encoder
 
@@ -113,8 +113,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = ranked.join(F.broadcast(plan), "length").where("rank >= first_rank AND rank < end_rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
-    placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return slots.select(placed.alias("row")).select("row.*")
+    return unfold(slots, sequence_id=sequence_id, offset=offset)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import shuffle_partitions
 from rosterfold.functions.nested import named
+from rosterfold.llm.documents import unfold
 
 _STRIPES_PER_PARTITION = 4
 
@@ -50,8 +51,7 @@ def with_prefix_sum(
 
     in_stripe = _sum_before(Window.partitionBy("group", "stripe").orderBy("order", "identity"))
     summed = rows.withColumn("in_stripe", in_stripe).join(starts, ["group", "stripe"])
-    row = F.col("row").withField(name, F.col("start") + F.col("in_stripe"))
-    return summed.select(row.alias("row")).select("row.*")
+    return unfold(summed, **{name: F.col("start") + F.col("in_stripe")})
 
 
 def with_rank(

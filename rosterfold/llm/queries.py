@@ -37,7 +37,7 @@ MAX_BIT_DISTANCE = 2
 
 
 def tokenizer_path(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    """The byte-level BPE vocabulary in a folder, by default in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import Passes, local_frame, materialize, materialized
 from rosterfold.functions.nested import named, struct_of
+from rosterfold.llm.documents import join_rows, unfold
 from rosterfold.llm.prefix_sums import with_prefix_sum, with_rank
 from rosterfold.operators.skew import lookup_join
 
@@ -49,8 +50,9 @@ def link_equal(stored: DataFrame, column: str) -> DataFrame:
 def grant_quotas(lots: Sequence[Lot], loads: Sequence[int], capacity: float) -> list[Lot]:
     """The lots that may move together without any shard growing beyond ``capacity``.
 
-    All are granted at first, so that what leaves a shard makes room for what enters it. A shard that
-    ends up too full turns away its least gainful lot, which may overfill the shard it came from.
+    All are granted at first, so that what leaves a shard makes room for what enters it. A shard
+    that ends up too full turns away its least gainful lot, which may overfill the shard it came
+    from.
     """
     limits, after = [max(capacity, load) for load in loads], list(loads)
     arriving: list[list[Lot]] = [[] for _ in loads]
@@ -74,7 +76,7 @@ def _total_size(rows: DataFrame) -> int:
 
 
 def _fill(rows: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
-    """Give a ``shard`` to rows whose sizes sum to ``amount``, raising the lowest loads to a level."""
+    """Give a ``shard`` to rows whose sizes sum to ``amount``, levelling up the lowest loads."""
     level = min((amount + held) / n for n, held in enumerate(accumulate(sorted(loads)), 1))
     ends = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
     laid_out = with_prefix_sum(rows, "before", F.lit(0), ["doc_id", "size"], F.col("size"))
@@ -181,5 +183,22 @@ def assign_shards(
     fillers = _fill(rows.where("shard IS NULL"), total - linked_total, loads)
     sharded = materialize(rows.where("shard IS NOT NULL").unionByName(fillers))
     slotted = with_rank(sharded, "slot", F.col("shard"), ["doc_id", "size"], seed=1)
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return slotted.select(row.alias("row")).select("row.*")
+    return unfold(slotted, shard=F.col("shard"), slot=F.col("slot"))
+
+
+def write_shards(
+    docs: DataFrame, assignment: DataFrame, path: str, slots_per_file: int = 100_000
+) -> None:
+    """Write whole documents to a new folder, as ``shard=<n>/part=<n>`` in the order of ``slot``.
+
+    Texts are joined to a narrow ``assignment`` only now, and no task writes a whole shard. Rows
+    that share an id, or have none, all go to that id's first place. Columns of those names are
+    replaced.
+    """
+    key = F.struct(F.col("doc_id").cast("long")).alias("key")
+    places = assignment.groupBy(key).agg(F.min(F.struct("shard", "slot")).alias("place"))
+    shard, slot = F.col("place.shard"), F.col("place.slot")
+    joined = join_rows(docs, key, places, "inner")
+    placed = unfold(joined, shard=shard, slot=slot, part=F.floor(slot / slots_per_file))
+    files = placed.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    files.write.partitionBy("shard", "part").parquet(path)

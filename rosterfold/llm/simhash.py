@@ -138,10 +138,9 @@ def link_fingerprints(
         raise ValueError("fingerprints are sure to share a byte only at distances from 0 to 7")
     postings = index_bytes(distinct, max_distance, longest_list)
     groups = max(shuffle_partitions(distinct.sparkSession), postings.count() // _POSTINGS_PER_GROUP)
-    links = (
-        postings.withColumn("group", F.pmod("list", F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(lambda some: _link_within_lists(some, max_distance), "child long, parent long")
+    grouped = postings.withColumn("group", F.pmod("list", F.lit(groups))).groupBy("group")
+    links = grouped.applyInArrow(
+        lambda some: _link_within_lists(some, max_distance), "child long, parent long"
     )
     return connected_components(links).toDF("fingerprint", "root")
 

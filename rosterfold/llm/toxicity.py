@@ -158,7 +158,8 @@ def fit_ordinal(examples: Examples, lasso: float = 0.05, ridge: float = 0.3) ->
         cuts = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
         below, above = sigmoid(cuts[grades] - evidence), sigmoid(evidence - cuts[grades + 1])
         squeeze = 1 / np.expm1(np.diff(cuts))[grades]
-        by_cut = np.bincount(grades, below + squeeze)[1:] - np.bincount(grades, above + squeeze)[:-1]
+        by_floor, by_ceiling = (np.bincount(grades, miss + squeeze) for miss in (below, above))
+        by_cut = by_floor[1:] - by_ceiling[:-1]
         by_weight = matrix.transposed().times(above - below, len(weights)) + lasso + ridge * weights
         optimizer.step([by_weight, np.cumsum(by_cut[::-1])[::-1]])
         np.maximum(weights, 0, out=weights)

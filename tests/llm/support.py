@@ -82,8 +82,8 @@ def corpus(spark, rows: list[tuple]) -> DataFrame:
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Add maps, which Spark can neither sort nor hash, under the names in ``CLASHING``."""
-    extra = {name: F.create_map(F.lit(name), F.lit(1)) for name in CLASHING}
-    return docs.withColumns({name: map_ for name, map_ in extra.items() if name not in docs.columns})
+    names = (name for name in CLASHING if name not in docs.columns)
+    return docs.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in names})
 
 
 def read_rows(folder: str, table: str) -> list[dict]:

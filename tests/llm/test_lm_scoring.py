@@ -50,7 +50,7 @@ def brute_force(given, target_texts, order, min_share, prior=100):
         least = max(2, min_share * seen.total())
         vocabulary |= {word for word, count in seen.items() if count >= least}
     scored = zip(given, background, losses(target, 0), losses(background, 1))
-    return [(row[0], len(words), first, second, first - second) for row, words, first, second in scored]
+    return [(row[0], len(words), one, other, one - other) for row, words, one, other in scored]
 
 
 def assert_scores(actual, expected):

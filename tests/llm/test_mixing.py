@@ -27,7 +27,7 @@ def reshared_targets(sizes):
         left = 1.5 * sum(sizes.values()) - sum(capped.values())
         open_ = {source: weight for source, weight in weights.items() if source not in capped}
         shares = {source: left * weight / sum(open_.values()) for source, weight in open_.items()}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not over:
             return capped | shares
         capped |= over
@@ -108,7 +108,8 @@ def test_draws_follow_the_multivariate_hypergeometric_law(spark):
 
 
 def test_large_draws_have_the_right_mean_and_spread(spark):
-    drawn = hypergeometric(*(F.lit(n).cast("long") for n in (400_000, 100_000, 200_000)), F.col("id"))
+    counts = (F.lit(n).cast("long") for n in (400_000, 100_000, 200_000))
+    drawn = hypergeometric(*counts, F.col("id"))
     mean, deviation = spark.range(500).agg(F.avg(drawn), F.stddev(drawn)).first()
     assert mean == pytest.approx(50_000, abs=25)
     assert deviation == pytest.approx(sqrt(200_000 * 0.25 * 0.75 * 0.5), rel=0.12)

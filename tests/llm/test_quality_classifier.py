@@ -45,7 +45,8 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large_folder):
 
 
 def test_held_out_labels_never_reach_training(spark, tmp_path):
-    pq.write_table(pa.table({"doc_id": range(-30, 30), "quality": [1] * 60}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": range(-30, 30), "quality": [1] * 60})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     used = [doc_id for doc_id, _ in tuples(queries.quality_labels(spark, tmp_path))]
     assert used == [i for i in range(-30, 30) if zlib.crc32(str(i).encode()) % 3 != 1]
 

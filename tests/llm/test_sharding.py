@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.execution import local_frame
 from rosterfold.llm import queries
-from rosterfold.llm.sharding import Lot, assign_shards, grant_quotas, link_equal
+from rosterfold.llm.sharding import Lot, assign_shards, grant_quotas, link_equal, write_shards
 from tests.llm.support import read_rows
 from tests.support import assert_same_rows, rows
 
@@ -67,6 +67,15 @@ def test_odd_rows_and_odd_links(spark, odd_docs):
     assert sharded.where("doc_id IN (8, 9)").select("shard").distinct().count() == 1
 
 
+def test_every_document_is_written_to_the_folder_of_its_shard(spark, tmp_path, odd_docs):
+    docs = odd_docs.select("doc_id", "text", "key")
+    assignment = docs.selectExpr("doc_id", "pmod(hash(doc_id), 2) shard", "nvl(doc_id + 4, 0) slot")
+    write_shards(docs, assignment, f"{tmp_path}/shards", slots_per_file=5)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert_same_rows(written.select(*docs.columns), docs)
+    assert_same_rows(written.where("part = slot DIV 5").select(*assignment.columns), assignment)
+
+
 @pytest.mark.parametrize(
     ("lots", "granted"),
     [
