@@ -7,6 +7,8 @@ given, whatever those are called, and all of them turn an empty table into an em
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from rosterfold.execution import Passes
 from rosterfold.llm import queries
 from rosterfold.llm.line_dedup import drop_recurring_lines
 from rosterfold.llm.mixing import cycled_weights, mix_sources
-from rosterfold.llm.packing import cut_into_pieces, pack_pieces
+from rosterfold.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from rosterfold.llm.quality_classifier import keep_predicted_good, train_quality_network
 from rosterfold.llm.simhash import drop_near_duplicates
 from rosterfold.queries.dataset import Dataset
+from rosterfold.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = outputs.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    assemble_sequences(run(get_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
