@@ -20,26 +20,36 @@ from rosterfold.llm.training import sigmoid
 CHUNK_BYTES = 256
 # More than a filter's width, so that every window of a text lies whole in some chunk.
 OVERLAP_BYTES = 16
+_STRIDE = CHUNK_BYTES - OVERLAP_BYTES
 _WIDTH, _DIMENSIONS, _FILTERS, _HIDDEN = 6, 8, 32, 32
 _PADDING = 256
 # The responses of this many chunks fit a processor's cache.
 _CHUNKS_AT_ONCE = 16
 
 
-def cut_into_chunks(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """Chunks that cover all the texts, and the row that each is from.
+def count_chunks(texts: pa.BinaryArray) -> np.ndarray:
+    """How many chunks it takes to cover each text; one for an empty text."""
+    beyond_first = np.maximum(np.diff(unpack(texts)[1]) - CHUNK_BYTES, 0)
+    return 1 + (beyond_first + _STRIDE - 1) // _STRIDE
+
+
+def chunks_at(texts: pa.BinaryArray, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The chunks with these numbers, of the texts in these rows.
 
     A text's last chunk ends where the text ends. Only a text shorter than a chunk is padded.
     """
     data, bounds = unpack(texts)
-    lengths, stride = np.diff(bounds), CHUNK_BYTES - OVERLAP_BYTES
-    last_start = np.maximum(lengths - CHUNK_BYTES, 0)
-    rows, numbers = places_in_runs(1 + (last_start + stride - 1) // stride)
-    starts = bounds[rows] + np.minimum(numbers * stride, last_start[rows])
-    windows = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
-    chunks = windows[starts].astype(np.uint16)
-    chunks[np.arange(CHUNK_BYTES) >= lengths[rows, None]] = _PADDING
-    return chunks, rows
+    firsts, ends = bounds[rows], bounds[rows + 1]
+    starts = np.maximum(np.minimum(firsts + numbers * _STRIDE, ends - CHUNK_BYTES), firsts)
+    places = starts[:, None] + np.arange(CHUNK_BYTES)
+    found = data.take(places, mode="clip") if len(data) else 0
+    return np.where(places < ends[:, None], found, np.uint16(_PADDING))
+
+
+def cut_into_chunks(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Chunks that cover all the texts, and the row that each is from."""
+    rows, numbers = places_in_runs(count_chunks(texts))
+    return chunks_at(texts, rows, numbers), rows
 
 
 class ByteCnn(NamedTuple):
@@ -84,9 +94,8 @@ class ByteCnn(NamedTuple):
         pooled = np.concatenate([responses.max(axis=2) for responses in self._responses(chunks)])
         return self._combine(pooled, rows)[0]
 
-    def gradients(self, texts: pa.BinaryArray, labels: np.ndarray) -> ByteCnn:
+    def gradients(self, chunks: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> ByteCnn:
         """The gradient of the mean log-loss, which reaches only the windows that won a pooling."""
-        chunks, rows = cut_into_chunks(texts)
         best = np.concatenate([responses.argmax(axis=2) for responses in self._responses(chunks)])
         symbols = sliding_window_view(chunks, _WIDTH, axis=1)[np.arange(len(best))[:, None], best]
         windows = self.embedding.take(symbols, axis=0).reshape(*best.shape, -1)

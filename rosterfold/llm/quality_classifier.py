@@ -12,25 +12,36 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterfold.execution import spread
-from rosterfold.llm.batches import slices_of
-from rosterfold.llm.byte_cnn import ByteCnn
+from rosterfold.llm.batches import places_in_runs, slices_of
+from rosterfold.llm.byte_cnn import ByteCnn, chunks_at, count_chunks
 from rosterfold.llm.documents import texts_of, whole_text
 from rosterfold.llm.training import Adam, labelled_sample
 from rosterfold.session import ship_package
 
-_TEXTS_PER_STEP = 32
+_TEXTS_PER_STEP = 48
+_CHUNKS_PER_TEXT = 4
 _LEARNING_RATE = 0.02
 _THRESHOLD = 0.5
 
 
 def fit_network(texts: pa.BinaryArray, labels: np.ndarray, steps: int, seed: int) -> ByteCnn:
-    """Fit a new network to whole texts by stochastic gradient descent."""
+    """Fit a new network by stochastic gradient descent.
+
+    A step estimates a long text's mean vote from chunks drawn evenly over all of it, so that no
+    step takes longer for the length of a text.
+    """
     rng = np.random.default_rng(seed)
     network = ByteCnn.untrained(rng)
     optimizer = Adam(network, _LEARNING_RATE, steps)
+    counts = count_chunks(texts)
     for _ in range(steps if len(labels) else 0):
         drawn = rng.integers(len(labels), size=_TEXTS_PER_STEP)
-        optimizer.step(network.gradients(texts.take(drawn), labels[drawn]))
+        seen = np.minimum(counts[drawn], _CHUNKS_PER_TEXT)
+        rows, turns = places_in_runs(seen)
+        available = counts[drawn][rows]
+        numbers = (turns * available + rng.integers(available)) // seen[rows]
+        chunks = chunks_at(texts, drawn[rows], numbers)
+        optimizer.step(network.gradients(chunks, rows, labels[drawn]))
     return network
 
 
@@ -39,7 +50,7 @@ def train_quality_network(
     labels: DataFrame,
     max_rows: int = 8000,
     max_bytes: int = 32 * 1024**2,
-    steps: int = 300,
+    steps: int = 500,
     seed: int = 0,
 ) -> ByteCnn:
     """Learn from ``labels``, a table of ``doc_id`` and a ``label`` of 0 or 1, and from texts alone.

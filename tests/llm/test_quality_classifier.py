@@ -69,7 +69,7 @@ def test_gradients_agree_with_finite_differences():
         chances = network._replace(**{name: getattr(network, name) + change}).probabilities(texts)
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
-    for name, gradient in network.gradients(texts, labels)._asdict().items():
+    for name, gradient in network.gradients(*cut_into_chunks(texts), labels)._asdict().items():
         change = rng.normal(0, 1e-7, gradient.shape)
         difference = (loss(name, change) - loss(name, -change)) / 2
         assert (gradient * change).sum() == pytest.approx(difference, rel=1e-4)
@@ -81,6 +81,14 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(network):
     assert network.probabilities(texts).round().tolist() == [1, 0, 0, 1]
 
 
+def test_training_steps_stay_small_yet_reach_all_of_a_long_text(monkeypatch):
+    steps = []
+    monkeypatch.setattr(ByteCnn, "gradients", lambda net, chunks, *_: steps.append(chunks) or net)
+    text = bytes(byte for byte in range(250) for _ in range(4000))
+    fit_network(pa.array([text]), np.array([1]), steps=20, seed=0)
+    assert max(map(len, steps)) <= 256 and len(np.unique(steps)) == 250
+
+
 def test_odd_rows_are_scored_as_if_alone(odd_docs, network):
     texts = [pa.array([text or ""], pa.binary()) for _, text, _ in odd_rows()]
     scored = score_quality(odd_docs, network)
