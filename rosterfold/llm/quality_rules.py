@@ -19,8 +19,8 @@ LineRule = Callable[[Column], Column]
 _SENTENCE_END = r"[.!?…؟।](?![\p{L}\p{N}])|[。！？]"
 # Marks that are piled up for effect, as in "NOW!!" or "cheap$$$".
 _PILED_MARKS = r"[!?#*$%&<>=~^]{2,}"
-# What stands between the entries of a menu or a trail of links.
-_SEPARATOR = r"[|»›·•]| [>/] "
+# What stands between the entries of a menu or a trail of links; the last two only between spaces.
+_SEPARATOR = r"[|»›·•>/](?:(?<![>/])|(?<= .)(?= ))"
 # Lines that are nothing but the label of a link or a button.
 _NAVIGATION_LABELS = (
     "back to top", "click here", "contact us", "home", "learn more", "log in", "menu", "next page",
@@ -88,10 +88,24 @@ def _cleaning(text: Column, rules: Mapping[str, LineRule]) -> Column:
     return let(F.transform(F.split(text, "\n"), judge), summarize)
 
 
+def _window_hashes(items: Column, width: int, covered: int = 1) -> Column:
+    """A hash of every window of ``width`` words, doubling the words ``covered`` at each step."""
+    if covered == width:
+        return items
+    step = min(covered, width - covered)
+
+    def pair_up(items: Column) -> Column:
+        left, right = (F.slice(items, first, F.size(items) - step) for first in (1, 1 + step))
+        return F.zip_with(left, right, lambda one, other: F.xxhash64(one, other))
+
+    return _window_hashes(let(items, pair_up), width, covered + step)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs twice or more.
 
-    Sorting brings equal windows together, which takes n log n steps for a text of any length.
+    In most texts no two windows even hash alike. In the others the windows themselves are sorted,
+    which brings equal ones together in n log n steps for a text of any length.
     """
 
     def window_at(start: Column) -> Column:
@@ -108,13 +122,13 @@ def _repeated_words(words: Column, width: int) -> Column:
         added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: struct_of(window=window, start=at))
-        covered = let(let(F.sort_array(numbered), starts_of_repeats), words_covered)
-        return F.when(_repeats_in(windows) > 0, covered).otherwise(0)
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at)
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    windows = F.transform(starts, lambda start: struct_of(window=window_at(start), start=start))
+    return (
+        F.when(F.size(words) <= width, 0)
+        .when(let(_window_hashes(words, width), _repeats_in) == 0, 0)
+        .otherwise(let(let(F.sort_array(windows), starts_of_repeats), words_covered))
+    )
 
 
 def _repeats_in(items: Column) -> Column:

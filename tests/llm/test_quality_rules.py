@@ -52,8 +52,8 @@ def test_overlapping_repeats_count_each_word_once(spark):
 
 
 def test_each_rule_removes_its_lines_and_prose_stays(spark):
-    body = prose(1, 200) + "\n\nShe asked: “Home?”\n東京は晴れ。"
-    junk = "Home | News | Shop\n» Read more...\n© 2024. All Rights Reserved.\nsee a.b\nBUY!! NOW!!"
+    body = prose(1, 200) + "\n\nShe asked: “Home?”\n東京は晴れ。\nUse a/b/c or d->e."
+    junk = "Home | News > Shop.\n» Read more...\n© 2024. All Rights Reserved.\nsee a.b\nBUY!! NOW!!"
     (row,) = rows(apply_quality_rules(corpus(spark, [(1, f"{junk}\n{body}")])))
     assert (row["clean_text"], row["kept"]) == (body, True)
     assert [row[f"n_{x}_lines"] for x in ("navigation", "boilerplate", "punctuation")] == [2, 1, 2]
@@ -68,7 +68,7 @@ def test_a_document_goes_once_it_loses_more_than_the_allowed_share(spark):
     ]
 
 
-def test_a_large_input_is_judged_once_in_the_jvm_without_a_shuffle(spark, sample_folder, as_if_large):
+def test_a_large_input_is_judged_once_and_without_a_shuffle(spark, sample_folder, as_if_large):
     plan = plan_of(queries.quality_rules(spark, sample_folder).where("kept"))
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("lorem ipsum") == 1
