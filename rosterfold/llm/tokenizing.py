@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from array import array
+from itertools import pairwise
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +13,18 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from rosterfold.llm.batches import pack, unpack
 
-_SPACE = 0x20
-# The UTF-8 of every white space character beyond ASCII begins with one of these bytes.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_SPACE, _NEWLINE = b" \n"
+_LETTERS, _MARKS = list(ascii_letters.encode()), list(punctuation.encode())
+# The bytes that begin a letter, less those with which some white space begins in UTF-8.
+_WORD_LEADS = _LETTERS + [byte for byte in range(0xC3, 256) if byte not in b"\xe1\xe2\xe3"]
+_NEVER, _AFTER_A_MARK, _BEFORE_A_WORD, _ALWAYS = range(4)
 _WORDS_PER_CALL = 4096
-# What a worker remembers between batches: about 80 MB. Other words are simply encoded again.
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 48
+# The words and ids that a worker keeps between batches. Others are simply encoded again.
+_REMEMBERED_BYTES = 32 * 1024**2
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether no token reaches across the space before a word, as in byte-level BPE."""
+    """Whether letters, punctuation and white space are split apart first, as in byte-level BPE."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -29,12 +32,26 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(
-            " " in token.content or token.rstrip
+            token.lstrip or token.rstrip or token.single_word
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
+def _sure_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For every two bytes, when a text may be cut between them without changing its ids."""
+    cuts = np.full((256, 256), _NEVER, np.uint8)
+    if _keeps_words_apart(tokenizer):
+        cuts[:, _SPACE] = _BEFORE_A_WORD
+        cuts[np.ix_(_LETTERS, _MARKS)] = _ALWAYS
+        cuts[np.ix_(_LETTERS + _MARKS, [_SPACE, _NEWLINE])] = _ALWAYS
+        cuts[_NEWLINE, _WORD_LEADS] = _AFTER_A_MARK
+    for token in tokenizer.get_added_tokens_decoder().values():
+        for pair in pairwise(token.content.encode()):
+            cuts[pair] = _NEVER
+    return cuts
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -46,38 +63,38 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
-
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._begins_word = (np.arange(256) > _SPACE) & _keeps_words_apart(self._tokenizer)
-        self._begins_word[_WIDE_SPACE_LEADS + [t.content.encode()[0] for t in added]] = False
+        self._words = self._ids = pa.array([], pa.binary())
+        self._sure_cuts = _sure_cuts(self._tokenizer)
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the bounds of each text in it."""
         data, text_bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == _SPACE)
-        is_cut[spaces] = self._begins_word[data[spaces + 1]]
+        rules = np.full(len(data) + 1, _NEVER, np.uint8)
+        rules[1:-1] = self._sure_cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut = rules == _ALWAYS
+        for rule, step, allowed in ((_AFTER_A_MARK, -2, _MARKS), (_BEFORE_A_WORD, 1, _WORD_LEADS)):
+            places = np.flatnonzero(rules == rule)
+            is_cut[places] = np.isin(data.take(places + step, mode="clip"), allowed)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        words = pack(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._encode_words(distinct), pa.binary())
-        ids, word_bounds = unpack(encoded.take(words.indices), np.uint32)
+        places = self._learn(pack(data, cuts))
+        ids, word_bounds = unpack(self._ids.take(places), np.uint32)
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words turn up early, so the older ones are those worth keeping.
+            older = np.arange(len(self._words) * 3 // 4)
+            self._words, self._ids = self._words.take(older), self._ids.take(older)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, words))
-        unseen = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            places = unseen[first : first + _WORDS_PER_CALL]
-            strings = [words[place].decode(errors="replace") for place in places]
+    def _learn(self, words: pa.BinaryArray) -> pa.Array:
+        """Encode the words that are not remembered, and give each word's place among those."""
+        known = len(self._words)
+        listed = pa.concat_arrays([self._words, words]).dictionary_encode()
+        unseen, encoded = listed.dictionary[known:].to_numpy(zero_copy_only=False), []
+        for some in np.array_split(unseen, 1 + len(unseen) // _WORDS_PER_CALL):
+            strings = [word.decode(errors="replace") for word in some]
             results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = array("I", result.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[place]] = encoded[place]
-        return encoded
+            encoded += (array("I", result.ids).tobytes() for result in results)
+        self._ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.binary())])
+        self._words = listed.dictionary
+        return listed.indices[known:]

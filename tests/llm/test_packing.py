@@ -90,11 +90,11 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(file, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 2000)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 50_000)
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(0)
     parts = [*"    \n\t\x1c\x85\xa0  　'.<7é東🙂", "s", "ll", "the", "<|endoftext|>"]
     tokenizer, encoder = Tokenizer.from_file(path), tokenizing.Encoder(path)
-    noise = [["".join(rng.choices(parts, k=n % 25)) for n in range(1000)] for _ in range(4)]
+    noise = [["".join(rng.choices(parts, k=n % 25)) for n in range(3000)] for _ in range(4)]
     for texts in (ODD_TEXTS[1:], [""], *noise):
         ids, bounds = encoder.encode(pa.array(texts).cast(pa.binary()))
         expected = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
