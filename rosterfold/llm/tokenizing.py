@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from itertools import pairwise
 from string import ascii_letters, punctuation
@@ -88,6 +89,8 @@ class Encoder:
 
     def _learn(self, words: pa.BinaryArray) -> pa.Array:
         """Encode the words that are not remembered, and give each word's place among those."""
+        # A task has one core, and the tokenizer would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         known = len(self._words)
         listed = pa.concat_arrays([self._words, words]).dictionary_encode()
         unseen, encoded = listed.dictionary[known:].to_numpy(zero_copy_only=False), []
