@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, materialize
+from rosterfold.execution import broadcast_if_small, is_broadcastable, materialize
 from rosterfold.functions import json_values as J
 from rosterfold.functions.json_parsing import split_values
 from rosterfold.functions.nested import let, named, or_empty, struct_of
@@ -72,8 +72,10 @@ def in_load_order(files: DataFrame, earlier_files: int = 0) -> DataFrame:
     """
     ranks = number_in_order(files.select("file_path").distinct(), "file_path", "rank")
     first_row_no = (F.col("rank") + earlier_files) * _ROW_NUMBERS_PER_FILE + 1
-    starts = materialize(ranks.select("file_path", first_row_no.alias("first_row_no")))
-    return files.join(broadcast_if_small(starts), "file_path")
+    starts = ranks.select("file_path", first_row_no.alias("first_row_no"))
+    # The paths of a large delivery are stored apart, to be measured on their own.
+    measurable = starts if is_broadcastable(files) else materialize(starts)
+    return files.join(broadcast_if_small(measurable), "file_path")
 
 
 def file_log(split: DataFrame) -> DataFrame:

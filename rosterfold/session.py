@@ -50,7 +50,7 @@ def get_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may fall back to a temporary folder.
+    Only a single-machine session may fall back to a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -58,7 +58,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterfold-"))
+    folder = tempfile.mkdtemp(prefix="rosterfold-")
+    Location(spark, folder).remove_on_exit()
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -73,11 +73,15 @@ def upsert_profiles(
 def track_pending_writes(
     served: DataFrame, updates: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the documents that the updates change. One that changes back leaves it."""
+    """Keep a table of the documents that the updates change. One that changes back leaves it.
+
+    The first run copies ``served`` into a table in which a batch can look up its own documents.
+    """
     spark = updates.sparkSession
     resolved = KeyedTable(spark, f"{output}/{RESOLVED}", KEY)
     pending, standing = (KeyedTable(spark, f"{output}/{n}", "doc_id") for n in (PENDING, STANDING))
-    standing.fill(served.select("doc_id", *UPDATE_FIELDS))
+    if not standing.exists():
+        standing.fill(served.select("doc_id", *UPDATE_FIELDS))
     resolved.create_if_missing(claims_to_profiles(_claims_of(updates, is_new=True)).schema)
     pending.create_if_missing(pending_writes(resolved.read(), served).schema)
 
