@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import spread
+from rosterfold.execution import materialize, spread
 from rosterfold.llm.batches import map_texts, places_in_runs
 from rosterfold.llm.documents import texts_of
 from rosterfold.llm.training import Adam, labelled_sample, sigmoid
 from rosterfold.llm.words import Words, hashes_of, places_among, split_words
+from rosterfold.operators.skew import first_per_group
 
 _STEM_LENGTHS = range(3, 8)
 # The G-test's critical value at p = 0.001.
@@ -122,9 +123,11 @@ def gather_examples(
     """Training data from ``labels``: a ``doc_id`` and a ``label`` that counts up from 0 for clean.
 
     The sample has at most ``max_rows`` whole documents. Spark counts all their features, and only
-    the ``max_features`` most telling ones leave the executors. Null labels are ignored.
+    the ``max_features`` most telling ones leave the executors. Null labels are ignored. Copies of a
+    text count once, or every word of a much copied toxic text would look telling.
     """
-    stored = labelled_sample(docs, labels, max_rows)
+    drawn = labelled_sample(docs, labels, max_rows).withColumn("content", F.xxhash64("text"))
+    stored = materialize(first_per_group(drawn, ["content", "label"], ["doc_id"]))
     graded = stored.select("doc_id", "label").toArrow().sort_by("doc_id")
     ids, grades = (column.to_numpy() for column in graded.columns)
     sample = spread(stored, "doc_id")

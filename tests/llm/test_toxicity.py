@@ -60,6 +60,14 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     assert flagged[1] > 0.95 and flagged[0] < 0.005
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    texts = [prose(i) for i in range(100)] + [f"{prose(min(i, 130))} zonk" for i in range(100, 200)]
+    labels = local_frame(spark, [(i, i // 100) for i in range(200)], LABELS)
+    model = fit_ordinal(gather_examples(corpus(spark, list(enumerate(texts))), labels))
+    scored = score_toxicity(corpus(spark, [(1, prose(130)), (2, "zonk")]), model)
+    assert tuples(scored, "doc_id", "is_toxic") == [(1, False), (2, True)]
+
+
 def test_the_query_scores_every_document(spark, sample_folder):
     scored = rows(queries.toxicity(spark, sample_folder))
     assert len(scored) == len(read_rows(sample_folder, "documents"))
