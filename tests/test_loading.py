@@ -148,6 +148,14 @@ def test_a_rebuild_uses_the_newest_delivery_and_publishes_nothing_without_record
     assert tuples(stored(spark, tmp_path / "out", EXPORT), "doc_id", "full_name") == expected
 
 
+def test_a_rebuild_needs_no_record_of_source_1(spark, tmp_path):
+    lines = write_files(tmp_path / "one", {"feed": "oops"})
+    write_files(tmp_path / "two/2026-01-01", GOOD)
+    outcome = loading.rebuild_from_files(spark, lines, f"{tmp_path}/two", tmp_path, RUN_TIME)
+    assert tuples(outcome.rows_or_raise(), "doc_id") == [("a",), ("b",), ("c",)]
+    assert [counts["total_rows"] for counts in outcome.figures["validation"]] == [0, 3]
+
+
 def test_a_file_that_shrank_to_nothing_shows_in_the_drift(spark, tmp_path):
     write_files(tmp_path / "2026-01-01", {"a.json": "[{}]", "b.json": "[]"})
     write_files(tmp_path / "2026-01-08", {"a.json": ""})
