@@ -8,14 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rosterfold.session import ship_package
 
+BATCH_BYTES = 8 * 1024**2
 SLICE_BYTES = 4 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and have texts sent in small batches unless the session says otherwise.
+
+    A batch is held outside the JVM's heap and again in Python, where Spark accounts for neither.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def slices_of(texts: pa.BinaryArray, slice_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -32,13 +44,14 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns that ``work`` makes of each slice of rows, whose ``text`` it gets as bytes."""
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_of(batch["text"], slice_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[rows]), columns)
+            pa.default_memory_pool().release_unused()
 
     return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, schema)
 

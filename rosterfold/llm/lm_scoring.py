@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize, shuffle_partitions
-from rosterfold.llm.batches import bounds_of, map_texts, pack, places_in_runs, unpack
+from rosterfold.llm.batches import BATCH_BYTES, bounds_of, map_texts, pack, places_in_runs, unpack
 from rosterfold.llm.documents import texts_of
 from rosterfold.llm.words import hashes_of, places_among, split_words
 
 # The id 0 is unused, so that the keys of n-grams of different orders never coincide.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_BLOCK_BYTES = 6 * 1024**2
+_BLOCK_BYTES = BATCH_BYTES
 _NGRAMS_PER_BUCKET = 1_500_000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterfold.execution import spread
-from rosterfold.llm.batches import places_in_runs, slices_of
+from rosterfold.llm.batches import places_in_runs, prepare_workers, slices_of
 from rosterfold.llm.byte_cnn import ByteCnn, chunks_at, count_chunks
 from rosterfold.llm.documents import texts_of, whole_text
 from rosterfold.llm.training import Adam, labelled_sample
-from rosterfold.session import ship_package
 
 _TEXTS_PER_STEP = 48
 _CHUNKS_PER_TEXT = 4
@@ -69,7 +68,7 @@ def train_quality_network(
 
 
 def _score(spark: SparkSession, network: ByteCnn) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
 
     def score(texts: pa.Array) -> pa.Array:
         scores = [network.probabilities(texts[rows]) for rows in slices_of(texts)]
