@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.execution import spread
-from rosterfold.functions.nested import struct_of
 
 # Words are separated by ASCII white space only.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -34,8 +33,9 @@ def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
 
 def row_key(*others: str) -> Column:
     """A ``key`` that tells rows apart even where their ``doc_id`` repeats or is null."""
-    content = F.xxhash64(whole_text(), *others)
-    return struct_of(doc_id=F.col("doc_id").cast("long"), content=content).alias("key")
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *others))
+    # Typed as it comes back from storage. A cast in a join would hide its partitioning from Spark.
+    return key.cast("struct<doc_id: long, content: long>").alias("key")
 
 
 def join_rows(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
