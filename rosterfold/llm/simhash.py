@@ -151,14 +151,18 @@ def _with_first_rows(
     """Each row's ``key`` and ``fingerprint``, with the ``first`` key of its component."""
     rows = materialize(_fingerprints(docs, shingle_words))
     rank = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    distinct = rows.groupBy("fingerprint").agg(*named(rank=F.min(rank), copies=F.count("*")))
+    distinct = materialize(distinct)
 
     roots = link_fingerprints(distinct, max_distance, longest_list)
-    rooted = distinct.join(roots, "fingerprint", "left")
+    linked = roots.union(roots.select("root", "root").distinct())
+    # Most rows are alone in their component, and take no part from here on.
+    rooted = distinct.join(linked, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("rank")["key"].alias("first"))
-    classes = materialize(lookup_join(rooted.drop("rank"), firsts, "root", ["fingerprint"]))
-    return lookup_join(rows, classes.drop("root"), "fingerprint", ["key"])
+    classes = lookup_join(rooted, firsts, "root", ["fingerprint"]).select("fingerprint", "first")
+    rows = lookup_join(rows, materialize(classes), "fingerprint", ["key"])
+    return rows.withColumn("first", F.coalesce("first", "key"))
 
 
 def find_near_duplicates(
