@@ -25,8 +25,8 @@ from rosterfold.llm.hypergeometric import split_quotas
 from rosterfold.llm.prefix_sums import with_prefix_sum
 from rosterfold.operators.skew import lookup_join
 
-_WORDS_PER_SHARD = 2**23
-_FEWEST_SHARDS = 32
+_WORDS_PER_SHARD = 2**21
+_FEWEST_SHARDS = 16
 _BLOCKS_PER_SHARD = 256
 # A prime above any number of blocks, so that stepping by it visits each block once.
 _STRIDE = 2**61 - 1
@@ -138,7 +138,7 @@ def mix_sources(
     No target exceeds ``max_epochs`` times its source's size; the excess goes to the other sources
     by weight. Documents are taken whole, and none again before all of its source have been, so a
     source misses its target by half a document at most. Without ``shards``, there is one for about
-    every eight million words, and 32 at least. Sources may be of any size, but the table with one
+    every two million words, and 16 at least. Sources may be of any size, but the table with one
     row for each must fit one task.
 
     A null ``source`` is a source like any other, and a null text has no words. A source without
