@@ -10,7 +10,7 @@ from rosterfold.functions.nested import let, named, struct_of
 
 # By Hoeffding's bound, outcomes over sqrt(_REACH * draws) from the mean have a chance below 1e-17.
 _REACH = 20
-_LEVELS_PER_TASK = 8
+_LEVELS_PER_TASK = 5
 
 
 def _uniform(*seeds: Column) -> Column:
@@ -42,8 +42,8 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
-def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) -> Column:
-    """How many of each kind are among ``draws`` items taken from ``counts`` items of each kind."""
+def _draw_in_turn(counts: Column, draws: Column, seed: Column) -> Column:
+    """Draw each kind against all later ones. Every step copies the results so far."""
 
     def draw_kind(state: Column, count: Column) -> Column:
         population, wanted, taken = state["population"], state["wanted"], state["taken"]
@@ -60,39 +60,64 @@ def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) ->
     return F.aggregate(counts, start, draw_kind)["taken"]
 
 
-def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Split the ``quota`` of each ``source_no``, numbered from 0, among shards of equal size.
+def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) -> Column:
+    """How many of each kind are among ``draws`` items taken from ``counts`` items of each kind.
 
-    A row says that a ``shard`` gets ``count`` of that source's items, from the ``first``. A
-    source's stretches are disjoint and add up to its quota, and the shards' totals are at most one
-    apart.
+    The draws are shared among bundles of kinds first, and then within each bundle. That follows
+    the same law, and no list of results grows beyond the square root of the number of kinds.
     """
-    low, high, counts, firsts, left = map(F.col, ("low", "high", "counts", "firsts", "left"))
-    middle = F.shiftright(low + high, 1)
+    kinds = F.greatest(F.size(counts), F.lit(1))
+    width = F.ceil(F.sqrt(kinds)).cast("int")
+
+    def draw_bundles(bundles: Column) -> Column:
+        def draw_within(wanted: Column, number: Column) -> Column:
+            return _draw_in_turn(bundles[number], wanted, F.xxhash64(seed, F.lit("bundle"), number))
+
+        per_bundle = _draw_in_turn(F.transform(bundles, _total), draws, seed)
+        return F.flatten(F.transform(per_bundle, draw_within))
+
+    starts = F.sequence(F.lit(1), kinds, width)
+    return let(F.transform(starts, lambda start: F.slice(counts, start, width)), draw_bundles)
+
+
+def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
+    """The children of nodes that hold the ``shares`` of the shards from ``low`` up to ``high``."""
+    low, high, shares = map(F.col, ("low", "high", "shares"))
+    middle, counts = F.shiftright(low + high, 1), shares["count"]
     left_size = F.call_function("div", _total(counts) * (middle - low), high - low)
     draw = multivariate_hypergeometric(counts, left_size, F.xxhash64(F.lit(seed), low, high))
+
+    def to_left(share: Column, drawn: Column) -> Column:
+        return share.withField("count", drawn)
+
+    def to_right(share: Column, drawn: Column) -> Column:
+        rest = share.withField("count", share["count"] - drawn)
+        return rest.withField("first", share["first"] + drawn)
+
+    left, right = (
+        F.filter(F.zip_with(shares, "drawn", part), lambda share: share["count"] > 0)
+        for part in (to_left, to_right)
+    )
     children = F.array(
-        struct_of(low=low, high=middle, counts=left, firsts=firsts),
-        struct_of(
-            low=middle,
-            high=high,
-            counts=F.zip_with(counts, left, lambda count, gone: count - gone),
-            firsts=F.zip_with(firsts, left, lambda first, gone: first + gone),
-        ),
+        struct_of(low=low, high=middle, shares=left), struct_of(low=middle, high=high, shares=right)
     )
+    return nodes.withColumn("drawn", draw).select(F.inline(children)).where(low < high)
 
-    quotas = F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"]
-    nodes = sources.agg(quotas.alias("quotas")).select(
-        "quotas",
-        *named(low=F.lit(0), high=F.lit(shards), counts=F.col("quotas")),
-        F.transform("quotas", lambda quota: quota * 0).alias("firsts"),
-    )
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("left", draw).select("quotas", F.inline(children))
-        nodes = nodes.where(low < high)
-        if level % _LEVELS_PER_TASK == 0:
-            nodes = nodes.repartition(shuffle_partitions(sources.sparkSession), "low")
 
-    shares = F.posexplode(F.arrays_zip("quotas", "firsts", "counts")).alias("source_no", "share")
-    leaves = nodes.select("low", shares).select("low", "source_no", "share.*")
-    return leaves.toDF("shard", "source_no", "quota", "first", "count").where("count > 0")
+def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Split the ``quota`` of each ``source_no`` among shards of equal size.
+
+    A row says that a ``shard`` gets ``count`` of that source's items, from the ``first``. A
+    source's stretches are disjoint and add up to its quota, and the shards' totals are at most one
+    apart. A node lists only the sources that it has items of, so no level of the tree holds more
+    entries than there are items, however many sources and shards there are.
+    """
+    first, count = F.lit(0).cast("long"), F.col("quota").cast("long")
+    whole = F.struct("source_no", "quota", *named(first=first, count=count))
+    nodes = sources.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("shares"))
+    nodes = nodes.withColumns({"low": F.lit(0), "high": F.lit(shards)})
+    for level in range((shards - 1).bit_length()):
+        if level and level % _LEVELS_PER_TASK == 0:
+            nodes = nodes.repartition(shuffle_partitions(sources.sparkSession), "low")
+        nodes = _split_nodes(nodes, seed)
+    return nodes.select(F.col("low").alias("shard"), F.inline("shares"))

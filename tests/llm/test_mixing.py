@@ -84,16 +84,16 @@ def test_shards_are_even_mixed_and_independent_of_partitioning(spark, set_conf,
     assert_same_rows(mix_sources(docs.repartition(5), weight, 0.75, 3, 5).documents(*PLACE), mixed)
 
 
-@pytest.mark.parametrize("shards", [1, 7, 300])
-def test_the_tree_deals_every_quota_exactly_and_evenly(spark, shards):
-    quotas = [100_000, 0, 1, 37, 2500]
+@pytest.mark.parametrize(("shards", "small_sources"), [(1, 0), (7, 0), (300, 0), (2000, 5000)])
+def test_the_tree_deals_every_quota_exactly_and_evenly(spark, shards, small_sources):
+    quotas = [100_000, 0, 1, 37, 2500, *(number % 4 for number in range(small_sources))]
     sources = local_frame(spark, enumerate(quotas), "source_no int, quota long")
     dealt, totals = defaultdict(int), Counter()
     for share in rows(split_quotas(sources, shards, seed=1).orderBy("shard")):
         assert share["first"] == dealt[share["source_no"]]
         dealt[share["source_no"]] += share["count"]
         totals[share["shard"]] += share["count"]
-    assert [dealt[source] for source in range(5)] == quotas
+    assert [dealt[source] for source in range(len(quotas))] == quotas
     assert len(totals) == shards and max(totals.values()) - min(totals.values()) <= 1
 
 
