@@ -25,6 +25,8 @@ _WIDTH, _DIMENSIONS, _FILTERS, _HIDDEN = 6, 8, 32, 32
 _PADDING = 256
 # The responses of this many chunks fit a processor's cache.
 _CHUNKS_AT_ONCE = 16
+# Cutting takes a dozen bytes for each byte of text, so only this many chunks are cut at a time.
+_CHUNKS_PER_CUT = 1024
 
 
 def count_chunks(texts: pa.BinaryArray) -> np.ndarray:
@@ -46,12 +48,6 @@ def chunks_at(texts: pa.BinaryArray, rows: np.ndarray, numbers: np.ndarray) -> n
     return np.where(places < ends[:, None], found, np.uint16(_PADDING))
 
 
-def cut_into_chunks(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """Chunks that cover all the texts, and the row that each is from."""
-    rows, numbers = places_in_runs(count_chunks(texts))
-    return chunks_at(texts, rows, numbers), rows
-
-
 class ByteCnn(NamedTuple):
     """The network's parameters, or a gradient for each of them."""
 
@@ -90,8 +86,13 @@ class ByteCnn(NamedTuple):
         return sigmoid(np.bincount(rows, votes) / np.bincount(rows)), active
 
     def probabilities(self, texts: pa.BinaryArray) -> np.ndarray:
-        chunks, rows = cut_into_chunks(texts)
-        pooled = np.concatenate([responses.max(axis=2) for responses in self._responses(chunks)])
+        """Each text's chance of being good, from every one of its chunks."""
+        rows, numbers = places_in_runs(count_chunks(texts))
+        pooled = np.empty((len(rows), len(self.filters)), self.filters.dtype)
+        for first in range(0, len(rows), _CHUNKS_PER_CUT):
+            some = slice(first, first + _CHUNKS_PER_CUT)
+            responses = self._responses(chunks_at(texts, rows[some], numbers[some]))
+            np.concatenate([portion.max(axis=2) for portion in responses], out=pooled[some])
         return self._combine(pooled, rows)[0]
 
     def gradients(self, chunks: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> ByteCnn:

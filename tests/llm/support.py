@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from collections.abc import Callable
 
 import duckdb
 import pyarrow as pa
@@ -86,6 +88,16 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in names})
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold at once for an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

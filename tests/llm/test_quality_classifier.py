@@ -7,7 +7,8 @@ import pytest
 
 from rosterfold.execution import local_frame
 from rosterfold.llm import quality_classifier, queries
-from rosterfold.llm.byte_cnn import CHUNK_BYTES, OVERLAP_BYTES, ByteCnn, cut_into_chunks
+from rosterfold.llm.batches import places_in_runs
+from rosterfold.llm.byte_cnn import CHUNK_BYTES, OVERLAP_BYTES, ByteCnn, chunks_at, count_chunks
 from rosterfold.llm.quality_classifier import (
     fit_network,
     keep_predicted_good,
@@ -15,7 +16,7 @@ from rosterfold.llm.quality_classifier import (
     train_quality_network,
 )
 from rosterfold.llm.training import labelled_sample
-from tests.llm.support import corpus, odd_rows, prose, read_rows
+from tests.llm.support import corpus, odd_rows, peak_bytes, prose, read_rows
 from tests.support import assert_same_rows, rows, tuples
 
 LABELS = "doc_id long, label int"
@@ -26,6 +27,11 @@ def shouted(text):
     return text.upper().replace(" ", "!! ")
 
 
+def cut_into_chunks(texts):
+    owners, numbers = places_in_runs(count_chunks(texts))
+    return chunks_at(texts, owners, numbers), owners
+
+
 @pytest.fixture(scope="module")
 def network():
     texts = [prose(seed) if seed % 2 else shouted(prose(seed)) for seed in range(100, 160)]
@@ -81,6 +87,11 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(network):
     assert network.probabilities(texts).round().tolist() == [1, 0, 0, 1]
 
 
+def test_a_very_long_text_is_scored_in_little_more_memory_than_its_own(network):
+    texts = pa.array([prose(1, 10_000) * 100], pa.binary())
+    assert peak_bytes(lambda: network.probabilities(texts)) < 3 * texts.nbytes
+
+
 def test_training_steps_stay_small_yet_reach_all_of_a_long_text(monkeypatch):
     steps = []
     monkeypatch.setattr(ByteCnn, "gradients", lambda net, chunks, *_: steps.append(chunks) or net)
