@@ -11,8 +11,10 @@ grows too long is replaced by its intersections with the lists of the next posit
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import count, islice, repeat
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +31,35 @@ from rosterfold.operators.skew import first_per_group, lookup_join
 
 _BYTES = 8
 _SEED = 42
-_SHINGLES_AT_ONCE = 2**15
+# Whole words, few enough that 16 bits can count their votes.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _POSTINGS_PER_GROUP = 200_000
 LONGEST_LIST = 512
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time, so that its words are never all in memory."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(words[start:] for start in range(width))))
+            words, is_short = words[len(words) - width + 1 :], False
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The 64 bits that are set in over half the XXH64 hashes of a text's shingles.
 
     Shingles are runs of words, with A to Z in lower case, joined by spaces. A text with fewer words
     is one shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
-    hashes = map(xxh64_intdigest, shingles, repeat(_SEED))
-    total, votes = len(words) - width + 1, np.zeros(64, np.int64)
-    for done in range(0, total, _SHINGLES_AT_ONCE):
-        some = np.fromiter(hashes, np.uint64, min(_SHINGLES_AT_ONCE, total - done))
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
+    total, votes = 0, np.zeros(64, np.int64)
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
+        total += len(hashes)
     return int(np.packbits(2 * votes > total).view(np.int64)[0])
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from rosterfold.execution import local_frame
 from rosterfold.llm import queries, simhash
-from tests.llm.support import corpus, odd_rows, prose, read_rows
+from tests.llm.support import corpus, odd_rows, peak_bytes, prose, read_rows
 from tests.support import rows, tuples
 
 
@@ -50,6 +51,20 @@ def test_the_query_matches_brute_force(spark, sample_folder):
     assert tuples(queries.simhash_near_dedup(spark, sample_folder)) == expected
 
 
+def test_no_shingle_is_lost_or_doubled_between_stretches(monkeypatch):
+    monkeypatch.setattr(simhash, "_STRETCH", re.compile(rb".{1,4}\S*", re.DOTALL))
+    rng = random.Random(0)
+    for _ in range(1000):
+        text = "".join(rng.choices("abCé\x1c  \n\x0b", k=rng.randint(0, 40)))
+        assert simhash.fingerprint(text.encode(), 3) % 2**64 == fingerprint_of(text)
+
+
+def test_a_very_long_text_takes_bounded_memory_and_overflows_no_count():
+    assert simhash.fingerprint(b"a " * 200_000, 3) == simhash.fingerprint(b"a a a", 3)
+    text = prose(1, 10_000).encode() * 50
+    assert peak_bytes(lambda: simhash.fingerprint(text, 3)) < len(text)
+
+
 def test_odd_rows(odd_docs):
     assert unsigned(simhash.find_near_duplicates(odd_docs)) == Counter(brute_force(odd_rows()))
 
