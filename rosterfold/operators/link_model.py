@@ -173,15 +173,22 @@ def train(compared: DataFrame) -> LogisticRegressionModel | None:
     return LogisticRegression(family="binomial", regParam=0.01, maxIter=15, tol=1e-4).fit(examples)
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's chance that a pair is the true one, from its coefficients alone.
+
+    ``model.transform`` would send its training summary to the tasks, and with it the session,
+    which Spark cannot serialize once any job in it has observed metrics.
+    """
+    features = vector_to_array(F.col("features"))
+    terms = (features[place] * weight for place, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def predict(
     model: LogisticRegressionModel | None, compared: DataFrame, contacts: DataFrame
 ) -> DataFrame:
     """Every contact with its likeliest person and that ``score``, or nulls if none is likely."""
-    if model is None:
-        scored = compared.withColumn("score", F.lit(0.0))
-    else:
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(compared).withColumn("score", probability)
+    scored = compared.withColumn("score", F.lit(0.0) if model is None else _probability(model))
     best = (
         scored.groupBy("contact_id")
         .agg(F.max(struct_of(score=F.col("score"), predicted_id=F.col(KEY))).alias("best"))

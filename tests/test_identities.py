@@ -4,6 +4,8 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rosterfold.execution import local_frame
@@ -186,6 +188,21 @@ def test_the_matches_of_a_hot_name_are_made_in_many_tasks(spark, set_conf):
     assert sum(sizes) == 3000 * 50 and max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("labels", [[0, 0, 1, 1], [1, 1, 1, 1], [0, 0, 0, 0]])
+def test_links_get_the_models_scores_in_a_session_that_has_observed_metrics(spark, labels):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    pairs = [(n, f"p{n}", "train", [n, n % 2], label) for n, label in enumerate(labels)]
+    schema = "contact_id long, linkedin_id string, split string, clues array<double>, label double"
+    compared = local_frame(spark, pairs, schema).withColumn("features", array_to_vector("clues"))
+    contacts = compared.selectExpr("contact_id", "split", "linkedin_id AS true_id")
+    model = link_model.train(compared)
+
+    scores = dict(tuples(link_model.predict(model, compared, contacts), "contact_id", "score"))
+    for pair in compared.collect():
+        chance = model.predictProbability(pair.features)[1]
+        assert scores[pair.contact_id] == (pytest.approx(chance) if pair.label else None)
+
+
 def test_the_whole_headline_reaches_the_category_model(spark):
     given = {"linkedinid": "a", "headline": "Building at scale | Data Scientist"}
     described = portfolio_model.describe_people(table(spark, "raw_source_1", given))
