@@ -6,6 +6,9 @@ JSON object or an array of objects. Records stay JSON text, so no change of type
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +109,12 @@ def newest_delivery(files: DataFrame) -> DataFrame:
     return files.where(F.col("delivery_date") == files.agg(F.max("delivery_date")).first()[0])
 
 
+def each_delivery(files: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Every ``delivery_date`` with its files, oldest first."""
+    for (day,) in sorted(files.select("delivery_date").dropna().distinct().collect()):
+        yield day, files.where(F.col("delivery_date") == day)
+
+
 def describe_lines(lines: DataFrame) -> DataFrame:
     """One row of control totals for JSON lines: lines, distinct keys, fields and null fields."""
     fields = F.map_values(J.members(F.col("document")))
@@ -168,10 +177,11 @@ def schema_drift(files: DataFrame) -> DataFrame:
 def file_manifest_drift(files: DataFrame) -> DataFrame:
     """Each file beside its namesake in the delivery before: sizes, times and a status.
 
-    This needs only ``delivery_date``, ``file_name``, ``modified_at`` and ``size_bytes``.
+    This needs each file's ``size_bytes``, and not its text. Of a delivery's files of one name, the
+    last modified counts, and then the one with the greatest path.
     """
-    entry = F.struct("modified_at", "size_bytes")
-    pairs = Periods(files, "delivery_date").pair(files, ["file_name"], entry)
+    entry, latest = F.struct("modified_at", "size_bytes"), F.struct("modified_at", "file_path")
+    pairs = Periods(files, "delivery_date").pair(files, ["file_name"], entry, latest)
     size, previous_size = F.col("current.size_bytes"), F.col("previous.size_bytes")
     modified, previously_modified = F.col("current.modified_at"), F.col("previous.modified_at")
     status = (

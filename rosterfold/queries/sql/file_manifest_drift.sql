@@ -2,6 +2,9 @@ WITH manifest AS (
     SELECT delivery_date, dense_rank() OVER (ORDER BY delivery_date) AS place, file_name, modified_at,
         strlen(file_text) AS bytes
     FROM source_2_files
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY delivery_date, file_name ORDER BY modified_at DESC, file_path DESC
+    )
 )
 SELECT days.delivery_date, coalesce(now.file_name, was.file_name) AS file_name,
     now.bytes AS size_bytes, was.bytes AS previous_bytes, now.modified_at,
