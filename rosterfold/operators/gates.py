@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.functions.nested import as_rows, struct_of
 from rosterfold.functions.portfolio import PORTFOLIOS
+from rosterfold.operators.record_schema import ENUM, REQUIRED, FieldRule, field_rules
 
 # Shares of null keys and of null names from which on data is not fit to serve.
 NULL_KEY_LIMIT = 0.001
@@ -18,6 +19,8 @@ NULL_NAME_LIMIT = 0.01
 # A change in size of up to this many percent is normal.
 NORMAL_CHANGE_PERCENT = 10
 
+NAME_NULL_RATE, STABLE_SIZE = "name_null_rate", "stable_size"
+
 
 @dataclass(frozen=True)
 class GateRule:
@@ -31,9 +34,12 @@ class GateRule:
     tolerated_share: float = 0.0
 
 
-CANONICAL_RULES = (
-    GateRule("name_null_rate", "count_if(identity.full_name IS NULL)", NULL_NAME_LIMIT),
+IDENTITY_RULES = (
+    GateRule(NAME_NULL_RATE, "count_if(identity.full_name IS NULL)", NULL_NAME_LIMIT),
     GateRule("unique_keys", "count(*) - count(DISTINCT linkedin_id)"),
+)
+CANONICAL_RULES = (
+    *IDENTITY_RULES,
     GateRule(
         "known_portfolio", f"count(*) - count_if(derived_fields.primary_portfolio IN {PORTFOLIOS})"
     ),
@@ -48,40 +54,32 @@ RELEASE_RULES = tuple(
     for rule in CANONICAL_RULES
 )
 
-_REQUIRED_FIELDS = (
-    "canonical_id",
-    "linkedin_id",
-    "identity",
-    "provenance.first_seen_at",
-    "provenance.last_merged_at",
-    "provenance.record_version",
-)
-_LISTS_OF_SOURCES = (
-    "provenance.source_systems",
-    "identity_sources.source_system",
-    "experience.source_system",
-    "education.source_system",
-)
+_SOURCES_OF_ENTRIES = ("experience[].source_system", "education[].source_system")
 
 
 def record_rules(sources: Sequence[str]) -> list[GateRule]:
-    """That there are canonical records, each with its required fields and only these sources."""
-    known = f"array({', '.join(map(repr, sources))})"
+    """That there are canonical records, each with its required fields and only allowed values."""
+    on_fields = [
+        *(rule for rule in field_rules(sources) if rule.is_blocking),
+        FieldRule("provenance.source_systems[]", REQUIRED),
+        *(FieldRule(f, rule, sources) for f in _SOURCES_OF_ENTRIES for rule in (REQUIRED, ENUM)),
+    ]
     return [
         GateRule("has_records", "int(count(*) = 0)"),
         GateRule("has_a_source", "count_if(get(provenance.source_systems, 0) IS NULL)"),
-        *(GateRule(f"required:{path}", f"count_if({path} IS NULL)") for path in _REQUIRED_FIELDS),
-        *(
-            GateRule(f"known_source:{path}", f"count_if(size(array_except({path}, {known})) > 0)")
-            for path in _LISTS_OF_SOURCES
-        ),
+        *(GateRule(f"{r.rule}:{r.field}", f"sum({r.violations()})") for r in on_fields),
     ]
 
 
+def files_rule(bad_files: int) -> GateRule:
+    """That every file which a table was built from could be read."""
+    return GateRule("readable_files", str(bad_files))
+
+
 def size_rule(previous_rows: int) -> GateRule:
     """That a table's size is close to an earlier one. Each row beyond that is a violation."""
     normal = previous_rows * NORMAL_CHANGE_PERCENT // 100
-    return GateRule("stable_size", f"greatest(abs(count(*) - {previous_rows}) - {normal}, 0)")
+    return GateRule(STABLE_SIZE, f"greatest(abs(count(*) - {previous_rows}) - {normal}, 0)")
 
 
 def read_rules(toml: str) -> list[GateRule]:

@@ -10,10 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rosterfold.execution import run_together, spread
+from rosterfold.operators import record_schema
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.export import serving_documents
 from rosterfold.operators.gates import CANONICAL_RULES, GateRule, quality_gate
-from rosterfold.operators.merging import merge_canonical
+from rosterfold.operators.merging import BOTH_SOURCES, merge_canonical
 from rosterfold.operators.quality import verify_build
 from rosterfold.operators.skew import HotKeys, probe_hot_keys
 from rosterfold.operators.staging import (
@@ -169,3 +170,23 @@ def judge(stored: DataFrame, rules: Sequence[GateRule], path: str) -> Outcome:
     for verdict in outcome.rows.collect():
         outcome.fail_if(not verdict.passed, f"{verdict.rule_id}: {verdict.violations} violations")
     return outcome
+
+
+def check_schema(stored: DataFrame, output: str, sources: Sequence[str] = BOTH_SOURCES) -> Outcome:
+    """Hold any version of the canonical table against its published schema.
+
+    The counts per rule and the keys that break each are saved under ``output``. It fails for a
+    missing field, a wrong type or a violation of a blocking rule.
+    """
+    rules = record_schema.field_rules(sources)
+    counts, _ = run_together(
+        stored.sparkSession,
+        lambda: store(record_schema.count_violations(stored, rules), f"{output}/schema_report"),
+        lambda: store(record_schema.violating_keys(stored, rules), f"{output}/schema_violations"),
+    )
+    problems = record_schema.shape_problems(stored.schema)
+    outcome = Outcome(counts, failures=[f"{path} {problem}" for path, problem in problems.items()])
+    for row in counts.where("violations > 0").collect():
+        reason = f"{row.rule}:{row.field}: {row.violations} violations"
+        outcome.fail_if(row.rule != record_schema.NOT_NULL, reason)
+    return outcome

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -175,6 +176,36 @@ STAGED_PERSON = record(
     normalization_errors=ERRORS,
 )
 
+# The canonical record as it is published. Further sources add fields to its provenance.
+CANONICAL_PERSON = record(
+    canonical_id=TEXT,
+    linkedin_id=TEXT,
+    identity=IDENTITY,
+    identity_sources=STAGED_PERSON["identity_sources"].dataType,
+    location=LOCATION,
+    social_metrics=STAGED_PERSON["social_metrics"].dataType,
+    experience=JOBS,
+    education=SCHOOLS,
+    certifications=CERTIFICATES,
+    skills=ArrayType(TEXT),
+    computed_signals=SIGNALS,
+    derived_fields=record(
+        primary_portfolio=TEXT, years_of_experience=DoubleType(), computation_method=TEXT
+    ),
+    provenance=record(
+        source_systems=ArrayType(TEXT),
+        source_1_id=TEXT,
+        source_2_id=TEXT,
+        source_1_last_updated=INSTANT,
+        source_2_last_updated=INSTANT,
+        first_seen_at=INSTANT,
+        last_merged_at=INSTANT,
+        record_version=INTEGER,
+    ),
+    sync_metadata=record(doc_id=TEXT, last_synced_at=INSTANT, sync_hash=TEXT),
+    normalization_errors=ERRORS,
+)
+
 # What counts as a person's content in snapshots and served documents.
 CONTENT_FIELDS = (
     "full_name",

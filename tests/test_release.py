@@ -55,8 +55,8 @@ def test_malformed_nested_records_are_counted(spark):
     rules = gates.record_rules(["another_source"])
     verdicts = gates.quality_gate(merged.withColumn("provenance", undated), rules)
     assert tuples(verdicts.where("NOT passed"), "rule_id") == [
-        ("known_source:identity_sources.source_system",),
-        ("known_source:provenance.source_systems",),
+        ("enum:identity_sources[].source_system",),
+        ("enum:provenance.source_systems[]",),
         ("required:provenance.first_seen_at",),
     ]
 
