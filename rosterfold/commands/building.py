@@ -11,7 +11,8 @@ from rosterfold.operators.staging import WITH_NUMBER, normalize_source_1, normal
 from rosterfold.plans import build as building
 from rosterfold.plans import curation, loading
 from rosterfold.plans.outcome import Outcome
-from rosterfold.plans.refresh import preview_delivery, refresh_canonical
+from rosterfold.plans.partitioned import MERGE_DATE, PartitionedPeople
+from rosterfold.plans.refresh import merge_people, preview_delivery, refresh_canonical
 from rosterfold.sources.files import read_files
 from rosterfold.sources.filesystem import Location
 from rosterfold.sources.table import Table, read_stored, store
@@ -63,6 +64,22 @@ def refresh(spark: SparkSession, folder: str, output: str, *, run_time: datetime
     return refreshed.groupBy("action").count()
 
 
+def maintain(
+    spark: SparkSession, folder: str, build: str, table: str, *, run_time: datetime
+) -> DataFrame:
+    """Apply a delivery to a table partitioned by merge date, which starts as a build's people."""
+    layers = (building.STAGED_1, building.STAGED_2)
+    staged_1, staged_2 = (read_stored(spark, f"{build}/{name}") for name in layers)
+    people = PartitionedPeople(spark, table).start_from(merge_people(staged_1, staged_2, run_time))
+    people.apply_delivery(read_files(spark, folder), staged_1, run_time, run_time)
+    return people.read().groupBy(MERGE_DATE).count().orderBy(MERGE_DATE)
+
+
+def find(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """Show one person's record in a table that `maintain` keeps."""
+    return PartitionedPeople(spark, table).find(key)
+
+
 def stage_contacts(spark: SparkSession, source_3: str, output: str) -> DataFrame:
     """Stage the third vendor's contact list."""
     return curation.store_source_3(read_stored(spark, source_3), output)
@@ -107,6 +124,12 @@ def gate(spark: SparkSession, table: str, output: str, *, rules: str | None = No
     return building.promote_if_sound(read_stored(spark, table), output, chosen)
 
 
+def check_schema(spark: SparkSession, table: str, output: str, *, sources: int = 2) -> Outcome:
+    """Hold a canonical table of so many sources against its schema, and save the violating keys."""
+    names = [f"source_{n + 1}" for n in range(sources)]
+    return building.check_schema(read_stored(spark, table), output, names)
+
+
 def errors(spark: SparkSession, canonical: str, *, code: str | None = None) -> DataFrame:
     """Show canonical records with a normalization error."""
     return quality.filter_by_error(read_stored(spark, canonical), code)

@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.operators import quality
 from rosterfold.operators.pushing import PushPolicy, Quota
+from rosterfold.plans import release as releasing
+from rosterfold.plans.build import STAGED_1, STAGED_2
+from rosterfold.plans.canonical_sync import CanonicalSync
 from rosterfold.plans.outcome import Outcome
 from rosterfold.plans.release import Releases
 from rosterfold.plans.syncing import Sync, performance_report
+from rosterfold.schemas import KEY
 from rosterfold.sources.document_stores import DocumentStore, FolderStore, HttpStore
+from rosterfold.sources.files import read_files, with_delivery
 from rosterfold.sources.filesystem import Location
+from rosterfold.sources.keyed import KeyedTable
 from rosterfold.sources.table import read_stored
 
 
-def _unique_documents(spark: SparkSession, path: str) -> DataFrame:
-    documents = read_stored(spark, path)
-    if not quality.repeated_keys(documents, "doc_id").isEmpty():
-        raise SystemExit(f"{path} repeats some doc_id; use the export of `merge`, which does not")
-    return documents
+def _unique_rows(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
+    rows = read_stored(spark, path)
+    if not quality.repeated_keys(rows, key).isEmpty():
+        raise SystemExit(f"{path} repeats some {key}; use the output of `merge`, which does not")
+    return rows
 
 
 def _store_at(spark: SparkSession, folder_or_url: str) -> DocumentStore:
@@ -44,18 +50,28 @@ def sync(
     """Push changed documents to a store, and show those that failed. Rates are writes a second."""
     target = _store_at(spark, folder_or_url)
     policy = PushPolicy(workers, Quota(start_rate, rate_limit))
-    wanted = _unique_documents(spark, documents)
+    wanted = _unique_rows(spark, documents)
     started = time.monotonic()
     outcome = Sync(spark, bookkeeping).push(wanted, target, run_time, policy)
     figures = outcome.figures | performance_report(outcome.rows, time.monotonic() - started)
     return Outcome(outcome.rows.dropna(subset="error"), figures, outcome.failures)
 
 
+def sync_canonical(
+    spark: SparkSession, canonical: str, folder_or_url: str, bookkeeping: str, *, run_time: datetime
+) -> Outcome:
+    """Push the documents whose sync_hash has changed, and note that in their canonical records."""
+    _unique_rows(spark, canonical, KEY)
+    syncs = CanonicalSync(KeyedTable(spark, canonical, KEY), bookkeeping)
+    outcome = syncs.run(_store_at(spark, folder_or_url), run_time, PushPolicy(quota=Quota()))
+    return Outcome(outcome.rows.dropna(subset="error"), outcome.figures, outcome.failures)
+
+
 def export_batches(
     spark: SparkSession, documents: str, bookkeeping: str, *, run_time: datetime
 ) -> DataFrame:
     """Write new and changed documents as sharded JSON batches, for a store that loads files."""
-    batches = Sync(spark, bookkeeping).export(_unique_documents(spark, documents), run_time)
+    batches = Sync(spark, bookkeeping).export(_unique_rows(spark, documents), run_time)
     return batches.groupBy("action").count()
 
 
@@ -78,6 +94,23 @@ def release(
     return Outcome(outcome.rows, outcome.figures | pushed.figures, pushed.failures)
 
 
+def release_deliveries(
+    spark: SparkSession,
+    releases: str,
+    folder_or_url: str,
+    build: str,
+    deliveries_folder: str,
+    *,
+    run_time: datetime,
+) -> Outcome:
+    """Release a build's staging tables, then each dated delivery that was not yet decided on."""
+    staged = (read_stored(spark, f"{build}/{name}") for name in (STAGED_1, STAGED_2))
+    files = with_delivery(read_files(spark, deliveries_folder))
+    kept, target = Releases(spark, releases), _store_at(spark, folder_or_url)
+    policy = PushPolicy(quota=Quota())
+    return releasing.release_deliveries(kept, *staged, files, target, run_time, policy)
+
+
 def withdraw(
     spark: SparkSession, releases: str, folder_or_url: str, *, run_time: datetime
 ) -> Outcome:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.execution import materialize
@@ -17,8 +17,11 @@ from rosterfold.schemas import CONTENT_FIELDS, KEY
 _LISTS_AS_JSON = ("experience", "education", "certifications")
 
 
-def export_flat(canonical: DataFrame) -> DataFrame:
-    """Flatten canonical records of any number of sources. Lists of structs become JSON text."""
+def export_flat(canonical: DataFrame, *carried: Column | str) -> DataFrame:
+    """Flatten canonical records of any number of sources. Lists of structs become JSON text.
+
+    Any ``carried`` columns of the records come along.
+    """
     provenance = canonical.schema["provenance"].dataType.names
     times = [name for name in provenance if name.endswith(("_last_updated", "last_merged_at"))]
     return canonical.select(
@@ -42,6 +45,7 @@ def export_flat(canonical: DataFrame) -> DataFrame:
             source_systems=F.col("provenance.source_systems"),
             last_modified_at=F.greatest(*(f"provenance.{name}" for name in times)),
         ),
+        *carried,
     )
 
 
@@ -80,6 +84,12 @@ def serving_documents(canonical: DataFrame) -> DataFrame:
     return add_sync_hash(export_flat(canonical))
 
 
+def with_sync_hash(canonical: DataFrame) -> DataFrame:
+    """The canonical records, each with the ``sync_hash`` of its document."""
+    documents = add_sync_hash(export_flat(canonical, F.struct("*").alias("record")))
+    return documents.select("record.*", "sync_hash")
+
+
 def compare_documents(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each document of ``after`` with its ``action`` and ``changed_fields``. Ids must be unique.
 

@@ -6,12 +6,15 @@ A snapshot's people are its distinct non-null keys, each described by its last l
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterfold.functions.dates import instant
 from rosterfold.functions.hashing import content_hash
 from rosterfold.functions.nested import named, non_null
+from rosterfold.operators.export import with_sync_hash
 from rosterfold.operators.periods import Periods
 from rosterfold.operators.skew import first_per_group
 from rosterfold.schemas import CONTENT_FIELDS, KEY
@@ -179,3 +182,24 @@ def carry_provenance(previous: DataFrame, merged: DataFrame) -> DataFrame:
     )
     continued = merged.join(known, KEY, "left").withColumn("provenance", provenance)
     return continued.select(*merged.columns)
+
+
+def continue_records(previous: DataFrame, merged: DataFrame, merged_at: datetime) -> DataFrame:
+    """Let records that were merged at ``merged_at`` take over from the same people's stored ones.
+
+    Both sides have one record per person. A known person keeps their ``first_seen_at`` and their
+    ``sync_metadata``. Their version rises only for a change that consumers see in ``sync_hash``.
+    """
+    remembered = F.struct("provenance", "sync_metadata", "sync_hash").alias("known")
+    known = with_sync_hash(previous).select(KEY, remembered)
+    old, now = F.col("known.provenance"), instant(merged_at)
+    changes = (F.col("sync_hash") != F.col("known.sync_hash")).cast("bigint")
+    carried = {
+        "provenance": F.col("provenance")
+        .withField("first_seen_at", F.coalesce(old["first_seen_at"], now))
+        .withField("last_merged_at", now)
+        .withField("record_version", F.coalesce(old["record_version"] + changes, F.lit(1))),
+        "sync_metadata": F.coalesce("known.sync_metadata", "sync_metadata"),
+    }
+    continued = with_sync_hash(merged).join(known, KEY, "left").withColumns(carried)
+    return continued.select(*merged.columns)

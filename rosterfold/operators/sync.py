@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize, shuffle_partitions
+from rosterfold.execution import broadcast_if_small, materialize, shuffle_partitions
 from rosterfold.functions.hashing import content_hash
+from rosterfold.operators.export import add_sync_hash, export_flat
 from rosterfold.operators.history import newest_people
 from rosterfold.schemas import CONTENT_FIELDS, KEY
 
@@ -29,8 +30,10 @@ def newest_documents(snapshots: DataFrame) -> DataFrame:
     return newest_people(snapshots).select(F.col(KEY).alias("doc_id"), *CONTENT_FIELDS)
 
 
-def _with_hash(documents: DataFrame) -> DataFrame:
-    """Hash every column but the key and the times, whatever order the columns are in."""
+def _with_hash(documents: DataFrame, hash_column: str | None = None) -> DataFrame:
+    """Take the documents' own hash, or hash every column but the key and the times, in any order."""
+    if hash_column:
+        return documents.withColumn("content_hash", F.col(hash_column))
     content = sorted({*documents.columns} - {"doc_id", "last_synced_at", "last_modified_at"})
     return documents.withColumn("content_hash", content_hash(content))
 
@@ -40,12 +43,14 @@ def sync_state(served: DataFrame) -> DataFrame:
     return _with_hash(served).select("doc_id", "content_hash", "last_synced_at")
 
 
-def compare_with_state(documents: DataFrame, state: DataFrame) -> DataFrame:
+def compare_with_state(
+    documents: DataFrame, state: DataFrame, hash_column: str | None = None
+) -> DataFrame:
     """One row per document that is wanted or served, with the ``action`` that reconciles the two.
 
-    ``documents`` has one row per ``doc_id``.
+    ``documents`` has one row per ``doc_id``. With a ``hash_column``, that alone tells a change.
     """
-    wanted = _with_hash(documents.drop("last_synced_at"))
+    wanted = _with_hash(documents.drop("last_synced_at"), hash_column)
     served_hash = F.coalesce("content_hash", F.lit("unknown")).alias("served_hash")
     served = state.select("doc_id", served_hash, "last_synced_at")
     action = (
@@ -64,6 +69,35 @@ def sync_delta(documents: DataFrame, state: DataFrame) -> DataFrame:
     return compare_with_state(documents, state).where(F.col("action").isin(INSERT, UPDATE))
 
 
+def needed_changes(
+    documents: DataFrame, state: DataFrame, hash_column: str | None = None
+) -> DataFrame:
+    """The inserts, updates and deletes after which the store holds exactly ``documents``.
+
+    Stored documents with a ``hash_column`` are compared by id and hash alone. While the changes are
+    few, their content is then picked out of a scan and never shuffled.
+    """
+    is_change = F.col("action") != UNCHANGED
+    if not hash_column:
+        return compare_with_state(documents, state).where(is_change)
+    compared = compare_with_state(documents.select("doc_id", hash_column), state, hash_column)
+    changes = materialize(compared.where(is_change).drop(hash_column))
+    written = documents.drop("last_synced_at").join(broadcast_if_small(changes), "doc_id")
+    return written.unionByName(changes.where(F.col("action") == DELETE), allowMissingColumns=True)
+
+
+def unsynced_documents(canonical: DataFrame) -> DataFrame:
+    """The documents whose ``sync_hash`` is not the one noted in their canonical record."""
+    noted = F.col("sync_metadata")
+    documents = add_sync_hash(export_flat(canonical, noted))
+    due = documents.where(~noted["sync_hash"].eqNullSafe(F.col("sync_hash")))
+    bookkeeping = {
+        "action": F.when(noted["last_synced_at"].isNull(), INSERT).otherwise(UPDATE),
+        "last_synced_at": noted["last_synced_at"],
+    }
+    return _with_hash(due, "sync_hash").withColumns(bookkeeping).drop("sync_metadata")
+
+
 def assign_batches(changes: DataFrame, shards: int = SHARDS, size: int = BATCH_SIZE) -> DataFrame:
     """Add a ``shard``, a ``batch_no`` within it, and a ``token`` that fingerprints the batch.
 

@@ -6,21 +6,23 @@ them are rewritten.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize, run_together
+from rosterfold.execution import broadcast_if_small, materialize, rows_with_keys, run_together
 from rosterfold.operators.deliveries import good_records, in_load_order
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.export import compare_documents, serving_documents
-from rosterfold.operators.merging import merge_one_per_person
+from rosterfold.operators.history import continue_records
+from rosterfold.operators.merging import PAIRWISE, merge_many
 from rosterfold.operators.skew import first_per_group, lookup_join
 from rosterfold.operators.staging import stage_source_2
 from rosterfold.plans.build import CANONICAL, EXPORT, STAGED_1, STAGED_2, merge_and_derive
-from rosterfold.schemas import KEY
+from rosterfold.schemas import KEY, SOURCE_1, SOURCE_2
 from rosterfold.sources.keyed import KeyedTable
 from rosterfold.sources.table import publish_together
 
@@ -62,6 +64,58 @@ def _actions(before: DataFrame, touched: DataFrame) -> DataFrame:
     return materialize(touched.join(refreshed, KEY, "left").fillna("inserted", "action"))
 
 
+def merge_people(staged_1: DataFrame, staged_2: DataFrame, run_time: datetime) -> DataFrame:
+    """The finished canonical records of both sources, at one per person."""
+    merged = merge_many({SOURCE_1: staged_1, SOURCE_2: staged_2}, run_time, PAIRWISE)
+    return derive_fields(merged, run_time)
+
+
+@dataclass(frozen=True)
+class Update:
+    """New ``records`` of some people, at one each, and their stored ``keys``."""
+
+    records: DataFrame
+    keys: DataFrame
+
+    def applied_to(self, people: DataFrame) -> DataFrame:
+        """A table of one record per person, with these in place of the earlier ones."""
+        others = people.join(broadcast_if_small(self.keys), KEY, "left_anti")
+        return self.records.unionByName(others)
+
+
+def _last_arrivals(delivered: DataFrame, run_time: datetime) -> Update:
+    staged = stage_source_2(delivered, run_time)
+    arrived = materialize(first_per_group(staged, [KEY], [F.desc("row_id")]))
+    return Update(arrived, materialize(arrived.select(KEY)))
+
+
+def merge_delivered(
+    delivered: DataFrame,
+    staged_1: DataFrame,
+    people: DataFrame,
+    run_time: datetime,
+    merged_at: datetime | None = None,
+) -> Update:
+    """What newly loaded records of source 2 mean for a table of one record per person.
+
+    Each person's last record is merged with source 1's, and continues the one in ``people``. Dates
+    are worked out as of ``run_time``, which is also the time of the merge unless that is given.
+    """
+    arrived = _last_arrivals(delivered, run_time)
+    merged = merge_people(_records_of(arrived.keys, staged_1), arrived.records, run_time)
+    previous = rows_with_keys(people, arrived.keys, KEY)
+    continued = continue_records(previous, merged, merged_at or run_time)
+    return Update(materialize(continued), arrived.keys)
+
+
+def upsert_delivery(
+    files: DataFrame, staged_1: DataFrame, people: KeyedTable, run_time: datetime
+) -> DataFrame:
+    """Apply a delivery's good files to a table of one record per person, in one step."""
+    update = merge_delivered(good_records(in_load_order(files)), staged_1, people.read(), run_time)
+    return people.replace(people.draft_upsert(update.records, update.keys)).read()
+
+
 def preview_delivery(
     files: DataFrame, staged_1: DataFrame, staged_2: DataFrame, run_time: datetime
 ) -> DataFrame:
@@ -69,13 +123,10 @@ def preview_delivery(
 
     People are compared at one record each. Of the delivery's, the last by file and place counts.
     """
-    delivered = stage_source_2(good_records(in_load_order(files)), run_time)
-    arrived = materialize(first_per_group(delivered, [KEY], [F.desc("row_id")]))
-    touched = materialize(arrived.select(KEY))
-    partners = materialize(_records_of(touched, staged_1))
-
-    def documents(source_2: DataFrame) -> DataFrame:
-        merged = merge_one_per_person(partners, source_2, run_time)
-        return serving_documents(derive_fields(merged, run_time))
-
-    return compare_documents(documents(_records_of(touched, staged_2)), documents(arrived))
+    arrived = _last_arrivals(good_records(in_load_order(files)), run_time)
+    partners = materialize(_records_of(arrived.keys, staged_1))
+    before, after = (
+        serving_documents(merge_people(partners, source_2, run_time))
+        for source_2 in (_records_of(arrived.keys, staged_2), arrived.records)
+    )
+    return compare_documents(before, after)

@@ -3,48 +3,93 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterfold.execution import local_frame
-from rosterfold.functions.dates import in_utc, instant, utc_date
-from rosterfold.operators import gates, merging, sync
+from rosterfold.execution import local_frame, materialize
+from rosterfold.functions.dates import in_utc
+from rosterfold.operators import deliveries, gates, merging, sync
 from rosterfold.operators.deriving import derive_fields
 from rosterfold.operators.export import serving_documents
 from rosterfold.operators.history import carry_provenance
 from rosterfold.operators.pushing import PushPolicy
-from rosterfold.plans.build import CANONICAL, EXPORT, VERDICTS, judge
+from rosterfold.plans.build import CANONICAL, EXPORT
 from rosterfold.plans.outcome import Outcome
-from rosterfold.plans.records import cluster_by_key
+from rosterfold.plans.partitioned import PartitionedPeople
+from rosterfold.plans.publishing import FAILED, PENDING, PROMOTED
+from rosterfold.plans.refresh import merge_delivered, merge_people
 from rosterfold.plans.syncing import Sync
 from rosterfold.schemas import KEY
 from rosterfold.sources.document_stores import DocumentStore
 from rosterfold.sources.table import Table, store
 
-_LOG = "release_no int, people bigint, promoted_at timestamp, rolled_back_at timestamp"
+ROLLBACK = "rollback"
+RETAINED_RELEASES = 4
+
+_FIRST_BUILD = "build"
+_LOG = """
+    release_no int, label string, status string, serving_no int, people bigint,
+    verdicts array<struct<rule_id string, checked bigint, violations bigint, passed boolean>>,
+    promoted_at timestamp, rolled_back_at timestamp, sync_no int,
+    synced struct<inserted bigint, updated bigint, deleted bigint>
+"""
 _SYNCED = f"{KEY} string, last_synced_at timestamp, sync_hash string"
+_WRITES = {"inserted": sync.INSERT, "updated": sync.UPDATE, "deleted": sync.DELETE}
+
+
+@dataclass
+class _Entry:
+    release_no: int
+    label: str | None
+    status: str
+    serving_no: int | None
+    people: int | None = None
+    verdicts: list[dict] = field(default_factory=list)
+    promoted_at: datetime | None = None
+    rolled_back_at: datetime | None = None
+    # The sync that follows this decision and, once that has ended, what it wrote.
+    sync_no: int | None = None
+    synced: dict[str, int] | None = None
 
 
 class Releases:
     """Numbered versions of the canonical table under ``root``, each with one record per person.
 
-    A log with one row per release alone says which of them is served. So a release that fails its
-    gate or stops midway leaves the served one as it is, and a rollback moves no data.
+    A log with one row per release or rollback alone says which version, and which export, is served.
+    So a release that fails its gate or stops midway changes neither, and a rollback moves no data.
+    A sync compares documents by their ``hash_column`` or, without one, by all their content.
+    Only one instance may work on a root at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
+    def __init__(self, spark: SparkSession, root: str, hash_column: str | None = None):
+        self._spark, self._root, self._hash_column = spark, root, hash_column
+        self._syncs = Sync(spark, f"{root}/sync", hash_column)
         self._log, self._synced = (
             Table(spark, f"{root}/{name}").create_if_missing(local_frame(spark, [], schema).schema)
             for name, schema in (("release_log", _LOG), ("synced_people", _SYNCED))
         )
+        logged = self.log().orderBy("release_no").toArrow().to_pylist()
+        self._entries = [_Entry(**row) for row in logged]
 
     def log(self) -> DataFrame:
-        """One row per release. One that failed its gate has no ``promoted_at``."""
+        """One row per decision: its verdicts, the release served after it, and what was synced."""
         return self._log.read()
 
+    def has(self, label: str) -> bool:
+        """Whether a decision of this name is logged. A job that resumes skips those."""
+        return any(entry.label == label for entry in self._entries)
+
+    def serving_no(self) -> int | None:
+        """The release that is served, if any has been promoted."""
+        return self._entries[-1].serving_no if self._entries else None
+
+    def awaits_sync(self) -> bool:
+        """Whether no sync has ended since the latest decision."""
+        return bool(self._entries) and self._entries[-1].synced is None
+
     def publish(
         self,
         sources: Mapping[str, DataFrame],
@@ -52,72 +97,162 @@ class Releases:
         rules: Sequence[gates.GateRule] = gates.RELEASE_RULES,
         allow_resize: bool = False,
     ) -> Outcome:
-        """Merge the staged sources into a new release, and serve it if it passes every rule.
-
-        Besides ``rules``, each record must be well formed and, unless ``allow_resize`` is set,
-        their number close to that being served. The outcome's rows are the verdicts.
-        """
-        number, served = self.log().count() + 1, self._served()
+        """Merge the staged sources anew, and ``submit`` the result. It must be well formed too."""
         merged = derive_fields(merging.merge_many(sources, run_time), run_time)
+        if self.serving_no() is not None:
+            merged = carry_provenance(self.version(self.serving_no()).records(), merged)
         rules = [*gates.record_rules(list(sources)), *rules]
-        if served:
-            merged = carry_provenance(self._read(served.release_no, CANONICAL), merged)
-            rules += [] if allow_resize else [gates.size_rule(served.people)]
-        dated = merged.withColumn("merge_date", utc_date("provenance.last_merged_at"))
-        table = Table(self._spark, self._path(number, CANONICAL), partition_by="merge_date")
-        people = table.replace(cluster_by_key(dated, "merge_date", "canonical_id")).read()
-
-        outcome = judge(people, rules, self._path(number, VERDICTS))
-        outcome.figures = {"release_no": number, "people": people.count()}
-        promoted_at = None if outcome.failures else in_utc(run_time)
-        if promoted_at:
-            store(serving_documents(people), self._path(number, EXPORT))
-        entry = local_frame(self._spark, [[*outcome.figures.values(), promoted_at, None]], _LOG)
-        self._log.replace(self.log().union(entry))
-        return outcome
+        return self.submit(merged, rules, run_time, allow_resize=allow_resize)
+
+    def submit(
+        self,
+        candidate: DataFrame,
+        rules: Sequence[gates.GateRule],
+        run_time: datetime,
+        label: str | None = None,
+        allow_resize: bool = False,
+    ) -> Outcome:
+        """Store canonical records as a new version, gate what was stored, and serve it if it passes.
+
+        It fails if it breaks one of ``rules``. Unless ``allow_resize`` is set, a sound version stays
+        pending if its size is far from the served one's. The outcome's rows are the verdicts.
+        """
+        number, served = len(self._entries), self.serving_no()
+        if served is not None and not allow_resize:
+            rules = [*rules, gates.size_rule(self._entries[served].people)]
+        people = self.version(number).replace(candidate).records()
+        verdicts = gates.quality_gate(people, rules).toArrow().to_pylist()
+        broken = {v["rule_id"]: v["violations"] for v in verdicts if not v["passed"]}
 
-    def roll_back(self, run_time: datetime) -> DataFrame:
-        """Withdraw the served release, and serve the one before it. The next sync follows suit."""
-        if self._usable().count() < 2:
-            raise ValueError("there is no earlier release to go back to")
-        is_served = F.col("release_no") == self._served().release_no
-        withdrawn = F.when(is_served, instant(run_time)).otherwise(F.col("rolled_back_at"))
-        return self._log.replace(self.log().withColumn("rolled_back_at", withdrawn)).read()
+        entry = _Entry(number, label, FAILED, served, people.count(), verdicts)
+        if not broken:
+            store(serving_documents(people), f"{self._folder(number)}/{EXPORT}")
+            entry.status, entry.serving_no, entry.promoted_at = PROMOTED, number, in_utc(run_time)
+        elif list(broken) == [gates.STABLE_SIZE]:
+            entry.status = PENDING
+        self._add(entry)
+        return Outcome(
+            self.log().where(F.col("release_no") == number).select(F.inline("verdicts")),
+            {"release_no": number, "people": entry.people, "status": entry.status},
+            [f"{rule_id}: {violations} violations" for rule_id, violations in broken.items()],
+        )
+
+    def roll_back(
+        self, run_time: datetime, label: str | None = None, if_possible: bool = False
+    ) -> DataFrame:
+        """Serve the retained release that the served one replaced. The next sync follows suit.
+
+        Without one this raises or, under ``if_possible``, logs a rollback that changes nothing.
+        """
+        served = self.serving_no()
+        earlier = self._entries[served - 1].serving_no if served else None
+        if earlier not in self._promoted()[-RETAINED_RELEASES:]:
+            if not if_possible:
+                raise ValueError("there is no earlier release to go back to")
+            earlier = served
+        now = in_utc(run_time)
+        self._add(_Entry(len(self._entries), label, ROLLBACK, earlier, rolled_back_at=now))
+        return self.log()
 
     def sync(
         self, target: DocumentStore, run_time: datetime, policy: PushPolicy = PushPolicy()
     ) -> Outcome:
-        """Write to a store those of the served release's flat documents that it does not hold."""
-        documents = self._read(self._served_no(), EXPORT)
-        syncs = Sync(self._spark, f"{self._root}/sync")
-        outcome = syncs.push(documents, target, run_time, policy)
-        compared = sync.compare_with_state(documents, syncs.state.read())
+        """Bring a store in line with the served documents, writing only those that differ.
+
+        The first sync after a decision is logged with it, in full even if it was stopped midway.
+        """
+        documents, latest = self.documents(), self._entries[-1]
+        sync_no = latest.sync_no if self.awaits_sync() else None
+        outcome = self._syncs.push(documents, target, run_time, policy, sync_no=sync_no)
+        compared = sync.compare_with_state(documents, self._syncs.state.read(), self._hash_column)
         in_store = compared.where(F.col("action") == sync.UNCHANGED)
         self._synced.replace(in_store.select(*self._synced.read().columns))
+        if sync_no:
+            counts = (F.count_if(F.col("action") == a).alias(name) for name, a in _WRITES.items())
+            synced = outcome.rows.where(F.isnull("error")).agg(*counts).first().asDict()
+            self._save([*self._entries[:-1], _Entry(**vars(latest) | {"synced": synced})])
         return outcome
 
+    def version(self, release_no: int) -> PartitionedPeople:
+        """A release's stored table, whatever was decided about it."""
+        return PartitionedPeople(self._spark, f"{self._folder(release_no)}/{CANONICAL}")
+
+    def documents(self) -> DataFrame:
+        """The served release's flat documents."""
+        return Table(self._spark, f"{self._folder(self._served())}/{EXPORT}").read()
+
     def people(self, release_no: int | None = None) -> DataFrame:
         """The served records, or another release's, with ``sync_metadata`` as of the last sync."""
-        people = self._read(release_no or self._served_no(), CANONICAL)
+        people = self.version(self._served() if release_no is None else release_no).read()
         metadata = F.col("sync_metadata")
         for name in ("last_synced_at", "sync_hash"):
             metadata = metadata.withField(name, F.col(name))
         synced = people.join(self._synced.read(), KEY, "left").withColumn("sync_metadata", metadata)
         return synced.select(*people.columns)
 
-    def _usable(self) -> DataFrame:
-        return self.log().where("promoted_at IS NOT NULL AND rolled_back_at IS NULL")
+    def expired_folders(self) -> list[str]:
+        """The promoted releases that are too old to go back to. Their folders may be removed."""
+        return [self._folder(number) for number in self._promoted()[:-RETAINED_RELEASES]]
 
-    def _served(self) -> Row | None:
-        return self._usable().orderBy(F.desc("release_no")).first()
+    def _promoted(self) -> list[int]:
+        return [entry.release_no for entry in self._entries if entry.status == PROMOTED]
 
-    def _served_no(self) -> int:
-        if (served := self._served()) is None:
+    def _served(self) -> int:
+        if (served := self.serving_no()) is None:
             raise ValueError(f"no release under {self._root} has passed its gate")
-        return served.release_no
+        return served
+
+    def _add(self, entry: _Entry) -> None:
+        if entry.serving_no is None:
+            entry.synced = dict.fromkeys(_WRITES, 0)
+        else:
+            entry.sync_no = self._syncs.next_no()
+        self._save([*self._entries, entry])
+
+    def _save(self, entries: list[_Entry]) -> None:
+        self._log.replace(local_frame(self._spark, map(astuple, entries), _LOG).coalesce(1))
+        self._entries = entries
+
+    def _folder(self, release_no: int) -> str:
+        return f"{self._root}/releases/{release_no:06d}"
+
+
+def release_deliveries(
+    releases: Releases,
+    staged_1: DataFrame,
+    staged_2: DataFrame,
+    files: DataFrame,
+    target: DocumentStore,
+    run_time: datetime,
+    policy: PushPolicy = PushPolicy(),
+) -> Outcome:
+    """Release a first build, then each delivery of source 2 on top of whatever is being served.
+
+    A delivery with a bad file fails. The store is synced after every decision. What is logged
+    already is skipped, so the job can be run again after a stop, or when more deliveries have come.
+    The outcome's rows are the log, and its failures those of this run.
+    """
+    rules = [*gates.record_rules(merging.BOTH_SOURCES), *gates.IDENTITY_RULES]
+    failures = []
+
+    def sync_if_due() -> None:
+        if releases.awaits_sync():
+            failures.extend(releases.sync(target, run_time, policy).failures)
 
-    def _path(self, release_no: int, name: str) -> str:
-        return f"{self._root}/releases/{release_no:06d}/{name}"
+    def release(label: str, candidate: DataFrame, *own_rules: gates.GateRule) -> None:
+        decided = releases.submit(candidate, [*own_rules, *rules], run_time, label)
+        failures.extend(f"{label}: {failure}" for failure in decided.failures)
+        sync_if_due()
 
-    def _read(self, release_no: int, name: str) -> DataFrame:
-        return Table(self._spark, self._path(release_no, name)).read()
+    sync_if_due()
+    if not releases.has(_FIRST_BUILD):
+        release(_FIRST_BUILD, merge_people(staged_1, staged_2, run_time))
+    for day, delivery in deliveries.each_delivery(files):
+        if releases.has(day.isoformat()):
+            continue
+        split = materialize(deliveries.split_files(deliveries.in_load_order(delivery)))
+        bad_files = split.where(F.col("error").isNotNull()).count()
+        base = releases.version(releases.serving_no() or 0).records()
+        update = merge_delivered(split.dropna(subset="record_no"), staged_1, base, run_time)
+        release(day.isoformat(), update.applied_to(base), gates.files_rule(bad_files))
+    return Outcome(releases.log(), {"expired_folders": releases.expired_folders()}, failures)

@@ -36,10 +36,11 @@ class Sync:
     A sync saves its batches first, then has them written, and only then records them in the state.
     The state's token is the number of the last finished sync. So saved batches under the next
     number mean that a run stopped midway, and they are finished before further changes are sought.
+    A push compares documents by their ``hash_column`` or, without one, by all their content.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
+    def __init__(self, spark: SparkSession, root: str, hash_column: str | None = None):
+        self._spark, self._root, self._hash_column = spark, root, hash_column
         self.state = KeyedTable(spark, f"{root}/state", "doc_id")
 
     def start_from(self, served: DataFrame) -> Sync:
@@ -48,6 +49,11 @@ class Sync:
             self.state.replace(sync.sync_state(served))
         return self
 
+    def next_no(self) -> int:
+        """The number of the first sync that has not begun."""
+        following = self._finished_no() + 1
+        return following + self._table(following, "batches").exists()
+
     def export(self, documents: DataFrame, run_time: datetime) -> DataFrame:
         """Write the new and changed documents as JSON batches, with a folder per shard.
 
@@ -73,32 +79,39 @@ class Sync:
         run_time: datetime,
         policy: PushPolicy = PushPolicy(),
         wave_size: int = WAVE_SIZE,
+        sync_no: int | None = None,
     ) -> Outcome:
         """Insert, update and delete in the store until it holds exactly ``documents``.
 
         The outcome has a row per change. One that failed does not hold up the others, and since its
-        hash is not recorded, the next sync tries it again.
+        hash is not recorded, the next sync tries it again. A caller that has noted ``next_no`` may
+        give it as ``sync_no``, to run or finish just that sync, or to be told again how it went.
         """
         send = partial(push_batches, store=store, policy=policy, started_at=time.time())
 
         def run(sync_no: int) -> DataFrame:
             changes = self._plan(sync_no, documents)
-            receipts = self._send(sync_no, changes, send, run_time, wave_size)
-            results = changes.join(receipts, "doc_id")
-            self._record(sync_no, results, run_time)
+            if sync_no <= self._finished_no():
+                results = changes.join(self._table(sync_no, "receipts").read(), "doc_id")
+            else:
+                receipts = self._send(sync_no, changes, send, run_time, wave_size)
+                results = changes.join(receipts, "doc_id")
+                self._record(sync_no, _known_state(results, run_time))
             return results.select("doc_id", "action", "shard", "batch_no", "attempts", "error")
 
-        results = self._finish_then_run(run)
+        results = self._finish_then_run(run, sync_no)
         changes, failed = results.agg(F.count("*"), F.count("error")).first()
         outcome = Outcome(results, {"written": changes - failed, "failed": failed})
         return outcome.fail_if(failed, f"{failed} documents could not be written")
 
+    def _changes(self, documents: DataFrame) -> DataFrame:
+        return sync.needed_changes(documents, self.state.read(), self._hash_column)
+
     def _plan(self, sync_no: int, documents: DataFrame) -> DataFrame:
         """A push's changes, cut into batches. They are worked out once and saved."""
         batches = self._table(sync_no, "batches")
         if not batches.exists():
-            compared = sync.compare_with_state(documents, self.state.read())
-            needed = sync.assign_batches(compared.where(F.col("action") != sync.UNCHANGED))
+            needed = sync.assign_batches(self._changes(documents))
             drawn = needed.withColumn("lot", F.pmod(F.xxhash64("token"), F.lit(_LOTS)))
             batches.replace(drawn.sortWithinPartitions("lot"))
         return batches.read()
@@ -126,20 +139,19 @@ class Sync:
             receipts.append(send(unsent.where(is_due).drop("shard", "batch_no", "lot")))
         return receipts.read()
 
-    def _record(self, sync_no: int, results: DataFrame, run_time: datetime) -> None:
+    def _record(self, sync_no: int, known: DataFrame) -> None:
         """Finish a push by noting in the state what the store is now known to hold."""
-        written = _as_state(results.where(F.isnull("error")), run_time)
-        # A write whose answer was lost may have taken effect, so the old hash no longer holds.
-        in_doubt = results.where(F.col("error").startswith(UNAVAILABLE))
-        unknown = in_doubt.select("doc_id", "last_synced_at")
-        state = written.unionByName(unknown, allowMissingColumns=True)
-        self.state.upsert(state, token=str(sync_no), delete_if=F.col("action") == sync.DELETE)
-
-    def _finish_then_run(self, run: Callable[[int], DataFrame]) -> DataFrame:
-        sync_no = int(self.state.create_if_missing(_STATE).token() or 0) + 1
-        if self._table(sync_no, "batches").exists():
-            run(sync_no)
-            sync_no += 1
+        self.state.upsert(known, token=str(sync_no), delete_if=F.col("action") == sync.DELETE)
+
+    def _finished_no(self) -> int:
+        return int(self.state.create_if_missing(_STATE).token() or 0)
+
+    def _finish_then_run(
+        self, run: Callable[[int], DataFrame], sync_no: int | None = None
+    ) -> DataFrame:
+        sync_no = sync_no or self.next_no()
+        for unfinished in range(self._finished_no() + 1, sync_no):
+            run(unfinished)
         return run(sync_no)
 
     def _table(self, sync_no: int, name: str, **layout: str) -> Table:
@@ -163,3 +175,12 @@ def performance_report(results: DataFrame, seconds: float) -> dict[str, float]:
 def _as_state(written: DataFrame, run_time: datetime) -> DataFrame:
     synced_at = instant(run_time).alias("last_synced_at")
     return written.select("doc_id", "content_hash", synced_at, "action")
+
+
+def _known_state(results: DataFrame, run_time: datetime) -> DataFrame:
+    """What a push that gave these results has taught about the store."""
+    written = _as_state(results.where(F.isnull("error")), run_time)
+    # A write whose answer was lost may have taken effect, so the old hash no longer holds.
+    in_doubt = results.where(F.col("error").startswith(UNAVAILABLE))
+    unknown = in_doubt.select("doc_id", "last_synced_at")
+    return written.unionByName(unknown, allowMissingColumns=True)

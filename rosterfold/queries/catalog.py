@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.queries import (
+    canonical,
     careers,
     deliveries,
     identities,
@@ -24,7 +25,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     deliveries, profiling, staging, merging, careers, identities, quality, snapshots, syncing,
-    streams,
+    canonical, streams,
 )
 
 

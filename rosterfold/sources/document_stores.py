@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rosterfold import schemas
 from rosterfold.functions.json_values import compact_json
-from rosterfold.sources.filesystem import arrow_location
+from rosterfold.sources.filesystem import Location, arrow_location
 
 
 class StoreUnavailable(Exception):
@@ -64,6 +64,8 @@ class FolderStore:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The documents that the store holds now."""
+        if not Location(spark, self.folder).exists():
+            return spark.createDataFrame([], schema)
         bookkeeping = schemas.record(action=schemas.TEXT, sync_no=schemas.INTEGER)
         versions = spark.read.json(self.folder, StructType(schema.fields + bookkeeping.fields))
         newest = F.max_by(F.struct("*"), F.coalesce("sync_no", F.lit(0))).alias("newest")

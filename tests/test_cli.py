@@ -6,7 +6,7 @@ import pytest
 
 from rosterfold.cli import main
 from rosterfold.sources.table import Table
-from tests.support import tuples, write_files
+from tests.support import json_rows, tuples, write_files, write_rows
 
 
 @pytest.fixture
@@ -76,6 +76,27 @@ def test_from_delivered_files_to_a_synced_store(spark, tmp_path, run, capsys):
         run("sync @/out/serving_export @/store @/syncs")
 
 
+def test_keeping_a_build_current(spark, tmp_path, run, capsys):
+    write_rows(tmp_path / "raw_1", "raw_source_1", [{"linkedinid": "a", "fullname": "Ada"}])
+    write_rows(tmp_path / "raw_2", "raw_source_2", json_rows({"linkedin_id": "b", "name": "Bo"}))
+    renamed = json.dumps({"linkedin_id": "b", "name": "Bo Oak"})
+    write_files(tmp_path / "in", {"2026-01-01/1.json": renamed, "2026-01-08/1.json": ""})
+    lines = {
+        "build @/raw_1 @/raw_2 @/out": 0,
+        "check-schema @/out/people_canonical @/reports": 0,
+        "sync-canonical @/out/people_canonical @/store @/syncs": 0,
+        "maintain @/in/2026-01-01 @/out @/by-date": 0,
+        "find @/by-date b": 0,
+        "release-deliveries @/releases @/served @/out @/in": 1,
+    }
+    assert {line: run(line) for line in lines} == lines
+    shown = capsys.readouterr()
+    assert '"skipped": 0' in shown.out and "{Bo Oak," in shown.out
+    assert "failed: 2026-01-08: readable_files: 1 violations" in shown.err
+    served = spark.read.json(f"{tmp_path}/served")
+    assert tuples(served, "sync_no", "full_name") == [(1, "Ada"), (1, "Bo"), (2, "Bo Oak")]
+
+
 @pytest.mark.parametrize(
     ("lines", "written"),
     [
