@@ -137,7 +137,7 @@ def _tallies(people: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
 def count_violations(people: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """Per field and rule: the values ``checked``, the ``violations`` and the ``people`` with any.
 
-    It takes one pass. Each task folds its sound records into one row, and the others into one a key.
+    In one pass, each task folds its sound records into one row, and the others into one per key.
     """
     tallies = _tallies(people, rules)
     is_flawed = sum(F.col(f"violations_{n}") for n in range(len(rules))) > 0

@@ -31,7 +31,7 @@ def newest_documents(snapshots: DataFrame) -> DataFrame:
 
 
 def _with_hash(documents: DataFrame, hash_column: str | None = None) -> DataFrame:
-    """Take the documents' own hash, or hash every column but the key and the times, in any order."""
+    """Take the documents' own hash, or hash all columns but the key and times, in any order."""
     if hash_column:
         return documents.withColumn("content_hash", F.col(hash_column))
     content = sorted({*documents.columns} - {"doc_id", "last_synced_at", "last_modified_at"})

@@ -45,7 +45,7 @@ class PartitionedPeople:
         return self.read().drop(MERGE_DATE)
 
     def find(self, key: str) -> DataFrame:
-        """A person's record. Of a file whose range of keys lacks theirs, only the footer is read."""
+        """A person's record. Of a file whose key range lacks them, only the footer is read."""
         return self.read().where(F.col(KEY) == key)
 
     def apply_delivery(

@@ -58,7 +58,7 @@ class _Entry:
 class Releases:
     """Numbered versions of the canonical table under ``root``, each with one record per person.
 
-    A log with one row per release or rollback alone says which version, and which export, is served.
+    A log with one row per release or rollback alone says which version and export are served.
     So a release that fails its gate or stops midway changes neither, and a rollback moves no data.
     A sync compares documents by their ``hash_column`` or, without one, by all their content.
     Only one instance may work on a root at a time.
@@ -112,9 +112,9 @@ class Releases:
         label: str | None = None,
         allow_resize: bool = False,
     ) -> Outcome:
-        """Store canonical records as a new version, gate what was stored, and serve it if it passes.
+        """Store records as a new version, gate what was stored, and serve it if it passes.
 
-        It fails if it breaks one of ``rules``. Unless ``allow_resize`` is set, a sound version stays
+        It fails if it breaks one of ``rules``. Unless ``allow_resize`` is set, a sound version is
         pending if its size is far from the served one's. The outcome's rows are the verdicts.
         """
         number, served = len(self._entries), self.serving_no()

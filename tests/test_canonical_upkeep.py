@@ -1,4 +1,4 @@
-"""Deliveries applied to a table of one record per person: its layout, its syncs and its releases."""
+"""Deliveries applied to a table of one record per person: its layout, syncs and releases."""
 
 import json
 from datetime import date

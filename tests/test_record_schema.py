@@ -50,8 +50,9 @@ def test_nulls_that_vendors_leave_are_listed_but_do_not_fail_the_check(spark, tm
 
 
 def test_missing_fields_and_wrong_types_are_reported_at_any_depth(tmp_path, people):
+    unsourced = F.transform("identity_sources", lambda entry: entry.dropFields("source_system"))
     damage = {
-        "identity_sources": F.transform("identity_sources", lambda s: s.dropFields("source_system")),
+        "identity_sources": unsourced,
         "location": F.col("location").withField("location_ids", F.array(F.lit("7"), F.lit(None))),
         "skills": F.array_join("skills", ","),
         "provenance": F.col("provenance").withField("source_systems", F.lit(["SOURCE_1"])),
