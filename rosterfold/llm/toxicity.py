@@ -22,7 +22,9 @@ from rosterfold.llm.training import Adam, labelled_sample, sigmoid
 from rosterfold.llm.words import Words, hashes_of, places_among, split_words
 from rosterfold.operators.skew import first_per_group
 
-_STEM_LENGTHS = range(3, 8)
+_SHORTEST_STEM, _LONGEST_STEM = 3, 7
+# The multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # The G-test's critical value at p = 0.001.
 _SIGNIFICANT = 10.83
 _STEPS = 600
@@ -68,8 +70,13 @@ class OrdinalModel(NamedTuple):
 
 def _feature_hashes(words: Words) -> np.ndarray:
     """A row of hashes of the spellings, and one for each length of the stems that they share."""
-    stems = ((f"{word[:length]} {length}" for word in words.spellings) for length in _STEM_LENGTHS)
-    return np.stack([hashes_of(words.spellings), *map(hashes_of, stems)])
+    heads = np.array(words.spellings, f"U{_LONGEST_STEM}")
+    so_far, prefixes = np.ones(len(heads), np.uint64), []
+    for code_points in heads.view(np.uint32).reshape(-1, _LONGEST_STEM).T:
+        so_far = (so_far + code_points) * _GOLDEN_RATIO
+        so_far ^= so_far >> 32
+        prefixes.append(so_far.view(np.int64))
+    return np.stack([hashes_of(words.spellings), *prefixes[_SHORTEST_STEM - 1 :]])
 
 
 def _count_features(words: Words, columns: np.ndarray) -> Sparse:

@@ -48,6 +48,12 @@ def test_grades_are_predicted_even_from_the_last_word_of_a_long_text(spark, mode
     assert [row["expected_severity"] for row in scored] == pytest.approx(range(4), abs=0.15)
 
 
+def test_an_unseen_word_is_judged_by_the_stems_that_it_shares(spark, model):
+    docs = corpus(spark, list(enumerate(["Wuzzlers", "wuzé", "wu", "elzzuw", "unwuzzle", ""])))
+    chances = [p for _, p in tuples(score_toxicity(docs, model), "doc_id", "toxic_probability")]
+    assert chances[0] > chances[1] > chances[2] and len(set(chances[2:])) == 1
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, large_folder):
     tables = Dataset(spark, large_folder)
     docs, labels = tables.table("documents"), tables.table("labels").selectExpr("*", "toxic label")
