@@ -28,6 +28,7 @@ _LARGE_ROW_OPTIONS = {
     "parquet.block.size": 16 * 1024**2,
     "parquet.page.size.row.check.min": 1,
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def fits_one_task(df: DataFrame) -> bool:
@@ -81,15 +82,26 @@ class Passes:
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
+def materialized(df: DataFrame, large_rows: bool = False) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for streams, which may never end."""
-    stored, scratch = _write_scratch(df)
+    stored, scratch = _write_scratch(df, large_rows)
     try:
         yield stored
     finally:
         scratch.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each enclosed query's shuffle files as it ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def is_broadcastable(stored: DataFrame) -> bool:
     """Whether a stored table's files are small enough to send it to every executor.
 

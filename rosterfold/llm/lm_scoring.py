@@ -7,19 +7,24 @@ The n-gram counts are exact and unpruned, so they grow with the corpus and are n
 place. Each block of documents sends its distinct n-grams to the buckets that own them. A bucket
 adds up what all blocks sent and answers with the totals, from which the block scores its documents.
 Even the commonest n-gram is so sent only once for each block.
+
+The vocabulary grows with the corpus too. Only its frequent words are broadcast. Before a block
+forms its n-grams, it asks the buckets for the ids and counts of its other words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import materialize, shuffle_partitions
+from rosterfold.execution import materialize, materialized, releasing_shuffles, shuffle_partitions
 from rosterfold.llm.batches import BATCH_BYTES, bounds_of, map_texts, pack, places_in_runs, unpack
 from rosterfold.llm.documents import texts_of
 from rosterfold.llm.words import hashes_of, places_among, split_words
@@ -29,15 +34,29 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _BLOCK_BYTES = BATCH_BYTES
 _NGRAMS_PER_BUCKET = 1_500_000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_MODELS = "target", "background"
+_MIN_COUNT = 2
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
 class Vocabulary(NamedTuple):
-    """The sorted hashes of the words that both models know, and each model's count of every id."""
+    """What every task is told of the words that both models know."""
+
+    # The sorted hashes of the frequent words and their ids: the commoner a word, the lower.
+    frequent: np.ndarray
+    ids: np.ndarray
+    # A row for each id up to the last frequent word's: the id, and each model's count of it.
+    entries: np.ndarray
+    # Each model's count of all tokens.
+    totals: tuple[int, int]
+    # How many different tokens the models know, rare words included.
+    size: int
+    id_bits: int
 
-    words: np.ndarray
-    target: np.ndarray
-    background: np.ndarray
+    def key_type(self, order: int) -> np.dtype:
+        """A type that holds all ids of an n-gram: an integer, or the bytes of several."""
+        integers = -(-order // (63 // self.id_bits))
+        return np.dtype(np.int64 if integers == 1 else f"V{8 * integers}")
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -48,60 +67,131 @@ def _count_words(batch: pa.RecordBatch) -> dict:
     return {"word": hashes, "count": counts}
 
 
-def _share_vocabulary(corpora: dict[str, DataFrame], min_share: float) -> Vocabulary:
+def _word_counts(corpora: dict[str, DataFrame]) -> DataFrame:
     target, background = (
         map_texts(texts, _count_words, "word long, count long").toDF("word", name)
         for name, texts in corpora.items()
     )
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in corpora]
-    counts = materialize(target.unionByName(background, True).groupBy("word").agg(*sums))
-    totals = counts.agg(*sums).first()
-    in_target, in_background = (F.col(n) >= max(2, min_share * totals[n]) for n in corpora)
-    words = counts.dropna().where(in_target | in_background).toArrow().sort_by("word")
-    boundaries = counts.where("word IS NULL").agg(*sums).first()
+    return materialize(target.unionByName(background, True).groupBy("word").agg(*_sums()))
+
+
+def _sums() -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MODELS]
+
+
+def _split_vocabulary(
+    counts: DataFrame, totals: tuple[int, int], min_share: float, buckets: int
+) -> tuple[Vocabulary, DataFrame]:
+    """The part to broadcast, and the rare words with their counts and the buckets that own them."""
 
-    def by_id(name: str) -> np.ndarray:
-        known = words[name].to_numpy()
-        unknown = totals[name] - boundaries[name] - known.sum()
-        return np.concatenate([[0, boundaries[name], unknown], known])
+    def reaches(share: float) -> Column:
+        one, other = (F.col(n) >= max(_MIN_COUNT, share * t) for n, t in zip(_MODELS, totals))
+        return one | other
 
-    return Vocabulary(words["word"].to_numpy(), *map(by_id, corpora))
+    words = counts.dropna()
+    frequent = words.where(reaches(min_share)).toArrow()
+    frequent = frequent.sort_by([("background", "descending"), ("word", "ascending")])
+    rare = words.where(reaches(0) & ~reaches(min_share))
+    rare = rare.withColumn("bucket", F.pmod("word", F.lit(buckets)))
+    sizes = rare.groupBy("bucket").count().agg(F.sum("count"), F.max("count")).first()
+    all_rare, fullest = (size or 0 for size in sizes)
 
+    by_id = np.zeros((_FIRST_WORD + len(frequent), 3), np.int64)
+    by_id[:, 0] = np.arange(len(by_id))
+    by_id[_BOUNDARY, 1:] = counts.where("word IS NULL").agg(*_sums()).first()
+    by_id[_UNKNOWN, 1:] = words.where(~reaches(0)).agg(*_sums()).first()
+    by_id[_FIRST_WORD:, 1:] = np.column_stack([frequent[name].to_numpy() for name in _MODELS])
+    size, id_bits = len(by_id) - 1 + all_rare, (len(by_id) + fullest * buckets).bit_length()
+    hashes, ranks = np.unique(frequent["word"].to_numpy(), return_index=True)
+    return Vocabulary(hashes, _FIRST_WORD + ranks, by_id, totals, size, id_bits), rare
 
-def _encode(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
-    """A row for each block of documents, with all their token ids in one compressed value."""
+
+def _encode(texts: DataFrame, vocabulary: Broadcast[Vocabulary], buckets: int) -> DataFrame:
+    """A row for each block of documents, with all their tokens in one compressed value.
+
+    A frequent word is given by its id. The others are numbered on from there, in the order of
+    ``words``, which has their hashes bucket by bucket.
+    """
 
     def encode(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"])
-        known = places_among(vocabulary.value.words, hashes_of(words.spellings))
-        ids = np.where(known < 0, _UNKNOWN, _FIRST_WORD + known).astype(np.int32)
-        tokens = np.insert(ids[words.places], words.bounds[1:], _BOUNDARY)
+        hashes = hashes_of(words.spellings)
+        known = places_among(vocabulary.value.frequent, hashes)
+        others, places = np.unique(hashes[known < 0], return_inverse=True)
+        sent = np.argsort(others % buckets, kind="stable")
+        numbers = np.empty(len(hashes), np.int32)
+        numbers[known >= 0] = vocabulary.value.ids[known[known >= 0]]
+        numbers[known < 0] = len(vocabulary.value.entries) + np.argsort(sent)[places]
+        tokens = np.insert(numbers[words.places], words.bounds[1:], _BOUNDARY)
+        planes = tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
         return {
             "doc_ids": [batch["doc_id"].to_pylist()],
             "lengths": [np.diff(words.bounds) + 1],
-            "tokens": [pa.compress(tokens, "zstd", asbytes=True)],
+            "tokens": [pa.compress(planes, "zstd", asbytes=True)],
+            "words": [others[sent].tobytes()],
         }
 
-    schema = "doc_ids array<long>, lengths array<long>, tokens binary"
+    schema = "doc_ids array<long>, lengths array<long>, tokens binary, words binary"
     return map_texts(texts, encode, schema, _BLOCK_BYTES)
 
 
+def _look_up_words(
+    blocks: DataFrame, rare: DataFrame, vocabulary: Vocabulary, buckets: int
+) -> DataFrame:
+    """The blocks with the id and both counts of each of their ``words`` in place of its hash."""
+    first_id, unknown = len(vocabulary.entries), vocabulary.entries[_UNKNOWN]
+
+    def ask(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = np.frombuffer(row["words"], np.int64)
+                owners, sizes = np.unique(words % buckets, return_counts=True)
+                columns = owners, np.full(len(owners), row["block"]), pack(words, bounds_of(sizes))
+                yield pa.record_batch(list(columns), ["bucket", "block", "words"])
+
+    def answer(requests, owned):
+        owned = owned.sort_by("word")
+        ids = first_id + np.arange(len(owned)) * buckets + owned["bucket"].to_numpy()
+        entries = np.column_stack([ids, *(owned[name].to_numpy() for name in _MODELS)])
+        words, bounds = unpack(requests["words"], np.int64)
+        found = np.vstack([entries, unknown])[places_among(owned["word"].to_numpy(), words)]
+        askers = requests.select(["block", "bucket"])
+        return askers.append_column("entries", pack(found.ravel(), 3 * bounds))
+
+    def attach(block, answers):
+        entries = b"".join(answers.sort_by("bucket")["entries"].to_pylist())
+        return block.set_column(block.column_names.index("words"), "words", pa.array([entries]))
+
+    requests = blocks.select("block", "words").mapInArrow(
+        ask, "bucket long, block long, words binary"
+    )
+    asked = requests.groupBy("bucket").cogroup(rare.groupBy("bucket"))
+    answers = asked.applyInArrow(answer, "block long, bucket long, entries binary")
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(attach, blocks.schema)
+
+
 class _Block:
-    """The tokens of a row of ``_encode``, and the n-grams of order 2 and up that end at each."""
+    """The tokens of a looked-up block, and the n-grams of order 2 and up that end at each."""
 
     def __init__(self, row: dict, vocabulary: Vocabulary, order: int):
         self._row, self._vocabulary = row, vocabulary
         lengths = np.array(row["lengths"])
-        tokens = pa.decompress(row["tokens"], 4 * lengths.sum(), "zstd")
-        self._tokens = np.frombuffer(tokens, np.int32)
+        planes = np.frombuffer(pa.decompress(row["tokens"], 4 * lengths.sum(), "zstd"), np.uint8)
+        self._tokens = planes.reshape(4, -1).T.ravel().view(np.int32)
         self._firsts = bounds_of(lengths)[:-1]
+        looked_up = np.frombuffer(row["words"], np.int64).reshape(-1, 3)
+        ids, *self._unigrams = np.vstack([vocabulary.entries, looked_up]).T
 
         _, places = places_in_runs(lengths)
-        keys = [self._tokens.astype(np.int64)]
+        ids, key_type = ids[self._tokens], vocabulary.key_type(order)
+        keys = np.zeros((order - 1, len(ids), key_type.itemsize // 8), np.int64)
+        keys[..., 0] = ids
         for back in range(1, order):
-            earlier = np.where(places >= back, np.roll(keys[0], back), _BOUNDARY)
-            keys.append(keys[-1] + earlier * len(vocabulary.target) ** back)
-        self._keys = np.stack(keys[1:])
+            earlier = np.where(places >= back, np.roll(ids, back), _BOUNDARY)
+            integer, slot = divmod(back, 63 // vocabulary.id_bits)
+            keys[back - 1 :, :, integer] += earlier << (slot * vocabulary.id_bits)
+        self._keys = keys.view(key_type)[..., 0]
 
     def requests(self, buckets: int) -> pa.RecordBatch:
         """A row for each bucket, with the distinct n-grams that it owns and their counts here."""
@@ -112,32 +202,32 @@ class _Block:
             "bucket": owners,
             "block": np.full(len(owners), self._row["block"]),
             "is_target": np.full(len(owners), self._row["is_target"]),
-            "keys": pack(keys[sent], bounds_of(sizes)),
-            "counts": pack(counts[sent].astype(np.int32), bounds_of(sizes)),
+            "keys": _pack_planes(keys[sent], sizes),
+            "counts": _pack_planes(counts[sent].astype(np.int32), sizes),
         }
         return pa.RecordBatch.from_pydict(columns)
 
     def scores(self, answers: pa.Table, buckets: int, prior: float) -> pa.Table:
         """Each document's losses, from the buckets' answers to ``requests``."""
         keys, places = np.unique(self._keys, return_inverse=True)
-        totals = np.empty((len(keys), 2), np.float32)
-        answered, _ = unpack(answers.sort_by("bucket")["totals"], np.float32)
-        totals[_route(keys, buckets)[0]] = answered.reshape(-1, 2)
-        _, target, background = self._vocabulary
+        sent, _ = _route(keys, buckets)
+        answers = answers.sort_by("bucket")
         columns = {
             "doc_id": pa.array(self._row["doc_ids"], pa.int64()),
             "n_tokens": self._row["lengths"],
-            "target_loss": self._losses(target, totals[places, 0], prior, left_out=0),
-            "background_loss": self._losses(background, totals[places, 1], prior, left_out=1),
         }
+        for model, name in enumerate(_MODELS):
+            totals = np.empty(len(keys), np.int64)
+            totals[sent], _ = _unpack_planes(answers[name], np.int64)
+            left_out = int(name == "background")
+            columns[f"{name}_loss"] = self._losses(model, totals[places], prior, left_out)
         return pa.table(columns)
 
-    def _losses(
-        self, unigrams: np.ndarray, ngrams: np.ndarray, prior: float, left_out: int
-    ) -> np.ndarray:
+    def _losses(self, model: int, ngrams: np.ndarray, prior: float, left_out: int) -> np.ndarray:
         """Mean bits per token. A context's count is that of the shorter n-gram one token back."""
+        unigrams, total = self._unigrams[model], self._vocabulary.totals[model]
         shorter = unigrams[self._tokens]
-        chance = (shorter - left_out + 1) / (unigrams.sum() - left_out + len(unigrams) - 1)
+        chance = (shorter - left_out + 1) / (total - left_out + self._vocabulary.size)
         for counts in ngrams:
             contexts = np.roll(shorter, 1).astype(np.float64)
             contexts[self._firsts] = unigrams[_BOUNDARY]
@@ -148,22 +238,51 @@ class _Block:
 
 def _route(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that groups the keys by the bucket that owns them, and their buckets."""
-    mixed = (keys.view(np.uint64) * _GOLDEN_RATIO) >> np.uint64(32)
+    mixed = np.zeros(len(keys), np.uint64)
+    for integers in keys.view(np.uint64).reshape(len(keys), -1).T:
+        mixed = ((mixed + integers) * _GOLDEN_RATIO) >> np.uint64(32)
     owners = (mixed % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     return np.argsort(owners, kind="stable"), owners.astype(np.int64)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _planes(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where each value's first byte goes, then its second and so on, in rows of these sizes."""
+    steps = np.repeat(sizes, sizes)
+    places = np.arange(len(steps)) + np.repeat(bounds_of(sizes)[:-1] * (width - 1), sizes)
+    for _ in range(width):
+        yield places
+        places = places + steps
+
+
+def _pack_planes(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Rows of so many values each, with like bytes together, which the shuffle compresses well."""
+    data, width = np.empty(values.nbytes, np.uint8), values.itemsize
+    for byte, places in enumerate(_planes(sizes, width)):
+        data[places] = values.view(np.uint8)[byte::width]
+    return pack(data, width * bounds_of(sizes))
+
+
+def _unpack_planes(column: pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``_pack_planes``: all values of a column, and the sizes of its rows."""
+    (data, bounds), width = unpack(column), np.dtype(dtype).itemsize
+    values, sizes = np.empty_like(data), np.diff(bounds) // width
+    for byte, places in enumerate(_planes(sizes, width)):
+        values[byte::width] = data[places]
+    return values.view(dtype), sizes
+
+
+def _answer(requests: pa.Table, key_type: np.dtype) -> pa.Table:
     """Add up one bucket's n-grams, and tell each scored block both totals of those it sent."""
-    keys, bounds = unpack(requests["keys"], np.int64)
-    counts, _ = unpack(requests["counts"], np.int32)
-    is_asking, sizes = ~requests["is_target"].to_numpy(), np.diff(bounds)
+    keys, sizes = _unpack_planes(requests["keys"], key_type)
+    counts, _ = _unpack_planes(requests["counts"], np.int32)
+    is_asking = ~requests["is_target"].to_numpy()
     asked = np.repeat(is_asking, sizes)
     _, ngrams = np.unique(keys, return_inverse=True)
-    totals = [np.bincount(ngrams, counts * side)[ngrams[asked]] for side in (~asked, asked)]
-    pairs = np.stack(totals, axis=1, dtype=np.float32).ravel()
-    askers = requests.select(["block", "bucket"]).filter(is_asking)
-    return askers.append_column("totals", pack(pairs, 2 * bounds_of(sizes[is_asking])))
+    answers = requests.select(["block", "bucket"]).filter(is_asking)
+    for name, side in zip(_MODELS, (~asked, asked)):
+        totals = np.bincount(ngrams, counts * side).astype(np.int64)[ngrams[asked]]
+        answers = answers.append_column(name, _pack_planes(totals, sizes[is_asking]))
+    return answers
 
 
 def cross_entropy_difference(
@@ -177,30 +296,35 @@ def cross_entropy_difference(
 
     The ``score`` is ``target_loss - background_loss``: the lower, the more a document is like those
     in ``target`` and unlike the corpus at large. Tokens are words, runs of punctuation, and the end
-    of the text. The vocabulary has those that occur twice and make up ``min_share`` of either
-    corpus, so at most ``2 / min_share`` are broadcast; all others count as one unknown token. Each
-    order is smoothed with ``prior`` tokens drawn from the next lower, and the lowest by adding one.
-    The background model scores each token with that occurrence left out of its counts.
+    of the text. The vocabulary has all that occur twice in either corpus, whatever its size; the
+    others count as one unknown token. Each order is smoothed with ``prior`` tokens drawn from the
+    next lower, and the lowest by adding one. The background model scores each token with that
+    occurrence left out of its counts.
+
+    ``min_share`` changes no score. The words that make up that much of either corpus, at most
+    ``2 / min_share`` of them, are broadcast instead of being looked up.
 
     A null or empty text is the one token that ends it. Repeated rows are each counted and scored,
     with or without an id. Other columns are ignored. An empty ``target`` makes a uniform model, and
     empty ``docs`` give no rows.
     """
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     spark = docs.sparkSession
     corpora = {"target": texts_of(target), "background": texts_of(docs)}
-    vocabulary = _share_vocabulary(corpora, min_share)
-    if order < 2 or len(vocabulary.target) ** order >= 2**63:
-        raise ValueError("the order must be 2 or more, and low enough for n-grams to fit 63 bits")
-    ngrams = (order - 1) * int(vocabulary.target.sum() + vocabulary.background.sum())
-    buckets = max(4 * shuffle_partitions(spark), ngrams // _NGRAMS_PER_BUCKET)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    counts = _word_counts(corpora)
+    totals = tuple(counts.agg(*_sums()).first())
+    buckets = max(4 * shuffle_partitions(spark), (order - 1) * sum(totals) // _NGRAMS_PER_BUCKET)
+    vocabulary, rare = _split_vocabulary(counts, totals, min_share, buckets)
+    shared, key_type = spark.sparkContext.broadcast(vocabulary), vocabulary.key_type(order)
 
     target_blocks, own_blocks = (
-        _encode(texts, shared).withColumn("is_target", F.lit(name == "target"))
+        _encode(texts, shared, buckets).withColumn("is_target", F.lit(name == "target"))
         for name, texts in corpora.items()
     )
     blocks = own_blocks.union(target_blocks).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize(blocks, large_rows=True)
+    with materialized(blocks, large_rows=True) as encoded, releasing_shuffles(spark):
+        blocks = materialize(_look_up_words(encoded, rare, vocabulary, buckets), large_rows=True)
 
     def send(batches):
         for batch in batches:
@@ -214,7 +338,8 @@ def cross_entropy_difference(
         send, "bucket long, block long, is_target boolean, keys binary, counts binary"
     )
     answers = requests.groupBy("bucket").applyInArrow(
-        _answer, "block long, bucket long, totals binary"
+        lambda asked: _answer(asked, key_type),
+        "block long, bucket long, target binary, background binary",
     )
     answered = blocks.where("NOT is_target").groupBy("block").cogroup(answers.groupBy("block"))
     scores = answered.applyInArrow(score, _SCORES)

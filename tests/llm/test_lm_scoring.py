@@ -16,7 +16,7 @@ MARKS = re.escape(punctuation)
 END, UNKNOWN = " end", " unknown"
 
 
-def brute_force(given, target_texts, order, min_share, prior=100):
+def brute_force(given, target_texts, order, prior=100):
     def tokens(text):
         found = re.findall(rf"[{MARKS}]+|[^{MARKS}\s]+", text or "", re.ASCII)
         return [*map(str.casefold, found), END]
@@ -47,8 +47,7 @@ def brute_force(given, target_texts, order, min_share, prior=100):
     vocabulary = {END, UNKNOWN}
     for texts in (target, background):
         seen = Counter(word for words in texts for word in words)
-        least = max(2, min_share * seen.total())
-        vocabulary |= {word for word, count in seen.items() if count >= least}
+        vocabulary |= {word for word, count in seen.items() if count >= 2}
     scored = zip(given, background, losses(target, 0), losses(background, 1))
     return [(row[0], len(words), one, other, one - other) for row, words, one, other in scored]
 
@@ -65,7 +64,18 @@ def test_odd_rows_in_many_blocks_match_brute_force(spark, odd_docs, monkeypatch,
     texts = [prose(seed, 300) for seed in range(10, 20)] + [None, prose(2)]
     target = corpus(spark, list(enumerate(texts)))
     scored = cross_entropy_difference(odd_docs, target, order, min_share)
-    assert_scores(tuples(scored), brute_force(odd_rows(), texts, order, min_share))
+    assert_scores(tuples(scored), brute_force(odd_rows(), texts, order))
+
+
+@pytest.mark.parametrize(("order", "min_share"), [(2, 0.01), (2, 1), (8, 0.01)])
+def test_words_too_rare_to_broadcast_keep_their_own_ngrams(spark, monkeypatch, order, min_share):
+    # A share of 1 broadcasts no word, and the ids of 8 words do not fit one integer.
+    monkeypatch.setattr(lm_scoring, "_BLOCK_BYTES", 2000)
+    given = [(seed, prose(seed, 200)) for seed in range(30)]
+    texts = [prose(seed, 200) for seed in range(25, 40)]
+    docs, target = corpus(spark, given), corpus(spark, list(enumerate(texts)))
+    scored = cross_entropy_difference(docs, target, order, min_share)
+    assert_scores(tuples(scored), brute_force(given, texts, order))
 
 
 def test_the_query_ranks_unseen_good_documents_before_junk(spark, sample_folder):
@@ -80,5 +90,5 @@ def test_the_query_ranks_unseen_good_documents_before_junk(spark, sample_folder)
 def test_empty_tables(spark, no_docs):
     given = [(1, "a a b"), (2, None)]
     docs = corpus(spark, given)
-    assert_scores(tuples(cross_entropy_difference(docs, no_docs)), brute_force(given, [], 2, 0))
+    assert_scores(tuples(cross_entropy_difference(docs, no_docs)), brute_force(given, [], 2))
     assert rows(cross_entropy_difference(no_docs, docs)) == []
