@@ -107,8 +107,8 @@ def _log_likelihood(toxic: Column, texts: Column) -> Column:
     return sum(terms)
 
 
-def _telling_features(sample: DataFrame, grades: np.ndarray, max_features: int) -> np.ndarray:
-    """The features that are most clearly commoner in toxic texts than in clean ones."""
+def _telling_features(sample: DataFrame, grades: np.ndarray) -> np.ndarray:
+    """All features that are significantly commoner in toxic texts than in clean ones."""
     schema = "feature long, texts long, toxic long"
     counts = map_texts(sample, _document_frequencies, schema).groupBy("feature")
     counts = counts.agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
@@ -120,17 +120,14 @@ def _telling_features(sample: DataFrame, grades: np.ndarray, max_features: int)
         - _log_likelihood(all_toxic, all_texts)
     )
     telling = counts.where((toxic * all_texts > all_toxic * texts) & (g_statistic > _SIGNIFICANT))
-    best = telling.orderBy(g_statistic.desc(), "feature").limit(max_features)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
-def gather_examples(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 1000
-) -> Examples:
+def gather_examples(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Examples:
     """Training data from ``labels``: a ``doc_id`` and a ``label`` that counts up from 0 for clean.
 
     The sample has at most ``max_rows`` whole documents. Spark counts all their features, and only
-    the ``max_features`` most telling ones leave the executors. Null labels are ignored. Copies of a
+    the significant ones, however many, leave the executors. Null labels are ignored. Copies of a
     text count once, or every word of a much copied toxic text would look telling.
     """
     drawn = labelled_sample(docs, labels, max_rows).withColumn("content", F.xxhash64("text"))
@@ -138,7 +135,7 @@ def gather_examples(
     graded = stored.select("doc_id", "label").toArrow().sort_by("doc_id")
     ids, grades = (column.to_numpy() for column in graded.columns)
     sample = spread(stored, "doc_id")
-    features = _telling_features(sample, grades, max_features)
+    features = _telling_features(sample, grades)
 
     def entries(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"])

@@ -1,4 +1,5 @@
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -74,6 +75,18 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert tuples(scored, "doc_id", "is_toxic") == [(1, False), (2, True)]
 
 
+def test_every_one_of_many_unrelated_toxic_words_is_learned(spark):
+    # Random letters, made up for the test, stand in for the insults.
+    rng = random.Random(0)
+    insults = ["z" + "".join(rng.choices(ascii_lowercase, k=8)) for _ in range(1100)]
+    toxic = [f"{insult} {number}" for insult in insults for number in range(9)]
+    texts = toxic + [f"{prose(i, 4)} {i % 9}" for i in range(len(toxic))]
+    labels = local_frame(spark, [(i, int(i < len(toxic))) for i in range(len(texts))], LABELS)
+    model = fit_ordinal(gather_examples(corpus(spark, list(enumerate(texts))), labels))
+    scored = score_toxicity(corpus(spark, list(enumerate([prose(1), *insults]))), model)
+    assert tuples(scored.where("NOT is_toxic"), "doc_id") == [(0,)]
+
+
 def test_the_query_scores_every_document(spark, sample_folder):
     scored = rows(queries.toxicity(spark, sample_folder))
     assert len(scored) == len(read_rows(sample_folder, "documents"))
