@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterfold import schemas
+from rosterfold.execution import shuffle_partitions
 from rosterfold.functions.json_values import compact_json
 from rosterfold.session import ship_package
 from rosterfold.sources.document_stores import BatchRejected, DocumentStore, StoreUnavailable
@@ -107,9 +108,12 @@ def push_batches(
             yield pa.RecordBatch.from_pylist(sender.deliver(token, list(batch)), receipt)
 
     as_json = compact_json(F.struct(*changes.drop("token").columns)).alias("json")
+    # A worker takes its share as several partitions in turn, so it never sorts all of it at once.
+    partitions = workers * math.ceil(shuffle_partitions(spark) / workers)
     return (
         changes.select("token", "doc_id", as_json)
-        .repartition(workers, "token")
+        .repartition(partitions, "token")
         .sortWithinPartitions("token", "doc_id")
+        .coalesce(workers)
         .mapInArrow(send, RECEIPT)
     )

@@ -7,11 +7,12 @@ served content out of the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterfold.execution import broadcast_if_small, materialize, shuffle_partitions
 from rosterfold.functions.hashing import content_hash
+from rosterfold.functions.nested import named
 from rosterfold.operators.export import add_sync_hash, export_flat
 from rosterfold.operators.history import newest_people
 from rosterfold.schemas import CONTENT_FIELDS, KEY
@@ -98,31 +99,76 @@ def unsynced_documents(canonical: DataFrame) -> DataFrame:
     return _with_hash(due, "sync_hash").withColumns(bookkeeping).drop("sync_metadata")
 
 
-def assign_batches(changes: DataFrame, shards: int = SHARDS, size: int = BATCH_SIZE) -> DataFrame:
-    """Add a ``shard``, a ``batch_no`` within it, and a ``token`` that fingerprints the batch.
+def _part(shards: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(shards * _PARTS_PER_SHARD)).cast("int")
+
+
+def _in_part(part: str = "part") -> WindowSpec:
+    return Window.partitionBy(part).orderBy("doc_id")
+
 
-    All three depend only on the changes, not on their order. No task numbers a whole shard: its
-    parts are numbered separately and shifted by the sizes of the parts before them. The result is
-    sorted by batch, and no batch is split between partitions.
+def with_shard(changes: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Add each change's ``shard``, which depends on its ``doc_id`` alone."""
+    return changes.withColumn("shard", _part(shards) % shards)
+
+
+def cut_batches(changes: DataFrame, shards: int = SHARDS, size: int = BATCH_SIZE) -> DataFrame:
+    """The batches of stored changes: per ``part`` of a shard, the ids at which its batches end.
+
+    Only ids and fingerprints are shuffled. No task numbers a whole shard: its parts are numbered
+    separately and shifted by the sizes of the parts before them.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(shards * _PARTS_PER_SHARD)).cast("int")
-    placed = materialize(changes.withColumns({"part": slot, "shard": slot % shards}))
+    change = F.xxhash64("doc_id", "action", "content_hash").alias("change")
+    placed = changes.select("doc_id", _part(shards).alias("part"), change)
+    shard = F.col("part") % shards
 
-    parts = placed.groupBy("shard", "part").count()
-    through = F.sum("count").over(Window.partitionBy("shard").orderBy("part"))
+    parts = placed.groupBy("part").count()
+    through = F.sum("count").over(Window.partitionBy(shard).orderBy("part"))
     offsets = parts.select("part", (through - F.col("count")).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("part").orderBy("doc_id")) - 1 + F.col("offset")
+    own_id = F.struct("doc_id")
+    repeats = F.lead(own_id).over(_in_part()).eqNullSafe(own_id)
+    ordered = placed.withColumns({"place": F.row_number().over(_in_part()), "repeats": repeats})
     # The offsets are at most shards x parts rows, whatever the size of the data.
-    numbered = placed.join(F.broadcast(offsets), "part").withColumn(
-        "batch_no", (F.floor(place / size) + 1).cast("int")
+    numbered = ordered.join(F.broadcast(offsets), "part").withColumn(
+        "batch_no", (F.floor((F.col("place") - 1 + F.col("offset")) / size) + 1).cast("int")
+    )
+
+    stretches = numbered.groupBy("part", "batch_no").agg(
+        F.max(F.struct("place", "doc_id", "repeats")).alias("last"),
+        F.bit_xor("change").alias("change"),
     )
+    digest = F.bit_xor("change").over(Window.partitionBy(shard, "batch_no"))
+    token = F.format_string("%03d-%06d-%016x", shard, "batch_no", digest)
+    cuts = F.sort_array(F.collect_list(F.struct("batch_no", "token", "last.*"))).alias("cuts")
+    return stretches.withColumn("token", token).groupBy("part").agg(cuts)
 
-    batch = ["shard", "batch_no"]
-    change = F.xxhash64("doc_id", "action", "content_hash")
-    digest = F.bit_xor(change).over(Window.partitionBy(*batch))
+
+def with_batches(changes: DataFrame, cuts: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Add each change's ``batch_no`` and ``token``, from the stored result of ``cut_batches``.
+
+    The id alone tells the batch. Only if one ends amid repeats of an id are the changes numbered.
+    """
+    joined = changes.withColumn("_part", _part(shards)).join(
+        broadcast_if_small(cuts.toDF("_part", "_cuts")), "_part"
+    )
+    if cuts.where(F.array_contains("cuts.repeats", True)).isEmpty():
+        position, end = F.col("doc_id"), "doc_id"
+    else:
+        joined = joined.withColumn("_place", F.row_number().over(_in_part("_part")))
+        position, end = F.col("_place"), "place"
+    own = F.get(F.filter("_cuts", lambda cut: position.isNull() | (position <= cut[end])), 0)
+    return joined.select(*changes.columns, *named(batch_no=own["batch_no"], token=own["token"]))
+
+
+def assign_batches(changes: DataFrame, shards: int = SHARDS, size: int = BATCH_SIZE) -> DataFrame:
+    """Add a ``shard``, a ``batch_no`` within it, and a ``token`` that fingerprints the batch.
+
+    All three depend only on the changes, not on their order. The result is sorted by batch, and no
+    batch is split between partitions.
+    """
+    stored, batch = materialize(with_shard(changes, shards)), ["shard", "batch_no"]
     return (
-        numbered.drop("part", "offset")
+        with_batches(stored, materialize(cut_batches(stored, shards, size)), shards)
         .repartition(shuffle_partitions(changes.sparkSession), *batch)
-        .withColumn("token", F.format_string("%03d-%06d-%016x", *batch, digest))
         .sortWithinPartitions(*batch, "doc_id")
     )

@@ -5,18 +5,23 @@ from __future__ import annotations
 import logging
 import time
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, materialized
+from rosterfold.execution import is_broadcastable, sortable_splits
+from rosterfold.functions.dates import instant
+from rosterfold.functions.nested import struct_of
 from rosterfold.operators import sync
+from rosterfold.operators.export import with_sync_hash
 from rosterfold.operators.pushing import PushPolicy
 from rosterfold.plans.outcome import Outcome
-from rosterfold.plans.syncing import Sync
+from rosterfold.plans.syncing import Sync, known_state
 from rosterfold.schemas import KEY
 from rosterfold.sources.document_stores import DocumentStore
 from rosterfold.sources.keyed import KeyedTable
+from rosterfold.sources.table import Contents
 
 _log = logging.getLogger(__name__)
 
@@ -31,6 +36,8 @@ class CanonicalSync(Sync):
     def __init__(self, people: KeyedTable, root: str):
         super().__init__(people.spark, root)
         self._people = people
+        # The latest sync that this instance has planned, and the table that it read to do so.
+        self._planned: tuple[int, Contents] | None = None
 
     def run(
         self, store: DocumentStore, run_time: datetime, policy: PushPolicy = PushPolicy()
@@ -48,14 +55,41 @@ class CanonicalSync(Sync):
 
     def _changes(self, documents: DataFrame) -> DataFrame:
         # The table is read anew, because finishing a stopped sync has just changed it.
-        return sync.unsynced_documents(self._people.read())
+        contents = self._people.contents()
+        self._planned = self.next_no(), contents
+        return sync.unsynced_documents(self._people.read(contents))
 
-    def _record(self, sync_no: int, known: DataFrame) -> None:
+    def _record(self, sync_no: int, results: DataFrame, run_time: datetime) -> None:
+        people, known = self._people, known_state(results, run_time)
         held = F.struct("doc_id", "last_synced_at", F.col("content_hash").alias("sync_hash"))
-        with materialized(known.select(F.col("doc_id").alias(KEY), held.alias("held"))) as noted:
-            if not noted.isEmpty():
-                people = self._people.read_keys(noted)
-                joined = people.join(broadcast_if_small(noted), KEY)
-                stamped = joined.withColumn("sync_metadata", F.col("held")).select(*people.columns)
-                self._people.replace(self._people.draft_upsert(stamped, noted))
+        noted = known.select(F.col("doc_id").alias(KEY), held.alias("held"))
+        if not noted.isEmpty():
+            if is_broadcastable(results):
+                note, shuffles = partial(_note_held, F.broadcast(noted)), False
+            elif self._wrote_all_due(sync_no, results):
+                note, shuffles = partial(_note_all_due, run_time), False
+            else:
+                note, shuffles = partial(_note_held, noted), True
+            with sortable_splits(self._spark):
+                people.replace(people.draft_update(note, noted, shuffles))
         self.state.replace(self.state.contents(), token=str(sync_no))
+
+    def _wrote_all_due(self, sync_no: int, results: DataFrame) -> bool:
+        """Whether a sync was planned from the table as it is now, and all its writes succeeded."""
+        is_current = self._planned == (sync_no, self._people.contents())
+        return is_current and results.where(F.col("error").isNotNull()).isEmpty()
+
+
+def _note_held(noted: DataFrame, people: DataFrame) -> DataFrame:
+    joined = people.join(noted, KEY, "left")
+    stamped = joined.withColumn("sync_metadata", F.coalesce("held", "sync_metadata"))
+    return stamped.select(*people.columns)
+
+
+def _note_all_due(run_time: datetime, people: DataFrame) -> DataFrame:
+    """Stamp each record that was due with its own hash, which takes no join."""
+    noted, sync_hash = F.col("sync_metadata"), F.col("sync_hash")
+    was_due = F.col(KEY).isNotNull() & ~noted["sync_hash"].eqNullSafe(sync_hash)
+    held = struct_of(doc_id=F.col(KEY), last_synced_at=instant(run_time), sync_hash=sync_hash)
+    stamp = F.when(was_due, held).otherwise(noted)
+    return with_sync_hash(people).withColumn("sync_metadata", stamp).select(*people.columns)

@@ -85,7 +85,7 @@ class Update:
 
 def _last_arrivals(delivered: DataFrame, run_time: datetime) -> Update:
     staged = stage_source_2(delivered, run_time)
-    arrived = materialize(first_per_group(staged, [KEY], [F.desc("row_id")]))
+    arrived = materialize(first_per_group(staged, [KEY], [F.desc("row_id")]), large_rows=True)
     return Update(arrived, materialize(arrived.select(KEY)))
 
 
@@ -105,7 +105,7 @@ def merge_delivered(
     merged = merge_people(_records_of(arrived.keys, staged_1), arrived.records, run_time)
     previous = rows_with_keys(people, arrived.keys, KEY)
     continued = continue_records(previous, merged, merged_at or run_time)
-    return Update(materialize(continued), arrived.keys)
+    return Update(materialize(continued, large_rows=True), arrived.keys)
 
 
 def upsert_delivery(

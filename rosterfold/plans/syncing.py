@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterfold import schemas
+from rosterfold.execution import materialize, sortable_splits
 from rosterfold.functions.dates import instant
 from rosterfold.operators import sync
 from rosterfold.operators.pushing import RECEIPT, UNAVAILABLE, PushPolicy, push_batches
 from rosterfold.plans.outcome import Outcome
 from rosterfold.sources.document_stores import DocumentStore
 from rosterfold.sources.keyed import KeyedTable
-from rosterfold.sources.table import Table
+from rosterfold.sources.table import DENSE, Table
 
 # Receipts are saved after each wave of about this many documents; a stop loses one wave's at most.
 WAVE_SIZE = 5_000_000
-# Batches are saved in the order of a drawn lot. A wave is a range of lots, and scans only those.
-_LOTS = 2**20
+# A batch draws one of its shard's lots. A wave is a range of lots, and scans only their shards.
+_LOTS_PER_SHARD = 2**14
+_LOTS = sync.SHARDS * _LOTS_PER_SHARD
 
+_RESULT = ("doc_id", "action", "shard", "batch_no", "attempts", "error")
 _STATE = schemas.record(
     doc_id=schemas.TEXT, content_hash=schemas.TEXT, last_synced_at=schemas.INSTANT
 )
@@ -95,9 +98,11 @@ class Sync:
                 results = changes.join(self._table(sync_no, "receipts").read(), "doc_id")
             else:
                 receipts = self._send(sync_no, changes, send, run_time, wave_size)
-                results = changes.join(receipts, "doc_id")
-                self._record(sync_no, _known_state(results, run_time))
-            return results.select("doc_id", "action", "shard", "batch_no", "attempts", "error")
+                answered = changes.join(receipts, "doc_id")
+                kept = answered.select(*_RESULT, "content_hash", "last_synced_at")
+                results = materialize(kept, large_rows=True)
+                self._record(sync_no, results, run_time)
+            return results.select(*_RESULT)
 
         results = self._finish_then_run(run, sync_no)
         changes, failed = results.agg(F.count("*"), F.count("error")).first()
@@ -108,13 +113,17 @@ class Sync:
         return sync.needed_changes(documents, self.state.read(), self._hash_column)
 
     def _plan(self, sync_no: int, documents: DataFrame) -> DataFrame:
-        """A push's changes, cut into batches. They are worked out once and saved."""
-        batches = self._table(sync_no, "batches")
-        if not batches.exists():
-            needed = sync.assign_batches(self._changes(documents))
-            drawn = needed.withColumn("lot", F.pmod(F.xxhash64("token"), F.lit(_LOTS)))
-            batches.replace(drawn.sortWithinPartitions("lot"))
-        return batches.read()
+        """A push's changes, cut into batches. They are worked out once and saved.
+
+        The cuts are saved apart from the changes, so that no content is shuffled until it is sent.
+        """
+        changes, cuts = (self._table(sync_no, n, compression=DENSE) for n in ("changes", "batches"))
+        if not cuts.exists():
+            needed = sync.with_shard(self._changes(documents))
+            with sortable_splits(self._spark):
+                changes.replace(needed.sortWithinPartitions("shard"))
+            cuts.replace(sync.cut_batches(changes.read()))
+        return sync.with_batches(changes.read(), cuts.read())
 
     def _send(
         self,
@@ -125,22 +134,28 @@ class Sync:
         wave_size: int,
     ) -> DataFrame:
         """Send the changes that have no receipt yet, wave by wave, and give all the receipts."""
-        receipts = self._table(sync_no, "receipts").create_if_missing(RECEIPT)
+        receipts = self._table(sync_no, "receipts", compression=DENSE)
+        waves = math.ceil(changes.count() / wave_size)
+        if receipts.exists():
+            changes = changes.join(receipts.read(), "doc_id", "left_anti")
         # A token names its sync, or a change that is undone and made again would be ignored.
         stamps = {
             "token": F.format_string("%06d-%s", F.lit(sync_no), "token"),
             "sync_no": F.lit(sync_no),
             "last_synced_at": instant(run_time),
         }
-        unsent = changes.join(receipts.read(), "doc_id", "left_anti").withColumns(stamps)
-        waves = math.ceil(changes.count() / wave_size)
+        shard = F.col("shard")
+        lot = shard * _LOTS_PER_SHARD + F.pmod(F.xxhash64("token"), F.lit(_LOTS_PER_SHARD))
         for wave in range(waves):
-            is_due = F.col("lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1)
-            receipts.append(send(unsent.where(is_due).drop("shard", "batch_no", "lot")))
-        return receipts.read()
+            first, last = wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1
+            is_near = shard.between(first // _LOTS_PER_SHARD, last // _LOTS_PER_SHARD)
+            due = changes.where(is_near & lot.between(first, last)).withColumns(stamps)
+            receipts.append(send(due.drop("shard", "batch_no")))
+        return receipts.create_if_missing(RECEIPT).read()
 
-    def _record(self, sync_no: int, known: DataFrame) -> None:
+    def _record(self, sync_no: int, results: DataFrame, run_time: datetime) -> None:
         """Finish a push by noting in the state what the store is now known to hold."""
+        known = known_state(results, run_time)
         self.state.upsert(known, token=str(sync_no), delete_if=F.col("action") == sync.DELETE)
 
     def _finished_no(self) -> int:
@@ -177,7 +192,7 @@ def _as_state(written: DataFrame, run_time: datetime) -> DataFrame:
     return written.select("doc_id", "content_hash", synced_at, "action")
 
 
-def _known_state(results: DataFrame, run_time: datetime) -> DataFrame:
+def known_state(results: DataFrame, run_time: datetime) -> DataFrame:
     """What a push that gave these results has taught about the store."""
     written = _as_state(results.where(F.isnull("error")), run_time)
     # A write whose answer was lost may have taken effect, so the old hash no longer holds.

@@ -68,8 +68,10 @@ class FolderStore:
             return spark.createDataFrame([], schema)
         bookkeeping = schemas.record(action=schemas.TEXT, sync_no=schemas.INTEGER)
         versions = spark.read.json(self.folder, StructType(schema.fields + bookkeeping.fields))
-        newest = F.max_by(F.struct("*"), F.coalesce("sync_no", F.lit(0))).alias("newest")
-        current = versions.groupBy("doc_id").agg(newest).select("newest.*")
+        content = F.struct(*versions.drop("doc_id").columns)
+        newest = F.max_by(content, F.coalesce("sync_no", F.lit(0))).alias("newest")
+        # The id is the grouping column itself, so that a join on it needs no second shuffle.
+        current = versions.groupBy("doc_id").agg(newest).select("doc_id", "newest.*")
         return current.where(~F.col("action").eqNullSafe("delete")).select(*schema.names)
 
 

@@ -1,23 +1,34 @@
 """Looking up and upserting some keys of a table without touching the rest of it.
 
 A large table is partitioned by a hash of its key. An upsert rewrites the partitions that its keys
-fall in, so every read stays a plain scan.
+fall in, so every read stays a plain scan. Stored rows are written by the task that reads them, and
+are shuffled to their buckets only where that would make small files.
 """
 
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterfold.execution import keys_of, materialized
+from rosterfold.execution import (
+    SORTED_SPLIT_BYTES,
+    is_broadcastable,
+    keys_of,
+    materialized,
+    sortable_splits,
+)
 from rosterfold.operators.skew import lookup_join
-from rosterfold.sources.filesystem import input_bytes
-from rosterfold.sources.table import Contents, Table
+from rosterfold.sources.filesystem import input_bytes, input_files
+from rosterfold.sources.table import DENSE, Contents, Table
 
 # Buckets start out below this size, and the table is dealt anew once they average twice as much.
 BUCKET_BYTES = 128 * 1024**2
+# Rows are gathered by a shuffle if their files would otherwise average less than this.
+SMALLEST_FILE_BYTES = 1024**2 // 2
 # The partition column is named for the number of buckets, as in ``bucket_of_64=17``.
 _BUCKET_OF = "bucket_of_"
 
@@ -30,18 +41,32 @@ def _buckets_for(size: int) -> int:
     return 1 << (size // BUCKET_BYTES).bit_length()
 
 
+def _fills_buckets(stored: DataFrame, buckets: int) -> bool:
+    """Whether each task that scans these rows has enough of them for a file in every bucket."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(input_bytes(stored) / cores, SORTED_SPLIT_BYTES)
+    return task_bytes >= 2 * buckets * SMALLEST_FILE_BYTES
+
+
+def _has_large_files(stored: DataFrame) -> bool:
+    size = input_bytes(stored)
+    return size >= SMALLEST_FILE_BYTES and size >= input_files(stored).count() * SMALLEST_FILE_BYTES
+
+
 class KeyedTable(Table):
     """A table that is changed by ``key``, which may repeat. Any ``Table`` can read it."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path)
+        super().__init__(spark, path, compression=DENSE)
         self.key = key
 
     def fill(self, rows: DataFrame) -> KeyedTable:
         """Make these rows the whole table, laid out for lookups at once if it is large."""
-        draft = self.draft(rows)
-        if (buckets := _buckets_for(input_bytes(self.read(draft)))) > 1:
-            draft = self._draft_buckets(self.read(draft), buckets)
+        with sortable_splits(self.spark):
+            draft = self.draft(rows)
+            stored = self.read(draft)
+            if (buckets := _buckets_for(input_bytes(stored))) > 1:
+                draft = self._draft_buckets(buckets, (stored, _fills_buckets(stored, buckets)))
         return self.replace(draft)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
@@ -62,9 +87,27 @@ class KeyedTable(Table):
         old = self.read(contents.only(touched) if buckets > 1 else contents)
         wanted = _buckets_for(input_bytes(old) * buckets // max(len(touched), 1))
         if buckets > 1 and wanted <= 2 * buckets:
-            rewritten = self._join(old, keys, "anti").unionByName(rows)
-            return contents.only(touched, keep=False) + self._draft_buckets(rewritten, buckets)
-        return self._draft_buckets(self._join(self.read(), keys, "anti").unionByName(rows), wanted)
+            untouched, stays = contents.only(touched, keep=False), _has_large_files(old)
+        else:
+            buckets, old = wanted, self.read()
+            untouched, stays = Contents(contents.schema), _fills_buckets(old, buckets)
+        kept = self._join(old, keys, "anti"), stays and is_broadcastable(keys)
+        return untouched + self._draft_buckets(buckets, kept, (rows, False))
+
+    def draft_update(
+        self, change: Callable[[DataFrame], DataFrame], keys: DataFrame, shuffles: bool = False
+    ) -> Contents:
+        """The table with ``change`` applied to all rows of the buckets that ``keys`` fall in.
+
+        The change must leave each row its key. If it ``shuffles`` them, they are gathered again.
+        """
+        contents = self.contents()
+        if (buckets := _bucket_count(contents)) == 1:
+            return self.draft(change(self.read(contents)))
+        touched = self._buckets_of(keys, buckets)
+        old = self.read(contents.only(touched))
+        changed = change(old), not shuffles and _has_large_files(old)
+        return contents.only(touched, keep=False) + self._draft_buckets(buckets, changed)
 
     def upsert(
         self, rows: DataFrame, token: str | None = None, delete_if: Column | None = None
@@ -95,10 +138,15 @@ class KeyedTable(Table):
     def _buckets_of(self, keys: DataFrame, buckets: int) -> list[int]:
         return [row[0] for row in keys.select(self._bucket(buckets)).distinct().collect()]
 
-    def _draft_buckets(self, rows: DataFrame, buckets: int) -> Contents:
+    def _draft_buckets(self, buckets: int, *parts: tuple[DataFrame, bool]) -> Contents:
+        """Write sets of rows as one draft. Each comes with whether it may stay in its tasks."""
+        together = reduce(DataFrame.unionByName, (rows for rows, _ in parts))
         if buckets == 1:
-            return self.draft(rows)
-        column = f"{_BUCKET_OF}{buckets}"
-        dealt = rows.withColumn(column, self._bucket(buckets)).hint("rebalance", column)
+            return self.draft(together)
+        column, bucket = f"{_BUCKET_OF}{buckets}", self._bucket(buckets)
+        placed = [rows.withColumn(column, bucket) for rows, stays in parts if stays]
+        if moving := [rows.withColumn(column, bucket) for rows, stays in parts if not stays]:
+            placed.append(reduce(DataFrame.unionByName, moving).hint("rebalance", column))
+        dealt = reduce(DataFrame.unionByName, placed).select(*together.columns, column)
         draft = self.draft(dealt.sortWithinPartitions(column, self.key), split_by=column)
-        return dataclasses.replace(draft, schema=rows.schema)
+        return dataclasses.replace(draft, schema=together.schema)

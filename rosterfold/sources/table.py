@@ -27,6 +27,9 @@ from pyspark.sql.types import StructType
 
 from rosterfold.sources.filesystem import Location
 
+# For tables that are written again and again: about a third smaller than by default.
+DENSE = "zstd"
+
 _POINTER = "current.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,7 +64,7 @@ class Contents:
 
 
 class Table:
-    """A table at ``path``. Only writers need to name the partition column and the file format.
+    """A table at ``path``. Only writers need to name the partition column, format and codec.
 
     Each change takes an optional ``token``. A change whose token equals that of the latest one is
     skipped, which makes it safe to repeat after a stop.
@@ -73,11 +76,13 @@ class Table:
         path: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self.file_format = file_format
+        self.compression = compression
 
     def exists(self) -> bool:
         return self._published() is not None
@@ -122,6 +127,8 @@ class Table:
         With ``split_by``, one pass over the input sorts the rows into parts, such as good and bad.
         """
         folder, column = f"data/write={uuid.uuid4().hex}", split_by or self.partition_by
+        if self.compression:
+            options.setdefault("compression", self.compression)
         rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=column, **options)
         folders = [f"{folder}/{n}" for n in self._at(folder).subfolders()] if column else [folder]
         return Contents(rows.schema, folders, column, self.file_format)

@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rosterfold.session import get_session
 from rosterfold.sources.filesystem import Location
 from tests.awkward_tables import write_awkward_tables
-from tests.support import treating_inputs_as_large, tuples, write_rows
+from tests.support import shuffled_columns, treating_inputs_as_large, tuples, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -94,6 +95,23 @@ def stop_after(monkeypatch):
     return stopping
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The columns that the test's writes have shuffled so far, once per shuffle."""
+    columns = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            columns.extend(shuffled_columns(writer._df))
+            write(writer, *arguments, **options)
+
+        return note_and_write
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return columns
+
+
 @pytest.fixture
 def answer(spark, tmp_path):
     """Run a query on tables of the given rows, and give some columns of its result."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -168,6 +169,13 @@ def stated(folder: str, name: str) -> list[dict]:
     return run_sql(folder, statements.complete(statements.FOLDER / f"{name}.sql"))
 
 
+def shuffled_columns(df: DataFrame) -> list[str]:
+    """The name of each column that passes through a shuffle, once per shuffle."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return re.findall(r"(\w+)#\d+", " ".join(inputs))
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow.parquet as pq
 import pytest
 
+from rosterfold.operators.export import serving_documents
 from rosterfold.operators.gates import IDENTITY_RULES
 from rosterfold.operators.pushing import PushPolicy
 from rosterfold.plans.canonical_sync import CanonicalSync
@@ -148,6 +149,34 @@ def test_a_write_that_fails_is_not_noted(spark, tmp_path, tables):
     assert tuples(retried, "doc_id", "action") == [("a", "insert")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_sync_is_noted_without_shuffling_the_records(spark, tmp_path, tables, shuffled):
+    people = KeyedTable(spark, tmp_path / "people", "linkedin_id")
+    syncs, store = CanonicalSync(people, tmp_path), FolderStore(f"{tmp_path}/store")
+    for key, now in zip("ab", NOON):
+        people.upsert(merged(spark, tables([person(key)])))
+        shuffled.clear()
+        syncs.run(store, now).rows_or_raise()
+        assert "experience" not in shuffled
+    documents = store.read(spark, serving_documents(people.read()).schema)
+    (_, first), (_, second) = tuples(documents, "doc_id", "sync_hash")
+    noted = tuples(people.read(), "sync_metadata.*")
+    assert noted == [("a", NOON[0], first), ("b", NOON[1], second)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_record_that_changes_during_a_stopped_sync_is_sent(spark, tmp_path, tables, stop_after):
+    people = KeyedTable(spark, tmp_path / "people", "linkedin_id")
+    people.fill(merged(spark, tables([person("a")])))
+    syncs, store = CanonicalSync(people, tmp_path), FolderStore(f"{tmp_path}/store")
+    with stop_after(4):
+        syncs.run(store, NOON[0])
+    people.upsert(merged(spark, tables([person("a", "Renamed")])))
+    assert tuples(syncs.run(store, NOON[1]).rows_or_raise(), "action") == [("update",)]
+    documents = serving_documents(people.read())
+    assert tuples(store.read(spark, documents.schema), "full_name") == [("Renamed",)]
+
+
 def test_each_step_is_decided_synced_and_logged_once(spark, tmp_path, tables, stop_after):
     files = [
         file(1, [person("0", "Renamed"), person("a tenth more")]),

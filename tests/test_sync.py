@@ -60,6 +60,20 @@ def test_a_change_of_content_changes_only_its_batchs_token(spark):
     assert len(before - after) == len(after - before) == 1
 
 
+def test_repeated_and_null_ids_do_not_overfill_a_batch(spark):
+    few_ids = F.nullif(F.col("doc_id").cast("int") % 3, F.lit(0)).cast("string")
+    given = changes(spark, 23).withColumn("doc_id", few_ids)
+    sizes = Counter(tuples(sync.assign_batches(given, shards=1, size=5), "batch_no"))
+    assert sizes == {(1,): 5, (2,): 5, (3,): 5, (4,): 5, (5,): 3}
+
+
+def test_a_push_shuffles_the_content_only_to_send_it(spark, tmp_path, shuffled):
+    store, wanted = FolderStore(f"{tmp_path}/store"), documents(spark, a="Ada", b="Bo")
+    Sync(spark, tmp_path).push(wanted, store, RUN_TIME, IMPATIENT).rows_or_raise()
+    assert (shuffled.count("name"), shuffled.count("json")) == (0, 1)
+    assert_same_rows(store.read(spark, wanted.schema), wanted)
+
+
 def test_exported_batches_hold_the_delta(spark, awkward_folder):
     written = queries.write_sync_batches(spark, awkward_folder)
     delta = queries.sync_delta(spark, awkward_folder)

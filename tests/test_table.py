@@ -78,6 +78,18 @@ def test_a_few_keys_touch_only_their_own_buckets(spark, tmp_path, monkeypatch):
     assert sum("bucket_of" in file for file in picked.inputFiles()) <= 2
 
 
+def test_rows_that_an_upsert_keeps_are_not_shuffled(spark, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 50_000)
+    monkeypatch.setattr(keyed, "SMALLEST_FILE_BYTES", 1)
+    table = KeyedTable(spark, tmp_path, "id")
+    table.fill(spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    assert len(table.folders()) > 1
+    leaving = materialize(spark.range(100))
+    table.replace(table.draft_upsert(table.read().limit(0), leaving))
+    assert "value" not in shuffled
+    assert table.read().count() == 19_900 and table.read_keys(leaving).isEmpty()
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, tmp_path, pairs):
     table = Table(spark, tmp_path, partition_by="key")
     before = table.replace_partitions(pairs(("a/b", 1), ("007", 1), (None, 1))).read().inputFiles()
