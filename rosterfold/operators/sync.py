@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterfold.execution import broadcast_if_small, materialize, shuffle_partitions
+from rosterfold.execution import (
+    broadcast_if_small,
+    is_broadcastable,
+    materialize,
+    rows_with_keys,
+    shuffle_partitions,
+)
 from rosterfold.functions.hashing import content_hash
 from rosterfold.functions.nested import named
 from rosterfold.operators.export import add_sync_hash, export_flat
@@ -76,13 +82,17 @@ def needed_changes(
     """The inserts, updates and deletes after which the store holds exactly ``documents``.
 
     Stored documents with a ``hash_column`` are compared by id and hash alone. While the changes are
-    few, their content is then picked out of a scan and never shuffled.
+    few, their content is then picked out of a scan and never shuffled. Nor is it for a first sync.
     """
     is_change = F.col("action") != UNCHANGED
-    if not hash_column:
-        return compare_with_state(documents, state).where(is_change)
+    if not hash_column or state.isEmpty():
+        return compare_with_state(documents, state, hash_column).where(is_change)
     compared = compare_with_state(documents.select("doc_id", hash_column), state, hash_column)
     changes = materialize(compared.where(is_change).drop(hash_column))
+    if not is_broadcastable(changes):
+        # The ids alone may still be few enough to keep the unchanged documents out of the shuffle.
+        ids = materialize(changes.select("doc_id"))
+        documents = rows_with_keys(documents, ids, "doc_id") if is_broadcastable(ids) else documents
     written = documents.drop("last_synced_at").join(broadcast_if_small(changes), "doc_id")
     return written.unionByName(changes.where(F.col("action") == DELETE), allowMissingColumns=True)
 

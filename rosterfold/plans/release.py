@@ -164,8 +164,7 @@ class Releases:
         documents, latest = self.documents(), self._entries[-1]
         sync_no = latest.sync_no if self.awaits_sync() else None
         outcome = self._syncs.push(documents, target, run_time, policy, sync_no=sync_no)
-        compared = sync.compare_with_state(documents, self._syncs.state.read(), self._hash_column)
-        in_store = compared.where(F.col("action") == sync.UNCHANGED)
+        in_store = self._in_store(documents, is_complete=not outcome.failures)
         self._synced.replace(in_store.select(*self._synced.read().columns))
         if sync_no:
             counts = (F.count_if(F.col("action") == a).alias(name) for name, a in _WRITES.items())
@@ -194,6 +193,14 @@ class Releases:
         """The promoted releases that are too old to go back to. Their folders may be removed."""
         return [self._folder(number) for number in self._promoted()[:-RETAINED_RELEASES]]
 
+    def _in_store(self, documents: DataFrame, is_complete: bool) -> DataFrame:
+        """The key, hash and sync time of each document that the store holds as it is served."""
+        state = self._syncs.state.read()
+        if is_complete and self._hash_column == "sync_hash":
+            return state.withColumnsRenamed({"doc_id": KEY, "content_hash": "sync_hash"})
+        compared = sync.compare_with_state(documents, state, self._hash_column)
+        return compared.where(F.col("action") == sync.UNCHANGED)
+
     def _promoted(self) -> list[int]:
         return [entry.release_no for entry in self._entries if entry.status == PROMOTED]
 
@@ -250,7 +257,8 @@ def release_deliveries(
     for day, delivery in deliveries.each_delivery(files):
         if releases.has(day.isoformat()):
             continue
-        split = materialize(deliveries.split_files(deliveries.in_load_order(delivery)))
+        ordered = deliveries.in_load_order(delivery)
+        split = materialize(deliveries.split_files(ordered), large_rows=True)
         bad_files = split.where(F.col("error").isNotNull()).count()
         base = releases.version(releases.serving_no() or 0).records()
         update = merge_delivered(split.dropna(subset="record_no"), staged_1, base, run_time)

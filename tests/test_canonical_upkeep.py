@@ -213,6 +213,18 @@ def test_a_delivery_can_mend_a_build_that_was_never_served(spark, tables):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_release_synced_by_its_hash_notes_each_write(spark, tmp_path, tables):
+    releases, store = Releases(spark, tmp_path, "sync_hash"), FolderStore(f"{tmp_path}/store")
+    for name, now in zip(("Some Name", "Renamed"), NOON):
+        people = merged(spark, tables([person("a"), person("b", name)]))
+        releases.submit(people, IDENTITY_RULES, now).rows_or_raise()
+        releases.sync(store, now).rows_or_raise()
+    (_, first), (_, second) = tuples(releases.documents(), "doc_id", "sync_hash")
+    noted = tuples(releases.people(), "sync_metadata.*")
+    assert noted == [("a", NOON[0], first), ("b", NOON[1], second)]
+
+
 def test_only_the_last_four_promoted_releases_can_be_served(spark, tmp_path, tables):
     releases, people = Releases(spark, tmp_path), merged(spark, tables([person("a")]))
     for number in range(5):

@@ -23,7 +23,7 @@ from rosterfold.sources.document_stores import (
     HttpStore,
     StoreUnavailable,
 )
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_columns, tuples
 
 IMPATIENT = PushPolicy(workers=2, attempts=3, first_backoff_seconds=0)
 
@@ -74,6 +74,16 @@ def test_a_push_shuffles_the_content_only_to_send_it(spark, tmp_path, shuffled):
     assert_same_rows(store.read(spark, wanted.schema), wanted)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_first_sync_finds_its_changes_without_a_shuffle(spark):
+    wanted = documents(spark, a="Ada", b="Bo").withColumn("digest", F.md5("name"))
+    state = sync.sync_state(wanted.withColumn("last_synced_at", F.current_timestamp())).limit(0)
+    needed = sync.needed_changes(wanted, state, "digest")
+    assert shuffled_columns(needed) == []
+    assert tuples(needed, "name", "action") == [("Ada", "insert"), ("Bo", "insert")]
+    assert tuples(needed, "content_hash") == tuples(wanted, "digest")
+
+
 def test_exported_batches_hold_the_delta(spark, awkward_folder):
     written = queries.write_sync_batches(spark, awkward_folder)
     delta = queries.sync_delta(spark, awkward_folder)
