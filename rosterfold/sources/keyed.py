@@ -76,10 +76,11 @@ class KeyedTable(Table):
             contents = contents.only(self._buckets_of(keys, _bucket_count(contents)))
         return self._join(self.read(contents), keys, "semi")
 
-    def draft_upsert(self, rows: DataFrame, keys: DataFrame) -> Contents:
+    def draft_upsert(self, rows: DataFrame, keys: DataFrame, is_stored: bool = False) -> Contents:
         """The table with ``rows`` in place of all rows that have one of the stored ``keys``.
 
         Those must include the keys of ``rows``. A key without new rows leaves the table.
+        ``is_stored`` says that ``rows`` is a plain scan, so that a large one need not be shuffled.
         """
         contents = self.create_if_missing(rows.schema).contents()
         buckets = _bucket_count(contents)
@@ -92,7 +93,8 @@ class KeyedTable(Table):
             buckets, old = wanted, self.read()
             untouched, stays = Contents(contents.schema), _fills_buckets(old, buckets)
         kept = self._join(old, keys, "anti"), stays and is_broadcastable(keys)
-        return untouched + self._draft_buckets(buckets, kept, (rows, False))
+        new = rows, is_stored and _fills_buckets(rows, buckets)
+        return untouched + self._draft_buckets(buckets, kept, new)
 
     def draft_update(
         self, change: Callable[[DataFrame], DataFrame], keys: DataFrame, shuffles: bool = False
@@ -121,8 +123,9 @@ class KeyedTable(Table):
             return self
         if not self.exists() or not self.contents().folders:
             return self.replace(self._new_rows(rows, delete_if), token)
-        with materialized(rows) as stored, keys_of(stored, self.key) as keys:
-            return self.replace(self.draft_upsert(self._new_rows(stored, delete_if), keys), token)
+        with materialized(rows, large_rows=True) as stored, keys_of(stored, self.key) as keys:
+            draft = self.draft_upsert(self._new_rows(stored, delete_if), keys, is_stored=True)
+            return self.replace(draft, token)
 
     def _new_rows(self, rows: DataFrame, delete_if: Column | None) -> DataFrame:
         rows = rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True))

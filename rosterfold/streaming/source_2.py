@@ -141,7 +141,7 @@ def merge_records(
         columns = (KEY, "row_no", "loaded_at", "json_line")
         keyed = stage_source_2(spread(batch, "row_no"), run_time, columns)
         latest = first_per_group(keyed, [KEY], [F.desc("loaded_at"), F.desc("row_no")])
-        with materialized(latest) as arrived, keys_of(arrived, KEY) as keys:
+        with materialized(latest, large_rows=True) as arrived, keys_of(arrived, KEY) as keys:
             canonical.upsert(changed_records(arrived, keys))
 
     return start(raw, checkpoint, handle, every)

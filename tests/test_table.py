@@ -90,6 +90,18 @@ def test_rows_that_an_upsert_keeps_are_not_shuffled(spark, tmp_path, monkeypatch
     assert table.read().count() == 19_900 and table.read_keys(leaving).isEmpty()
 
 
+def test_a_large_upsert_reaches_its_buckets_unshuffled(spark, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 50_000)
+    monkeypatch.setattr(keyed, "SMALLEST_FILE_BYTES", 1)
+    table = KeyedTable(spark, tmp_path, "id")
+    table.fill(spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    table.upsert(spark.range(10_000, 30_000).withColumn("value", -F.col("id")))
+    assert len(table.folders()) > 1 and "value" not in shuffled
+    picked = table.read_keys(materialize(spark.range(19_999, 20_001)))
+    assert tuples(picked) == [(19_999, -19_999), (20_000, -20_000)]
+    assert table.read().count() == 30_000
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, tmp_path, pairs):
     table = Table(spark, tmp_path, partition_by="key")
     before = table.replace_partitions(pairs(("a/b", 1), ("007", 1), (None, 1))).read().inputFiles()
