@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterfold.execution import rows_with_keys
+from rosterfold.execution import rows_with_keys, sortable_splits
 from rosterfold.functions.dates import in_utc, utc_date
 from rosterfold.operators.deliveries import good_records, in_load_order
 from rosterfold.plans.records import cluster_by_key
 from rosterfold.plans.refresh import merge_delivered
 from rosterfold.schemas import KEY
-from rosterfold.sources.table import Contents, Table
+from rosterfold.sources.table import DENSE, Contents, Table
 
 MERGE_DATE = "merge_date"
 
@@ -25,7 +25,7 @@ class PartitionedPeople:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, partition_by=MERGE_DATE)
+        self._table = Table(spark, path, partition_by=MERGE_DATE, compression=DENSE)
 
     def replace(self, people: DataFrame) -> PartitionedPeople:
         """Make these records the whole table."""
@@ -70,4 +70,5 @@ class PartitionedPeople:
 
     def _draft(self, people: DataFrame) -> Contents:
         dated = people.withColumn(MERGE_DATE, utc_date("provenance.last_merged_at"))
-        return self._table.draft(cluster_by_key(dated, MERGE_DATE, "canonical_id"))
+        with sortable_splits(self._table.spark):
+            return self._table.draft(cluster_by_key(dated, MERGE_DATE, "canonical_id"))

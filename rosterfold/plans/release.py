@@ -24,7 +24,7 @@ from rosterfold.plans.refresh import merge_delivered, merge_people
 from rosterfold.plans.syncing import Sync
 from rosterfold.schemas import KEY
 from rosterfold.sources.document_stores import DocumentStore
-from rosterfold.sources.table import Table, store
+from rosterfold.sources.table import DENSE, Table
 
 ROLLBACK = "rollback"
 RETAINED_RELEASES = 4
@@ -68,7 +68,9 @@ class Releases:
         self._spark, self._root, self._hash_column = spark, root, hash_column
         self._syncs = Sync(spark, f"{root}/sync", hash_column)
         self._log, self._synced = (
-            Table(spark, f"{root}/{name}").create_if_missing(local_frame(spark, [], schema).schema)
+            Table(spark, f"{root}/{name}", compression=DENSE).create_if_missing(
+                local_frame(spark, [], schema).schema
+            )
             for name, schema in (("release_log", _LOG), ("synced_people", _SYNCED))
         )
         logged = self.log().orderBy("release_no").toArrow().to_pylist()
@@ -126,7 +128,7 @@ class Releases:
 
         entry = _Entry(number, label, FAILED, served, people.count(), verdicts)
         if not broken:
-            store(serving_documents(people), f"{self._folder(number)}/{EXPORT}")
+            self._export(number).replace(serving_documents(people))
             entry.status, entry.serving_no, entry.promoted_at = PROMOTED, number, in_utc(run_time)
         elif list(broken) == [gates.STABLE_SIZE]:
             entry.status = PENDING
@@ -178,7 +180,7 @@ class Releases:
 
     def documents(self) -> DataFrame:
         """The served release's flat documents."""
-        return Table(self._spark, f"{self._folder(self._served())}/{EXPORT}").read()
+        return self._export(self._served()).read()
 
     def people(self, release_no: int | None = None) -> DataFrame:
         """The served records, or another release's, with ``sync_metadata`` as of the last sync."""
@@ -220,6 +222,9 @@ class Releases:
         self._log.replace(local_frame(self._spark, map(astuple, entries), _LOG).coalesce(1))
         self._entries = entries
 
+    def _export(self, release_no: int) -> Table:
+        return Table(self._spark, f"{self._folder(release_no)}/{EXPORT}", compression=DENSE)
+
     def _folder(self, release_no: int) -> str:
         return f"{self._root}/releases/{release_no:06d}"
 

@@ -49,6 +49,15 @@ def test_a_release_is_gated_synced_once_and_can_be_rolled_back(spark, tmp_path):
     assert tuples(releases.people(), "sync_metadata.sync_hash") == tuples(documents, "sync_hash")
 
 
+def test_a_release_is_stored_densely_and_its_documents_move_once(spark, tmp_path, shuffled):
+    releases = Releases(spark, tmp_path)
+    releases.publish(staged(spark, a="Ada", b="Bo"), MONDAY).rows_or_raise()
+    releases.sync(FolderStore(f"{tmp_path}/store"), MONDAY).rows_or_raise()
+    assert (shuffled.count("experience_json"), shuffled.count("json")) == (0, 1)
+    for stored in (releases.version(0).read(), releases.documents()):
+        assert {file.split(".")[-2] for file in stored.inputFiles()} == {"zstd"}
+
+
 def test_malformed_nested_records_are_counted(spark):
     merged = merging.merge_many(staged(spark, a="Ada"), MONDAY)
     undated = F.col("provenance").withField("first_seen_at", F.lit(None))
