@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterfold.execution import rows_with_keys, sortable_splits
+from rosterfold.execution import is_broadcastable, rows_with_keys, separate_files, sortable_splits
 from rosterfold.functions.dates import in_utc, utc_date
 from rosterfold.operators.deliveries import good_records, in_load_order
 from rosterfold.plans.records import cluster_by_key
@@ -63,11 +63,22 @@ class PartitionedPeople:
         update = merge_delivered(delivered, staged_1, self.records(), run_time, merged_at)
         left = rows_with_keys(self.read(), update.keys, KEY).select(MERGE_DATE).distinct()
         dates = {merged_at.date(), *(row[0] for row in left.collect())}
-        rewritten = update.applied_to(self._table.read(contents.only(dates)).drop(MERGE_DATE))
-        untouched = contents.only(dates, keep=False)
-        self._table.replace(untouched + self._draft(rewritten), token=merged_at.isoformat())
+        # A date that only loses people keeps its ranges, unless finding them takes a shuffle.
+        thinned = dates - {merged_at.date()} if is_broadcastable(update.keys) else set()
+        joined = self._table.read(contents.only(dates - thinned)).drop(MERGE_DATE)
+        draft = contents.only(dates, keep=False) + self._draft(update.applied_to(joined))
+        if thinned:
+            draft += self._draft_without(contents.only(thinned), update.keys)
+        self._table.replace(draft, token=merged_at.isoformat())
         return self
 
+    def _draft_without(self, contents: Contents, keys: DataFrame) -> Contents:
+        """Copy each file on its own, less some people. Its range of keys can only shrink."""
+        staying = self._table.read(contents).join(F.broadcast(keys), KEY, "left_anti")
+        in_order = staying.select(*contents.schema.names).sortWithinPartitions(MERGE_DATE, KEY)
+        with separate_files(self._table.spark):
+            return self._table.draft(in_order)
+
     def _draft(self, people: DataFrame) -> Contents:
         dated = people.withColumn(MERGE_DATE, utc_date("provenance.last_merged_at"))
         with sortable_splits(self._table.spark):

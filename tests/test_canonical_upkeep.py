@@ -96,6 +96,29 @@ def test_a_dates_files_are_sorted_and_do_not_overlap(spark, tmp_path, awkward_fo
     assert found.count() == 1 and "EqualTo(linkedin_id," in plan_of(found)
 
 
+def test_people_who_stay_keep_their_files_range(spark, tmp_path, tables, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keys = [f"{n:02d}" for n in range(80)]
+    leaving = {*keys[:30], *keys[::7]}
+    folder = tables(map(person, keys), [file(1, [person(key) for key in leaving])])
+    data, people = Dataset(spark, folder), PartitionedPeople(spark, tmp_path / "people")
+
+    def first_days_files():
+        uris = (uri for uri in people.read().inputFiles() if "02-05/" in uri)
+        stored = (pq.ParquetFile(unquote(urlsplit(uri).path)).read() for uri in uris)
+        return sorted(content["linkedin_id"].to_pylist() for content in stored)
+
+    people.replace(merged(spark, folder))
+    thinned = [[key for key in held if key not in leaving] for held in first_days_files()]
+    # The session's own way of cutting scans and shuffles must neither matter nor change.
+    set_conf("spark.sql.files.openCostInBytes", "0")
+    set_conf("spark.sql.shuffle.partitions", "3")
+    people.apply_delivery(data.files(), data.staged_1(), RUN_TIME, NOON[1])
+    assert len(thinned) == 8 and first_days_files() == [held for held in thinned if held]
+    assert tuples(people.read(), "linkedin_id") == [(key,) for key in keys]
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "0"
+
+
 def test_only_a_new_sync_hash_rewrites_a_document(spark, tables):
     loaded = [person(""), person("idle"), person("moved", country_code="XA")]
     files = [
